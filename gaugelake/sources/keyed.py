@@ -1,0 +1,73 @@
+"""Tables with one current row per key, for streams that revise what they wrote."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gaugelake import schemas
+from gaugelake.sources.tables import Batch, DeltaTable
+from gaugelake.sources.versioned import VersionedTable
+
+MAX_REVISIONS = 32
+
+
+class KeyedTable:
+    """Upserts on Parquet: a batch writes only its changed rows, and the newest revision counts.
+
+    Rewriting the table for every batch would cost its whole size every few seconds. Instead a
+    day is folded once it has gathered `max_revisions` batches, which bounds what readers scan.
+    `dated_by` must be one of the keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        max_revisions: int = MAX_REVISIONS,
+    ) -> None:
+        self.keys = keys
+        self.max_revisions = max_revisions
+        self.log = VersionedTable(spark, path, schemas.schema(schema, revision=schemas.LONG), dated_by)
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been written."""
+        return self.log.exists()
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self.log.read()).drop("revision")
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make `rows`, at most one per key, the current ones."""
+        self.log.append(rows.withColumn("revision", F.lit(self.log.version()).cast("long")), batch)
+        due = [day for day, parts in self.log.folders().items() if len(parts) >= self.max_revisions]
+        if due:
+            self.log.rewrite(due, self._newest)
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("revision")))
+        return revisions.withColumn("age", age).where("age = 1").drop("age")
+
+
+class KeyedDeltaTable(DeltaTable):
+    """Upserts on Delta Lake, by `MERGE`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, dated_by)
+        self.keys = keys
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make `rows` the current ones. Merging a batch twice changes nothing by itself."""
+        self.merge(rows, self.keys)

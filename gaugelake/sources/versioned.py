@@ -1,0 +1,158 @@
+"""Parquet tables whose writes appear all at once, for clusters without Delta Lake.
+
+Spark's own save modes delete before they write, and its file sink hides rows that batch jobs add.
+Here each write goes to a staging folder, which one rename then turns into the next commit:
+
+    <table>/<commit number>/<generation>.<add|replace>.<batch>/day=<date>/part-*.parquet
+
+`add` brings rows, `replace` supersedes the days that it holds, and a new generation supersedes
+everything. Nothing is ever deleted, so a reader keeps its snapshot and an interrupted writer
+leaves no trace in the table. Like a streaming checkpoint, this needs atomic renames.
+"""
+
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from gaugelake.sources.files import escape_glob
+from gaugelake.sources.tables import Batch, DatedTable, no_rows
+
+_ADD = "add"
+_REPLACE = "replace"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the rows that this write was based on. Run the job again."""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    folder: str
+    generation: int
+    kind: str
+    label: str
+    days: frozenset[str]
+
+
+def _label(batch: Batch | None) -> str:
+    return f"{batch.stream_id}-{batch.number}" if batch else "job"
+
+
+class VersionedTable(DatedTable):
+    """A Parquet table of numbered commits."""
+
+    def exists(self) -> bool:
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return len(self._commits())
+
+    def has(self, batch: Batch) -> bool:
+        """Whether a micro-batch has been stored."""
+        return any(commit.label == _label(batch) for commit in self._commits())
+
+    def folders(self) -> dict[str, list[str]]:
+        """For each day, the folders that hold its current rows. All others may be archived."""
+        commits = self._commits()
+        current: dict[str, list[str]] = {}
+        for commit in commits:
+            if commit.generation == commits[-1].generation:
+                for day in commit.days:
+                    earlier = current.get(day, []) if commit.kind == _ADD else []
+                    current[day] = [*earlier, f"{commit.folder}/day={day}"]
+        return current
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows stored now, of all or some days; later writes do not show in the result."""
+        by_day = self.folders()
+        wanted = by_day if days is None else days
+        return self._read_folders([folder for day in wanted for folder in by_day.get(day, [])])
+
+    def read_stream(self, **options: str | int) -> DataFrame:
+        """Added rows only: a compaction does not feed rows to later streams again."""
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
+        return reader.parquet(f"{escape_glob(self.path)}/[0-9]*/{self._generation()}.{_ADD}.*")
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless they are a batch that is stored already."""
+        if not (batch and self.has(batch)):
+            version = self.version()
+            self._publish(self._stage(rows, self._generation(), _ADD, batch), version)
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all rows. A stream that reads the table then needs a new checkpoint."""
+        if not (batch and self.has(batch)):
+            version = self.version()
+            self._publish(self._stage(rows, self._generation() + (version > 0), _ADD, batch), version)
+
+    def rewrite(
+        self,
+        days: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        verify: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the rows of `days` with what `change` makes of them.
+
+        `verify` gets the stored rows and the newly written ones before the switch, and stops it
+        by raising.
+        """
+        version = self.version()
+        stored = self.read(days)
+        staged = self._stage(change(stored), self._generation(), _REPLACE, None)
+        if not staged.days <= set(days):
+            raise ValueError(f"rows of {sorted(staged.days - set(days))} are outside the rewrite")
+        if verify:
+            verify(stored, self._read_folders([f"{staged.folder}/day={day}" for day in staged.days]))
+        for emptied in set(days) - staged.days:
+            self.files.make_folder(f"{staged.folder}/day={emptied}")
+        self._publish(self._describe(staged.folder), version)
+
+    @cached_property
+    def _known(self) -> list[_Commit]:
+        if any(not name.isdigit() for name in self.files.names(self.path)):
+            raise ValueError(f"{self.path} holds files that are not commits of a versioned table")
+        return []
+
+    def _commits(self) -> list[_Commit]:
+        """All commits. They never change, so only new ones are looked up."""
+        commits = list(self._known)
+        while names := self.files.names(self._slot(len(commits))):
+            commits.append(self._describe(f"{self._slot(len(commits))}/{names[0]}"))
+        self._known = commits
+        return commits
+
+    def _slot(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+    def _describe(self, folder: str) -> _Commit:
+        generation, kind, label = folder.rpartition("/")[2].split(".")
+        days = frozenset(name.removeprefix("day=") for name in self.files.names(folder))
+        return _Commit(folder, int(generation), kind, label, days)
+
+    def _generation(self) -> int:
+        commits = self._commits()
+        return commits[-1].generation if commits else 0
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(escape_glob, folders))
+
+    def _stage(self, rows: DataFrame, generation: int, kind: str, batch: Batch | None) -> _Commit:
+        folder = f"{self.path}/_staging/{uuid.uuid4().hex}/{generation}.{kind}.{_label(batch)}"
+        self._writer(rows).save(folder)
+        return self._describe(folder)
+
+    def _publish(self, staged: _Commit, version: int) -> None:
+        """Commit after `version` earlier ones, and after any that came since and do not clash."""
+        while not self.files.claim(staged.folder.rpartition("/")[0], self._slot(version)):
+            *earlier, rival = self._commits()[: version + 1]
+            overwritten = bool(earlier) and rival.generation != earlier[-1].generation
+            if overwritten or (staged.kind == _REPLACE and staged.days & rival.days):
+                raise ConcurrentWriteError(f"{self.path} changed in commit {version}")
+            version += 1

@@ -1,0 +1,68 @@
+"""Bronze, silver and gold run together, chained through their tables."""
+
+import logging
+import time
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame
+
+from gaugelake.config import DRAIN
+from gaugelake.sources.datasets import on_all_cores
+from gaugelake.sources.lake import Lake
+from gaugelake.streaming.layers import start_bronze, start_gold, start_silver
+from gaugelake.streaming.runner import Stream
+
+log = logging.getLogger(__name__)
+
+
+class Medallion:
+    """The three streams, each on its own checkpoint. Use it in a `with` block.
+
+    A failure surfaces as `StreamFailed`, which names the stream; leaving the block stops the rest.
+    """
+
+    def __init__(self, topic: DataFrame, lake: Lake) -> None:
+        self.topic = topic
+        self.lake = lake
+        self.streams: list[Stream] = []
+        self._running = ExitStack()
+
+    def __enter__(self) -> "Medallion":
+        stages = (
+            (start_bronze, lambda: self.topic),
+            (start_silver, lambda: on_all_cores(self.lake.bronze, streaming=True)),
+            (start_gold, self.lake.silver.read_stream),
+        )
+        with ExitStack() as started:
+            for start, source in stages:
+                stream = started.enter_context(start(source(), self.lake))
+                self.streams.append(stream)
+                if self.lake.settings.trigger(stream.name) == DRAIN:
+                    stream.catch_up()
+            self._running = started.pop_all()
+        return self
+
+    def __exit__(self, _kind, failure: BaseException | None, _trace) -> None:
+        if isinstance(failure, Exception):
+            log.error("stopping all streams: %s", failure)
+        self._running.close()
+
+    def catch_up(self) -> None:
+        """Wait until everything in the topic has passed through all three layers."""
+        for stream in self.streams:
+            stream.catch_up()
+
+
+def supervise(
+    streams: Sequence[Stream], on_poll: Callable[[], None] = lambda: None, poll_seconds: float = 5.0
+) -> None:
+    """Block until all streams have ended, or raise `StreamFailed` for the first that fails."""
+    while True:
+        active = any(stream.query.isActive for stream in streams)
+        for stream in streams:
+            stream.check()
+        on_poll()
+        if not active:
+            return
+        time.sleep(poll_seconds)
