@@ -92,7 +92,7 @@ def _with_sums(rows: DataFrame, part: str, frame: WindowSpec, counted: Column) -
     }
     sums = {f"{part}_count": F.count_if(counted).over(frame)}
     for name, value in values.items():
-        offset = value - F.col(f"{name}_anchor")
+        offset = value - F.coalesce(f"{name}_anchor", value)
         sums[f"{name}_sum"] = F.sum(offset).over(frame)
         sums[f"{name}_squares"] = F.sum(offset * offset).over(frame)
     return rows.withColumns(anchors).withColumns(sums)
