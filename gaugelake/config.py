@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
-from gaugelake.functions.rules import DEFAULT_THRESHOLD
+from gaugelake.functions.rules import CANDIDATE_THRESHOLDS, DEFAULT_THRESHOLD
 
 # Triggers besides a plain interval: work off what is there and stop, or never pause.
 DRAIN = "available-now"
@@ -34,6 +34,10 @@ class Settings:
     bronze_path: str = ""
     silver_path: str = ""
     gold_path: str = ""
+    devices_path: str = ""
+    incidents_path: str = ""
+    threshold_changes_path: str = ""
+
     bronze_checkpoint: str = ""
     silver_checkpoint: str = ""
     gold_checkpoint: str = ""
@@ -45,25 +49,28 @@ class Settings:
     dashboard_refresh_seconds: float = 15.0
 
     z_threshold: float = DEFAULT_THRESHOLD
+    candidate_thresholds: tuple[float, ...] = CANDIDATE_THRESHOLDS
     watermark_seconds: int = 300
 
     def __post_init__(self) -> None:
         if self.table_format not in TABLE_FORMATS:
             raise ValueError(f"table_format must be one of {TABLE_FORMATS}: {self.table_format!r}")
-        if not 0 < self.z_threshold < math.inf:
-            raise ValueError(f"z_threshold must be positive and finite: {self.z_threshold}")
+        for threshold in (self.z_threshold, *self.candidate_thresholds):
+            if not 0 < threshold < math.inf:
+                raise ValueError(f"a threshold must be positive and finite: {threshold}")
         if self.watermark_seconds < 0:
             raise ValueError(f"watermark_seconds must not be negative: {self.watermark_seconds}")
 
     @classmethod
-    def from_env(cls, environment: Mapping[str, str], **overrides) -> "Settings":
-        """Defaults, overridden by the environment, overridden by keyword arguments."""
-        given = {
-            field.name: field.type(environment[field.name.upper()])
-            for field in fields(cls)
-            if field.name.upper() in environment
-        }
-        return cls(**{**given, **overrides})
+    def from_env(cls, environment: Mapping[str, str], **overrides: str) -> "Settings":
+        """Defaults, overridden by the environment, overridden by keyword arguments; all are text."""
+        values = {}
+        for field in fields(cls):
+            text = overrides.get(field.name, environment.get(field.name.upper()))
+            if text is not None:
+                is_list = isinstance(field.default, tuple)
+                values[field.name] = tuple(map(float, text.split(","))) if is_list else field.type(text)
+        return cls(**values)
 
     @property
     def watermark_delay(self) -> str:

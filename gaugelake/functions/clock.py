@@ -1,12 +1,19 @@
 """Time arithmetic in whole microseconds, so that no result depends on the session's time zone."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugelake.functions.stats import any_of
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+# The periods that long-term summaries are kept for.
+GRAINS = {"hour": HOUR, "day": DAY}
 
 
 def floor_to(number: Column, step: int) -> Column:
@@ -48,3 +55,14 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def instant(micros: int | None) -> Column:
     """A timestamp literal from microseconds since the epoch; null for None."""
     return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def on_days(time: str, days: Sequence[date] | None) -> Column:
+    """Whether `time` falls on one of the UTC `days`; always true for None.
+
+    It compares with constants, so a scan skips the files of other days by their statistics.
+    """
+    if days is None:
+        return F.lit(True)
+    midnights = ((day - date(1970, 1, 1)).days * DAY for day in days)
+    return any_of(F.col(time).between(instant(start), instant(start + DAY - 1)) for start in midnights)

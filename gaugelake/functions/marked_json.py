@@ -42,7 +42,7 @@ def object_type(keys: list[str]) -> T.StructType:
 def enclose(marked: Column, value_type: T.DataType) -> Column:
     """Parse marked, comma-separated values, for `sole_object` or `value_texts` to unpack.
 
-    Give the result a column of its own, so that Spark parses each text once.
+    Give the result a name before using it, so that Spark parses each text once.
     """
     enclosed = F.concat(F.lit('{"values":['), marked, F.lit("," + _END + "]}"))
     return F.from_json(enclosed, schema(values=T.ArrayType(value_type), damage=STRING), _STRICT)

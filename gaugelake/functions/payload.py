@@ -18,6 +18,15 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 # Epoch seconds of the years 1 to 9999, the range that the ISO form covers too.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
+# What stock firmware sends: the declared fields in their order, without escapes or exponents.
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,15})(?:\.\d{1,20})?"
+_STOCK_LAYOUT = (
+    r'^\{"device_id": ?"[^"\\\x00-\x1f]*+"'
+    r', ?"event_time": ?"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)"'
+    + "".join(f', ?"{signal}": ?{_PLAIN_NUMBER}' for signal in SIGNALS)
+    + r'(?:, ?"injected_anomaly": ?(?:true|false|null))?\}\z'
+)
+
 _REASON_FOR_MISSING = {
     "device_id": "missing_device_id",
     "event_time": "bad_event_time",
@@ -70,6 +79,26 @@ def read_fields(values: Mapping[str, Column]) -> list[Column]:
     ]
 
 
+def cut_stock_layout(text: Column) -> Column:
+    """A payload in the stock layout, cut at its quotes; null for every other payload.
+
+    Nearly all messages have this layout, and cutting them costs half as much as parsing JSON.
+    """
+    return F.when(text.rlike(_STOCK_LAYOUT), F.split(text, '"'))
+
+
+def read_stock_fields(pieces: Column) -> list[Column]:
+    """The same columns as `read_fields` gives, from the pieces of `cut_stock_layout`."""
+    device, time, *unquoted = (F.get(pieces, index) for index in (3, 7, 10, 12, 14, 16))
+    *measurements, label = (F.btrim(piece, F.lit(":, }")) for piece in unquoted)
+    return [
+        device.alias("device_id"),
+        time.try_cast("timestamp").alias("event_time"),
+        *(number.try_cast("double").alias(signal) for signal, number in zip(SIGNALS, measurements)),
+        read_label(label).alias("injected_anomaly"),
+    ]
+
+
 def reject_reason() -> Column:
     """The first thing wrong with a parsed message; null if it is a valid reading."""
     payload = F.col("raw_payload")

@@ -14,8 +14,8 @@ from gaugelake.operators import messages, windows
 from gaugelake.operators.delivery import PARTITION
 from gaugelake.operators.readings import window_start
 from gaugelake.operators.repairs import recover_readings
-from gaugelake.operators.scores import ALERT_SIGNALS
 from gaugelake.schemas import (
+    ALERT_SIGNALS,
     INT,
     OFFSETS,
     POSITION,

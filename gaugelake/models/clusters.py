@@ -22,10 +22,11 @@ _MAX_ITERATIONS = 200
 
 def device_means(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     """The mean of each signal, for the devices with enough readings."""
+    means = (F.avg(signal).alias(name) for signal, name in zip(SIGNALS, MEANS))
     return (
         usable(readings, *SIGNALS)
         .groupBy("device_id")
-        .agg(F.count("*").alias("count"), *(F.avg(signal).alias(name) for signal, name in zip(SIGNALS, MEANS)))
+        .agg(F.count("*").alias("count"), *means)
         .where(F.col("count") >= min_readings)
         .drop("count")
     )
@@ -41,7 +42,8 @@ def fit(means: DataFrame, clusters: int = 4, restarts: int = 3) -> dict:
     model = {"offsets": offsets, "scales": scales, "centres": [[0.0] * len(MEANS)]}
     if devices:
         points = means.select(array_to_vector(F.array(*_standardised(model))).alias("features"))
-        fits = (KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9).fit(points) for seed in range(restarts))
+        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9)
+        fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts))
         best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
         model["centres"] = sorted(centre.tolist() for centre in best.clusterCenters())
     return model

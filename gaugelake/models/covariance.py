@@ -7,6 +7,7 @@ from gaugelake.functions.stats import deviation, exceeds, z_score
 from gaugelake.models.evaluation import held_out_day
 from gaugelake.operators.readings import usable
 from gaugelake.operators.series import correlation_columns
+from gaugelake.operators.skew import look_up
 from gaugelake.schemas import READING_KEY, SIGNAL_OF, SIGNALS
 from gaugelake.sources.lake import Lake
 
@@ -48,8 +49,7 @@ def score(readings: DataFrame, models: DataFrame) -> DataFrame:
     mixed = temp * vib * (tp * vp - tv) + pressure * (temp * (tv * vp - tp) + vib * (tv * tp - vp))
     distance = F.when(F.col("is_usable"), F.try_divide(diagonal + 2 * mixed, _determinant()))
     return (
-        usable(readings, *SIGNALS)
-        .join(models, "device_id", "left")
+        look_up(usable(readings, *SIGNALS), models, ["device_id"], "left")
         .select(
             *READING_KEY,
             F.zeroifnull("training_count").alias("training_count"),

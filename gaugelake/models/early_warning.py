@@ -12,7 +12,7 @@ from gaugelake.functions.stats import clamp
 from gaugelake.models.evaluation import area_under_roc, held_out_day, report
 from gaugelake.models.linear import Features, LinearModel, fit_classifier
 from gaugelake.models.spikes import log_level
-from gaugelake.operators.readings import minute_medians
+from gaugelake.operators.medians import minute_medians
 from gaugelake.schemas import SIGNAL_OF, SIGNALS, WINDOW_KEY
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.workspace import materialize

@@ -28,10 +28,11 @@ def minute_history(readings: DataFrame) -> DataFrame:
     """Each device minute that directly follows another, with what was known before it began."""
     temperature, count = F.col("temperature_c"), F.count("*")
     without_peak = F.try_divide(F.sum(temperature) - F.max(temperature), count - 1)
+    calm = F.coalesce(without_peak, F.max(temperature))
     minutes = (
         usable(readings, "temperature_c")
         .groupBy("device_id", window_start())
-        .agg(F.avg(temperature).alias("temp_mean"), F.coalesce(without_peak, F.max(temperature)).alias("calm"))
+        .agg(F.avg(temperature).alias("temp_mean"), calm.alias("calm"))
     )
     in_order = Window.partitionBy("device_id").orderBy("window_start")
     recent = F.collect_list("calm").over(in_order.rowsBetween(-_LEVEL_MINUTES, -1))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from gaugelake.functions.stats import clamp, z_score
 from gaugelake.models.evaluation import area_under_roc, report
 from gaugelake.operators.readings import usable
+from gaugelake.operators.skew import look_up
 from gaugelake.schemas import READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.workspace import materialize
 
 NAME = "normal_range"
 _TRIM_SIGMAS = 3.0
@@ -19,31 +21,32 @@ _MIN_SPREAD = 1e-3
 _MAX_SCORE = 1e9
 
 
-def fit(readings: DataFrame) -> DataFrame:
-    """Per device, each signal's centre and spread, measured again without its first outliers."""
-    values = usable(readings, *SIGNALS)
+def fit(values: DataFrame) -> DataFrame:
+    """Per device, each signal's centre and spread, measured again without its first outliers.
+
+    `values` are usable readings; they are read twice.
+    """
     inliers = {
         signal: F.when(F.abs(_standardised(signal)) <= _TRIM_SIGMAS, F.col(signal)) for signal in SIGNALS
     }
-    return _ranges(values.join(_ranges(values), "device_id").withColumns(inliers))
+    return _ranges(look_up(values, materialize(_ranges(values)), ["device_id"]).withColumns(inliers))
 
 
-def score(readings: DataFrame, model: DataFrame) -> DataFrame:
+def score(values: DataFrame, model: DataFrame) -> DataFrame:
     """Each usable reading's Euclidean distance from its device's centre, in units of spread.
 
-    A device that the model does not know scores zero.
+    A device that the stored `model` does not know scores zero.
     """
     squares = (clamp(_standardised(signal), _MAX_SCORE) ** 2 for signal in SIGNALS)
-    return (
-        usable(readings, *SIGNALS, "injected_anomaly")
-        .join(model, "device_id", "left")
-        .select(*READING_KEY, "injected_anomaly", F.sqrt(sum(squares)).alias("anomaly_score"))
+    return look_up(values, model, ["device_id"], "left").select(
+        *READING_KEY, "injected_anomaly", F.sqrt(sum(squares)).alias("anomaly_score")
     )
 
 
 def fit_and_score(readings: DataFrame, lake: Lake) -> DataFrame:
     """Fit and store the model, score all readings with it, and report how it meets the labels."""
-    scored = lake.save(f"{NAME}_scores", score(readings, lake.save(NAME, fit(readings))))
+    values = materialize(usable(readings, *SIGNALS, "injected_anomaly"))
+    scored = lake.save(f"{NAME}_scores", score(values, lake.save(NAME, fit(values))))
     report(lake, NAME, area_under_roc(scored, "anomaly_score", "injected_anomaly"))
     return scored
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.operators.readings import usable
-from gaugelake.operators.skew import TASK_ROWS, broadcast_if_small, crowded_groups, split_crowded
+from gaugelake.operators.skew import TASK_ROWS, crowded_groups, is_small, split_crowded
 from gaugelake.schemas import DOUBLE, INT, LONG, SIGNALS, STRING, schema
 from gaugelake.sources.workspace import materialize
 
@@ -83,13 +83,17 @@ def _clip_by_aggregation(readings: DataFrame, sigmas: float, max_passes: int) ->
         .groupBy(*_SERIES, "value")
         .count()
     )
-    unbounded = counts.groupBy(*_SERIES).agg(
-        F.sum("count").alias("reading_count"),
-        F.lit(0).alias("rounds"),
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
+    unbounded = materialize(
+        counts.groupBy(*_SERIES).agg(
+            F.sum("count").alias("reading_count"),
+            F.lit(0).alias("rounds"),
+            F.lit(-math.inf).alias("low"),
+            F.lit(math.inf).alias("high"),
+        )
     )
-    state = _measure(counts, materialize(unbounded))
+    # Every pass keeps one row per series, so one measurement holds for all of them.
+    may_broadcast = is_small(unbounded)
+    state = _measure(counts, unbounded, may_broadcast)
 
     mean, reach = F.col("baseline_mean"), sigmas * F.col("baseline_std")
     clips = F.coalesce(F.greatest(mean - F.col("low"), F.col("high") - mean) > reach, F.lit(False))
@@ -101,23 +105,21 @@ def _clip_by_aggregation(readings: DataFrame, sigmas: float, max_passes: int) ->
     for _ in range(max_passes):
         if state.where(clips).isEmpty():
             break
-        state = _measure(counts, state.withColumns(narrowed))
+        state = _measure(counts, state.withColumns(narrowed), may_broadcast)
     return state.select(*BASELINES.names)
 
 
-def _measure(counts: DataFrame, bounds: DataFrame) -> DataFrame:
+def _measure(counts: DataFrame, bounds: DataFrame, may_broadcast: bool) -> DataFrame:
     """Range, count, mean and deviation of the counted values that lie within `bounds`."""
     value, count = F.col("value"), F.col("count")
-    carried = [*_SERIES, "reading_count", "rounds"]
 
     def within(state: DataFrame) -> DataFrame:
-        return counts.join(broadcast_if_small(state), _SERIES).where(
-            value.between(F.col("low"), F.col("high"))
-        )
+        joined = counts.join(F.broadcast(state) if may_broadcast else state, _SERIES)
+        return joined.where(value.between(F.col("low"), F.col("high")))
 
-    centred = materialize(
+    centred = (
         within(bounds)
-        .groupBy(*carried)
+        .groupBy(*_SERIES, "reading_count", "rounds")
         .agg(
             F.min(value).alias("low"),
             F.max(value).alias("high"),

@@ -7,8 +7,9 @@ from gaugelake.functions import marked_json
 from gaugelake.functions.clock import floor_to, minute_start, seconds_between
 from gaugelake.functions.text import decode_utf8
 from gaugelake.operators import messages
-from gaugelake.operators.skew import running_max
+from gaugelake.operators.skew import look_up, running_max
 from gaugelake.schemas import ARRIVAL_ORDER, READING_KEY, SIGNALS, SILVER
+from gaugelake.sources.workspace import materialize
 
 PARTITION = ("topic", "kafka_partition")
 # Offsets are distinct, so a block of this many holds no more messages than that.
@@ -140,6 +141,31 @@ def _gaps_between(stretches: DataFrame, *within: str) -> DataFrame:
     ).where(F.col("missing_count") > 0)
 
 
+def ingest_backlog(topic: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per partition, how far bronze lags behind the topic.
+
+    `waiting_messages` lie beyond the last stored offset. `expired_offsets` lie between that one
+    and the first that the topic still holds: retention removed them before they were read.
+    """
+    stored = materialize(bronze.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("last_stored_offset")))
+    offset, last_stored = F.col("kafka_offset"), F.col("last_stored_offset")
+    is_waiting = last_stored.isNull() | (offset > last_stored)
+    held = (
+        look_up(topic.select(*ARRIVAL_ORDER), stored, PARTITION, "left")
+        .groupBy(*PARTITION)
+        .agg(
+            F.min(offset).alias("first_held_offset"),
+            F.max(offset).alias("last_held_offset"),
+            F.count_if(is_waiting).alias("waiting_messages"),
+            F.min(F.when(is_waiting, F.col("kafka_timestamp"))).alias("waiting_since"),
+        )
+    )
+    expired = F.greatest(F.col("first_held_offset") - last_stored - 1, F.lit(0))
+    return stored.join(held, list(PARTITION), "full").withColumns(
+        {"waiting_messages": F.zeroifnull("waiting_messages"), "expired_offsets": expired}
+    )
+
+
 def device_order(bronze: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per device, the breaches of ordered delivery: wrong keys, several partitions, setbacks."""
     wrong_key = ~F.col("device_key").eqNullSafe(F.col("device_id"))

@@ -4,16 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, micros_between, minute_start
+from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.rules import DEFAULT_THRESHOLD
-from gaugelake.functions.stats import exceeds, is_finite, varies, z_score
-from gaugelake.operators.readings import event_date, row_for_each, usable, window_start
-from gaugelake.operators.skew import (
-    TASK_ROWS,
-    broadcast_if_small,
-    crowded_groups,
-    cumulate,
-    exact_medians,
-)
+from gaugelake.functions.stats import any_of, exceeds, is_finite, varies, z_score
+from gaugelake.operators.medians import exact_medians
+from gaugelake.operators.readings import event_date, finite, usable, window_start
+from gaugelake.operators.skew import TASK_ROWS, crowded_groups, look_up
 from gaugelake.schemas import READING_KEY, SIGNALS
 from gaugelake.sources.workspace import materialize
 
@@ -25,19 +21,13 @@ def robust_outliers(
     readings: DataFrame, threshold: float = DEFAULT_THRESHOLD, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Values far from their device's daily median, in units of the median absolute deviation."""
-    day = ["device_id", "event_date"]
-    crowded = crowded_groups(readings, ["device_id", event_date()], task_rows)
-
-    def with_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
-        medians = materialize(exact_medians(rows, day, columns, crowded))
-        return rows.join(broadcast_if_small(medians), day)
-
-    values = materialize(usable(readings, *SIGNALS)).select("*", event_date())
-    distances = {f"{name}_distance": F.abs(F.col(name) - F.col(f"{name}_median")) for name in SIGNALS}
-    measured = with_medians(with_medians(values, list(SIGNALS)).withColumns(distances), list(distances))
+    day = ["event_date", "device_id"]
+    crowded = crowded_groups(readings, [event_date(), "device_id"], task_rows)
+    values = usable(readings, *SIGNALS).select("*", event_date())
+    baselines = materialize(exact_medians(values, day, SIGNALS, crowded, with_mad=True))
 
     def verdict(signal: str) -> dict[str, Column]:
-        median, mad = F.col(f"{signal}_median"), F.col(f"{signal}_distance_median")
+        median, mad = F.col(f"{signal}_median"), F.col(f"{signal}_mad")
         return {
             "reading_value": F.col(signal),
             "median_value": median,
@@ -45,8 +35,16 @@ def robust_outliers(
             "robust_z": z_score(signal, median, MAD_TO_DEVIATION * mad),
         }
 
-    scored = measured.select(*READING_KEY, row_for_each("signal", SIGNALS, verdict))
-    return scored.where(exceeds(F.abs("robust_z"), threshold))
+    def is_outlier(score: Column) -> Column:
+        return exceeds(F.abs(score), threshold)
+
+    return (
+        look_up(finite(readings).select(*READING_KEY, *SIGNALS, event_date()), baselines, day)
+        .where(any_of(is_outlier(verdict(signal)["robust_z"]) for signal in SIGNALS))
+        .select(*READING_KEY, row_for_each("signal", SIGNALS, verdict))
+        .where(is_outlier(F.col("robust_z")))
+        .distinct()
+    )
 
 
 def stuck_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
@@ -78,7 +76,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
 
 def _runs_within_minutes(values: DataFrame) -> DataFrame:
     """One row per signal and run of equal values, with runs cut at the end of each minute."""
-    in_order = Window.partitionBy("device_id", "minute").orderBy("event_time")
+    in_order = Window.partitionBy("minute", "device_id").orderBy("event_time")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = {
         "place": F.row_number().over(in_order),
@@ -112,38 +110,6 @@ def _runs_within_minutes(values: DataFrame) -> DataFrame:
     )
 
 
-def daily_drift(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between a device's day and its day before."""
-    crowded_days = crowded_groups(readings, ["device_id", event_date()], task_rows)
-    crowded = None if crowded_days is None else crowded_days.select("device_id")
-
-    date, count = F.col("event_date"), F.col("count")
-    roles = {
-        "current": {"event_date": date, "current": count, "previous": F.lit(0)},
-        "previous": {"event_date": F.date_add(date, 1), "current": F.lit(0), "previous": count},
-    }
-    counts = (
-        usable(readings, *SIGNALS)
-        .unpivot(["device_id", event_date()], list(SIGNALS), "signal", "value")
-        .groupBy("device_id", "event_date", "signal", "value")
-        .count()
-        .select("device_id", "signal", "value", row_for_each("role", roles, roles.get))
-        .drop("role")
-    )
-    keys = ["device_id", "signal", "event_date"]
-    current, previous = (F.col(f"{role}_up_to") / F.col(f"{role}_total") for role in roles)
-    return (
-        cumulate(counts, keys, "value", list(roles), crowded)
-        .where((F.col("current_total") > 0) & (F.col("previous_total") > 0))
-        .groupBy(*keys)
-        .agg(
-            F.max("current_total").alias("reading_count"),
-            F.max("previous_total").alias("previous_count"),
-            F.max(F.abs(current - previous)).alias("ks_distance"),
-        )
-    )
-
-
 def peer_deviation(readings: DataFrame, devices: DataFrame, margin_c: float = 5.0) -> DataFrame:
     """Per device minute, its warming above its own mean next to that of the rest of its line.
 

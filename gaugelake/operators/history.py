@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import DAY, HOUR, MINUTE, period_start, shifted, utc_date
+from gaugelake.functions.clock import GRAINS, HOUR, MINUTE, period_start, shifted, utc_date
+from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.rules import CRITICAL, WARNING, is_alert, worst_severity
 from gaugelake.functions.text import label_or_unknown
-from gaugelake.operators.readings import row_for_each
 from gaugelake.operators.sequences import merge_spans
 from gaugelake.schemas import WINDOW_KEY
 
-GRAINS = {"hour": HOUR, "day": DAY}
 # A theta sketch of 2**14 entries takes at most 128 KiB, and its standard error is 0.8%.
 SKETCH_LOG_ENTRIES = 14
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.stats import z_score
-from gaugelake.operators.readings import minute_medians, row_for_each, usable, window_start
+from gaugelake.operators.medians import minute_medians
+from gaugelake.operators.readings import usable, window_start
 from gaugelake.operators.sequences import State, scan
 from gaugelake.schemas import ALERT_SIGNAL_OF, DOUBLE, LONG, SIGNALS, STRING, TIMESTAMP, WINDOW_KEY, schema
 
@@ -34,7 +36,7 @@ def smoothed_levels(readings: DataFrame, weight: float = 0.05) -> DataFrame:
     Every reading moves the level by `weight` of its distance. The update is linear, so a minute
     acts on it as one step: keep a share of the old level, then add a weighted sum.
     """
-    newest_first = Window.partitionBy(*WINDOW_KEY).orderBy(F.desc("event_time"))
+    newest_first = Window.partitionBy("window_start", "device_id").orderBy(F.desc("event_time"))
     share = weight * F.pow(1 - weight, F.row_number().over(newest_first) - 1)
     sums = {"kept": F.pow(1 - weight, F.count("*"))}
     for prefix, signal in ALERT_SIGNAL_OF.items():

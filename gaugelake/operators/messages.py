@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions import marked_json, payload
 from gaugelake.functions.stats import all_of
 from gaugelake.functions.text import decode_utf8
-from gaugelake.schemas import ARRIVAL_ORDER, BRONZE, POSITION, READING_KEY, SILVER
+from gaugelake.schemas import ARRIVAL_ORDER, BRONZE, POSITION, SILVER
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:
@@ -21,20 +21,28 @@ def parse(bronze: DataFrame) -> DataFrame:
     """Add the six typed payload fields and `is_object` to every row.
 
     The fields come out of a one-row generator. Filters cannot be pushed below it, which would
-    repeat the JSON parsing once for each field that they test.
+    repeat the parsing once for each field that they test.
     """
-    marked = marked_json.mark_strings(F.col("raw_payload"))
-    enclosed = marked_json.enclose(marked, marked_json.object_type(SILVER.names))
-    members = F.col("members")
-    fields = payload.read_fields({name: members[marked_json.MARK + name] for name in SILVER.names})
-    typed = F.struct(*fields, members.isNotNull().alias("is_object"))
+    text, pieces = F.col("raw_payload"), F.col("pieces")
+    stock = F.struct(*payload.read_stock_fields(pieces), F.lit(True).alias("is_object"))
     return (
-        bronze.withColumn("enclosed", enclosed)
-        .withColumn("members", marked_json.sole_object(F.col("enclosed")))
-        .select(*bronze.columns, F.inline(F.array(typed)))
+        bronze.withColumn("pieces", payload.cut_stock_layout(text))
+        .withColumn("unusual", F.when(pieces.isNull(), _parse_any_json(text)))
+        .select(*bronze.columns, F.inline(F.coalesce("unusual", F.array(stock))))
     )
 
 
+def _parse_any_json(text: Column) -> Column:
+    """The typed fields in a list of one. Each `transform` names a result that is used many times."""
+
+    def typed(members: Column) -> Column:
+        fields = payload.read_fields({name: members[marked_json.MARK + name] for name in SILVER.names})
+        return F.struct(*fields, members.isNotNull().alias("is_object"))
+
+    enclosed = marked_json.enclose(marked_json.mark_strings(text), marked_json.object_type(SILVER.names))
+    return F.transform(F.transform(F.array(enclosed), marked_json.sole_object), typed)
+
+
 def is_valid() -> Column:
     """Whether a parsed message has a device, a time and all three measurements."""
     return all_of(F.col(field).isNotNull() for field in payload.REQUIRED_FIELDS)
@@ -58,13 +66,14 @@ def once_per_position(messages: DataFrame, *columns: Column | str) -> DataFrame:
 def first_deliveries(
     valid: DataFrame,
     columns: Sequence[str] = tuple(SILVER.names),
-    keys: Sequence[str] = READING_KEY,
+    keys: Sequence[str] = ("event_time", "device_id"),
     **aggregates: Column,
 ) -> DataFrame:
     """One row per reading: `columns` of its earliest message, and `aggregates` over all of them.
 
     Arrival time and then position decide, so the winner never depends on partitioning. Being an
-    aggregation, it folds a flood of redeliveries before the shuffle.
+    aggregation, it folds a flood of redeliveries before the shuffle. Time leads the keys because
+    Spark sorts by them, and ids that all begin alike are slow to compare.
     """
     carried = [name for name in columns if name not in (*keys, *ARRIVAL_ORDER)]
     return (

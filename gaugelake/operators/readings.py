@@ -1,14 +1,11 @@
-"""The cleaning and reshaping that most analyses of silver readings start with."""
-
-from collections.abc import Callable, Iterable, Mapping
+"""The cleaning that most analyses of silver readings start with."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import minute_start, utc_date
 from gaugelake.functions.stats import all_of, is_finite
-from gaugelake.operators.skew import TASK_ROWS, crowded_groups, exact_medians
-from gaugelake.schemas import READING_KEY, SIGNALS, WINDOW_KEY
+from gaugelake.schemas import READING_KEY, SIGNALS
 
 
 def finite(readings: DataFrame) -> DataFrame:
@@ -34,28 +31,3 @@ def window_start() -> Column:
 def event_date() -> Column:
     """The UTC date of a reading."""
     return utc_date("event_time").alias("event_date")
-
-
-def row_for_each(name: str, cases: Iterable, columns: Callable[..., Mapping[str, Column]]) -> Column:
-    """A generator of one row per case, with the case under `name` and then `columns(case)`.
-
-    Aggregating side by side and turning into rows afterwards keeps the shuffled data narrow.
-    """
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(case).alias(name),
-                    *(column.alias(alias) for alias, column in columns(case).items()),
-                )
-                for case in cases
-            )
-        )
-    )
-
-
-def minute_medians(readings: DataFrame, *signals: str, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The exact median of each signal per device and minute, as `<signal>_median`."""
-    crowded = crowded_groups(readings, ["device_id", window_start()], task_rows)
-    values = usable(readings, *signals).select("*", window_start())
-    return exact_medians(values, WINDOW_KEY, signals, crowded)

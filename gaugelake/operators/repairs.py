@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions import marked_json, payload
+from gaugelake.functions.rows import computed_once
 from gaugelake.operators.messages import is_valid
 from gaugelake.schemas import POSITION, SIGNALS, SILVER, STRING
 
@@ -23,7 +24,7 @@ def recover_readings(rejected: DataFrame) -> DataFrame:
     )
     values = {name: _last_value(F.col("members"), name) for name in SILVER.names}
     values |= {signal: F.translate(values[signal], ",", ".") for signal in SIGNALS}
-    typed = F.inline(F.array(F.struct(*payload.read_fields(values))))
+    typed = computed_once(*payload.read_fields(values))
     return elements.select(*POSITION, "element_index", typed).where(is_valid())
 
 

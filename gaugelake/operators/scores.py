@@ -1,119 +1,90 @@
-"""The per-reading alert rule: how far a reading strays from its device's recent readings.
-
-The unit of work is one minute of one device, so a hot device spreads over all its minutes.
-"""
+"""The per-reading alert rule: how far a reading strays from its device's recent readings."""
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import MINUTE, floor_to, minute_start
+from gaugelake.functions.clock import MINUTE, floor_to
+from gaugelake.functions.rows import computed_once
 from gaugelake.functions.rules import DEFAULT_THRESHOLD, severity
 from gaugelake.functions.stats import exceeds, z_score
-from gaugelake.operators.readings import usable
-from gaugelake.operators.skew import running_max
-from gaugelake.schemas import ALERT_SIGNAL_OF, READING_KEY
+from gaugelake.operators.readings import finite, usable, window_start
+from gaugelake.operators.skew import look_up, running_max
+from gaugelake.operators.windows import signal_statistics
+from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, READING_KEY, WINDOW_KEY
 from gaugelake.sources.workspace import materialize
 
-ALERT_SIGNALS = tuple(ALERT_SIGNAL_OF.values())
 SCORES = tuple(f"{prefix}_z" for prefix in ALERT_SIGNAL_OF)
 MIN_BASELINE = 10
 
 
-def minute_scores(readings: DataFrame, *carried: str) -> DataFrame:
-    """Each usable reading's `temp_z` and `vib_z` within its own minute, itself included."""
-    minute = Window.partitionBy("device_id", "minute")
-
-    def score(signal: str) -> Column:
-        varies = F.min(signal).over(minute) < F.max(signal).over(minute)
-        spread = F.when(varies, F.stddev_samp(signal).over(minute))
-        return z_score(signal, F.avg(signal).over(minute), spread)
+def minute_profiles(readings: DataFrame) -> DataFrame:
+    """Per device minute of usable readings: each signal's statistics and range, and the labels.
 
+    `spikes` and `calm` count the readings labelled true and false.
+    """
     return (
-        usable(readings, *ALERT_SIGNALS, *carried)
-        .withColumn("minute", minute_start("event_time"))
-        .select(*READING_KEY, *carried, *score_columns(score))
+        usable(readings, *ALERT_SIGNALS, "injected_anomaly")
+        .groupBy("device_id", window_start())
+        .agg(
+            *signal_statistics(),
+            *(F.min(signal).alias(f"{prefix}_min") for prefix, signal in ALERT_SIGNAL_OF.items()),
+            *(F.max(signal).alias(f"{prefix}_max") for prefix, signal in ALERT_SIGNAL_OF.items()),
+            F.count_if("injected_anomaly").alias("spikes"),
+            F.count_if(~F.col("injected_anomaly")).alias("calm"),
+        )
     )
 
 
-def score_columns(score: Callable[[str], Column]) -> list[Column]:
-    """`temp_z` and `vib_z`, from a function that scores a signal."""
-    return [score(signal).alias(name) for signal, name in zip(ALERT_SIGNALS, SCORES)]
+def minute_peak() -> Column:
+    """The greatest absolute score of any reading in a minute, from its profile alone."""
+    extremes = product(ALERT_SIGNAL_OF, ("min", "max"))
+    return _greatest_magnitude(*(_minute_score(F.col(f"{prefix}_{end}"), prefix) for prefix, end in extremes))
 
 
 def peak_score() -> Column:
     """The greater of a reading's two absolute scores; null if it has neither."""
-    return F.greatest(*(F.nanvl(F.abs(score), F.lit(None)) for score in SCORES))
-
-
-def alerts(scored: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The scored readings with a score beyond the threshold, and their `alert_severity`."""
-    temperature, vibration = (exceeds(F.abs(score), threshold) for score in SCORES)
-    return scored.where(temperature | vibration).withColumn(
-        "alert_severity", severity(temperature, vibration)
-    )
+    return _greatest_magnitude(*map(F.col, SCORES))
 
 
-def trailing_scores(
-    readings: DataFrame, span: int = MINUTE, min_baseline: int = MIN_BASELINE
-) -> DataFrame:
-    """Each usable reading's scores against its device's preceding `span`, and `baseline_count`.
+def strays(readings: DataFrame, above: Column | float, profiles: DataFrame | None = None) -> DataFrame:
+    """The usable readings that score beyond `above` within their own minute, itself included.
 
-    A sliding frame would be summed anew for every row, which is quadratic in a device's rate.
-    Instead time is cut into blocks of one span. A baseline is then the tail of the previous block
-    plus the head of the reading's own, and both are running sums. Each is taken around one of its
-    own values, so that equal values give a deviation of exactly zero.
+    Each comes with `temp_z`, `vib_z` and its label. Minutes are aggregated rather than sorted, so
+    none has to fit a task, and only those with an extreme value are joined back to the readings.
+    A caller that has materialized `minute_profiles` may pass them.
     """
-    time = F.unix_micros("event_time")
-    blocks = usable(readings, *ALERT_SIGNALS).select(
-        "*", F.pmod(time, F.lit(span)).alias("phase"), F.explode(F.lit([False, True])).alias("is_tail")
+    profiles = minute_profiles(readings) if profiles is None else profiles
+    statistics = (f"{prefix}_{name}" for prefix in ALERT_SIGNAL_OF for name in ("mean", "std"))
+    restless = materialize(profiles.where(minute_peak() > above).select(*WINDOW_KEY, *statistics))
+    rows = finite(readings).select(*READING_KEY, *ALERT_SIGNALS, "injected_anomaly", window_start())
+    scores = score_columns(lambda prefix, signal: _minute_score(F.col(signal), prefix))
+    return (
+        look_up(rows, restless, WINDOW_KEY)
+        .select(*READING_KEY, *scores, "injected_anomaly")
+        .where(peak_score() > above)
+        .distinct()
     )
-    is_tail = F.col("is_tail")
-    blocks = blocks.withColumn("block", floor_to(time, span) + is_tail.cast("long") * span)
 
-    block = Window.partitionBy("device_id", "block")
-    backwards = block.orderBy(F.desc("phase"), F.desc("is_tail"))
-    tail = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = block.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
-    with_tail = _with_sums(blocks, "tail", tail, is_tail).where(~is_tail)
-    summed = _with_sums(with_tail, "head", head, F.lit(True))
 
-    count = F.col("tail_count") + F.col("head_count")
-    scores = score_columns(lambda signal: F.when(count >= min_baseline, _score_from_sums(signal)))
-    return summed.select(*READING_KEY, *scores, count.alias("baseline_count"))
+def score_columns(score: Callable[[str, str], Column]) -> list[Column]:
+    """`temp_z` and `vib_z`, from a function of a signal's prefix and name."""
+    return [score(prefix, signal).alias(f"{prefix}_z") for prefix, signal in ALERT_SIGNAL_OF.items()]
 
 
-def _with_sums(rows: DataFrame, part: str, frame: WindowSpec, counted: Column) -> DataFrame:
-    """Add the count of the `counted` rows in `frame`, and each signal's moments over them."""
-    values = {f"{part}_{signal}": F.when(counted, F.col(signal)) for signal in ALERT_SIGNALS}
-    anchors = {
-        f"{name}_anchor": F.first(value, ignorenulls=True).over(frame) for name, value in values.items()
-    }
-    sums = {f"{part}_count": F.count_if(counted).over(frame)}
-    for name, value in values.items():
-        offset = value - F.coalesce(f"{name}_anchor", value)
-        sums[f"{name}_sum"] = F.sum(offset).over(frame)
-        sums[f"{name}_squares"] = F.sum(offset * offset).over(frame)
-    return rows.withColumns(anchors).withColumns(sums)
-
-
-def _score_from_sums(signal: str) -> Column:
-    """Pool the moments of tail and head (Chan, Golub and LeVeque) and score the reading."""
+def alerts(scored: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The scored readings with a score beyond the threshold, and their `alert_severity`."""
+    temperature, vibration = (exceeds(F.abs(score), threshold) for score in SCORES)
+    return scored.where(temperature | vibration).withColumn(
+        "alert_severity", severity(temperature, vibration)
+    )
 
-    def moments(part: str) -> tuple[Column, Column, Column]:
-        count, total = F.col(f"{part}_count"), F.col(f"{part}_{signal}_sum")
-        shift = F.try_divide(total, count)
-        scatter = F.col(f"{part}_{signal}_squares") - total * shift
-        return count, F.col(f"{part}_{signal}_anchor") + shift, F.zeroifnull(scatter)
 
-    tail_count, tail_mean, tail_scatter = moments("tail")
-    head_count, head_mean, head_scatter = moments("head")
-    head_share = F.try_divide(head_count, tail_count + head_count)
-    step = F.zeroifnull(head_mean - tail_mean)
-    mean = F.coalesce(tail_mean, head_mean) + step * head_share
-    scatter = tail_scatter + head_scatter + step * step * tail_count * head_share
-    return z_score(signal, mean, F.sqrt(F.try_divide(scatter, tail_count + head_count - 1)))
+def minute_alerts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The readings that stray from their own minute, with their scores and severity."""
+    return alerts(strays(readings, threshold).drop("injected_anomaly"), threshold)
 
 
 def tuned_alerts(
@@ -130,17 +101,78 @@ def tuned_alerts(
         F.col("valid_from").alias("event_time"),
         F.struct("valid_from", "change_id", threshold.alias("z_threshold")).alias("setting"),
     )
-    lowest = F.least(settings.agg(F.min("setting.z_threshold")).scalar(), F.lit(default))
-    suspects = minute_scores(readings).where(peak_score() > lowest)
-
-    timeline = materialize(suspects.unionByName(settings, allowMissingColumns=True))
+    lowest = settings.agg(F.least(F.min("setting.z_threshold"), F.lit(default))).first()[0]
+    timeline = materialize(strays(readings, lowest).unionByName(settings, allowMissingColumns=True))
     judged = (
-        running_max(
-            timeline, ["device_id"], F.unix_micros("event_time"), MINUTE, latest=F.col("setting")
-        )
+        running_max(timeline, ["device_id"], F.unix_micros("event_time"), MINUTE, latest=F.col("setting"))
         .where(F.col("setting").isNull())
         .withColumn("z_threshold", F.coalesce("latest.z_threshold", F.lit(default)))
     )
     return alerts(judged, F.col("z_threshold")).select(
         *READING_KEY, *SCORES, "alert_severity", "z_threshold", "latest.change_id"
     )
+
+
+def trailing_scores(
+    readings: DataFrame, span: int = MINUTE, min_baseline: int = MIN_BASELINE
+) -> DataFrame:
+    """Each usable reading's scores against its device's preceding `span`, and `baseline_count`.
+
+    A sliding frame would be summed anew for every row, which is quadratic in a device's rate.
+    Instead time is cut into blocks of one span. A baseline is then the tail of the previous block
+    plus the head of the reading's own, and both are running aggregates. A hot device spreads over
+    all its blocks, and a block has at most one reading per microsecond.
+    """
+    time, is_tail = F.unix_micros("event_time"), F.col("is_tail")
+    blocks = (
+        usable(readings, *ALERT_SIGNALS)
+        .withColumn("is_tail", F.explode(F.lit([False, True])))
+        .withColumn("block", floor_to(time, span) + is_tail.cast("long") * span)
+        .withColumn("phase", F.pmod(time, F.lit(span)))
+    )
+    block = Window.partitionBy("block", "device_id")
+    backwards = block.orderBy(F.desc("phase"), F.desc("is_tail"))
+    tail = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head = block.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
+    summed = (
+        blocks.withColumns(_running_moments("tail", tail, is_tail))
+        .where(~is_tail)
+        .withColumns(_running_moments("head", head, F.lit(True)))
+    )
+    count = F.col("tail_count") + F.col("head_count")
+    scores = score_columns(lambda prefix, signal: F.when(count >= min_baseline, _pooled_score(signal)))
+    return summed.select(*READING_KEY, computed_once(*scores), count.alias("baseline_count"))
+
+
+def _minute_score(value: Column, prefix: str) -> Column:
+    return z_score(value, f"{prefix}_mean", f"{prefix}_std")
+
+
+def _greatest_magnitude(*scores: Column) -> Column:
+    return F.greatest(*(F.nanvl(F.abs(score), F.lit(None)) for score in scores))
+
+
+def _running_moments(part: str, frame: WindowSpec, counted: Column) -> dict[str, Column]:
+    """The count of the `counted` rows in `frame`, and each signal's mean and scatter over them."""
+    count = F.count_if(counted).over(frame)
+    columns = {f"{part}_count": count}
+    for signal in ALERT_SIGNALS:
+        value = F.when(counted, F.col(signal))
+        mean, variance, greatest = (aggregate(value).over(frame) for aggregate in (F.avg, F.var_pop, F.max))
+        # Equal values have a variance of exactly zero, but their average may be off by rounding.
+        columns[f"{part}_{signal}_mean"] = F.when(variance == 0, greatest).otherwise(mean)
+        columns[f"{part}_{signal}_scatter"] = F.zeroifnull(variance) * count
+    return columns
+
+
+def _pooled_score(signal: str) -> Column:
+    """Pool the moments of tail and head (Chan, Golub and LeVeque) and score the reading."""
+    (tail_count, tail_mean, tail_scatter), (head_count, head_mean, head_scatter) = (
+        (F.col(f"{part}_count"), F.col(f"{part}_{signal}_mean"), F.col(f"{part}_{signal}_scatter"))
+        for part in ("tail", "head")
+    )
+    head_share = F.try_divide(head_count, tail_count + head_count)
+    step = F.zeroifnull(head_mean - tail_mean)
+    mean = F.coalesce(tail_mean, head_mean) + step * head_share
+    scatter = tail_scatter + head_scatter + step * step * tail_count * head_share
+    return z_score(signal, mean, F.sqrt(F.try_divide(scatter, tail_count + head_count - 1)))

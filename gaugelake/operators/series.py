@@ -5,11 +5,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import MINUTE, micros_between, period_start, shifted
+from gaugelake.functions.clock import GRAINS, MINUTE, micros_between, period_start, shifted
+from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.stats import deviation, is_finite, varies
 from gaugelake.functions.text import UNKNOWN, label_or_unknown
-from gaugelake.operators.history import GRAINS
-from gaugelake.operators.readings import event_date, finite, row_for_each, usable, window_start
+from gaugelake.operators.readings import event_date, finite, usable, window_start
+from gaugelake.operators.skew import look_up
 from gaugelake.schemas import SIGNAL_OF, SIGNALS
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -88,7 +89,7 @@ def chart_points(readings: DataFrame, bucket: int = 5 * MINUTE) -> DataFrame:
 
     return (
         finite(readings)
-        .groupBy("device_id", period_start("event_time", bucket).alias("bucket_start"))
+        .groupBy(period_start("event_time", bucket).alias("bucket_start"), "device_id")
         .agg(row_for_each("signal", SIGNALS, points))
         .select("device_id", "signal", "bucket_start", *points(SIGNALS[0]))
     )
@@ -129,11 +130,13 @@ def operating_ranges(readings: DataFrame, devices: DataFrame) -> DataFrame:
         }
 
     types = devices.select("device_id", label_or_unknown("equipment_type").alias("equipment_type"))
+    values = readings.select(
+        "device_id", event_date(), *(F.when(is_finite(name), F.col(name)).alias(name) for name in SIGNALS)
+    )
     return (
-        readings.withColumns({name: F.when(is_finite(name), F.col(name)) for name in SIGNALS})
-        .join(types, "device_id", "left")
+        look_up(values, types, ["device_id"], "left")
         .fillna({"equipment_type": UNKNOWN})
-        .groupBy(event_date(), "equipment_type")
+        .groupBy("event_date", "equipment_type")
         .agg(row_for_each("signal", SIGNALS, estimates))
         .where(F.col("value_count") > 0)
     )

@@ -1,4 +1,4 @@
-"""Ordered and holistic work on groups that are too large for one task.
+"""Joins and ordered work on groups that are too large for one task.
 
 A single device may send a third of all rows, so raw rows are never partitioned by device alone.
 Work in time or offset order is cut into blocks, and only one summary row per block crosses the
@@ -14,21 +14,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import floor_to
-from gaugelake.functions.stats import median_of_sorted
+from gaugelake.schemas import BINARY, STRING
 from gaugelake.sources.workspace import materialize
 
 # The most rows of one group that a task may hold in memory.
 TASK_ROWS = 1_000_000
-BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 64
+BROADCAST_BYTES = 64 * 1024 * 1024
+# The keys of a stream cannot be counted beforehand, so each is dealt over this many tasks.
+STREAM_SALTS = 64
 
 
 def crowded_groups(
     rows: DataFrame, keys: Sequence[Column | str], task_rows: int = TASK_ROWS
 ) -> DataFrame | None:
     """The keys of the groups with more than `task_rows` rows; None if there are none."""
-    sizes = rows.groupBy(*keys).count()
-    crowded = materialize(sizes.where(F.col("count") > task_rows).drop("count"))
+    crowded = _crowd_sizes(rows, keys, task_rows).drop("count")
     return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
@@ -38,9 +38,11 @@ def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataF
 
 
 def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether `rows`, measured uncompressed, may be broadcast. This computes them."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+    """Whether flat `rows` may be broadcast, by their size in memory. This computes them."""
+    texts = (field.name for field in rows.schema if field.dataType in (STRING, BINARY))
+    slots = F.lit(8 * (len(rows.columns) + 1))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), slots)
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -52,19 +54,32 @@ def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
     how: str = "inner",
     max_bytes: int = BROADCAST_BYTES,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Join a lookup table without sending a hot key's rows to one task.
+    """Join a stored or materialized `table` without sending a hot key's rows to one task.
 
-    A table that measures small is broadcast. Otherwise each key is salted by `spread_by`. This is
-    for stateful streams, where Spark's adaptive skew handling is switched off.
+    A table that measures small is broadcast. Otherwise the rows are counted per key, and those of
+    a crowded key are dealt over as many salts as they need. Spark's own skew handling would not
+    do: it is off in stateful streams, and stands back when an aggregation by the same keys follows.
+
+    A row's salt follows from its input partition. That also spreads copies of a single row, and
+    unlike a random salt it is the same when a lost task is run again.
     """
+    keys = list(keys)
     if is_small(table, max_bytes):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return rows.join(F.broadcast(table), keys, how)
+
+    sides = (rows.withColumn("salt", F.spark_partition_id()), table)
+    if rows.isStreaming:
+        rows, table = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in sides)
+    else:
+        needed = F.ceil(F.col("count") / task_rows).alias("salts")
+        shares = broadcast_if_small(_crowd_sizes(rows, keys, task_rows).select(*keys, needed))
+        rows, table = (side.join(shares, keys, "left").fillna({"salts": 1}) for side in sides)
+    salted = rows.withColumn("salt", F.pmod("salt", "salts")).drop("salts")
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
@@ -92,68 +107,19 @@ def running_count(rows: DataFrame, keys: Sequence[str], order: Column, block: in
     """Add `place`, which numbers a group's rows from 0 by the integer `order`, block by block."""
     blocked = rows.withColumn("block", floor_to(order, block))
     carried = blocked.groupBy(*keys, "block").agg(
-        F.coalesce(F.sum(F.count("*")).over(_before(keys, "block")), F.lit(0)).alias("carried")
+        F.zeroifnull(F.sum(F.count("*")).over(_before(keys, "block"))).alias("carried")
     )
-    in_block = F.row_number().over(Window.partitionBy(*keys, "block").orderBy(order)) - 1
-    return blocked.join(carried, [*keys, "block"]).select(
+    in_block = F.row_number().over(Window.partitionBy("block", *keys).orderBy(order)) - 1
+    return blocked.join(carried, ["block", *keys]).select(
         *rows.columns, (F.col("carried") + in_block).alias("place")
     )
 
 
-def cumulate(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weights: Sequence[str],
-    crowded: DataFrame | None,
-) -> DataFrame:
+def cumulate(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """Add for each weight its sum up to and including `value`, and its group's total.
 
-    The columns are named `<weight>_up_to` and `<weight>_total`.
-    """
-    if crowded is None:
-        return _cumulate_in_task(counts, keys, value, weights)
-    ordinary, large = split_crowded(counts, crowded)
-    return _cumulate_in_task(ordinary, keys, value, weights).unionByName(
-        _cumulate_in_ranges(large, keys, value, weights)
-    )
-
-
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], crowded: DataFrame | None
-) -> DataFrame:
-    """One row per group with the exact median of each column, named `<column>_median`.
-
-    `crowded` must name every group that is too large for a task, since all others are sorted in
-    memory. Crowded groups are reduced to a count per value and ranked by many tasks.
+    The columns are named `<weight>_up_to` and `<weight>_total`. Each task sums one range of values.
     """
-    if crowded is None:
-        return _medians_in_task(rows, keys, columns)
-    ordinary, large = split_crowded(rows, crowded)
-    return _medians_in_task(ordinary, keys, columns).unionByName(
-        _medians_in_ranges(large, keys, columns)
-    )
-
-
-def _before(keys: Sequence[str], block: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _cumulate_in_task(
-    counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]
-) -> DataFrame:
-    up_to = Window.partitionBy(*keys).orderBy(value)
-    group = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
-        "*",
-        *(F.sum(weight).over(up_to).alias(f"{weight}_up_to") for weight in weights),
-        *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
-    )
-
-
-def _cumulate_in_ranges(
-    counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]
-) -> DataFrame:
     # The range bounds come from a sample. Materializing fixes them for both uses below.
     ranged = materialize(
         counts.repartitionByRange(*keys, value).withColumn("range", F.spark_partition_id())
@@ -174,25 +140,9 @@ def _cumulate_in_ranges(
     )
 
 
-def _medians_in_task(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    ordered = rows.groupBy(*keys).agg(
-        *(F.sort_array(F.collect_list(column)).alias(column) for column in columns)
-    )
-    return ordered.select(
-        *keys, *(median_of_sorted(F.col(column)).alias(f"{column}_median") for column in columns)
-    )
-
+def _crowd_sizes(rows: DataFrame, keys: Sequence[Column | str], task_rows: int) -> DataFrame:
+    return materialize(rows.groupBy(*keys).count().where(F.col("count") > task_rows))
 
-def _medians_in_ranges(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    values = rows.unpivot(list(keys), list(columns), "column", "value")
-    counts = values.groupBy(*keys, "column", "value").count()
-    ranked = _cumulate_in_ranges(counts, [*keys, "column"], "value", ["count"])
-    beyond_half = 2 * F.col("count_up_to") - F.col("count_total")
 
-    def median(column: str) -> Column:
-        own = F.col("column") == column
-        lower = F.min(F.when(own & (beyond_half >= 0), F.col("value")))
-        upper = F.min(F.when(own & (beyond_half > 0), F.col("value")))
-        return ((lower + upper) / 2).alias(f"{column}_median")
-
-    return ranked.groupBy(*keys).agg(*map(median, columns))
+def _before(keys: Sequence[str], block: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)

@@ -14,9 +14,10 @@ from gaugelake.functions.clock import (
     seconds_between,
     shifted,
 )
+from gaugelake.functions.rows import row_for_each
 from gaugelake.operators import messages
-from gaugelake.operators.readings import row_for_each
-from gaugelake.operators.skew import TASK_ROWS, crowded_groups, exact_medians
+from gaugelake.operators.medians import exact_medians
+from gaugelake.operators.skew import TASK_ROWS, crowded_groups
 from gaugelake.schemas import POSITION, READING_KEY
 from gaugelake.sources.workspace import materialize
 

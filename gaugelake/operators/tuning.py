@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.rules import CANDIDATE_THRESHOLDS, DEFAULT_THRESHOLD, mean_ratio_flag
 from gaugelake.functions.stats import any_of, exceeds
-from gaugelake.operators.readings import row_for_each, usable, window_start
-from gaugelake.operators.scores import ALERT_SIGNALS, minute_scores, peak_score
-from gaugelake.operators.windows import signal_statistics
+from gaugelake.operators.scores import minute_peak, minute_profiles, peak_score, strays
 from gaugelake.schemas import ALERT_SIGNAL_OF, LIMIT_OF
+from gaugelake.sources.workspace import materialize
 
 
 def candidates(thresholds: Sequence[float]) -> list[float]:
@@ -42,17 +42,11 @@ def rates() -> dict[str, Column]:
     }
 
 
-def _confusion_by_threshold(readings: DataFrame, thresholds: Sequence[float], *keys: str) -> DataFrame:
-    scored = minute_scores(readings, "injected_anomaly").withColumn("peak", peak_score())
-    return scored.groupBy(*keys).agg(
-        row_for_each(
-            "z_threshold", candidates(thresholds), lambda z: confusion(exceeds(F.col("peak"), z))
-        )
-    )
-
-
 def sweep(readings: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS) -> DataFrame:
-    """Per threshold, how well the minute-score rule reproduces the labels of the whole fleet."""
+    """Per threshold, how well the minute-score rule reproduces the labels of the whole fleet.
+
+    `readings` are read twice, so they should be stored or materialized.
+    """
     return _confusion_by_threshold(readings, thresholds).withColumns(rates()).drop("f1")
 
 
@@ -76,32 +70,38 @@ def compare_rules(
 ) -> DataFrame:
     """How the window rule, the score rule and fixed limits each find the minutes with a spike."""
     minutes = (
-        usable(readings, *ALERT_SIGNALS, "injected_anomaly")
-        .groupBy("device_id", window_start())
-        .agg(
-            F.bool_or("injected_anomaly").alias("has_spike"),
-            *signal_statistics(),
-            *(F.min(signal).alias(f"{prefix}_min") for prefix, signal in ALERT_SIGNAL_OF.items()),
-            *(F.max(signal).alias(f"{prefix}_max") for prefix, signal in ALERT_SIGNAL_OF.items()),
-        )
+        minute_profiles(readings)
+        .where(F.col("spikes") + F.col("calm") > 0)
+        .withColumn("has_spike", F.col("spikes") > 0)
         .join(devices, "device_id", "left")
     )
-
-    def mean_ratio(prefix: str) -> Column:
-        return mean_ratio_flag(f"{prefix}_mean", f"{prefix}_std", threshold)
-
-    def zscore(prefix: str) -> Column:
-        low, mean, high, spread = (F.col(f"{prefix}_{name}") for name in ("min", "mean", "max", "std"))
-        return (low < high) & exceeds(F.greatest(high - mean, mean - low), threshold * spread)
-
-    def fixed_limit(prefix: str) -> Column:
-        return exceeds(F.col(f"{prefix}_max"), F.col(LIMIT_OF[ALERT_SIGNAL_OF[prefix]]))
-
     fires = {
-        "mean_ratio": any_of(map(mean_ratio, ALERT_SIGNAL_OF)),
-        "zscore": any_of(map(zscore, ALERT_SIGNAL_OF)),
-        "fixed_limit": any_of(map(fixed_limit, ALERT_SIGNAL_OF)),
+        "mean_ratio": any_of(
+            mean_ratio_flag(f"{prefix}_mean", f"{prefix}_std", threshold) for prefix in ALERT_SIGNAL_OF
+        ),
+        "zscore": exceeds(minute_peak(), threshold),
+        "fixed_limit": any_of(
+            exceeds(F.col(f"{prefix}_max"), F.col(LIMIT_OF[signal]))
+            for prefix, signal in ALERT_SIGNAL_OF.items()
+        ),
     }
     return minutes.withColumns(fires).agg(
         row_for_each("rule_name", fires, lambda rule: confusion(F.col(rule), "has_spike"))
     )
+
+
+def _confusion_by_threshold(readings: DataFrame, thresholds: Sequence[float], *keys: str) -> DataFrame:
+    """Flagged readings are counted one by one; the others are what is left of the minutes' labels."""
+    thresholds = candidates(thresholds)
+    profiles = materialize(minute_profiles(readings))
+    flagged = strays(readings, thresholds[0], profiles).withColumn("peak", peak_score())
+    ledger = flagged.unionByName(profiles.select(*keys, "spikes", "calm"), allowMissingColumns=True)
+
+    def counts(threshold: float) -> dict[str, Column]:
+        found = confusion(F.col("peak") > threshold)
+        return found | {
+            "false_negatives": F.zeroifnull(F.sum("spikes")) - found["true_positives"],
+            "true_negatives": F.zeroifnull(F.sum("calm")) - found["false_positives"],
+        }
+
+    return ledger.groupBy(*keys).agg(row_for_each("z_threshold", thresholds, counts))

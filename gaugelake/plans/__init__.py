@@ -1,7 +1,8 @@
-"""Ready-made runs over a folder of exported tables. Each takes `(spark, data_dir)`.
+"""Ready-made runs that each return one DataFrame. Each takes `(spark, source)`.
 
-A plan wires inputs to operators, streams or jobs and returns the result. One that has to store
-something does so in a new lake under `spark.checkpoint.dir`, and never writes to `data_dir`.
+`source` is a folder of exported tables or a live `Lake`, and is only read. A plan wires its tables
+to operators, streams or jobs; whatever it has to store goes to a new lake under
+`spark.checkpoint.dir`. The command line fills further parameters from the settings of their names.
 
 Beside each module, `<module>_sql` states the same results in DuckDB SQL for the tests.
 """

@@ -5,63 +5,64 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.jobs import dashboard
 from gaugelake.operators import board, history, storms
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
 
 
-def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read(spark, data_dir, "alert_history")
+def _gold(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read(spark, source, "alert_history")
 
 
-def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read(spark, data_dir, "devices")
+def _devices(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read(spark, source, "devices")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures of one refresh of the board."""
-    return dashboard.refresh(datasets.table(spark, data_dir, "alert_history")).figures
+    return dashboard.refresh(datasets.table(spark, source, "alert_history")).figures
 
 
-def dashboard_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_device_status(spark: SparkSession, source: Source) -> DataFrame:
     """The board's list of devices in the latest window."""
-    return board.device_status(_gold(spark, data_dir))
+    return board.device_status(_gold(spark, source))
 
 
-def dashboard_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_alert_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """The points of the board's timeline."""
-    return board.alert_timeline(_gold(spark, data_dir))
+    return board.alert_timeline(_gold(spark, source))
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Consecutive alert minutes merged into single events."""
-    return history.episodes(_gold(spark, data_dir))
+    return history.episodes(_gold(spark, source))
 
 
-def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How each device moves between severities, which exposes flapping."""
-    return history.transitions(_gold(spark, data_dir))
+    return history.transitions(_gold(spark, source))
 
 
-def top_alerting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_alerting_devices(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's ten most troubled devices."""
-    return history.most_troubled(_gold(spark, data_dir), _devices(spark, data_dir))
+    return history.most_troubled(_gold(spark, source), _devices(spark, source))
 
 
-def fleet_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_health_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Daily alert load, with subtotals from equipment type up to the fleet."""
-    return history.fleet_health(_gold(spark, data_dir), _devices(spark, data_dir))
+    return history.fleet_health(_gold(spark, source), _devices(spark, source))
 
 
-def approx_devices_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_devices_reporting(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct devices per hour and day, answered from stored hourly sketches."""
-    sketches = history.hourly_sketches(_gold(spark, data_dir))
+    sketches = history.hourly_sketches(_gold(spark, source))
     return history.device_counts(Lake.scratch(spark, "sketches").save("device_sketches", sketches))
 
 
-def co_alerting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_alerting_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of devices at one site that tend to alert together."""
-    return storms.co_alerting(_gold(spark, data_dir), _devices(spark, data_dir))
+    return storms.co_alerting(_gold(spark, source), _devices(spark, source))
 
 
-def alert_storm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_storm_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of devices whose alerts are tied together, so that one cause gets one ticket."""
-    return storms.storm_groups(_gold(spark, data_dir), _devices(spark, data_dir))
+    return storms.storm_groups(_gold(spark, source), _devices(spark, source))

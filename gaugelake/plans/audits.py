@@ -5,72 +5,79 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.operators import delivery, messages, timeliness
 from gaugelake.schemas import SILVER
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read_for_json(spark, data_dir, "bronze_messages")
+def _bronze(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read_for_json(spark, source, "bronze_messages")
 
 
-def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_parse(spark: SparkSession, source: Source) -> DataFrame:
     """The typed fields of every stored message, valid or not."""
-    return messages.once_per_position(messages.parse(_bronze(spark, data_dir)), *SILVER.names)
+    return messages.once_per_position(messages.parse(_bronze(spark, source)), *SILVER.names)
 
 
-def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """What became of every bronze row, per partition and minute."""
-    return delivery.reconcile(_bronze(spark, data_dir))
+    return delivery.reconcile(_bronze(spark, source))
 
 
-def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_reason_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Which senders produce unusable payloads, and why."""
-    return delivery.reject_counts(_bronze(spark, data_dir))
+    return delivery.reject_counts(_bronze(spark, source))
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The fields and types that payloads really have, declared or not."""
-    return delivery.field_census(_bronze(spark, data_dir))
+    return delivery.field_census(_bronze(spark, source))
 
 
-def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The readings that were delivered more than once."""
-    return delivery.redeliveries(_bronze(spark, data_dir))
+    return delivery.redeliveries(_bronze(spark, source))
 
 
-def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gap_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of offsets that never reached bronze."""
-    return delivery.offset_gaps(datasets.read(spark, data_dir, "bronze_messages"))
+    return delivery.offset_gaps(datasets.read(spark, source, "bronze_messages"))
 
 
-def device_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_backlog_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How far bronze lags behind the topic in each partition, and what expired unread."""
+    topic = datasets.read(spark, source, "topic_messages")
+    return delivery.ingest_backlog(topic, datasets.read(spark, source, "bronze_messages"))
+
+
+def device_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How well each device's messages kept their key, partition and order."""
-    return delivery.device_order(_bronze(spark, data_dir))
+    return delivery.device_order(_bronze(spark, source))
 
 
-def partition_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_load_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How evenly the keys spread traffic over the partitions."""
-    return delivery.partition_load(datasets.read(spark, data_dir, "topic_messages"))
+    return delivery.partition_load(datasets.read(spark, source, "topic_messages"))
 
 
-def approx_noisy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_noisy_senders(spark: SparkSession, source: Source) -> DataFrame:
     """The senders of more than 2% of the topic's keyed messages."""
-    return delivery.noisy_senders(datasets.read(spark, data_dir, "topic_messages"))
+    return delivery.noisy_senders(datasets.read(spark, source, "topic_messages"))
 
 
-def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_reading_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The messages that a live five-minute watermark would have dropped."""
-    return timeliness.late_messages(_bronze(spark, data_dir))
+    return timeliness.late_messages(_bronze(spark, source))
 
 
-def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """What each candidate watermark delay would lose."""
-    return timeliness.delay_losses(_bronze(spark, data_dir))
+    return timeliness.delay_losses(_bronze(spark, source))
 
 
-def alert_latency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_latency_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How long each minute's alerts have to wait for the watermark."""
-    return timeliness.alert_waits(_bronze(spark, data_dir))
+    return timeliness.alert_waits(_bronze(spark, source))
 
 
-def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_clock_skew(spark: SparkSession, source: Source) -> DataFrame:
     """Whose clock runs ahead or behind."""
-    return timeliness.clock_skew(_bronze(spark, data_dir))
+    return timeliness.clock_skew(_bronze(spark, source))

@@ -145,3 +145,17 @@ SELECT device_id, count(*) AS readings, min(lag) AS min_lag_seconds,
 FROM (SELECT device_id, (epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1e6 AS lag FROM winners)
 GROUP BY device_id
 """
+
+INGEST_BACKLOG_AUDIT = """
+WITH stored AS (
+    SELECT topic, kafka_partition, max(kafka_offset) AS last_stored_offset FROM bronze_messages GROUP BY ALL),
+held AS (
+    SELECT *, kafka_offset > coalesce(last_stored_offset, kafka_offset - 1) AS is_waiting
+    FROM stored FULL JOIN topic_messages USING (topic, kafka_partition))
+SELECT topic, kafka_partition, last_stored_offset,
+    min(kafka_offset) AS first_held_offset, max(kafka_offset) AS last_held_offset,
+    count(*) FILTER (is_waiting) AS waiting_messages,
+    min(kafka_timestamp) FILTER (is_waiting) AS waiting_since,
+    greatest(min(kafka_offset) - last_stored_offset - 1, 0) AS expired_offsets
+FROM held GROUP BY topic, kafka_partition, last_stored_offset
+"""

@@ -3,13 +3,23 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gaugelake.plans import alerts, audits, detection, layers, learning, maintenance, monitors, signals
+from gaugelake.plans import (
+    alerts,
+    audits,
+    detection,
+    layers,
+    learning,
+    maintenance,
+    monitors,
+    quality,
+    signals,
+)
 
-PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for module in (layers, maintenance, audits, detection, signals, alerts, monitors, learning)
+    for module in (layers, maintenance, audits, quality, detection, signals, alerts, monitors, learning)
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }

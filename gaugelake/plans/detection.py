@@ -4,58 +4,65 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.functions.rules import CANDIDATE_THRESHOLDS
+from gaugelake.functions.rules import CANDIDATE_THRESHOLDS, DEFAULT_THRESHOLD
 from gaugelake.operators import incidents, messages, scores, tuning
 from gaugelake.schemas import READING_KEY
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.workspace import materialize
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read(spark, data_dir, "sensor_readings")
+def _readings(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read(spark, source, "sensor_readings")
 
 
-def reading_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_zscore(spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The readings that stray from their own minute."""
-    return scores.alerts(scores.minute_scores(_readings(spark, data_dir)))
+    return scores.minute_alerts(_readings(spark, source), z_threshold)
 
 
-def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_zscore(spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The readings that stray from the sixty seconds before them."""
-    alerts = scores.alerts(scores.trailing_scores(_readings(spark, data_dir)))
+    alerts = scores.alerts(scores.trailing_scores(_readings(spark, source)), z_threshold)
     return alerts.select(*READING_KEY, *scores.SCORES, "alert_severity", "baseline_count")
 
 
-def tuned_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_threshold_alerts(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The readings that stray from their minute, by the threshold that operators had set then."""
-    changes = datasets.read(spark, data_dir, "threshold_changes")
-    return scores.tuned_alerts(_readings(spark, data_dir), changes)
+    changes = datasets.read(spark, source, "threshold_changes")
+    return scores.tuned_alerts(_readings(spark, source), changes, z_threshold)
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
+    spark: SparkSession, source: Source, candidate_thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
-    """How each threshold meets the spike labels when bronze is replayed. Nothing is written."""
-    bronze = datasets.read_for_json(spark, data_dir, "bronze_messages")
-    return tuning.sweep(messages.to_silver(bronze), thresholds)
+    """How each threshold meets the spike labels when bronze is replayed. No live table is touched."""
+    bronze = datasets.read_for_json(spark, source, "bronze_messages")
+    return tuning.sweep(materialize(messages.to_silver(bronze)), candidate_thresholds)
 
 
 def device_threshold_tuning(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
+    spark: SparkSession, source: Source, candidate_thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
     """The stored table of the threshold that suits each device best."""
-    chosen = tuning.best_thresholds(_readings(spark, data_dir), thresholds)
+    chosen = tuning.best_thresholds(_readings(spark, source), candidate_thresholds)
     return Lake.scratch(spark, "tuning").save("device_thresholds", chosen)
 
 
 def incident_backtest(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
+    spark: SparkSession, source: Source, candidate_thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
     """How each threshold meets the filed incidents."""
-    tickets = datasets.read(spark, data_dir, "incidents")
-    return incidents.backtest(_readings(spark, data_dir), tickets, thresholds)
+    tickets = datasets.read(spark, source, "incidents")
+    return incidents.backtest(_readings(spark, source), tickets, candidate_thresholds)
 
 
-def detection_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_rule_comparison(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """How the three kinds of rule meet the spike labels."""
-    return tuning.compare_rules(_readings(spark, data_dir), datasets.read(spark, data_dir, "devices"))
+    devices = datasets.read(spark, source, "devices")
+    return tuning.compare_rules(_readings(spark, source), devices, z_threshold)

@@ -6,82 +6,96 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.config import NONSTOP
 from gaugelake.functions.clock import SECOND
+from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.operators import messages, windows
 from gaugelake.schemas import ALERTS
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming import layers, playback, progress
-from gaugelake.streaming.medallion import Medallion
+from gaugelake.streaming.groups import medallion
 
 log = logging.getLogger(__name__)
 
 
-def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The valid readings in bronze, each once, as a batch query."""
-    return messages.to_silver(datasets.read_for_json(spark, data_dir, "bronze_messages"))
+    return messages.to_silver(datasets.read_for_json(spark, source, "bronze_messages"))
 
 
-def gold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_alerts(spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Statistics, flags and severity of every device minute in silver, as a batch query."""
-    return windows.to_gold(datasets.read(spark, data_dir, "sensor_readings"))
+    return windows.to_gold(datasets.read(spark, source, "sensor_readings"), z_threshold)
 
 
-def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The bronze table after the whole topic has been landed in it."""
-    topic = datasets.read_stream(spark, data_dir, "topic_messages")
+    topic = datasets.read_stream(spark, source, "topic_messages")
     return layers.start_bronze(topic, Lake.scratch(spark, "bronze")).finish()
 
 
-def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The silver table after all of bronze has been parsed, validated and deduplicated."""
-    bronze = datasets.read_for_json(spark, data_dir, "bronze_messages", streaming=True)
+    bronze = datasets.read_for_json(spark, source, "bronze_messages", streaming=True)
     return layers.start_silver(bronze, Lake.scratch(spark, "silver")).finish()
 
 
-def gold_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_alerts_stream(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The windows that the gold stream has closed after reading all of silver."""
-    readings = datasets.read_stream(spark, data_dir, "sensor_readings")
-    return layers.start_gold(readings, Lake.scratch(spark, "gold")).finish().select(*ALERTS.names)
+    readings = datasets.read_stream(spark, source, "sensor_readings")
+    lake = Lake.scratch(spark, "gold", z_threshold=z_threshold)
+    return layers.start_gold(readings, lake).finish().select(*ALERTS.names)
 
 
-def fused_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fused_alerts_stream(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The windows that one stream closes when it goes from bronze straight to gold."""
-    bronze = datasets.read_for_json(spark, data_dir, "bronze_messages", streaming=True)
-    return layers.start_fused(bronze, Lake.scratch(spark, "fused")).finish().select(*ALERTS.names)
+    bronze = datasets.read_for_json(spark, source, "bronze_messages", streaming=True)
+    lake = Lake.scratch(spark, "fused", z_threshold=z_threshold)
+    return layers.start_fused(bronze, lake).finish().select(*ALERTS.names)
 
 
-def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of bronze that hold no valid reading, each with the reason."""
-    bronze = datasets.read_for_json(spark, data_dir, "bronze_messages", streaming=True)
+    bronze = datasets.read_for_json(spark, source, "bronze_messages", streaming=True)
     return layers.start_dead_letters(bronze, Lake.scratch(spark, "dead-letters")).finish()
 
 
-def gold_live_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_live_upsert_stream(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """All windows, the open ones too, after silver has been played into the live gold stream."""
-    lake = Lake.scratch(spark, "live-gold", NONSTOP)
-    deliveries = playback.in_time_order(datasets.read(spark, data_dir, "sensor_readings"), "event_time")
+    lake = Lake.scratch(spark, "live-gold", NONSTOP, z_threshold=z_threshold)
+    deliveries = playback.in_time_order(datasets.read(spark, source, "sensor_readings"), "event_time")
     live = playback.play(deliveries, layers.start_live_gold, lake).table.read()
     return layers.with_is_closed(live.drop("z_threshold"), lake.settings.watermark_seconds)
 
 
-def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_end_to_end(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The gold table after the topic has flowed through all three streams."""
-    lake = Lake.scratch(spark, "medallion", NONSTOP)
-    with Medallion(datasets.read_stream(spark, data_dir, "topic_messages"), lake) as streams:
+    lake = Lake.scratch(spark, "medallion", NONSTOP, z_threshold=z_threshold)
+    with medallion(datasets.read_stream(spark, source, "topic_messages"), lake) as streams:
         streams.catch_up()
     return lake.gold.read().select(*ALERTS.names)
 
 
-def medallion_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_restart_recovery(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """A recovery drill: the gold table after all streams were stopped halfway and restarted.
 
     What the restored watermark dropped as late is logged, and kept in the `progress` table.
     """
-    lake = Lake.scratch(spark, "restart-drill", NONSTOP)
-    topic = datasets.read(spark, data_dir, "topic_messages")
+    lake = Lake.scratch(spark, "restart-drill", NONSTOP, z_threshold=z_threshold)
+    topic = datasets.read(spark, source, "topic_messages")
     streams = []
     for half in playback.in_time_order(topic, "kafka_timestamp", deliveries=2):
-        streams += playback.play([half], Medallion, lake).streams
+        streams += playback.play([half], medallion, lake).streams
 
     progress.ProgressLog(lake).record(streams)
     late = sum(batch["late_rows"] for stream in streams for batch in progress.recent_batches(stream))
@@ -91,11 +105,15 @@ def medallion_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_restart_new_threshold(
-    spark: SparkSession, data_dir: str, new_threshold: float = 4.0, held_back_seconds: int = 450
+    spark: SparkSession,
+    source: Source,
+    z_threshold: float = DEFAULT_THRESHOLD,
+    new_threshold: float = 4.0,
+    held_back_seconds: int = 450,
 ) -> DataFrame:
     """A tuning drill: the gold table after a restart with a new threshold shortly before the end."""
-    lake = Lake.scratch(spark, "threshold-drill")
-    readings = datasets.read(spark, data_dir, "sensor_readings")
+    lake = Lake.scratch(spark, "threshold-drill", z_threshold=z_threshold)
+    readings = datasets.read(spark, source, "sensor_readings")
     _, latest = playback.time_range(readings, "event_time")
     before, after = playback.cut_at(readings, "event_time", [latest - held_back_seconds * SECOND - 1])
     playback.play([before], layers.start_gold, lake)
@@ -103,11 +121,11 @@ def gold_restart_new_threshold(
     return lake.gold.read().drop("reading_count")
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_report(spark: SparkSession, source: Source) -> DataFrame:
     """What every batch of the three streams did while the topic was played in order of arrival."""
     lake = Lake.scratch(spark, "progress", NONSTOP)
-    topic = datasets.read(spark, data_dir, "topic_messages")
-    run = playback.play(playback.in_time_order(topic, "kafka_timestamp"), Medallion, lake)
+    topic = datasets.read(spark, source, "topic_messages")
+    run = playback.play(playback.in_time_order(topic, "kafka_timestamp"), medallion, lake)
     batches = progress.ProgressLog(lake)
     batches.record(run.streams)
     return progress.with_hindsight_backlog(batches.table.read())

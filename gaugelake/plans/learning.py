@@ -4,40 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.models import clusters, covariance, early_warning, forecast, normal_range, spikes
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read(spark, data_dir, "sensor_readings")
+def _readings(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read(spark, source, "sensor_readings")
 
 
-def spike_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def spike_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """The spike probability of each reading of the latest day."""
-    return spikes.train_and_test(_readings(spark, data_dir), Lake.scratch(spark, "spikes"))
+    return spikes.train_and_test(_readings(spark, source), Lake.scratch(spark, "spikes"))
 
 
-def unsupervised_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsupervised_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """How unusual each reading is for its device, learned without labels."""
-    return normal_range.fit_and_score(_readings(spark, data_dir), Lake.scratch(spark, "normal-range"))
+    return normal_range.fit_and_score(_readings(spark, source), Lake.scratch(spark, "normal-range"))
 
 
-def multivariate_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_baseline_model(spark: SparkSession, source: Source) -> DataFrame:
     """How far each reading of the latest day breaks its device's joint pattern."""
-    return covariance.fit_and_test(_readings(spark, data_dir), Lake.scratch(spark, "covariance"))
+    return covariance.fit_and_test(_readings(spark, source), Lake.scratch(spark, "covariance"))
 
 
-def incident_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_early_warning(spark: SparkSession, source: Source) -> DataFrame:
     """For each device minute of the latest day, the risk of an incident within five minutes."""
-    incidents = datasets.read(spark, data_dir, "incidents")
+    incidents = datasets.read(spark, source, "incidents")
     lake = Lake.scratch(spark, "early-warning")
-    return early_warning.train_and_test(_readings(spark, data_dir), incidents, lake)
+    return early_warning.train_and_test(_readings(spark, source), incidents, lake)
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The forecast mean temperature of each device minute of the latest day."""
-    return forecast.train_and_test(_readings(spark, data_dir), Lake.scratch(spark, "forecast"))
+    return forecast.train_and_test(_readings(spark, source), Lake.scratch(spark, "forecast"))
 
 
-def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_behaviour_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The devices grouped by their operating ranges."""
-    return clusters.fit_and_assign(_readings(spark, data_dir), Lake.scratch(spark, "clusters"))
+    return clusters.fit_and_assign(_readings(spark, source), Lake.scratch(spark, "clusters"))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import MINUTE, shifted
+from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.jobs import merge, rebuild
 from gaugelake.operators import messages
 from gaugelake.schemas import READING_KEY, SILVER
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake, StoredTable
 from gaugelake.sources.workspace import new_folder
 
@@ -20,64 +22,69 @@ def _working_copy(rows: DataFrame, lake: Lake, layer: str, dated_by: str) -> Sto
     return table
 
 
-def publish_keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_keyed_json(spark: SparkSession, source: Source) -> DataFrame:
     """Publish silver to a topic folder, and return each written message with its fields read back."""
     topic = Lake.scratch(spark, "publish", topic_folder=new_folder(spark, "topic")).topic
-    topic.publish(messages.to_messages(datasets.read_for_json(spark, data_dir, "sensor_readings")))
+    topic.publish(messages.to_messages(datasets.read_for_json(spark, source, "sensor_readings")))
     written = messages.parse(messages.to_bronze(topic.read()))
     return written.select("device_key", "raw_payload", "kafka_partition", *SILVER.names)
 
 
-def bronze_full_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_full_reprocess(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The gold table after silver and gold were rebuilt from all of bronze."""
-    lake = Lake.scratch(spark, "reprocess")
-    rebuild.reprocess(datasets.read_for_json(spark, data_dir, "bronze_messages"), lake)
+    lake = Lake.scratch(spark, "reprocess", z_threshold=z_threshold)
+    rebuild.reprocess(datasets.read_for_json(spark, source, "bronze_messages"), lake)
     return lake.gold.read().drop("z_threshold")
 
 
-def replay_from_offsets(spark: SparkSession, data_dir: str, minutes_back: int = 10) -> DataFrame:
+def replay_from_offsets(spark: SparkSession, source: Source, minutes_back: int = 10) -> DataFrame:
     """The readings, with their positions, from the offsets of `minutes_back` before the end on."""
-    arrivals = datasets.read(spark, data_dir, "bronze_messages")
+    arrivals = datasets.read(spark, source, "bronze_messages")
     since = shifted(arrivals.agg(F.max("kafka_timestamp")).scalar(), -minutes_back * MINUTE)
-    bronze = datasets.read_for_json(spark, data_dir, "bronze_messages")
+    bronze = datasets.read_for_json(spark, source, "bronze_messages")
     return rebuild.replay(bronze, rebuild.offsets_at(arrivals, since), Lake.scratch(spark, "replay"))
 
 
-def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_catch_up(spark: SparkSession, source: Source) -> DataFrame:
     """Bronze after it has been given the messages that only the topic still held."""
     lake = Lake.scratch(spark, "catch-up")
-    stored = datasets.read(spark, data_dir, "bronze_messages").distinct()
+    stored = datasets.read(spark, source, "bronze_messages").distinct()
     bronze = _working_copy(stored, lake, "bronze", "kafka_timestamp")
-    merge.catch_up_bronze(datasets.read(spark, data_dir, "topic_messages"), bronze, lake)
+    merge.catch_up_bronze(datasets.read(spark, source, "topic_messages"), bronze, lake)
     return bronze.read()
 
 
-def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_late_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Silver after it has been given the readings that only bronze held."""
     lake = Lake.scratch(spark, "late-merge")
-    stored = datasets.read(spark, data_dir, "sensor_readings").dropDuplicates(list(READING_KEY))
+    stored = datasets.read(spark, source, "sensor_readings").dropDuplicates(list(READING_KEY))
     silver = _working_copy(stored, lake, "silver", "event_time")
-    merge.merge_late_readings(datasets.read_for_json(spark, data_dir, "bronze_messages"), silver, lake)
+    merge.merge_late_readings(datasets.read_for_json(spark, source, "bronze_messages"), silver, lake)
     return silver.read()
 
 
-def gold_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backfill_merge(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The alert history after the windows of silver were recomputed and upserted into it."""
-    lake = Lake.scratch(spark, "backfill")
-    gold = _working_copy(datasets.read(spark, data_dir, "alert_history"), lake, "gold", "window_start")
-    merge.backfill_gold(datasets.read(spark, data_dir, "sensor_readings"), gold, lake)
+    lake = Lake.scratch(spark, "backfill", z_threshold=z_threshold)
+    gold = _working_copy(datasets.read(spark, source, "alert_history"), lake, "gold", "window_start")
+    merge.backfill_gold(datasets.read(spark, source, "sensor_readings"), gold, lake)
     return gold.read()
 
 
-def gold_reflag(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_reflag(spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The alert history judged by the current rule, showing which severities change."""
-    history = datasets.read(spark, data_dir, "alert_history")
-    return rebuild.reflag(history, Lake.scratch(spark, "reflag")).drop("z_threshold")
+    history = datasets.read(spark, source, "alert_history")
+    lake = Lake.scratch(spark, "reflag", z_threshold=z_threshold)
+    return rebuild.reflag(history, lake).drop("z_threshold")
 
 
-def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_redrive(spark: SparkSession, source: Source) -> DataFrame:
     """The readings that can be recovered from the rejected messages in bronze."""
     lake = Lake.scratch(spark, "redrive")
-    judged = messages.with_reject_reason(datasets.read_for_json(spark, data_dir, "bronze_messages"))
+    judged = messages.with_reject_reason(datasets.read_for_json(spark, source, "bronze_messages"))
     lake.dead_letters.append(judged.where(F.col("reject_reason").isNotNull()))
     return merge.redrive_dead_letters(lake)

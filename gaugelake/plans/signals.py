@@ -3,91 +3,97 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.jobs.rebuild import refresh_rollups
-from gaugelake.operators import clipping, health, incidents, levels, series
+from gaugelake.operators import clipping, drift, health, incidents, levels, series
 from gaugelake.sources import datasets
+from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read(spark, data_dir, "sensor_readings")
+def _readings(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read(spark, source, "sensor_readings")
 
 
-def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.read(spark, data_dir, "devices")
+def _devices(spark: SparkSession, source: Source) -> DataFrame:
+    return datasets.read(spark, source, "devices")
 
 
-def signal_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_rollups(spark: SparkSession, source: Source) -> DataFrame:
     """The stored table of hourly and daily statistics."""
-    return refresh_rollups(_readings(spark, data_dir), Lake.scratch(spark, "rollups"))
+    return refresh_rollups(_readings(spark, source), Lake.scratch(spark, "rollups"))
 
 
-def minute_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """Minute means on a regular grid, with short dropouts bridged."""
-    return series.minute_grid(_readings(spark, data_dir))
+    return series.minute_grid(_readings(spark, source))
 
 
-def signal_chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_chart_downsample(spark: SparkSession, source: Source) -> DataFrame:
     """Four real readings per five minutes, enough to draw a signal with all its peaks."""
-    return series.chart_points(_readings(spark, data_dir))
+    return series.chart_points(_readings(spark, source))
 
 
-def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How each device's signals moved together on each day."""
-    return series.daily_correlations(_readings(spark, data_dir))
+    return series.daily_correlations(_readings(spark, source))
 
 
-def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_signal_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The daily operating range of each type of equipment."""
-    return series.operating_ranges(_readings(spark, data_dir), _devices(spark, data_dir))
+    return series.operating_ranges(_readings(spark, source), _devices(spark, source))
 
 
-def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The values that stray from their device's daily median."""
-    return health.robust_outliers(_readings(spark, data_dir))
+    return health.robust_outliers(_readings(spark, source))
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a sensor was frozen."""
-    return health.stuck_runs(_readings(spark, data_dir))
+    return health.stuck_runs(_readings(spark, source))
 
 
-def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How far each signal's distribution moved from one day to the next."""
-    return health.daily_drift(_readings(spark, data_dir))
+    return drift.daily_drift(_readings(spark, source))
 
 
-def line_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_peer_deviation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a warm device is alone in that, or its whole line is."""
-    return health.peer_deviation(_readings(spark, data_dir), _devices(spark, data_dir))
+    return health.peer_deviation(_readings(spark, source), _devices(spark, source))
 
 
-def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def degradation_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each device's vibration trend, and the days left until its limit."""
-    return health.vibration_trend(_readings(spark, data_dir), _devices(spark, data_dir))
+    return health.vibration_trend(_readings(spark, source), _devices(spark, source))
 
 
-def incident_signal_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_signal_shift(spark: SparkSession, source: Source) -> DataFrame:
     """The signals' means before and during each filed incident."""
-    tickets = datasets.read(spark, data_dir, "incidents")
-    return incidents.signal_shift(_readings(spark, data_dir), tickets)
+    tickets = datasets.read(spark, source, "incidents")
+    return incidents.signal_shift(_readings(spark, source), tickets)
 
 
-def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """Each device's outages by its tickets, with the mean times to repair and between failures."""
+    return incidents.reliability(datasets.read(spark, source, "incidents"))
+
+
+def sigma_clipped_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """The stored table of each device's normal range, with outliers clipped away."""
-    baselines = clipping.clipped_baselines(_readings(spark, data_dir))
+    baselines = clipping.clipped_baselines(_readings(spark, source))
     return Lake.scratch(spark, "clipping").save("clipped_baselines", baselines)
 
 
-def ewma_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ewma_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """Each device's exponentially weighted levels, minute by minute."""
-    return levels.smoothed_levels(_readings(spark, data_dir))
+    return levels.smoothed_levels(_readings(spark, source))
 
 
-def cusum_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def cusum_shift_alarms(spark: SparkSession, source: Source) -> DataFrame:
     """The minutes at which small deviations have added up to a lasting shift."""
-    return levels.shift_alarms(_readings(spark, data_dir))
+    return levels.shift_alarms(_readings(spark, source))
 
 
-def regime_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_change_points(spark: SparkSession, source: Source) -> DataFrame:
     """Each device's history, split where its vibration changed level."""
-    return levels.vibration_regimes(_readings(spark, data_dir))
+    return levels.vibration_regimes(_readings(spark, source))

@@ -140,3 +140,22 @@ SELECT incident_id, device_id, fault AS fault_type,
     avg(pressure_psi) FILTER (began) AS pressure_during
 FROM matched GROUP BY ALL
 """
+
+DEVICE_RELIABILITY = f"""
+WITH {TICKETS},
+spans AS (
+    SELECT device_id, epoch_us(started_at) AS start, isinf(ended_at) AS is_open,
+        epoch_us(least(ended_at, max(if(isinf(ended_at), started_at, ended_at)) OVER ())) AS stop
+    FROM tickets),
+openings AS (
+    SELECT DISTINCT device_id, start FROM spans own WHERE NOT EXISTS (
+        FROM spans WHERE device_id = own.device_id AND start < own.start AND stop >= own.start)),
+outages AS (
+    SELECT device_id, openings.start, max(stop) AS stop, count(*) AS filed, count(*) FILTER (is_open) AS open
+    FROM spans ASOF JOIN openings USING (device_id, start) GROUP BY ALL),
+gaps AS (SELECT *, start - lag(stop) OVER (PARTITION BY device_id ORDER BY start) AS gap FROM outages)
+SELECT device_id, sum(filed)::BIGINT AS tickets, sum(open)::BIGINT AS open_tickets, count(*) AS outages,
+    sum(stop - start) / 1e6 AS downtime_seconds, avg(stop - start) / 1e6 AS mean_seconds_to_repair,
+    avg(gap) / 1e6 AS mean_seconds_between
+FROM gaps GROUP BY device_id
+"""

@@ -1,9 +1,15 @@
-"""A folder of exported tables, each stored as `<name>.parquet`."""
+"""The input tables by name: from a live lake, or from a folder that holds each as `<name>.parquet`."""
+
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake import schemas
+from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Table
+from gaugelake.sources.topic import KafkaTopic
+
+Source = str | PathLike | Lake
 
 SCHEMAS = {
     "topic_messages": schemas.TOPIC,
@@ -14,42 +20,39 @@ SCHEMAS = {
     "incidents": schemas.INCIDENTS,
     "threshold_changes": schemas.THRESHOLD_CHANGES,
 }
+_LAYER_OF = {"bronze_messages": "bronze", "sensor_readings": "silver", "alert_history": "gold"}
 
 # From this many bytes per core on, a table has enough row groups to keep every core busy.
 _SPLITTABLE_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """One of the folder's tables, with its declared schema."""
-    return Table(spark, f"{str(data_dir).rstrip('/')}/{name}.parquet", SCHEMAS[name])
+def table(spark: SparkSession, source: Source, name: str) -> Table | KafkaTopic:
+    """One of the input tables, with its declared schema."""
+    if not isinstance(source, Lake):
+        return Table(spark, f"{str(source).rstrip('/')}/{name}.parquet", SCHEMAS[name])
+    if name == "topic_messages":
+        return source.topic
+    return source.input_table(_LAYER_OF.get(name, name), SCHEMAS[name])
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """All rows of a table."""
-    return table(spark, data_dir, name).read()
+    return table(spark, source, name).read()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as the backlog of a stream."""
-    return table(spark, data_dir, name).read_stream()
+def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table's rows as the backlog of a stream, and then all that are appended."""
+    return table(spark, source, name).read_stream()
 
 
-def on_all_cores(source: Table, *, streaming: bool = False) -> DataFrame:
-    """Read rows that will be parsed from or written as JSON, dealt over all cores if they are few.
+def read_for_json(spark: SparkSession, source: Source, name: str, *, streaming: bool = False) -> DataFrame:
+    """Rows that will be parsed from or written as JSON, dealt over all cores if they are few.
 
-    JSON costs ten times as much as a shuffle, so a handful of files must not limit how many cores
-    work on it. A large table splits by itself and is not shuffled.
+    JSON costs several times as much as a shuffle, so a handful of files must not limit how many
+    cores work on it. A large table splits by itself and is not shuffled.
     """
-    rows = source.read_stream() if streaming else source.read()
-    cores = source.spark.sparkContext.defaultParallelism
-    if source.size() >= cores * _SPLITTABLE_BYTES_PER_CORE:
-        return rows
-    keys = schemas.POSITION if "kafka_offset" in source.schema.names else schemas.READING_KEY
-    return rows.repartition(cores, *keys)
-
-
-def read_for_json(
-    spark: SparkSession, data_dir: str, name: str, *, streaming: bool = False
-) -> DataFrame:
-    """One of the folder's tables, through `on_all_cores`."""
-    return on_all_cores(table(spark, data_dir, name), streaming=streaming)
+    origin = table(spark, source, name)
+    rows = origin.read_stream() if streaming else origin.read()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = isinstance(origin, Table) and origin.size() < cores * _SPLITTABLE_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows

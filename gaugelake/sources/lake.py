@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gaugelake import schemas
-from gaugelake.config import DRAIN, Settings, every_trigger
+from gaugelake.config import DRAIN, LAYERS, Settings, every_trigger
 from gaugelake.sources.keyed import KeyedDeltaTable, KeyedTable
 from gaugelake.sources.tables import DeltaTable, Table
 from gaugelake.sources.topic import FolderTopic, KafkaTopic
@@ -69,6 +69,14 @@ class Lake:
         kind = DeltaTable if self._is_delta else VersionedTable
         return kind(self.spark, self.settings.path(name), schema, dated_by)
 
+    def input_table(self, name: str, schema: T.StructType) -> Table:
+        """A table to read. It may also be a plain Parquet file or folder that was written elsewhere."""
+        plain = Table(self.spark, self.settings.path(name), schema)
+        names = plain.files.names(plain.path)
+        has_commits = all(map(str.isdigit, names)) if names else name in LAYERS
+        is_delta = plain.files.exists(f"{plain.path}/_delta_log")
+        return self.table(name, schema) if has_commits or is_delta else plain
+
     def save(self, name: str, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
         """Replace the table `name` with `rows`, and return what was stored."""
         table = self.table(name, rows.schema, dated_by)

@@ -63,7 +63,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result."""
-        return self.spark.read.schema(self.schema).parquet(escape_glob(self.path))
+        rows = self.spark.read.schema(self.schema).parquet(escape_glob(self.path))
+        return rows.select(*self.schema.names)
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The rows stored now as one backlog, then all that are appended."""
@@ -151,7 +152,7 @@ class DeltaTable(DatedTable):
         )
 
     def optimize(self) -> None:
-        """Let Delta Lake merge small files."""
+        """Let Delta Lake merge small files, in one commit and to its own target size."""
         self.spark.sql(f"OPTIMIZE {self._name}")
 
     def _save(self, rows: DataFrame, mode: str, batch: Batch | None) -> None:

@@ -7,7 +7,8 @@ Here each write goes to a staging folder, which one rename then turns into the n
 
 `add` brings rows, `replace` supersedes the days that it holds, and a new generation supersedes
 everything. Nothing is ever deleted, so a reader keeps its snapshot and an interrupted writer
-leaves no trace in the table. Like a streaming checkpoint, this needs atomic renames.
+leaves no trace in the table. Like a streaming checkpoint, this needs atomic renames. Opening a
+table lists one folder per commit, so streams that run for months belong on Delta Lake.
 """
 
 import uuid
@@ -56,16 +57,23 @@ class VersionedTable(DatedTable):
         return any(commit.label == _label(batch) for commit in self._commits())
 
     def folders(self) -> dict[str, list[str]]:
-        """For each day, the folders that hold its current rows. All others may be archived."""
+        """For each day, the folders that hold its current rows."""
         commits = self._commits()
         current: dict[str, list[str]] = {}
         for commit in commits:
             if commit.generation == commits[-1].generation:
                 for day in commit.days:
-                    earlier = current.get(day, []) if commit.kind == _ADD else []
-                    current[day] = [*earlier, f"{commit.folder}/day={day}"]
+                    if commit.kind == _REPLACE:
+                        current.pop(day, None)
+                    current.setdefault(day, []).append(f"{commit.folder}/day={day}")
         return current
 
+    def superseded(self) -> list[str]:
+        """The day folders that may be archived once all streams and readers have passed them."""
+        current = {folder for folders in self.folders().values() for folder in folders}
+        written = (f"{commit.folder}/day={day}" for commit in self._commits() for day in commit.days)
+        return sorted(set(written) - current)
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, of all or some days; later writes do not show in the result."""
         by_day = self.folders()

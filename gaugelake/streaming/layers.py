@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import SECOND, instant, shifted
 from gaugelake.operators import messages, windows
-from gaugelake.schemas import READING_KEY, TRACED_SILVER, WINDOW_KEY
+from gaugelake.schemas import TRACED_SILVER, WINDOW_KEY
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
 from gaugelake.streaming.runner import UNCOUNTED_STATE, Stream, cached, start_batches, start_upserting
 
-_STATE_KEY = (*READING_KEY, "watermark_time")
+_STATE_KEY = ("event_time", "device_id", "watermark_time")
 
 
 def start_bronze(topic: DataFrame, lake: Lake) -> Stream:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import MINUTE, floor_to, seconds_between
+from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.stats import exceeds
 from gaugelake.operators import messages
-from gaugelake.operators.readings import finite, row_for_each
-from gaugelake.operators.scores import ALERT_SIGNALS
+from gaugelake.operators.readings import finite
 from gaugelake.operators.skew import look_up
 from gaugelake.operators.windows import signal_statistics
-from gaugelake.schemas import LIMIT_OF, READING_KEY, SIGNALS
+from gaugelake.schemas import ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.runner import (
     NO_IDLE_BATCHES,
@@ -94,7 +94,7 @@ def start_limit_breaches(readings: DataFrame, lake: Lake, devices: DataFrame) ->
     limits = devices.select("device_id", "site", *LIMIT_OF.values())
     timed = finite(readings).withWatermark("event_time", lake.settings.watermark_delay)
     breaches = (
-        look_up(timed, limits, ["device_id"], spread_by="event_time")
+        look_up(timed, limits, ["device_id"])
         .select(*READING_KEY, row_for_each("signal", LIMIT_OF, comparison), "site")
         .where(exceeds(F.col("reading_value"), F.col("limit_value")))
         .dropDuplicates([*READING_KEY, "signal"])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import MINUTE, SECOND, micros_between, shifted
 from gaugelake.functions.stats import z_score
 from gaugelake.operators.readings import window_start
-from gaugelake.operators.scores import ALERT_SIGNALS, MIN_BASELINE, SCORES, alerts, score_columns
+from gaugelake.operators.scores import MIN_BASELINE, SCORES, alerts, score_columns
 from gaugelake.operators.skew import look_up
-from gaugelake.schemas import DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, WINDOW_KEY, schema
+from gaugelake.schemas import ALERT_SIGNALS, DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, WINDOW_KEY, schema
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
 from gaugelake.streaming.monitors import usable_stream
@@ -85,12 +85,12 @@ def _scores(readings: DataFrame, moments: DataFrame) -> DataFrame:
         "window_start", shifted("window_start", MINUTE)
     )
 
-    def score(signal: str) -> Column:
+    def score(_prefix: str, signal: str) -> Column:
         varies = F.col(f"{signal}_min") < F.col(f"{signal}_max")
         spread = F.sqrt(F.col(f"{signal}_scatter") / (F.col("count") - 1))
         return z_score(signal, f"{signal}_mean", F.when(varies, spread))
 
-    matched = look_up(readings.select("*", window_start()), baselines, WINDOW_KEY, "event_time")
+    matched = look_up(readings.select("*", window_start()), baselines, WINDOW_KEY)
     return matched.select(*READING_KEY, *score_columns(score))
 
 

@@ -145,6 +145,9 @@ def _start(
     checkpoint, trigger = lake.settings.checkpoint(name), lake.settings.trigger(name)
     timing = {"availableNow": True} if trigger == DRAIN else {"processingTime": trigger}
     conf = _STATE_CONF | (_MOUNTED_CONF if Files(lake.spark, checkpoint).is_mounted() else {})
+    if lake.spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition is a state store, and Spark's 200 are too many for one machine.
+        conf["spark.sql.shuffle.partitions"] = str(lake.spark.sparkContext.defaultParallelism)
     for extra in confs:
         conf |= extra
     with _defaults(lake.spark, conf):

@@ -18,7 +18,10 @@ def write(folder: Path, empty: bool = False) -> Path:
     chance = random.Random(7)
     bronze = _messages(chance, first_minute=3 * DAY - 1, first_offset=2**33 - 40)
     topic = [*bronze[-25:], *_messages(chance, first_minute=3 * DAY + 19, first_offset=2**34)]
-    invalid_bytes = [message(b"lost \xff?", 1, at(3 * DAY + 20), b"\xfe", 9), message(None, 2, at(3 * DAY), None, 8)]
+    invalid_bytes = [
+        message(b"lost \xff?", 1, at(3 * DAY + 20), b"\xfe", 9),
+        message(None, 2, at(3 * DAY), None, 8),
+    ]
     tables = {
         "sensor_readings": _readings(chance),
         "bronze_messages": bronze + chance.sample(bronze, 60),
@@ -38,7 +41,8 @@ def _sample(chance: random.Random, device: str, time: datetime, level: float = 1
     is_spike = chance.random() < 0.03
     factor = 3.0 if is_spike else 1.0
     signals = (chance.gauss(50, 2) * factor, chance.gauss(level, 0.1) * factor, chance.gauss(100, 3))
-    return reading(time, *(round(value, 2) for value in signals), device, chance.choice([is_spike] * 9 + [None]))
+    label = chance.choice([is_spike] * 9 + [None])
+    return reading(time, *(round(value, 2) for value in signals), device, label)
 
 
 def _readings(chance: random.Random) -> list[tuple]:
@@ -78,7 +82,8 @@ def _odd_payloads(row: tuple) -> list[str | None]:
         values = (None, NAN, -INF, "NaN", "-inf", " 4.5 ", "4.5d", "1e2", "0x2B", "", True, [1], {"raw": 1})
         changes += [{signal: value} for value in values]
     return [
-        *(None, "", " \t\n", "{}", "[]", "17", "null", '"ping"', "link lost", good[:-9], good + " x", good + good),
+        *(None, "", " \t\n", "{}", "[]", "17", "null", '"ping"', "link lost"),
+        *(good[:-9], good + " x", good + good),
         *(shouted, commas, f"[{good}]", f"[5, {shouted}, null, {commas}, {payload(row, pressure_psi=NAN)}]"),
         good[:-1] + ', "temperature_c": "hot"}',
         good[:-1] + ', "pressure_psi": 1, "pressure_psi": "2"}',
@@ -121,6 +126,9 @@ def _alerts(chance: random.Random) -> list[tuple]:
             if chance.random() < 0.9:
                 stats = [chance.choice(numbers + extra) for extra in ([], [None], [], [None])]
                 rows.append(window(minute, chance.choice(severities), device, stats))
+    # The frozen sensor's windows: as its readings have them, and one stored again in conflict.
+    rows += [window(minute, "warning", "frozen", (0.1, 0.0, 0.0, 0.0)) for minute in (DAY - 2, DAY)]
+    rows += [window(DAY, "warning", "frozen", (0.1, None, 0.0, 0.0))]
     return rows + chance.sample(rows, 40) + [window(DAY + 0.5, "warning")]
 
 
