@@ -42,7 +42,8 @@ def fit(means: DataFrame, clusters: int = 4, restarts: int = 3) -> dict:
     model = {"offsets": offsets, "scales": scales, "centres": [[0.0] * len(MEANS)]}
     if devices:
         points = means.select(array_to_vector(F.array(*_standardised(model))).alias("features"))
-        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9)
+        # The default solver fails if there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9, solver="row")
         fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts))
         best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
         model["centres"] = sorted(centre.tolist() for centre in best.clusterCenters())

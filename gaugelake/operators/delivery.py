@@ -169,9 +169,8 @@ def ingest_backlog(topic: DataFrame, bronze: DataFrame) -> DataFrame:
 def device_order(bronze: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per device, the breaches of ordered delivery: wrong keys, several partitions, setbacks."""
     wrong_key = ~F.col("device_key").eqNullSafe(F.col("device_id"))
-    sent = messages.once_per_position(
-        messages.valid_messages(bronze), *READING_KEY, wrong_key.alias("wrong_key")
-    )
+    valid = messages.valid_messages(bronze)
+    sent = materialize(messages.once_per_position(valid, *READING_KEY, wrong_key.alias("wrong_key")))
     ordered = running_max(
         sent, ["device_id", *PARTITION], F.col("kafka_offset"), block, newest=F.col("event_time")
     )

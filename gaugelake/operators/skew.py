@@ -89,7 +89,7 @@ def running_max(
     """Add, under each name in `values`, its maximum over the group's rows up to `order`.
 
     `order` is an integer and rows that tie in it see each other. A task gets one `block` of it at
-    a time. `rows` are read twice, so they should end in a shuffle or be materialized.
+    a time. `rows` are read twice, so they should be stored or materialized.
     """
     blocked = rows.withColumns({"order": order, "block": floor_to(order, block), **values})
     earlier_blocks = _before(keys, "block")

@@ -17,7 +17,7 @@ from gaugelake.functions.clock import (
 from gaugelake.functions.rows import row_for_each
 from gaugelake.operators import messages
 from gaugelake.operators.medians import exact_medians
-from gaugelake.operators.skew import TASK_ROWS, crowded_groups
+from gaugelake.operators.skew import TASK_ROWS, crowded_groups, look_up
 from gaugelake.schemas import POSITION, READING_KEY
 from gaugelake.sources.workspace import materialize
 
@@ -29,22 +29,26 @@ def with_stream_clock(arrivals: DataFrame, trigger_seconds: int = TRIGGER_SECOND
     """Add `clock`: the greatest event time that a live stream had seen before each arrival.
 
     Arrivals are cut into slices of one trigger; the first slice has no clock. Only one row per
-    slice goes through the unpartitioned window.
+    slice, 8,640 a day, goes through the unpartitioned window.
     """
-    sliced = arrivals.withColumn("slice", period_start("kafka_timestamp", trigger_seconds * SECOND))
+    slice_start = period_start("kafka_timestamp", trigger_seconds * SECOND)
+    sliced = materialize(arrivals).withColumn("slice", slice_start)
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     clocks = sliced.groupBy("slice").agg(F.max(F.max("event_time")).over(earlier).alias("clock"))
-    return sliced.join(clocks, "slice").drop("slice")
+    return look_up(sliced, materialize(clocks), ["slice"]).drop("slice")
 
 
 def late_messages(bronze: DataFrame, delay_seconds: int = 300) -> DataFrame:
-    """The valid messages that a watermark would drop, each with the watermark that it met."""
-    columns = [*READING_KEY, "kafka_timestamp"]
-    arrivals = messages.once_per_position(messages.valid_messages(bronze), *columns)
+    """The valid messages that a watermark would drop, each with the watermark that it met.
+
+    Repeated rows move no clock, so they are removed last, among the few that are late.
+    """
+    columns = [*POSITION, *READING_KEY, "kafka_timestamp"]
     return (
-        with_stream_clock(arrivals)
-        .select(*POSITION, *columns, shifted("clock", -delay_seconds * SECOND).alias("watermark"))
+        with_stream_clock(messages.valid_messages(bronze).select(*columns))
+        .select(*columns, shifted("clock", -delay_seconds * SECOND).alias("watermark"))
         .where(F.col("event_time") <= F.col("watermark"))
+        .distinct()
     )
 
 
@@ -84,7 +88,7 @@ def delay_losses(bronze: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) ->
 def alert_waits(bronze: DataFrame, delay_minutes: int = 5) -> DataFrame:
     """Per minute of event time, how long after its first arrival the watermark can close it.
 
-    Only one row per minute goes through the unpartitioned window.
+    Only one row per minute, 1,440 a day, goes through the unpartitioned window.
     """
     minutes = (
         messages.valid_messages(bronze)

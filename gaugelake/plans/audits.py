@@ -63,9 +63,9 @@ def approx_noisy_senders(spark: SparkSession, source: Source) -> DataFrame:
     return delivery.noisy_senders(datasets.read(spark, source, "topic_messages"))
 
 
-def late_reading_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The messages that a live five-minute watermark would have dropped."""
-    return timeliness.late_messages(_bronze(spark, source))
+def late_reading_audit(spark: SparkSession, source: Source, watermark_seconds: int = 300) -> DataFrame:
+    """The messages that a live watermark would have dropped."""
+    return timeliness.late_messages(_bronze(spark, source), watermark_seconds)
 
 
 def watermark_delay_sweep(spark: SparkSession, source: Source) -> DataFrame:

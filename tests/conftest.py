@@ -1,34 +1,25 @@
 """Fixtures that all tests share."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from gaugelake.config import NONSTOP, Settings, every_trigger
+from gaugelake.sources import datasets
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.versioned import VersionedTable
 from tests import awkward
+from tests.support import start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "4g")
-        # Inputs are tiny, so quick compilation pays more than thorough compilation.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    """The one session of a test run."""
+    return start_session(tmp_path_factory.mktemp("shared"))
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +43,26 @@ def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
         "awkward": str(awkward.write(tmp_path_factory.mktemp("awkward"))),
         "empty": str(awkward.write(tmp_path_factory.mktemp("empty"), empty=True)),
     }
+
+
+@pytest.fixture(scope="session")
+def awkward_table(spark, data_dirs) -> Callable[[str], DataFrame]:
+    """Reads one of the tables that are full of edge cases."""
+    return partial(datasets.read, spark, data_dirs["awkward"])
+
+
+@pytest.fixture
+def crash_after_commit(monkeypatch) -> Callable[[str], None]:
+    """Makes the next write to a table fail just after it has become visible, as a lost process would."""
+    publish = VersionedTable._publish
+
+    def arm(name: str) -> None:
+        def publish_and_crash(table: VersionedTable, *arguments) -> None:
+            publish(table, *arguments)
+            if table.path.endswith(f"/{name}"):
+                monkeypatch.setattr(VersionedTable, "_publish", publish)
+                raise OSError("the process was lost")
+
+        monkeypatch.setattr(VersionedTable, "_publish", publish_and_crash)
+
+    return arm

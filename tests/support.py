@@ -2,12 +2,14 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +21,25 @@ NAN, INF = math.nan, math.inf
 ORIGIN = datetime(2024, 3, 4, tzinfo=UTC)
 
 
+def start_session(shared_folder: Path) -> SparkSession:
+    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    conf = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.checkpoint.dir": str(shared_folder),
+        "spark.driver.memory": "4g",
+        # Inputs are tiny, so quick compilation pays more than thorough compilation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=conf).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def at(minutes: float = 0, seconds: float = 0, micros: int = 0) -> datetime:
     """An instant after midnight of an arbitrary day."""
     return ORIGIN + timedelta(minutes=minutes, seconds=seconds, microseconds=micros)
@@ -77,6 +98,25 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def usable_rows(data_dir: Path | str) -> list[tuple]:
+    """The distinct silver rows with finite measurements, by device and time."""
+    rows = rows_of(pq.read_table(f"{data_dir}/sensor_readings.parquet"))
+    return sorted({row for row in rows if all(map(math.isfinite, row[2:5]))}, key=lambda row: row[:2])
+
+
+def grouped(rows: Iterable, key: Callable) -> dict:
+    """Rows in lists by their key, in the order in which they came."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def minute_of(time: datetime) -> datetime:
+    """The start of a time's minute."""
+    return time.replace(second=0, microsecond=0)
+
+
 def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows, in any order, with floats equal to nine digits."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
