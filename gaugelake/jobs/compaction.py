@@ -37,7 +37,7 @@ def layout(table: VersionedTable) -> dict[str, DayLayout]:
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each day that has more files than its size calls for; leave the others alone.
+    """Rewrite each day of a dated table that has more files than its size calls for.
 
     The new files are read back and compared with the old rows before one commit switches over.
     """
@@ -55,8 +55,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
     task = _per_day(first_task, table.day()) + F.pmod(row_hash, _per_day(wanted, table.day()))
 
     def regroup(rows: DataFrame) -> DataFrame:
-        dealt = rows.withColumn("task", task).repartitionById(sum(wanted.values()), "task")
-        return dealt.sortWithinPartitions(table.day(), table.dated_by or table.schema.names[0])
+        return rows.withColumn("task", task).repartitionById(sum(wanted.values()), "task")
 
     table.rewrite(list(wanted), regroup, verify_same_rows)
 
@@ -74,7 +73,7 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
     """Compact silver, and return what it then holds per day and device, with the file counts."""
     before = layout(silver)
     compact(silver, target_bytes)
-    day = F.col("event_date").cast("string")
+    day = F.col("event_date")
     file_counts = {
         name: _per_day({key: each.files for key, each in days.items()}, day).cast("long")
         for name, days in (("files_before", before), ("files_after", layout(silver)))
@@ -94,4 +93,4 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
 
 def _per_day(numbers: dict[str, int], day: Column) -> Column:
     entries = (F.lit(item) for pair in numbers.items() for item in pair)
-    return F.element_at(F.create_map(*entries).cast("map<string,int>"), day)
+    return F.element_at(F.create_map(*entries).cast("map<date,int>"), day)

@@ -9,6 +9,7 @@ from gaugelake.functions.rows import row_for_each
 from gaugelake.operators.readings import event_date, usable
 from gaugelake.operators.skew import TASK_ROWS, crowded_groups, cumulate, split_crowded
 from gaugelake.schemas import DOUBLE, SIGNALS
+from gaugelake.sources.workspace import materialize
 
 _DAY = ["event_date", "device_id"]
 
@@ -27,7 +28,7 @@ def daily_drift(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
 
 
 def _drift_in_task(readings: DataFrame) -> DataFrame:
-    days = (
+    days = materialize(
         usable(readings, *SIGNALS)
         .groupBy(event_date(), "device_id")
         .agg(F.struct(*(F.collect_list(signal).alias(signal) for signal in SIGNALS)).alias("current"))

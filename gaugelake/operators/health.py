@@ -10,7 +10,7 @@ from gaugelake.functions.stats import any_of, exceeds, is_finite, varies, z_scor
 from gaugelake.operators.medians import exact_medians
 from gaugelake.operators.readings import event_date, finite, usable, window_start
 from gaugelake.operators.skew import TASK_ROWS, crowded_groups, look_up
-from gaugelake.schemas import READING_KEY, SIGNALS
+from gaugelake.schemas import READING_KEY, SIGNALS, WINDOW_KEY
 from gaugelake.sources.workspace import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -115,26 +115,25 @@ def peer_deviation(readings: DataFrame, devices: DataFrame, margin_c: float = 5.
 
     The peers' mean is the line's total less the device's own share, so no pairs are formed.
     """
-    lines = devices.select("device_id", "line_id").dropna()
-    device = Window.partitionBy("device_id")
-    line_minute = Window.partitionBy("line_id", "window_start")
+    device, line_minute = Window.partitionBy("device_id"), ["line_id", "window_start"]
     total, count, own = F.col("total"), F.col("count"), F.col("own_excess")
-    peers = F.count("*").over(line_minute) - 1
-    return (
+    excesses = materialize(
         usable(readings, "temperature_c")
         .groupBy("device_id", window_start())
         .agg(F.sum("temperature_c").alias("total"), F.count("*").alias("count"))
-        .join(lines, "device_id")
+        .join(devices.select("device_id", "line_id").dropna(), "device_id")
         .withColumn("own_excess", total / count - F.sum(total).over(device) / F.sum(count).over(device))
-        .select(
-            "device_id",
-            "window_start",
-            "line_id",
-            own,
-            peers.alias("peer_count"),
-            F.try_divide(F.sum(own).over(line_minute) - own, peers).alias("peer_excess"),
-        )
+        .drop("total", "count")
+    )
+    lines = materialize(
+        excesses.groupBy(*line_minute)
+        .agg((F.count("*") - 1).alias("peer_count"), F.sum(own).alias("line_excess"))
         .where(F.col("peer_count") >= 2)
+    )
+    return (
+        look_up(excesses, lines, line_minute)
+        .withColumn("peer_excess", (F.col("line_excess") - own) / F.col("peer_count"))
+        .select(*WINDOW_KEY, "line_id", own, "peer_count", "peer_excess")
         .withColumn("runs_hot", own - F.col("peer_excess") > margin_c)
     )
 

@@ -5,8 +5,9 @@ shortcuts avoid it:
 
 * Prefix filtering. Two devices that share k minutes still share one after each sets aside its
   k - 1 most crowded minutes. Only the rest are joined; those set aside are looked up afterwards.
-* Devices with the same k most crowded minutes are all linked with each other. For grouping, one
-  link each to the least of them says as much as all their pairs.
+* For grouping, most links are redundant. Devices with the same k alert minutes in a row, or the
+  same k most crowded ones, are all linked, which one link each to the least of them records. These
+  links give first groups at linear cost, and the largest in a minute is not joined with itself.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.text import tidy_label
 from gaugelake.operators.components import connected_components
 from gaugelake.operators.history import alert_minutes
-from gaugelake.operators.skew import TASK_ROWS
+from gaugelake.operators.skew import TASK_ROWS, look_up
 from gaugelake.sources.workspace import materialize
 
 MIN_SHARED = 3
@@ -30,7 +31,8 @@ def co_alerting(
 ) -> DataFrame:
     """The pairs that share at least `min_shared` alert minutes, with their Jaccard index."""
     alerts = _ranked_alerts(gold, devices, min_shared)
-    joinable = _joinable(alerts, min_shared).withColumn("is_insider", F.lit(False))
+    ungrouped = {"group": F.col("device_id"), "is_insider": F.lit(False)}
+    joinable = _joinable(alerts, min_shared).withColumns(ungrouped)
     either = F.col("a.minutes") + F.col("b.minutes") - F.col("shared_minutes")
     return _sharing_pairs(joinable, alerts, min_shared, tile).select(
         F.col("a.device_id").alias("device_a"),
@@ -46,28 +48,46 @@ def storm_groups(
 ) -> DataFrame:
     """Each device that co-alerts with another, and the group that such links tie it into."""
     alerts = _ranked_alerts(gold, devices, min_shared)
-    members = alerts.where(F.col("place") == 1)
-    leaders = members.groupBy("site", "busiest").agg(F.min("device_id").alias("leader"))
-    within_cliques = members.join(leaders, ["site", "busiest"]).select("site", "device_id", "leader")
+    first_groups = materialize(connected_components(_evident_links(alerts, min_shared), task_rows))
 
-    joinable = _joinable(alerts, min_shared)
-    largest_cliques = (
-        joinable.groupBy(*_SITE_MINUTE, "busiest")
+    joinable = (
+        _joinable(alerts, min_shared)
+        .join(first_groups.select(F.col("node").alias("device_id"), "root"), "device_id", "left")
+        .withColumn("group", F.coalesce("root", "device_id"))
+    )
+    largest = (
+        joinable.groupBy(*_SITE_MINUTE, "group")
         .count()
         .groupBy(*_SITE_MINUTE)
-        .agg(F.max(F.struct("count", "busiest"))["busiest"].alias("largest_clique"))
-    )
-    joinable = joinable.join(largest_cliques, _SITE_MINUTE).withColumn(
-        "is_insider", F.col("busiest") == F.col("largest_clique")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     )
-    across_cliques = _sharing_pairs(joinable, alerts, min_shared, TILE_DEVICES).select(
-        "site", "a.device_id", "b.device_id"
+    joinable = look_up(joinable, materialize(largest), _SITE_MINUTE).withColumn(
+        "is_insider", F.col("group") == F.col("largest")
     )
+    bridges = _sharing_pairs(joinable, alerts, min_shared, TILE_DEVICES).select("site", "a.group", "b.group")
 
-    links = within_cliques.union(across_cliques).toDF("part", "node", "other")
+    links = first_groups.union(bridges).toDF("part", "node", "other")
     groups = materialize(connected_components(links, task_rows)).toDF("site", "device_id", "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_id").select("device_id", "group_id", "group_size", "site")
+    sizes = materialize(groups.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    return look_up(groups, sizes, ["group_id"]).select("device_id", "group_id", "group_size", "site")
+
+
+def _evident_links(alerts: DataFrame, min_shared: int) -> DataFrame:
+    """Links (`part`, `node`, `other`) between devices that have a set of minutes in common."""
+    latest = Window.partitionBy("device_id").orderBy("window_start").rowsBetween(1 - min_shared, 0)
+    busiest = F.when(F.col("place") == 1, F.sort_array("busiest.window_start"))
+    minute_sets = (
+        alerts.withColumn("in_a_row", F.collect_list("window_start").over(latest))
+        .select("site", "device_id", F.explode(F.array("in_a_row", busiest)).alias("minute_set"))
+        .where(F.size("minute_set") == min_shared)
+    )
+    leaders = (
+        minute_sets.groupBy("site", "minute_set")
+        .agg(F.min("device_id").alias("leader"), F.max("device_id").alias("last"))
+        .where(F.col("leader") < F.col("last"))
+    )
+    linked = minute_sets.join(materialize(leaders), ["site", "minute_set"])
+    return linked.select("site", "device_id", "leader").distinct().toDF("part", "node", "other")
 
 
 def _ranked_alerts(gold: DataFrame, devices: DataFrame, min_shared: int) -> DataFrame:
@@ -79,14 +99,14 @@ def _ranked_alerts(gold: DataFrame, devices: DataFrame, min_shared: int) -> Data
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1: {min_shared}")
     sites = devices.select("device_id", tidy_label("site").alias("site")).dropna()
-    alerts = alert_minutes(gold).join(sites, "device_id").select("device_id", *_SITE_MINUTE)
-    crowds = alerts.groupBy(*_SITE_MINUTE).agg(F.count("*").alias("crowd"))
+    alerts = materialize(alert_minutes(gold).join(sites, "device_id").select("device_id", *_SITE_MINUTE))
+    crowds = materialize(alerts.groupBy(*_SITE_MINUTE).agg(F.count("*").alias("crowd")))
 
     by_crowd = Window.partitionBy("device_id").orderBy(F.desc("crowd"), F.desc("window_start"))
     device = by_crowd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leading = F.when(F.col("place") <= min_shared, F.struct("crowd", "window_start"))
     return materialize(
-        alerts.join(crowds, _SITE_MINUTE)
+        look_up(alerts, crowds, _SITE_MINUTE)
         .withColumns({"place": F.row_number().over(by_crowd), "minutes": F.count("*").over(device)})
         .withColumn("busiest", F.sort_array(F.collect_list(leading).over(device)))
         .where((F.col("minutes") >= min_shared) & (F.col("crowd") > 1))
@@ -98,8 +118,11 @@ def _joinable(alerts: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _sharing_pairs(joinable: DataFrame, alerts: DataFrame, min_shared: int, tile: int) -> DataFrame:
-    """(`site`, `a`, `b`, `shared_minutes`), leaving out minutes where both are insiders."""
-    device = F.struct("device_id", "minutes", "busiest")
+    """(`site`, `a`, `b`, `shared_minutes`) for devices of different groups.
+
+    A minute's insiders must all be of one group; they are not joined with each other.
+    """
+    device = F.struct("device_id", "group", "minutes", "busiest")
     tiles = F.ceil(F.col("crowd") / tile)
     outsiders = joinable.where(~F.col("is_insider")).select(
         *_SITE_MINUTE, F.pmod(F.xxhash64("device_id"), tiles).alias("tile"), device.alias("one")
@@ -115,7 +138,7 @@ def _sharing_pairs(joinable: DataFrame, alerts: DataFrame, min_shared: int, tile
     met = (
         outsiders.repartition(width, *_SITE_MINUTE, "tile")
         .join(everyone, [*_SITE_MINUTE, "tile"])
-        .where(F.col("is_insider") | (F.col("one.device_id") < F.col("another.device_id")))
+        .where(F.col("is_insider") | (F.col("one.group") < F.col("another.group")))
         .groupBy("site", F.least("one", "another").alias("a"), F.greatest("one", "another").alias("b"))
         .agg(F.count("*").alias("joined_minutes"))
     )

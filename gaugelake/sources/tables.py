@@ -76,7 +76,7 @@ class Table:
 
 
 class DatedTable(Table):
-    """A table that can also be rewritten, whole or by the UTC day of its `dated_by` column."""
+    """A table that can also be rewritten, whole or by the UTC day of `dated_by`, which is never null."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: T.StructType, dated_by: str | None = None
@@ -86,15 +86,18 @@ class DatedTable(Table):
 
     def day(self) -> Column:
         """The partition of a row. An undated table has just one."""
-        day = utc_date(self.dated_by).cast("string") if self.dated_by else F.lit(None)
-        return F.coalesce(day, F.lit("undated")).alias("day")
+        return (utc_date(self.dated_by) if self.dated_by else F.lit("undated")).alias("day")
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into; at most one per calendar day."""
-        return sorted(row.day for row in rows.select(self.day()).distinct().collect())
+        days = rows.select(self.day()).distinct()
+        return sorted(day for (day,) in days.select(F.col("day").cast("string")).collect())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names, self.day()).write.format(self.format).partitionBy("day")
+    def _writer(self, rows: DataFrame, in_time_order: bool = False) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names, self.day())
+        if in_time_order and self.dated_by:
+            rows = rows.sortWithinPartitions("day", self.dated_by)
+        return rows.write.format(self.format).partitionBy("day")
 
 
 class DeltaTable(DatedTable):
@@ -136,8 +139,8 @@ class DeltaTable(DatedTable):
         """Replace the rows of `days` with what `change` makes of them."""
         if days:
             listed = ", ".join(f"'{day}'" for day in days)
-            writer = self._writer(change(self.read(days))).option("replaceWhere", f"day IN ({listed})")
-            writer.mode("overwrite").save(self.path)
+            writer = self._writer(change(self.read(days)), in_time_order=True)
+            writer.option("replaceWhere", f"day IN ({listed})").mode("overwrite").save(self.path)
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update the stored rows that share their keys with one of `rows`, and insert the rest."""

@@ -103,7 +103,7 @@ class VersionedTable(DatedTable):
         change: Callable[[DataFrame], DataFrame],
         verify: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
-        """Replace the rows of `days` with what `change` makes of them.
+        """Replace the rows of `days` with what `change` makes of them, each file in time order.
 
         `verify` gets the stored rows and the newly written ones before the switch, and stops it
         by raising.
@@ -153,7 +153,7 @@ class VersionedTable(DatedTable):
 
     def _stage(self, rows: DataFrame, generation: int, kind: str, batch: Batch | None) -> _Commit:
         folder = f"{self.path}/_staging/{uuid.uuid4().hex}/{generation}.{kind}.{_label(batch)}"
-        self._writer(rows).save(folder)
+        self._writer(rows, in_time_order=kind == _REPLACE).save(folder)
         return self._describe(folder)
 
     def _publish(self, staged: _Commit, version: int) -> None:

@@ -32,6 +32,12 @@ def values() -> list[tuple]:
     ]
 
 
+def one_site(spark, minutes: dict[str, set[int]]) -> tuple:
+    """Gold and the register for devices of one site that alert in the given minutes."""
+    gold = frame(spark, [window(at, "warning", name) for name in minutes for at in minutes[name]], ALERTS)
+    return gold, frame(spark, [(name, "mill", None, None, None, None) for name in minutes], DEVICES)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_bytes", [0, skew.BROADCAST_BYTES])
 def test_a_lookup_is_a_join(spark, values, how, max_bytes):
@@ -129,14 +135,25 @@ def test_pairs_are_found_although_crowded_minutes_are_set_aside(spark, min_share
         f"d{number:02}": {minute for minute, share in enumerate(shares) if chance.random() < share}
         for number in range(30)
     }
-    gold = frame(spark, [window(at, "warning", name) for name in minutes for at in minutes[name]], ALERTS)
-    devices = frame(spark, [(name, "mill", None, None, None, None) for name in minutes], DEVICES)
     expected = [
         (a, b, "mill", len(shared), len(shared) / len(minutes[a] | minutes[b]))
         for a, b in combinations(minutes, 2)
         if len(shared := minutes[a] & minutes[b]) >= min_shared
     ]
-    assert_rows(storms.co_alerting(gold, devices, min_shared, tile=7), expected)
+    assert_rows(storms.co_alerting(*one_site(spark, minutes), min_shared, tile=7), expected)
+
+
+@pytest.mark.parametrize("share", [0.08, 0.12, 0.4])
+def test_groups_are_complete_although_evident_links_are_taken_first(spark, share):
+    chance = random.Random(4)
+    minutes = {f"d{n:02}": {minute for minute in range(60) if chance.random() < share} for n in range(50)}
+    groups = {name: {name} for name in minutes}
+    for a, b in combinations(minutes, 2):
+        if len(minutes[a] & minutes[b]) >= 3:
+            merged = groups[a] | groups[b]
+            groups |= dict.fromkeys(merged, merged)
+    expected = [(name, min(group), len(group), "mill") for name, group in groups.items() if len(group) > 1]
+    assert_rows(storms.storm_groups(*one_site(spark, minutes)), expected)
 
 
 @pytest.mark.parametrize("task_rows", [3, skew.TASK_ROWS])

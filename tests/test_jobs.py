@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,10 @@ def test_compaction_changes_the_files_and_not_the_rows(fragmented):
     assert_rows([row[:6] for row in summary], expected)
     assert all(before > after == 1 for *_, before, after in summary)
 
+    for (folder,) in fragmented.folders().values():
+        times = rows_of(pq.read_table(folder), "event_time")
+        assert times == sorted(times)
+
     version = fragmented.version()
     compaction.compact(fragmented)
     assert fragmented.version() == version
