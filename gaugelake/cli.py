@@ -43,6 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         except StreamFailed:
             log.exception("%s ended with an error", name)
             return 1
+        except KeyboardInterrupt:
+            log.info("%s was interrupted", name)
+            return 130
     return 0
 
 
@@ -74,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.merge_late, by_day=True)
     add(commands.backfill, by_day=True)
     add(commands.reflag)
-    add(commands.redrive)
+    add(commands.redrive).add_argument("--into-silver", action="store_true", help="also add them to silver")
     add(commands.rollups, by_day=True)
     add(commands.publish, by_day=True)
     compact = add(commands.compact)

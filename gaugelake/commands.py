@@ -112,9 +112,11 @@ def reflag(lake: Lake) -> None:
     judged.groupBy("previous_severity", "alert_severity").count().show()
 
 
-def redrive(lake: Lake) -> None:
+def redrive(lake: Lake, into_silver: bool = False) -> None:
     """Recover readings from the dead letters into `recovered_readings`."""
-    merge.redrive_dead_letters(lake)
+    recovered = merge.redrive_dead_letters(lake)
+    if into_silver:
+        merge.merge_recovered_readings(recovered, lake.silver, lake)
 
 
 def rollups(lake: Lake, days: Days = None) -> None:

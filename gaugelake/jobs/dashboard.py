@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaugelake.operators import board
 from gaugelake.sources.tables import Table, no_rows
+from gaugelake.sources.workspace import materialize
 
 
 class BoardState(Enum):
@@ -31,13 +32,17 @@ class Board:
 
 def refresh(gold: Table) -> Board:
     """The board as of now. A missing table is reported, not raised."""
-    if gold.exists():
-        snapshot = gold.read()
-        state = BoardState.NO_DATA if snapshot.isEmpty() else BoardState.READY
+    is_ready = gold.exists()
+    snapshot = gold.read() if is_ready else no_rows(gold.spark, gold.schema)
+    # History is searched for its latest window once, not again for each feed.
+    latest = materialize(board.latest_window(snapshot))
+    if not is_ready:
+        state = BoardState.NOT_READY
     else:
-        snapshot, state = no_rows(gold.spark, gold.schema), BoardState.NOT_READY
-    feeds = (board.headline_figures, board.device_status, board.alert_timeline)
-    return Board(state, *(feed(snapshot) for feed in feeds))
+        state = BoardState.NO_DATA if latest.isEmpty() else BoardState.READY
+    return Board(
+        state, board.headline_figures(latest), board.device_status(latest), board.alert_timeline(snapshot)
+    )
 
 
 def watch(gold: Table, refresh_seconds: float = 15.0) -> Iterator[Board]:

@@ -50,26 +50,22 @@ def starting_offsets(next_offsets: DataFrame) -> str:
 
 
 def merge_late_readings(bronze: DataFrame, silver: StoredTable, lake: Lake) -> DataFrame:
-    """Add the readings that silver never got, and return the `stale_windows` that gold now has.
+    """Add the readings that silver never got, and return the `stale_windows` that gold now has."""
+    return _insert_readings(messages.to_silver(bronze), silver, lake)
 
-    Only the days with candidates are read from silver. The stale list is written first: once the
-    readings are in, a second run could no longer tell which they were.
-    """
-    candidates = materialize(messages.to_silver(bronze))
-    days = silver.days_of(candidates)
-    missing = materialize(candidates.join(silver.read(days), list(READING_KEY), "anti"))
 
-    stale = lake.table("stale_windows", STALE_WINDOWS, "window_start")
-    touched = missing.select("device_id", window_start()).distinct()
-    stale.append(touched.join(stale.read(days), list(WINDOW_KEY), "anti"))
-    silver.append(missing.withColumn("origin", F.lit("added")))
-    return stale.read()
+def merge_recovered_readings(recovered: DataFrame, silver: StoredTable, lake: Lake) -> DataFrame:
+    """The same for redriven dead letters. Of several copies, the one at the lowest position wins."""
+    first = F.min(F.struct(*POSITION, "element_index", *SILVER.names)).alias("first")
+    readings = recovered.groupBy(*READING_KEY).agg(first).select("first.*").select(*SILVER.names)
+    return _insert_readings(readings, silver, lake)
 
 
 def backfill_gold(readings: DataFrame, gold: StoredTable, lake: Lake) -> None:
     """Recompute the windows of `readings` and put them in place of all stored rows with their key.
 
-    Repeated readings count once. Only the days with recomputed windows are rewritten.
+    Repeated readings count once. Only the days with recomputed windows are rewritten, and those
+    windows are then struck from `stale_windows`.
     """
     once = readings.select(*READING_KEY, *ALERT_SIGNALS).distinct()
     computed = materialize(windows.to_gold(once, lake.settings.z_threshold))
@@ -80,7 +76,10 @@ def backfill_gold(readings: DataFrame, gold: StoredTable, lake: Lake) -> None:
         incoming = computed.join(known, key, "left").fillna({"origin": "added"})
         return stored.join(computed, key, "anti").unionByName(incoming.select(*stored.columns))
 
-    gold.rewrite(gold.days_of(computed), upsert)
+    days = gold.days_of(computed)
+    gold.rewrite(days, upsert)
+    if (stale := _stale_windows(lake)).exists():
+        stale.rewrite(days, lambda listed: listed.join(computed, key, "anti"))
 
 
 def redrive_dead_letters(lake: Lake) -> DataFrame:
@@ -98,3 +97,24 @@ def redrive_dead_letters(lake: Lake) -> DataFrame:
         lake.dead_letters.days_of(letters), lambda stored: stored.join(readings, list(POSITION), "anti")
     )
     return readings
+
+
+def _insert_readings(candidates: DataFrame, silver: StoredTable, lake: Lake) -> DataFrame:
+    """Only the days with candidates are read from silver.
+
+    The stale list is written first: once the readings are in, a second run could no longer tell
+    which they were.
+    """
+    candidates = materialize(candidates)
+    days = silver.days_of(candidates)
+    missing = materialize(candidates.join(silver.read(days), list(READING_KEY), "anti"))
+
+    stale = _stale_windows(lake)
+    touched = missing.select("device_id", window_start()).distinct()
+    stale.append(touched.join(stale.read(days), list(WINDOW_KEY), "anti"))
+    silver.append(missing.withColumn("origin", F.lit("added")))
+    return stale.read()
+
+
+def _stale_windows(lake: Lake) -> StoredTable:
+    return lake.table("stale_windows", STALE_WINDOWS, "window_start")

@@ -16,7 +16,8 @@ from gaugelake.sources.workspace import materialize
 def reprocess(bronze: DataFrame, lake: Lake) -> None:
     """Replace silver and gold with what all of `bronze` yields under the streams' own rules.
 
-    Nothing is late and no window stays open. Streams that read silver need new checkpoints after.
+    Nothing is late and no window stays open. Drain and stop the streams first. They go on from
+    their checkpoints, so gold gets its open windows once more; a backfill of that day mends this.
     """
     lake.silver.overwrite(messages.to_silver(bronze))
     lake.gold.overwrite(windows.to_gold(lake.silver.read(), lake.settings.z_threshold))

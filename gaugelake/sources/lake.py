@@ -38,11 +38,10 @@ class Lake:
     @cached_property
     def topic(self) -> KafkaTopic | FolderTopic:
         """Where messages arrive."""
-        settings = self.settings
-        if settings.topic_folder:
-            return FolderTopic(self.spark, settings.kafka_topic, settings.topic_folder)
-        servers = settings.kafka_bootstrap_servers
-        return KafkaTopic(self.spark, settings.kafka_topic, servers, settings.starting_offsets)
+        name, start = self.settings.kafka_topic, self.settings.starting_offsets
+        if self.settings.topic_folder:
+            return FolderTopic(self.spark, name, self.settings.topic_folder, start)
+        return KafkaTopic(self.spark, name, self.settings.kafka_bootstrap_servers, start)
 
     @cached_property
     def bronze(self) -> StoredTable:

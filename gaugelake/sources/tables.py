@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from gaugelake.functions.clock import utc_date
 from gaugelake.sources.files import Files, escape_glob
+from gaugelake.sources.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,9 @@ class DatedTable(Table):
         super().__init__(spark, path, schema)
         self.dated_by = dated_by
 
+    def create(self) -> None:
+        """Set the table up if its format needs that, before a writer and a reader race to."""
+
     def day(self) -> Column:
         """The partition of a row. An undated table has just one."""
         return (utc_date(self.dated_by) if self.dated_by else F.lit("undated")).alias("day")
@@ -110,20 +114,22 @@ class DeltaTable(DatedTable):
         return "delta.`" + self.files.qualified(self.path).replace("`", "``") + "`"
 
     def exists(self) -> bool:
-        return bool(self.files.names(f"{self.path}/_delta_log"))
+        return self.files.exists(f"{self.path}/_delta_log")
+
+    def create(self) -> None:
+        if not self.exists():
+            self._save(no_rows(self.spark, self.schema), "ignore", None)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows stored now, of all or some days; later writes do not show in the result."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
         version = self.spark.sql(f"DESCRIBE HISTORY {self._name} LIMIT 1").first().version
-        rows = self.spark.read.format(self.format).option("versionAsOf", version).load(self.path)
-        if days is not None:
-            rows = rows.where(F.col("day").isin(list(days)))
-        return rows.select(*self.schema.names)
+        return self._load(days, versionAsOf=version)
 
     def read_stream(self, **options: str | int) -> DataFrame:
-        if not self.exists():
-            self.append(no_rows(self.spark, self.schema))
+        """The rows stored now, then those appended; a compaction or rebuild feeds nothing again."""
+        self.create()
         reader = self.spark.readStream.format(self.format).options(skipChangeCommits=True, **options)
         return reader.load(self.path).select(*self.schema.names)
 
@@ -136,28 +142,42 @@ class DeltaTable(DatedTable):
         self._save(rows, "overwrite", batch)
 
     def rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `days` with what `change` makes of them."""
+        """Replace the rows of `days` with what `change` makes of them.
+
+        They are read within the write's own transaction, so Delta Lake notices a rival writer.
+        """
         if days:
-            listed = ", ".join(f"'{day}'" for day in days)
-            writer = self._writer(change(self.read(days)), in_time_order=True)
-            writer.option("replaceWhere", f"day IN ({listed})").mode("overwrite").save(self.path)
+            self.create()
+            writer = self._writer(change(self._load(days)), in_time_order=True)
+            writer.option("replaceWhere", _among("day", days)).mode("overwrite").save(self.path)
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update the stored rows that share their keys with one of `rows`, and insert the rest."""
-        if not self.exists():
-            self.append(rows)
-            return
-        match = " AND ".join(f"stored.{key} <=> changed.{key}" for key in ("day", *keys))
-        rows.sparkSession.sql(
-            f"MERGE INTO {self._name} stored USING {{changed}} changed ON {match} "
-            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
-            changed=rows.select(*self.schema.names, self.day()),
-        )
+        self.create()
+        with cached(rows):
+            if days := self.days_of(rows):
+                same_key = " AND ".join(f"kept.{key} <=> changed.{key}" for key in keys)
+                rows.sparkSession.sql(
+                    f"MERGE INTO {self._name} AS kept USING {{changed}} AS changed "
+                    f"ON {_among('kept.day', days)} AND {same_key} "
+                    "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+                    changed=rows.select(*self.schema.names, self.day()),
+                )
 
     def optimize(self) -> None:
         """Let Delta Lake merge small files, in one commit and to its own target size."""
         self.spark.sql(f"OPTIMIZE {self._name}")
 
+    def _load(self, days: Collection[str] | None, **options: int) -> DataFrame:
+        rows = self.spark.read.load(self.path, self.format, **options)
+        if days is not None:
+            rows = rows.where(F.col("day").isin(list(days)))
+        return rows.select(*self.schema.names)
+
     def _save(self, rows: DataFrame, mode: str, batch: Batch | None) -> None:
         once = {"txnAppId": batch.stream_id, "txnVersion": batch.number} if batch else {}
         self._writer(rows).options(**once).mode(mode).save(self.path)
+
+
+def _among(column: str, days: Collection[str]) -> str:
+    return f"{column} IN ({', '.join(map(repr, days))})"

@@ -13,6 +13,8 @@ from gaugelake.sources.tables import Table, no_rows
 # The columns of Spark's Kafka source, in the order of the topic's declared schema.
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 FOLDER_PARTITIONS = 6
+EARLIEST = "earliest"
+_OFFSETS_BY_TOPIC = "map<string, map<string, long>>"
 
 
 def from_kafka_rows(records: DataFrame) -> DataFrame:
@@ -27,15 +29,19 @@ class KafkaTopic:
     spark: SparkSession
     name: str
     servers: str
-    starting_offsets: str = "earliest"
+    starting_offsets: str = EARLIEST
 
     def read_options(self) -> dict[str, str]:
-        """Reading carries on past expired offsets; `offset_gaps` shows later what was lost."""
+        """Reading carries on past expired offsets; `offset_gaps` shows later what was lost.
+
+        A busy partition is cut into ranges of offsets, so that many tasks read it.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": "false",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
     def read(self) -> DataFrame:
@@ -61,9 +67,19 @@ class KafkaTopic:
 class FolderTopic(Table):
     """Topic messages kept as Parquet, with positions assigned as a broker would."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, path: str, starting_offsets: str = EARLIEST) -> None:
         super().__init__(spark, path, TOPIC)
         self.name = name
+        self.starting_offsets = starting_offsets
+
+    def read_stream(self, **options: str | int) -> DataFrame:
+        """The messages from the starting offsets on; a partition without one is read whole."""
+        messages = super().read_stream(**options)
+        if self.starting_offsets == EARLIEST:
+            return messages
+        starts = F.from_json(F.lit(self.starting_offsets), _OFFSETS_BY_TOPIC, {"mode": "FAILFAST"})
+        start = starts[F.col("topic")][F.col("kafka_partition").cast("string")]
+        return messages.where(F.coalesce(F.col("kafka_offset") >= start, F.lit(True)))
 
     def publish(self, messages: DataFrame) -> None:
         """Append `msg_key` and `msg_value`, with offsets that rise with `kafka_timestamp`.

@@ -3,12 +3,12 @@
 Spark's own save modes delete before they write, and its file sink hides rows that batch jobs add.
 Here each write goes to a staging folder, which one rename then turns into the next commit:
 
-    <table>/<commit number>/<generation>.<add|replace>.<batch>/day=<date>/part-*.parquet
+    <table>/<commit number>/<add|replace>.<batch>/day=<date>/part-*.parquet
 
-`add` brings rows, `replace` supersedes the days that it holds, and a new generation supersedes
-everything. Nothing is ever deleted, so a reader keeps its snapshot and an interrupted writer
-leaves no trace in the table. Like a streaming checkpoint, this needs atomic renames. Opening a
-table lists one folder per commit, so streams that run for months belong on Delta Lake.
+`add` brings rows, and `replace` supersedes the days that it holds. Nothing is ever deleted, so a
+reader keeps its snapshot and an interrupted writer leaves no trace in the table. Like a streaming
+checkpoint, this needs atomic renames. Opening a table lists one folder per commit, so streams that
+run for months belong on Delta Lake.
 """
 
 import uuid
@@ -32,11 +32,13 @@ class ConcurrentWriteError(RuntimeError):
 @dataclass(frozen=True)
 class _Commit:
     folder: str
-    generation: int
     kind: str
     label: str
     days: frozenset[str]
 
+    def day_folder(self, day: str) -> str:
+        return f"{self.folder}/day={day}"
+
 
 def _label(batch: Batch | None) -> str:
     return f"{batch.stream_id}-{batch.number}" if batch else "job"
@@ -52,27 +54,24 @@ class VersionedTable(DatedTable):
         """The number of commits so far."""
         return len(self._commits())
 
-    def has(self, batch: Batch) -> bool:
+    def has(self, batch: Batch | None) -> bool:
         """Whether a micro-batch has been stored."""
-        return any(commit.label == _label(batch) for commit in self._commits())
+        return batch is not None and any(commit.label == _label(batch) for commit in self._commits())
 
     def folders(self) -> dict[str, list[str]]:
         """For each day, the folders that hold its current rows."""
-        commits = self._commits()
         current: dict[str, list[str]] = {}
-        for commit in commits:
-            if commit.generation == commits[-1].generation:
-                for day in commit.days:
-                    if commit.kind == _REPLACE:
-                        current.pop(day, None)
-                    current.setdefault(day, []).append(f"{commit.folder}/day={day}")
+        for commit in self._commits():
+            for day in commit.days:
+                if commit.kind == _REPLACE:
+                    current.pop(day, None)
+                current.setdefault(day, []).append(commit.day_folder(day))
         return current
 
     def superseded(self) -> list[str]:
-        """The day folders that may be archived once all streams and readers have passed them."""
+        """The folders that may be archived once no stream or reader is still to see them."""
         current = {folder for folders in self.folders().values() for folder in folders}
-        written = (f"{commit.folder}/day={day}" for commit in self._commits() for day in commit.days)
-        return sorted(set(written) - current)
+        return sorted({commit.day_folder(day) for commit in self._commits() for day in commit.days} - current)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, of all or some days; later writes do not show in the result."""
@@ -81,21 +80,21 @@ class VersionedTable(DatedTable):
         return self._read_folders([folder for day in wanted for folder in by_day.get(day, [])])
 
     def read_stream(self, **options: str | int) -> DataFrame:
-        """Added rows only: a compaction does not feed rows to later streams again."""
+        """The rows as they were appended: a compaction or rebuild feeds nothing to a stream again."""
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
-        return reader.parquet(f"{escape_glob(self.path)}/[0-9]*/{self._generation()}.{_ADD}.*")
+        return reader.parquet(f"{escape_glob(self.path)}/[0-9]*/{_ADD}.*")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they are a batch that is stored already."""
-        if not (batch and self.has(batch)):
+        if not self.has(batch):
             version = self.version()
-            self._publish(self._stage(rows, self._generation(), _ADD, batch), version)
+            self._publish(self._stage(rows, _ADD, batch), version)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace all rows. A stream that reads the table then needs a new checkpoint."""
-        if not (batch and self.has(batch)):
-            version = self.version()
-            self._publish(self._stage(rows, self._generation() + (version > 0), _ADD, batch), version)
+        """Replace all rows, unless they are a batch that is stored already."""
+        if not self.has(batch):
+            version, days = self.version(), self.folders()
+            self._publish(self._stage(rows, _REPLACE if days else _ADD, batch, days), version)
 
     def rewrite(
         self,
@@ -108,16 +107,13 @@ class VersionedTable(DatedTable):
         `verify` gets the stored rows and the newly written ones before the switch, and stops it
         by raising.
         """
-        version = self.version()
-        stored = self.read(days)
-        staged = self._stage(change(stored), self._generation(), _REPLACE, None)
-        if not staged.days <= set(days):
-            raise ValueError(f"rows of {sorted(staged.days - set(days))} are outside the rewrite")
+        version, stored = self.version(), self.read(days)
+        staged = self._stage(change(stored), _REPLACE, None, days)
+        if outside := staged.days - set(days):
+            raise ValueError(f"rows of {sorted(outside)} are outside the rewrite")
         if verify:
-            verify(stored, self._read_folders([f"{staged.folder}/day={day}" for day in staged.days]))
-        for emptied in set(days) - staged.days:
-            self.files.make_folder(f"{staged.folder}/day={emptied}")
-        self._publish(self._describe(staged.folder), version)
+            verify(stored, self._read_folders(list(map(staged.day_folder, days))))
+        self._publish(staged, version)
 
     @cached_property
     def _known(self) -> list[_Commit]:
@@ -137,13 +133,9 @@ class VersionedTable(DatedTable):
         return f"{self.path}/{number:010d}"
 
     def _describe(self, folder: str) -> _Commit:
-        generation, kind, label = folder.rpartition("/")[2].split(".")
+        kind, label = folder.rpartition("/")[2].split(".")
         days = frozenset(name.removeprefix("day=") for name in self.files.names(folder))
-        return _Commit(folder, int(generation), kind, label, days)
-
-    def _generation(self) -> int:
-        commits = self._commits()
-        return commits[-1].generation if commits else 0
+        return _Commit(folder, kind, label, days)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -151,16 +143,17 @@ class VersionedTable(DatedTable):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(escape_glob, folders))
 
-    def _stage(self, rows: DataFrame, generation: int, kind: str, batch: Batch | None) -> _Commit:
-        folder = f"{self.path}/_staging/{uuid.uuid4().hex}/{generation}.{kind}.{_label(batch)}"
+    def _stage(self, rows: DataFrame, kind: str, batch: Batch | None, days: Collection[str] = ()) -> _Commit:
+        """Write `rows` where no reader looks. Each of `days` gets a folder, even if it has no rows."""
+        folder = f"{self.path}/_staging/{uuid.uuid4().hex}/{kind}.{_label(batch)}"
         self._writer(rows, in_time_order=kind == _REPLACE).save(folder)
+        for day in days:
+            self.files.make_folder(f"{folder}/day={day}")
         return self._describe(folder)
 
     def _publish(self, staged: _Commit, version: int) -> None:
         """Commit after `version` earlier ones, and after any that came since and do not clash."""
         while not self.files.claim(staged.folder.rpartition("/")[0], self._slot(version)):
-            *earlier, rival = self._commits()[: version + 1]
-            overwritten = bool(earlier) and rival.generation != earlier[-1].generation
-            if overwritten or (staged.kind == _REPLACE and staged.days & rival.days):
+            if staged.kind == _REPLACE and staged.days & self._commits()[version].days:
                 raise ConcurrentWriteError(f"{self.path} changed in commit {version}")
             version += 1

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for several uses in one batch. Lost blocks are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

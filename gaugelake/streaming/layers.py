@@ -1,22 +1,24 @@
 """The streams that fill bronze, silver and gold, and their variants."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import SECOND, instant, shifted
 from gaugelake.operators import messages, windows
 from gaugelake.schemas import TRACED_SILVER, WINDOW_KEY
-from gaugelake.sources.lake import Lake
+from gaugelake.sources.lake import Lake, StoredTable
 from gaugelake.sources.tables import Batch
-from gaugelake.streaming.runner import UNCOUNTED_STATE, Stream, cached, start_batches, start_upserting
+from gaugelake.sources.workspace import cached
+from gaugelake.streaming.runner import UNCOUNTED_STATE, Stream, start_batches, start_upserting
 
 _STATE_KEY = ("event_time", "device_id", "watermark_time")
 
 
 def start_bronze(topic: DataFrame, lake: Lake) -> Stream:
     """Land every message untouched, with its position and arrival time."""
-    query = start_batches(messages.to_bronze(topic), lake, "bronze", lake.bronze.append)
-    return Stream("bronze", query, lake.bronze)
+    return _start_filling(lake.bronze, messages.to_bronze(topic), lake, "bronze")
 
 
 def start_silver(bronze: DataFrame, lake: Lake) -> Stream:
@@ -32,8 +34,7 @@ def start_silver(bronze: DataFrame, lake: Lake) -> Stream:
         keys=_STATE_KEY,
         is_new=F.min("batch_time") == F.max("batch_time"),
     )
-    query = start_batches(winners.where("is_new"), lake, "silver", lake.silver.append, mode="update")
-    return Stream("silver", query, lake.silver)
+    return _start_filling(lake.silver, winners.where("is_new"), lake, "silver", mode="update")
 
 
 def start_gold(readings: DataFrame, lake: Lake) -> Stream:
@@ -41,8 +42,7 @@ def start_gold(readings: DataFrame, lake: Lake) -> Stream:
 
     The threshold is applied after the stateful step, so it may change between restarts.
     """
-    alerts = _gold_windows(_watermarked(readings, lake), lake)
-    return Stream("gold", start_batches(alerts, lake, "gold", lake.gold.append), lake.gold)
+    return _start_filling(lake.gold, _gold_windows(_watermarked(readings, lake), lake), lake, "gold")
 
 
 def start_fused(bronze: DataFrame, lake: Lake) -> Stream:
@@ -50,8 +50,7 @@ def start_fused(bronze: DataFrame, lake: Lake) -> Stream:
     valid = _watermarked(messages.valid_messages(bronze), lake)
     needed = [*_STATE_KEY, "temperature_c", "vibration_mm_s"]
     alerts = _gold_windows(messages.first_deliveries(valid, needed, _STATE_KEY), lake)
-    query = start_batches(alerts, lake, "fused", lake.gold.append, UNCOUNTED_STATE)
-    return Stream("fused", query, lake.gold)
+    return _start_filling(lake.gold, alerts, lake, "fused", UNCOUNTED_STATE)
 
 
 def start_live_gold(readings: DataFrame, lake: Lake) -> Stream:
@@ -81,6 +80,18 @@ def start_dead_letters(bronze: DataFrame, lake: Lake) -> Stream:
     return Stream("dead_letters", start_batches(slim, lake, "dead_letters", route), lake.dead_letters)
 
 
+def _start_filling(
+    layer: StoredTable,
+    rows: DataFrame,
+    lake: Lake,
+    name: str,
+    *confs: Mapping[str, str],
+    mode: str = "append",
+) -> Stream:
+    layer.create()
+    return Stream(name, start_batches(rows, lake, name, layer.append, *confs, mode=mode), layer)
+
+
 def _watermarked(readings: DataFrame, lake: Lake) -> DataFrame:
     """Watermark a copy of the event time that is never at or before 1970.
 

@@ -15,8 +15,9 @@ from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNALS, DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, WINDOW_KEY, schema
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
+from gaugelake.sources.workspace import cached
 from gaugelake.streaming.monitors import usable_stream
-from gaugelake.streaming.runner import NO_IDLE_BATCHES, UNCOUNTED_STATE, Stream, cached, start_batches
+from gaugelake.streaming.runner import NO_IDLE_BATCHES, UNCOUNTED_STATE, Stream, start_batches
 
 NAME = "reading_alerts"
 READING_ALERTS = schema(

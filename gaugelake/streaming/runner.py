@@ -16,6 +16,7 @@ from gaugelake.sources.files import Files
 from gaugelake.sources.keyed import KeyedTable
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch, Table
+from gaugelake.sources.workspace import cached
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -125,16 +126,6 @@ def start_batches(
     return query
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several uses in one batch. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _counted(rows: DataFrame) -> DataFrame:
     return rows.observe("output", F.count("*").alias("rows"))
 

@@ -13,7 +13,8 @@ from gaugelake.operators.sequences import merge_spans
 from gaugelake.schemas import BOOLEAN, STRING, TIMESTAMP, schema
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
-from gaugelake.streaming.runner import Stream, cached, start_batches
+from gaugelake.sources.workspace import cached
+from gaugelake.streaming.runner import Stream, start_batches
 
 NAME = "silences"
 SPANS = schema(device_key=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP)

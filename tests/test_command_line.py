@@ -53,7 +53,7 @@ def test_a_failed_stream_fails_the_command(run, crash_after_commit):
 
 
 def test_repairs_rebuild_a_lake_from_the_topic(run, spark, lake, tmp_path):
-    assert json.loads(run("catch-up"))["readings"]
+    run("catch-up")
     run("reprocess")
     silver, gold = rows_of(lake.silver.read()), rows_of(lake.gold.read())
 
@@ -67,7 +67,6 @@ def test_repairs_rebuild_a_lake_from_the_topic(run, spark, lake, tmp_path):
     assert_rows([row[:6] for row in rows_of(lake.table("again_silver", TRACED_SILVER).read())], silver)
     run("replay", "--offsets", '{"readings": {"9": 0}}')
     run("stream", "dead_letters")
-    run("redrive")
     run("rollups")
     assert "previous_severity" in run("reflag", "--z-threshold", "40")
     assert "cluster_id" in run("train", clusters.NAME)
@@ -75,6 +74,18 @@ def test_repairs_rebuild_a_lake_from_the_topic(run, spark, lake, tmp_path):
     run("publish", "--days", "2024-03-07", "--topic-folder", str(tmp_path / "again"))
     assert spark.read.parquet(str(tmp_path / "again")).count() == sum(row[1].day == 7 for row in silver)
 
+    run("redrive", "--into-silver")
+    assert ("a,b",) in rows_of(lake.silver.read(), "device_id")
+
+
+def test_bronze_goes_on_from_the_offsets_that_catching_up_prints(run, lake):
+    offsets = json.loads(run("catch-up"))
+    stored = lake.bronze.read().count()
+    offsets["readings"]["2"] -= 1
+    del offsets["readings"]["9"]
+    run("stream", "bronze", "--starting-offsets", json.dumps(offsets))
+    assert lake.bronze.read().count() == stored + 2
+
 
 def test_a_plan_takes_its_thresholds_from_the_settings(run, spark, data_dirs, tmp_path):
     output = str(tmp_path / "sweep")

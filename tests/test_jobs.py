@@ -12,6 +12,8 @@ from gaugelake.plans import maintenance
 from gaugelake.schemas import BRONZE, GOLD, SILVER, TOPIC
 from gaugelake.sources import datasets
 from gaugelake.sources.tables import no_rows
+from gaugelake.streaming.groups import medallion
+from gaugelake.streaming.playback import play
 from tests.awkward import DAY
 from tests.support import assert_rows, at, encoded, frame, grouped, message, payload, reading, rows_of
 
@@ -27,6 +29,20 @@ def test_reprocessing_twice_leaves_the_same_tables(spark, lake):
         assert_rows(lake.gold.read(), rows_of(windows.to_gold(frame(spark, READINGS), 3.5)))
 
 
+def test_streams_go_on_after_a_rebuild(spark, lake):
+    def deliver(rows: list[tuple]) -> None:
+        play([frame(spark, map(encoded, rows), TOPIC)], medallion, lake)
+
+    deliver(MESSAGES[:4])
+    rebuild.reprocess(lake.bronze.read(), lake)
+    deliver(MESSAGES[4:])
+    assert_rows(lake.silver.read(), READINGS)
+    assert set(rows_of(lake.gold.read(), "reading_count")) == {(2,)}
+
+    merge.backfill_gold(lake.silver.read(), lake.gold, lake)
+    assert_rows(lake.gold.read(), rows_of(windows.to_gold(frame(spark, READINGS))))
+
+
 def test_a_replay_records_its_start_and_leaves_live_tables_alone(spark, lake):
     bronze = frame(spark, [*MESSAGES, message(payload(reading(at(5))), 9, partition=1)], BRONZE)
     replayed = rebuild.replay(bronze, rebuild.given_offsets(spark, {"readings": {"0": 4}}), lake)
@@ -61,6 +77,9 @@ def test_a_late_merge_survives_a_crash(spark, lake, crash_after_commit, crash_at
     assert_rows(lake.silver.read(), [kept, *READINGS[1:]])
     assert_rows(stale, [("a", at(1)), ("a", at(DAY))])
 
+    merge.backfill_gold(lake.silver.read(["2024-03-04"]), lake.gold, lake)
+    assert_rows(merge.merge_late_readings(bronze, lake.silver, lake), [("a", at(DAY))])
+
 
 def test_a_backfill_is_one_commit_and_can_be_repeated(spark, lake):
     outdated = windows.to_gold(frame(spark, [reading(at(0), 1), reading(at(7)), reading(at(-DAY))]))
@@ -82,9 +101,14 @@ def test_a_redrive_survives_a_crash_and_keeps_what_it_cannot_mend(spark, lake, c
     crash_after_commit("recovered_readings")
     with pytest.raises(OSError):
         merge.redrive_dead_letters(lake)
-    assert_rows(merge.redrive_dead_letters(lake).select(*SILVER.names), READINGS[:2])
+    recovered = merge.redrive_dead_letters(lake)
+    assert_rows(recovered.select(*SILVER.names), READINGS[:2])
     assert_rows(lake.dead_letters.read(), [(*letters[1], "malformed_json")] * 2)
 
+    lake.silver.append(frame(spark, READINGS[:1]))
+    merge.merge_recovered_readings(recovered.union(recovered), lake.silver, lake)
+    assert_rows(lake.silver.read(), READINGS[:2])
+
 
 def test_new_rollups_replace_only_their_own_days(spark, lake):
     rebuild.refresh_rollups(frame(spark, READINGS), lake)

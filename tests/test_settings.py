@@ -54,6 +54,7 @@ def test_kafka_is_read_from_the_start_and_past_missing_offsets(spark):
         "subscribe": "sensor-readings",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     records = T.DataType.fromDDL(
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
