@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from gaugelake import commands
-from gaugelake.config import LAYERS, Settings, every_trigger
+from gaugelake.config import LAYERS, TABLE_FORMATS, Settings, every_trigger
 from gaugelake.jobs.compaction import TARGET_FILE_BYTES
+from gaugelake.models.catalog import MODELS
 from gaugelake.plans.catalog import PLANS
 from gaugelake.session import build_session, connector_packages
 from gaugelake.sources.lake import Lake
@@ -74,21 +75,27 @@ def build_parser() -> argparse.ArgumentParser:
     start.add_argument("--since", type=commands.utc_time, help="time of arrival in ISO 8601")
     start.add_argument("--offsets", help='JSON such as {"sensor-readings": {"0": 1200}}')
     add(commands.catch_up)
+    other_bronze = add(commands.import_bronze)
+    other_bronze.add_argument("source", help="folder of the other table; it is only read")
+    other_bronze.add_argument("--source-format", choices=TABLE_FORMATS, default="delta")
     add(commands.merge_late, by_day=True)
     add(commands.backfill, by_day=True)
     add(commands.reflag)
     add(commands.redrive).add_argument("--into-silver", action="store_true", help="also add them to silver")
     add(commands.rollups, by_day=True)
     add(commands.publish, by_day=True)
-    compact = add(commands.compact)
+    compact = add(commands.compact, by_day=True)
     compact.add_argument("layer", choices=[*LAYERS, "dead_letters"])
     compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="for Parquet tables")
 
-    add(commands.train).add_argument("model", choices=commands.MODELS)
+    add(commands.train, by_day=True).add_argument("model", choices=MODELS)
+    score = add(commands.score, by_day=True)
+    score.add_argument("model", choices=MODELS)
     query = add(commands.query)
     query.add_argument("plan", choices=PLANS, metavar="plan", help="see the list command")
     query.add_argument("--data-dir", help="folder of exported tables; default: the live tables")
-    query.add_argument("--output", help="new Parquet folder for the result; default: show its first rows")
+    for report in (score, query):
+        report.add_argument("--output", help="new Parquet folder for the result; default: show some rows")
 
     for name, purpose in (("list", "Name all plans."), ("packages", "Print the connectors to submit with.")):
         subcommands.add_parser(name, parents=[shared], help=purpose).set_defaults(command=None)

@@ -2,7 +2,7 @@
 
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 from itertools import islice
@@ -14,8 +14,7 @@ from gaugelake.config import LAYERS
 from gaugelake.functions.clock import on_days
 from gaugelake.jobs import compaction, merge, rebuild
 from gaugelake.jobs.dashboard import BoardState, watch
-from gaugelake.models import clusters, covariance, early_warning, forecast, normal_range, spikes
-from gaugelake.operators import messages
+from gaugelake.models.catalog import MODELS
 from gaugelake.plans.catalog import PLANS
 from gaugelake.sources import datasets
 from gaugelake.sources.lake import Lake
@@ -26,20 +25,6 @@ from gaugelake.streaming.groups import StreamGroup
 Days = Sequence[date] | None
 
 
-def _train_early_warning(readings: DataFrame, lake: Lake) -> DataFrame:
-    return early_warning.train_and_test(readings, datasets.read(lake.spark, lake, "incidents"), lake)
-
-
-MODELS: dict[str, Callable[[DataFrame, Lake], DataFrame]] = {
-    spikes.NAME: spikes.train_and_test,
-    normal_range.NAME: normal_range.fit_and_score,
-    covariance.NAME: covariance.fit_and_test,
-    early_warning.NAME: _train_early_warning,
-    forecast.NAME: forecast.train_and_test,
-    clusters.NAME: clusters.fit_and_assign,
-}
-
-
 def utc_day(text: str) -> date:
     """A date in ISO 8601."""
     return date.fromisoformat(text)
@@ -94,6 +79,12 @@ def catch_up(lake: Lake) -> None:
     print(merge.starting_offsets(merge.catch_up_bronze(lake.topic.read(), lake.bronze, lake)))
 
 
+def import_bronze(lake: Lake, source: str, source_format: str) -> None:
+    """Add to bronze what another bronze table holds, and print the offsets to start its stream from."""
+    other = lake.spark.read.load(source, source_format)
+    print(merge.starting_offsets(merge.import_bronze(other, lake.bronze, lake)))
+
+
 def merge_late(lake: Lake, days: Days = None) -> None:
     """Add to silver the readings that it never got, and list the gold windows that went stale."""
     arrivals = _bronze(lake).where(on_days("kafka_timestamp", days))
@@ -126,29 +117,37 @@ def rollups(lake: Lake, days: Days = None) -> None:
 
 def publish(lake: Lake, days: Days = None) -> None:
     """Feed stored readings through the topic again."""
-    lake.topic.publish(messages.to_messages(_silver(lake, days)))
+    lake.topic.publish(_silver(lake, days))
 
 
-def compact(lake: Lake, layer: str, target_bytes: int) -> None:
+def compact(lake: Lake, layer: str, target_bytes: int, days: Days = None) -> None:
     """Merge a table's small files, and print the folders that may now be archived."""
-    table = getattr(lake, layer)
+    table, partitions = getattr(lake, layer), days and [day.isoformat() for day in days]
     if isinstance(table, DeltaTable):
-        table.optimize()
+        table.optimize(partitions)
     else:
-        compaction.compact(table, target_bytes)
+        compaction.compact(table, target_bytes, partitions)
         print(*table.superseded(), sep="\n")
 
 
-def train(lake: Lake, model: str) -> None:
+def train(lake: Lake, model: str, days: Days = None) -> None:
     """Fit a model to silver, store it with its metrics, and show some of what it predicts."""
-    MODELS[model](_silver(lake), lake).show()
+    MODELS[model].train(_silver(lake, days), lake).show()
+
+
+def score(lake: Lake, model: str, days: Days = None, output: str | None = None) -> None:
+    """Apply a stored model to silver, without training it again."""
+    _deliver(MODELS[model].apply(_silver(lake, days), lake), output)
 
 
 def query(lake: Lake, plan: str, data_dir: str | None = None, output: str | None = None) -> None:
     """Run a plan over the live tables or a folder of exported ones; it changes neither."""
     parameters = inspect.signature(PLANS[plan]).parameters
     settings = {name: value for name, value in asdict(lake.settings).items() if name in parameters}
-    result = PLANS[plan](lake.spark, data_dir or lake, **settings)
+    _deliver(PLANS[plan](lake.spark, data_dir or lake, **settings), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

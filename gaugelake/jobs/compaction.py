@@ -1,6 +1,7 @@
 """Compaction of the small files that frequent triggers leave behind."""
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -25,25 +26,29 @@ class DayLayout:
     bytes: int
 
 
-def layout(table: VersionedTable) -> dict[str, DayLayout]:
-    """The number and total size of each day's current data files."""
+def layout(table: VersionedTable, days: Collection[str] | None = None) -> dict[str, DayLayout]:
+    """The number and total size of the current data files, for all or some days."""
     return {
         day: DayLayout(
             sum(len(table.files.names(folder)) for folder in folders),
             sum(table.files.size(folder) for folder in folders),
         )
         for day, folders in table.folders().items()
+        if days is None or day in days
     }
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each day of a dated table that has more files than its size calls for.
+def compact(
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, days: Collection[str] | None = None
+) -> None:
+    """Rewrite each of `days`, by default of all, that has more files than its size calls for.
 
     The new files are read back and compared with the old rows before one commit switches over.
+    Streams may keep appending to the table.
     """
     if target_bytes <= 0:
         raise ValueError(f"target_bytes must be positive: {target_bytes}")
-    stored = layout(table)
+    stored = layout(table, days)
     wanted = {day: math.ceil(each.bytes / target_bytes) for day, each in stored.items()}
     wanted = {day: files for day, files in wanted.items() if files < stored[day].files}
     if not wanted:

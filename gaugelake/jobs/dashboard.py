@@ -8,7 +8,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from gaugelake.operators import board
-from gaugelake.sources.tables import Table, no_rows
+from gaugelake.sources.tables import Table
 from gaugelake.sources.workspace import materialize
 
 
@@ -32,17 +32,15 @@ class Board:
 
 def refresh(gold: Table) -> Board:
     """The board as of now. A missing table is reported, not raised."""
-    is_ready = gold.exists()
-    snapshot = gold.read() if is_ready else no_rows(gold.spark, gold.schema)
-    # History is searched for its latest window once, not again for each feed.
-    latest = materialize(board.latest_window(snapshot))
+    is_ready, snapshot = gold.exists(), gold.snapshot()
+    # The latest window is searched for once, and not in all history if the table is laid out by day.
+    latest = materialize(board.latest_window(snapshot.recent))
     if not is_ready:
         state = BoardState.NOT_READY
     else:
         state = BoardState.NO_DATA if latest.isEmpty() else BoardState.READY
-    return Board(
-        state, board.headline_figures(latest), board.device_status(latest), board.alert_timeline(snapshot)
-    )
+    timeline = board.alert_timeline(snapshot.rows)
+    return Board(state, board.headline_figures(latest), board.device_status(latest), timeline)
 
 
 def watch(gold: Table, refresh_seconds: float = 15.0) -> Iterator[Board]:

@@ -14,8 +14,10 @@ from gaugelake.operators import messages, windows
 from gaugelake.operators.delivery import PARTITION
 from gaugelake.operators.readings import window_start
 from gaugelake.operators.repairs import recover_readings
+from gaugelake.operators.skew import broadcast_if_small, look_up
 from gaugelake.schemas import (
     ALERT_SIGNALS,
+    BRONZE,
     INT,
     OFFSETS,
     POSITION,
@@ -27,7 +29,7 @@ from gaugelake.schemas import (
     schema,
 )
 from gaugelake.sources.lake import Lake, StoredTable
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 STALE_WINDOWS = schema(device_id=STRING, window_start=TIMESTAMP)
 RECOVERED = schema(schema(OFFSETS, element_index=INT), SILVER)
@@ -35,10 +37,14 @@ RECOVERED = schema(schema(OFFSETS, element_index=INT), SILVER)
 
 def catch_up_bronze(topic: DataFrame, bronze: StoredTable, lake: Lake) -> DataFrame:
     """Add the messages whose positions bronze lacks; store and return the `next_offsets` to read."""
-    missing = topic.join(bronze.read(), list(POSITION), "anti")
-    bronze.append(messages.to_bronze(missing).withColumn("origin", F.lit("added")))
-    ends = bronze.read().groupBy(*PARTITION).agg((F.max("kafka_offset") + 1).alias("kafka_offset"))
-    return lake.save("next_offsets", ends)
+    return _insert_messages(messages.to_bronze(topic), bronze, lake)
+
+
+def import_bronze(other: DataFrame, bronze: StoredTable, lake: Lake) -> DataFrame:
+    """The same for the rows of another bronze table, which may use Kafka's names for a position."""
+    renamed = other.withColumnsRenamed({"partition": "kafka_partition", "offset": "kafka_offset"})
+    declared = renamed.select(*(F.col(field.name).cast(field.dataType) for field in BRONZE))
+    return _insert_messages(declared.distinct(), bronze, lake)
 
 
 def starting_offsets(next_offsets: DataFrame) -> str:
@@ -99,15 +105,37 @@ def redrive_dead_letters(lake: Lake) -> DataFrame:
     return readings
 
 
+def _insert_messages(candidates: DataFrame, bronze: StoredTable, lake: Lake) -> DataFrame:
+    """Bronze holds far more history than is on offer, so only the overlap of the two is compared.
+
+    While that measures small, no payload is shuffled.
+    """
+    offset = F.col("kafka_offset")
+    offered = materialize(candidates.groupBy(*PARTITION).agg(F.min(offset).alias("first_offered")))
+    overlap = materialize(
+        look_up(bronze.read().select(*POSITION), offered, PARTITION)
+        .where(offset >= F.col("first_offered"))
+        .select(*POSITION)
+        .distinct()
+    )
+    missing = candidates.join(broadcast_if_small(overlap), list(POSITION), "anti")
+    bronze.append(missing.withColumn("origin", F.lit("added")))
+    ends = bronze.read().groupBy(*PARTITION).agg((F.max(offset) + 1).alias("kafka_offset"))
+    return lake.save("next_offsets", ends)
+
+
 def _insert_readings(candidates: DataFrame, silver: StoredTable, lake: Lake) -> DataFrame:
-    """Only the days with candidates are read from silver.
+    """Only the days with candidates are read from silver, and only their minutes are shuffled.
 
     The stale list is written first: once the readings are in, a second run could no longer tell
     which they were.
     """
-    candidates = materialize(candidates)
+    candidates = store(candidates)
     days = silver.days_of(candidates)
-    missing = materialize(candidates.join(silver.read(days), list(READING_KEY), "anti"))
+    minutes = broadcast_if_small(materialize(candidates.select(window_start()).distinct()))
+    overlap = silver.read(days).select(*READING_KEY, window_start()).join(minutes, "window_start", "semi")
+    stored = overlap.select(*READING_KEY).distinct()
+    missing = store(candidates.join(stored, list(READING_KEY), "anti"))
 
     stale = _stale_windows(lake)
     touched = missing.select("device_id", window_start()).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators import messages, series, windows
 from gaugelake.operators.delivery import PARTITION
+from gaugelake.operators.skew import look_up
 from gaugelake.schemas import OFFSETS, TRACED_SILVER
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import literal_rows
@@ -46,7 +47,10 @@ def replay(bronze: DataFrame, start_offsets: DataFrame, lake: Lake, name: str =
     Partitions without a start offset are left out. No live table or checkpoint is touched.
     """
     starts = lake.save(f"{name}_offsets", start_offsets).withColumnRenamed("kafka_offset", "start")
-    replayed = bronze.join(starts, list(PARTITION)).where(F.col("kafka_offset") >= F.col("start"))
+    offset = F.col("kafka_offset")
+    # A bound that is the same for all partitions lets the scan skip older files by their statistics.
+    recent = bronze.where(offset >= F.lit(starts.agg(F.min("start")).first()[0]))
+    replayed = look_up(recent, starts, PARTITION).where(offset >= F.col("start"))
     readings = messages.first_deliveries(messages.valid_messages(replayed), TRACED_SILVER.names)
     return lake.save(f"{name}_silver", readings, "event_time")
 

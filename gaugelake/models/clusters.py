@@ -71,6 +71,11 @@ def fit_and_assign(readings: DataFrame, lake: Lake) -> DataFrame:
     return assign(means, stored.first().asDict())
 
 
+def apply_stored(readings: DataFrame, lake: Lake) -> DataFrame:
+    """Assign the devices in `readings` to the stored clusters."""
+    return assign(device_means(readings), lake.load(NAME, CLUSTER_MODEL).first().asDict())
+
+
 def _standardised(model: dict) -> list[Column]:
     return [
         (F.col(name) - offset) / scale if scale else F.lit(0.0)

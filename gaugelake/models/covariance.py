@@ -65,6 +65,11 @@ def fit_and_test(readings: DataFrame, lake: Lake) -> DataFrame:
     return score(readings.where(~is_past), lake.save(NAME, fit(readings.where(is_past))))
 
 
+def apply_stored(readings: DataFrame, lake: Lake) -> DataFrame:
+    """Score `readings` with the stored models."""
+    return score(readings, lake.load(NAME, fit(readings).schema))
+
+
 def _correlations() -> tuple[Column, Column, Column]:
     return F.col("temp_vib_corr"), F.col("temp_pressure_corr"), F.col("vib_pressure_corr")
 

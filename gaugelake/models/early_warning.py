@@ -70,11 +70,18 @@ def train_and_test(readings: DataFrame, incidents: DataFrame, lake: Lake) -> Dat
 
     # The labels of the last minutes before midnight would reveal incidents of the held-out day.
     settled = minutes.where(shifted("window_start", HORIZON_MINUTES * MINUTE) < midnight)
-    trained = fit_classifier(settled, features(), "incident_follows")
-    model = LinearModel.from_row(lake.save(NAME, trained.as_rows(lake.spark)).first())
-
-    rated = minutes.where(F.col("window_start") >= midnight).select(
-        *WINDOW_KEY, "incident_follows", model.probability(features()).alias("risk")
-    )
+    fit_classifier(settled, features(), "incident_follows").save(lake, NAME)
+    held_out = minutes.where(F.col("window_start") >= midnight)
+    rated = held_out.select(*WINDOW_KEY, "incident_follows", _stored_risk(lake))
     report(lake, NAME, area_under_roc(rated, "risk", "incident_follows"))
     return rated
+
+
+def apply_stored(readings: DataFrame, lake: Lake) -> DataFrame:
+    """The `risk` after each device minute of `readings`, by the stored model."""
+    risk = _stored_risk(lake)
+    return minute_history(readings).select(*WINDOW_KEY, risk)
+
+
+def _stored_risk(lake: Lake) -> Column:
+    return LinearModel.load(lake, NAME).probability(features()).alias("risk")

@@ -71,10 +71,8 @@ def train_and_test(readings: DataFrame, lake: Lake) -> DataFrame:
     is_past = F.col("window_start") < held_out_day(readings)
     history = materialize(minute_history(readings))
     target = clamp(_relative(F.col("temp_mean")), _MAX_TARGET)
-    trained = fit_regression(history.where(is_past), features(), target)
-    model = LinearModel.from_row(lake.save(NAME, trained.as_rows(lake.spark)).first())
-
-    forecasts = predict(history.where(~is_past), model)
+    fit_regression(history.where(is_past), features(), target).save(lake, NAME)
+    forecasts = predict(history.where(~is_past), LinearModel.load(lake, NAME))
     errors = (
         F.sqrt(F.avg((F.col(name) - F.col("temp_mean")) ** 2)).alias(f"{name}_rmse")
         for name in ("forecast", "previous_mean")
@@ -83,5 +81,10 @@ def train_and_test(readings: DataFrame, lake: Lake) -> DataFrame:
     return forecasts
 
 
+def apply_stored(readings: DataFrame, lake: Lake) -> DataFrame:
+    """Forecast the minutes of `readings` with the stored model."""
+    return predict(minute_history(readings), LinearModel.load(lake, NAME))
+
+
 def _relative(temperature: Column) -> Column:
     return F.try_divide(temperature, "level") - 1

@@ -9,7 +9,7 @@ from gaugelake.operators.readings import usable
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 NAME = "normal_range"
 _TRIM_SIGMAS = 3.0
@@ -45,12 +45,18 @@ def score(values: DataFrame, model: DataFrame) -> DataFrame:
 
 def fit_and_score(readings: DataFrame, lake: Lake) -> DataFrame:
     """Fit and store the model, score all readings with it, and report how it meets the labels."""
-    values = materialize(usable(readings, *SIGNALS, "injected_anomaly"))
+    values = store(usable(readings, *SIGNALS, "injected_anomaly"))
     scored = lake.save(f"{NAME}_scores", score(values, lake.save(NAME, fit(values))))
     report(lake, NAME, area_under_roc(scored, "anomaly_score", "injected_anomaly"))
     return scored
 
 
+def apply_stored(readings: DataFrame, lake: Lake) -> DataFrame:
+    """Score `readings` with the stored model."""
+    values = usable(readings, *SIGNALS, "injected_anomaly")
+    return score(values, lake.load(NAME, _ranges(values).schema))
+
+
 def _ranges(values: DataFrame) -> DataFrame:
     columns = []
     for signal in SIGNALS:

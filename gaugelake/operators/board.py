@@ -1,6 +1,6 @@
 """The feeds of the alert board. Spark computes them; gold is never pulled into one process."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.rules import CRITICAL, WARNING, severity_color, urgency
@@ -29,13 +29,9 @@ def device_status(gold: DataFrame) -> DataFrame:
     puts it first.
     """
     status = latest_window(gold).select("device_id", "temp_mean", "vib_mean", "alert_severity")
-    descending = Window.orderBy(F.desc("alert_severity"))
-    ranks = (
-        status.select("alert_severity")
-        .distinct()
-        .withColumns({"board_rank": F.row_number().over(descending), "urgency_rank": urgency()})
-    )
-    return status.join(ranks, "alert_severity").select(*status.columns, "board_rank", "urgency_rank")
+    descending = status.agg(F.sort_array(F.collect_set("alert_severity"), asc=False)).scalar()
+    board_rank = F.array_position(descending, F.col("alert_severity")).cast("int")
+    return status.withColumns({"board_rank": board_rank, "urgency_rank": urgency()})
 
 
 def alert_timeline(gold: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugelake.functions.rules import DEFAULT_THRESHOLD
-from gaugelake.operators.readings import usable
+from gaugelake.operators.readings import finite, usable
 from gaugelake.operators.skew import TASK_ROWS, crowded_groups, is_small, split_crowded
 from gaugelake.schemas import DOUBLE, INT, LONG, SIGNALS, STRING, schema
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 MAX_PASSES = 10
 BASELINES = schema(
@@ -54,13 +54,15 @@ def _clip_in_task(readings: DataFrame, sigmas: float, max_passes: int) -> DataFr
 
     def clip_device(table: pa.Table) -> pa.Table:
         device = table["device_id"][0].as_py()
+        _, once = np.unique(table["time"].to_numpy(), return_index=True)
         rows = [
-            (device, signal, len(table), *_clip(table[signal].to_numpy(), sigmas, max_passes))
+            (device, signal, len(once), *_clip(table[signal].to_numpy()[once], sigmas, max_passes))
             for signal in SIGNALS
         ]
         return pa.table(list(zip(*rows)), schema=layout)
 
-    values = usable(readings, *SIGNALS).drop("event_time")
+    # These devices were measured with their repeated rows, so the task can remove them itself.
+    values = finite(readings).select("device_id", F.unix_micros("event_time").alias("time"), *SIGNALS)
     return values.groupBy("device_id").applyInArrow(clip_device, BASELINES)
 
 
@@ -77,7 +79,7 @@ def _clip(values: np.ndarray, sigmas: float, max_passes: int) -> tuple[int, int,
 
 def _clip_by_aggregation(readings: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """The kept values always form an interval, so a pass only has to narrow two bounds."""
-    counts = materialize(
+    counts = store(
         usable(readings, *SIGNALS)
         .unpivot("device_id", list(SIGNALS), "signal", "value")
         .groupBy(*_SERIES, "value")

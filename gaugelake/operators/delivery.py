@@ -1,5 +1,7 @@
 """Audits of what the topic delivered: losses, copies, rejects, order and load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from gaugelake.functions.text import decode_utf8
 from gaugelake.operators import messages
 from gaugelake.operators.skew import look_up, running_max
 from gaugelake.schemas import ARRIVAL_ORDER, READING_KEY, SIGNALS, SILVER
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 PARTITION = ("topic", "kafka_partition")
 # Offsets are distinct, so a block of this many holds no more messages than that.
 OFFSET_BLOCK = 2**18
+PARTITION_COUNTS = (6, 12, 24, 48, 96)
 
 
 def reconcile(bronze: DataFrame) -> DataFrame:
@@ -170,7 +173,7 @@ def device_order(bronze: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per device, the breaches of ordered delivery: wrong keys, several partitions, setbacks."""
     wrong_key = ~F.col("device_key").eqNullSafe(F.col("device_id"))
     valid = messages.valid_messages(bronze)
-    sent = materialize(messages.once_per_position(valid, *READING_KEY, wrong_key.alias("wrong_key")))
+    sent = store(messages.once_per_position(valid, *READING_KEY, wrong_key.alias("wrong_key")))
     ordered = running_max(
         sent, ["device_id", *PARTITION], F.col("kafka_offset"), block, newest=F.col("event_time")
     )
@@ -205,6 +208,29 @@ def partition_load(topic: DataFrame) -> DataFrame:
     )
 
 
+def load_by_partition_count(topic: DataFrame, counts: Sequence[int] = PARTITION_COUNTS) -> DataFrame:
+    """Per topic and number of partitions, how its keyed messages would spread over that many.
+
+    A key goes to its CRC-32 modulo the count, as librdkafka producers send it. More partitions stop
+    helping once the busiest holds little but one key. Messages without a key, or with an empty one,
+    are sent anywhere and so left out.
+    """
+    per_key = topic.where(F.octet_length("msg_key") > 0).groupBy("topic", "msg_key").count()
+    partitions, busiest, total = F.col("partition_count"), F.max("load"), F.sum("load")
+    return (
+        per_key.withColumn("partition_count", F.explode(F.lit(sorted(set(counts)))))
+        .groupBy("topic", partitions, F.pmod(F.crc32("msg_key"), partitions))
+        .agg(F.sum("count").alias("load"))
+        .groupBy("topic", partitions)
+        .agg(
+            (partitions - F.count("*")).alias("idle_partitions"),
+            busiest.alias("busiest_messages"),
+            (busiest / total).alias("busiest_share"),
+            (busiest / total * partitions).alias("load_ratio"),
+        )
+    )
+
+
 def noisy_senders(topic: DataFrame, min_share: float = 0.02) -> DataFrame:
     """The keys with more than `min_share` of all keyed messages.
 

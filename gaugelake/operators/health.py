@@ -53,6 +53,8 @@ def stuck_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
     Runs are found within each device minute. Only the first and last run of a minute can go on
     beyond it, so just those two are stitched together along the device's timeline.
     """
+    if min_length < 2:
+        raise ValueError(f"a run takes at least two readings: {min_length}")
     in_order = Window.partitionBy("device_id", "signal", "inner_start").orderBy("run_start")
     goes_on = F.col("opens_minute") & F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(in_order))
     at_edge = F.col("opens_minute") | F.col("closes_minute")
@@ -75,7 +77,10 @@ def stuck_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
 
 
 def _runs_within_minutes(values: DataFrame) -> DataFrame:
-    """One row per signal and run of equal values, with runs cut at the end of each minute."""
+    """One row per signal and run of equal values, with runs cut at the end of each minute.
+
+    Lone values in the middle of a minute, which are most of them, may be left out.
+    """
     in_order = Window.partitionBy("minute", "device_id").orderBy("event_time")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = {
@@ -101,9 +106,11 @@ def _runs_within_minutes(values: DataFrame) -> DataFrame:
             "stuck_value": F.col(signal),
         }
 
+    bounds_a_run = any_of(F.col(f"{signal}_starts") != F.col(f"{signal}_ends") for signal in SIGNALS)
     return (
         values.withColumn("minute", minute_start("event_time"))
         .withColumns(neighbours)
+        .where(bounds_a_run | (F.col("place") == 1) | F.col("closes_minute"))
         .withColumns(starts)
         .select("device_id", "closes_minute", row_for_each("signal", SIGNALS, run))
         .where("ends_here")

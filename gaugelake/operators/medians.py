@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.stats import median_of_sorted
 from gaugelake.operators.readings import usable, window_start
 from gaugelake.operators.skew import TASK_ROWS, broadcast_if_small, crowded_groups, cumulate, split_crowded
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 
 def exact_medians(
@@ -61,7 +61,7 @@ def _in_task(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_
 def _in_ranges(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_mad: bool) -> DataFrame:
     series = [*keys, "column"]
     values = rows.unpivot(list(keys), list(columns), "column", "value")
-    counts = materialize(values.groupBy(*series, "value").count())
+    counts = store(values.groupBy(*series, "value").count())
     found = materialize(_middle_value(counts, series, "median"))
     if with_mad:
         distance = F.abs(F.col("value") - F.col("median"))

@@ -1,6 +1,7 @@
 """From topic messages to typed readings: decode, parse, validate, deduplicate."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,19 @@ def parse(bronze: DataFrame) -> DataFrame:
     The fields come out of a one-row generator. Filters cannot be pushed below it, which would
     repeat the parsing once for each field that they test.
     """
+    pieces, unusual, fields = _parsing_steps()
+    return bronze.withColumn("pieces", pieces).withColumn("unusual", unusual).select(*bronze.columns, fields)
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """These take thousands of calls into the JVM to build, and are the same for every table."""
     text, pieces = F.col("raw_payload"), F.col("pieces")
     stock = F.struct(*payload.read_stock_fields(pieces), F.lit(True).alias("is_object"))
     return (
-        bronze.withColumn("pieces", payload.cut_stock_layout(text))
-        .withColumn("unusual", F.when(pieces.isNull(), _parse_any_json(text)))
-        .select(*bronze.columns, F.inline(F.coalesce("unusual", F.array(stock))))
+        payload.cut_stock_layout(text),
+        F.when(pieces.isNull(), _parse_any_json(text)),
+        F.inline(F.coalesce("unusual", F.array(stock))),
     )
 
 
@@ -91,10 +99,12 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return first_deliveries(valid_messages(bronze))
 
 
-def to_messages(readings: DataFrame) -> DataFrame:
-    """Readings as keyed JSON messages in UTF-8, stamped with their event time."""
-    return readings.select(
-        F.col("device_id").cast("binary").alias("msg_key"),
-        payload.write_payload().cast("binary").alias("msg_value"),
-        F.col("event_time").alias("kafka_timestamp"),
+def with_message(readings: DataFrame) -> DataFrame:
+    """Add to each reading its key and its JSON value in UTF-8, stamped with its event time."""
+    return readings.withColumns(
+        {
+            "msg_key": F.col("device_id").cast("binary"),
+            "msg_value": payload.write_payload().cast("binary"),
+            "kafka_timestamp": F.col("event_time"),
+        }
     )

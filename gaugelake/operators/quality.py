@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import SECOND, utc_date
 from gaugelake.functions.stats import all_of, any_of, is_finite
 from gaugelake.functions.text import tidy_label
-from gaugelake.operators.readings import event_date
+from gaugelake.operators.readings import event_date, window_start
+from gaugelake.operators.skew import look_up
 from gaugelake.operators.windows import window_statistics
 from gaugelake.schemas import ALERT_SIGNALS, READING_KEY, SIGNALS, SILVER, WINDOW_KEY
+from gaugelake.sources.workspace import materialize
 
 _STATISTICS = ("temp_mean", "temp_std", "vib_mean", "vib_std")
 # Stands in for the missing deviation of a lone reading; no real one is negative.
@@ -67,6 +69,25 @@ def register_coverage(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per device and day on which its line ran, the share of those minutes in which it reported.
+
+    A line runs in a minute if any of its devices reports, so a planned stop counts against none.
+    """
+    lines = devices.select("device_id", "line_id").dropna()
+    heard = readings.select("device_id", window_start()).distinct().join(lines, "device_id")
+    minutes = materialize(heard).withColumn("event_date", utc_date("window_start"))
+    line_minutes = F.count_distinct("window_start").alias("line_minutes")
+    running = materialize(minutes.groupBy("line_id", "event_date").agg(line_minutes))
+    day = ["device_id", "event_date"]
+    return (
+        look_up(lines, running, ["line_id"])
+        .join(minutes.groupBy(*day).count(), day, "left")
+        .select(*day, "line_id", "line_minutes", F.zeroifnull("count").alias("reported_minutes"))
+        .withColumn("availability", F.col("reported_minutes") / F.col("line_minutes"))
+    )
+
+
 def gold_staleness(readings: DataFrame, gold: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per device and day, how its stored windows compare with what a backfill would write.
 

@@ -54,17 +54,20 @@ def strays(readings: DataFrame, above: Column | float, profiles: DataFrame | Non
 
     Each comes with `temp_z`, `vib_z` and its label. Minutes are aggregated rather than sorted, so
     none has to fit a task, and only those with an extreme value are joined back to the readings.
-    A caller that has materialized `minute_profiles` may pass them.
+    A caller that has the `minute_profiles` may pass them, and `above` may refer to their columns.
     """
     profiles = minute_profiles(readings) if profiles is None else profiles
     statistics = (f"{prefix}_{name}" for prefix in ALERT_SIGNAL_OF for name in ("mean", "std"))
-    restless = materialize(profiles.where(minute_peak() > above).select(*WINDOW_KEY, *statistics))
+    restless = materialize(
+        profiles.where(minute_peak() > above).select(*WINDOW_KEY, *statistics, F.lit(above).alias("above"))
+    )
     rows = finite(readings).select(*READING_KEY, *ALERT_SIGNALS, "injected_anomaly", window_start())
     scores = score_columns(lambda prefix, signal: _minute_score(F.col(signal), prefix))
     return (
         look_up(rows, restless, WINDOW_KEY)
-        .select(*READING_KEY, *scores, "injected_anomaly")
-        .where(peak_score() > above)
+        .select(*READING_KEY, *scores, "injected_anomaly", "above")
+        .where(peak_score() > F.col("above"))
+        .drop("above")
         .distinct()
     )
 
@@ -92,8 +95,9 @@ def tuned_alerts(
 ) -> DataFrame:
     """Minute-score alerts under the threshold that each device had at the time of the reading.
 
-    Readings and changes are laid on one timeline per device, along which the latest change is
-    carried forward. No reading is ever paired with more than one change.
+    Only readings beyond the lowest threshold that their device ever had can alert. They and the
+    changes are laid on one timeline per device, along which the latest change is carried forward.
+    No reading is ever paired with more than one change.
     """
     threshold = F.when(exceeds(F.col("z_threshold"), 0), F.col("z_threshold")).otherwise(default)
     settings = changes.dropna(subset=["device_id", "valid_from"]).select(
@@ -101,8 +105,10 @@ def tuned_alerts(
         F.col("valid_from").alias("event_time"),
         F.struct("valid_from", "change_id", threshold.alias("z_threshold")).alias("setting"),
     )
-    lowest = settings.agg(F.least(F.min("setting.z_threshold"), F.lit(default))).first()[0]
-    timeline = materialize(strays(readings, lowest).unionByName(settings, allowMissingColumns=True))
+    lowest = settings.groupBy("device_id").agg(F.min("setting.z_threshold").alias("lowest"))
+    profiles = minute_profiles(readings).join(lowest, "device_id", "left")
+    suspects = strays(readings, F.least("lowest", F.lit(default)), profiles)
+    timeline = materialize(suspects.unionByName(settings, allowMissingColumns=True))
     judged = (
         running_max(timeline, ["device_id"], F.unix_micros("event_time"), MINUTE, latest=F.col("setting"))
         .where(F.col("setting").isNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import floor_to
 from gaugelake.schemas import BINARY, STRING
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 # The most rows of one group that a task may hold in memory.
 TASK_ROWS = 1_000_000
@@ -103,16 +103,23 @@ def running_max(
     )
 
 
-def running_count(rows: DataFrame, keys: Sequence[str], order: Column, block: int) -> DataFrame:
-    """Add `place`, which numbers a group's rows from 0 by the integer `order`, block by block."""
-    blocked = rows.withColumn("block", floor_to(order, block))
-    carried = blocked.groupBy(*keys, "block").agg(
-        F.zeroifnull(F.sum(F.count("*")).over(_before(keys, "block"))).alias("carried")
-    )
-    in_block = F.row_number().over(Window.partitionBy("block", *keys).orderBy(order)) - 1
-    return blocked.join(carried, ["block", *keys]).select(
-        *rows.columns, (F.col("carried") + in_block).alias("place")
+def running_count(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add `place`, which numbers a group's rows from 0 by `order`. Each task numbers one range.
+
+    Ties are broken by input partition, so even the copies of a single row spread over the ranges.
+    """
+    ordering = [*keys, order, "source"]
+    # The range bounds come from a sample. Storing the rows fixes them, and the serial numbers.
+    ranged = store(
+        rows.withColumn("source", F.spark_partition_id())
+        .repartitionByRange(*ordering)
+        .sortWithinPartitions(*ordering)
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
+    shift = F.zeroifnull(F.sum(F.count("*")).over(_before(keys, "range"))) - F.min("serial")
+    shifts = materialize(ranged.groupBy(*keys, "range").agg(shift.alias("shift")))
+    place = F.col("serial") + F.col("shift")
+    return look_up(ranged, shifts, [*keys, "range"]).select(*rows.columns, place.alias("place"))
 
 
 def cumulate(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
@@ -120,10 +127,8 @@ def cumulate(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequen
 
     The columns are named `<weight>_up_to` and `<weight>_total`. Each task sums one range of values.
     """
-    # The range bounds come from a sample. Materializing fixes them for both uses below.
-    ranged = materialize(
-        counts.repartitionByRange(*keys, value).withColumn("range", F.spark_partition_id())
-    )
+    # The range bounds come from a sample. Storing the rows fixes them for both uses below.
+    ranged = store(counts.repartitionByRange(*keys, value).withColumn("range", F.spark_partition_id()))
     lower_ranges, group = _before(keys, "range"), Window.partitionBy(*keys)
     carried = ranged.groupBy(*keys, "range").agg(
         *(F.sum(F.sum(weight)).over(lower_ranges).alias(f"{weight}_below") for weight in weights),

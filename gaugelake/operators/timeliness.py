@@ -19,7 +19,7 @@ from gaugelake.operators import messages
 from gaugelake.operators.medians import exact_medians
 from gaugelake.operators.skew import TASK_ROWS, crowded_groups, look_up
 from gaugelake.schemas import POSITION, READING_KEY
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 TRIGGER_SECONDS = 10
 CANDIDATE_DELAYS = (10, 30, 60, 120, 300, 600)
@@ -32,7 +32,7 @@ def with_stream_clock(arrivals: DataFrame, trigger_seconds: int = TRIGGER_SECOND
     slice, 8,640 a day, goes through the unpartitioned window.
     """
     slice_start = period_start("kafka_timestamp", trigger_seconds * SECOND)
-    sliced = materialize(arrivals).withColumn("slice", slice_start)
+    sliced = store(arrivals).withColumn("slice", slice_start)
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     clocks = sliced.groupBy("slice").agg(F.max(F.max("event_time")).over(earlier).alias("clock"))
     return look_up(sliced, materialize(clocks), ["slice"]).drop("slice")
@@ -111,7 +111,7 @@ def clock_skew(
     """Per device, the lag from measurement to arrival, and what its median says of the clock."""
     winners = messages.valid_messages(bronze).groupBy(*READING_KEY)
     lag = seconds_between("event_time", F.min("kafka_timestamp"))
-    lags = materialize(winners.agg(lag.alias("lag")).drop("event_time"))
+    lags = store(winners.agg(lag.alias("lag")).drop("event_time"))
 
     crowded = crowded_groups(lags, ["device_id"], task_rows)
     medians = exact_medians(lags, ["device_id"], ["lag"], crowded)

@@ -58,6 +58,11 @@ def partition_load_profile(spark: SparkSession, source: Source) -> DataFrame:
     return delivery.partition_load(datasets.read(spark, source, "topic_messages"))
 
 
+def partition_count_sweep(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether more partitions would relieve the busiest one."""
+    return delivery.load_by_partition_count(datasets.read(spark, source, "topic_messages"))
+
+
 def approx_noisy_senders(spark: SparkSession, source: Source) -> DataFrame:
     """The senders of more than 2% of the topic's keyed messages."""
     return delivery.noisy_senders(datasets.read(spark, source, "topic_messages"))

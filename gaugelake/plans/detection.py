@@ -10,7 +10,7 @@ from gaugelake.schemas import READING_KEY
 from gaugelake.sources import datasets
 from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import store
 
 
 def _readings(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +41,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """How each threshold meets the spike labels when bronze is replayed. No live table is touched."""
     bronze = datasets.read_for_json(spark, source, "bronze_messages")
-    return tuning.sweep(materialize(messages.to_silver(bronze)), candidate_thresholds)
+    return tuning.sweep(store(messages.to_silver(bronze)), candidate_thresholds)
 
 
 def device_threshold_tuning(

@@ -36,7 +36,7 @@ def bronze_ingest_stream(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_clean_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The silver table after all of bronze has been parsed, validated and deduplicated."""
-    bronze = datasets.read_for_json(spark, source, "bronze_messages", streaming=True)
+    bronze = datasets.stream_for_json(spark, source, "bronze_messages")
     return layers.start_silver(bronze, Lake.scratch(spark, "silver")).finish()
 
 
@@ -53,14 +53,14 @@ def fused_alerts_stream(
     spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The windows that one stream closes when it goes from bronze straight to gold."""
-    bronze = datasets.read_for_json(spark, source, "bronze_messages", streaming=True)
+    bronze = datasets.stream_for_json(spark, source, "bronze_messages")
     lake = Lake.scratch(spark, "fused", z_threshold=z_threshold)
     return layers.start_fused(bronze, lake).finish().select(*ALERTS.names)
 
 
 def dead_letter_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of bronze that hold no valid reading, each with the reason."""
-    bronze = datasets.read_for_json(spark, source, "bronze_messages", streaming=True)
+    bronze = datasets.stream_for_json(spark, source, "bronze_messages")
     return layers.start_dead_letters(bronze, Lake.scratch(spark, "dead-letters")).finish()
 
 

@@ -25,7 +25,7 @@ def _working_copy(rows: DataFrame, lake: Lake, layer: str, dated_by: str) -> Sto
 def publish_keyed_json(spark: SparkSession, source: Source) -> DataFrame:
     """Publish silver to a topic folder, and return each written message with its fields read back."""
     topic = Lake.scratch(spark, "publish", topic_folder=new_folder(spark, "topic")).topic
-    topic.publish(messages.to_messages(datasets.read_for_json(spark, source, "sensor_readings")))
+    topic.publish(datasets.read(spark, source, "sensor_readings"))
     written = messages.parse(messages.to_bronze(topic.read()))
     return written.select("device_key", "raw_payload", "kafka_partition", *SILVER.names)
 

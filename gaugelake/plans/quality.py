@@ -18,6 +18,12 @@ def register_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     return quality.register_coverage(readings, datasets.read(spark, source, "devices"))
 
 
+def device_availability(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of its line's running time each device reported, which tells dropouts from stops."""
+    readings = datasets.read(spark, source, "sensor_readings")
+    return quality.availability(readings, datasets.read(spark, source, "devices"))
+
+
 def gold_staleness_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which days of gold need a backfill, because windows are missing or disagree with silver."""
     readings = datasets.read(spark, source, "sensor_readings")

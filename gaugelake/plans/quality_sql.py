@@ -1,6 +1,6 @@
 """What the plans in `quality` return, as DuckDB SQL."""
 
-from gaugelake.plans.shared_sql import gold, utc_date
+from gaugelake.plans.shared_sql import gold, minute, utc_date
 
 
 def _agrees(name: str) -> str:
@@ -38,6 +38,17 @@ SELECT device_id,
 FROM seen
 """
 
+DEVICE_AVAILABILITY = f"""
+WITH minutes AS (
+    SELECT DISTINCT device_id AS sender, line_id, {minute("event_time")} AS window_start
+    FROM sensor_readings JOIN devices USING (device_id))
+SELECT device_id, {utc_date("window_start")} AS event_date, line_id,
+    count(DISTINCT window_start) AS line_minutes,
+    count(*) FILTER (sender = device_id) AS reported_minutes,
+    count(*) FILTER (sender = device_id) / count(DISTINCT window_start) AS availability
+FROM devices JOIN minutes USING (line_id) GROUP BY ALL
+"""
+
 GOLD_STALENESS_AUDIT = f"""
 WITH once AS (SELECT DISTINCT * FROM sensor_readings),
 verdicts AS (

@@ -78,6 +78,12 @@ def device_reliability(spark: SparkSession, source: Source) -> DataFrame:
     return incidents.reliability(datasets.read(spark, source, "incidents"))
 
 
+def sustained_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
+    """The minutes on end that a signal stayed above its limit, and whether a ticket was filed."""
+    tickets = datasets.read(spark, source, "incidents")
+    return incidents.sustained_breaches(_readings(spark, source), _devices(spark, source), tickets)
+
+
 def sigma_clipped_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """The stored table of each device's normal range, with outliers clipped away."""
     baselines = clipping.clipped_baselines(_readings(spark, source))

@@ -159,3 +159,25 @@ SELECT device_id, sum(filed)::BIGINT AS tickets, sum(open)::BIGINT AS open_ticke
     avg(gap) / 1e6 AS mean_seconds_between
 FROM gaps GROUP BY device_id
 """
+
+SUSTAINED_LIMIT_BREACHES = f"""
+WITH {USABLE}, {TICKETS},
+above AS (
+    SELECT device_id, signal, window_start
+    FROM signal_values JOIN devices USING (device_id)
+    GROUP BY device_id, signal, window_start
+    HAVING bool_and(value > CASE signal
+        WHEN 'temperature_c' THEN temp_limit_c WHEN 'vibration_mm_s' THEN vib_limit_mm_s END)),
+chains AS (
+    SELECT *, epoch(window_start) / 60
+        - row_number() OVER (PARTITION BY device_id, signal ORDER BY window_start) AS chain
+    FROM above),
+stretches AS (
+    SELECT device_id, signal, min(window_start) AS breach_start,
+        max(window_start) + INTERVAL 1 MINUTE AS breach_end, count(*) AS breach_minutes
+    FROM chains GROUP BY device_id, signal, chain HAVING count(*) >= 2)
+SELECT *, EXISTS (
+    FROM tickets WHERE tickets.device_id = stretches.device_id
+        AND started_at < breach_end AND ended_at >= breach_start) AS is_filed
+FROM stretches
+"""

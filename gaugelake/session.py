@@ -19,11 +19,18 @@ SESSION_CONF = {
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was built costs a dozen calls into the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def connector_packages(settings: Settings, spark_version: str = pyspark.__version__) -> list[str]:
-    """Maven coordinates for `spark-submit --packages`; none if all data lies in Parquet folders."""
+    """Maven coordinates for `spark-submit --packages`; none if all data lies in Parquet folders.
+
+    `spark_extra_packages` takes their place, for a Spark build that needs other releases.
+    """
+    if settings.spark_extra_packages:
+        return settings.spark_extra_packages.split(",")
     packages = []
     if not settings.topic_folder:
         packages.append(f"org.apache.spark:spark-sql-kafka-0-10_{SCALA_VERSION}:{spark_version}")

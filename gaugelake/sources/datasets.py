@@ -40,19 +40,28 @@ def read(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return table(spark, source, name).read()
 
 
-def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, source: Source, name: str, **options: int) -> DataFrame:
     """A table's rows as the backlog of a stream, and then all that are appended."""
-    return table(spark, source, name).read_stream()
+    return table(spark, source, name).read_stream(**options)
 
 
-def read_for_json(spark: SparkSession, source: Source, name: str, *, streaming: bool = False) -> DataFrame:
-    """Rows that will be parsed from or written as JSON, dealt over all cores if they are few.
+def read_for_json(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Messages whose JSON will be parsed, dealt over all cores if they are few.
 
     JSON costs several times as much as a shuffle, so a handful of files must not limit how many
     cores work on it. A large table splits by itself and is not shuffled.
     """
     origin = table(spark, source, name)
-    rows = origin.read_stream() if streaming else origin.read()
-    cores = spark.sparkContext.defaultParallelism
+    return _spread_if_small(origin.read(), origin)
+
+
+def stream_for_json(spark: SparkSession, source: Source, name: str, **options: int) -> DataFrame:
+    """The same as a stream."""
+    origin = table(spark, source, name)
+    return _spread_if_small(origin.read_stream(**options), origin)
+
+
+def _spread_if_small(rows: DataFrame, origin: Table | KafkaTopic) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = isinstance(origin, Table) and origin.size() < cores * _SPLITTABLE_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows

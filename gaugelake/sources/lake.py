@@ -82,6 +82,13 @@ class Lake:
         table.overwrite(rows)
         return table.read()
 
+    def load(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows that were saved as `name`. Unlike a layer, such a table must exist."""
+        table = self.table(name, schema)
+        if not table.exists():
+            raise FileNotFoundError(f"nothing has been saved at {table.path}")
+        return table.read()
+
     def keyed_table(
         self, name: str, schema: T.StructType, keys: Sequence[str], dated_by: str | None = None
     ) -> KeyedTable | KeyedDeltaTable:

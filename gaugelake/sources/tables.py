@@ -22,6 +22,14 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A table at one moment: all its `rows`, and a `recent` part that includes the newest."""
+
+    rows: DataFrame
+    recent: DataFrame
+
+
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """A single row of constants, made without starting a Python worker."""
     return spark.range(0, 1, 1, 1).select(*(columns[name].alias(name) for name in columns))
@@ -67,6 +75,11 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(escape_glob(self.path))
         return rows.select(*self.schema.names)
 
+    def snapshot(self) -> Snapshot:
+        """The rows stored now; none if the table is missing. Any of them may be the newest."""
+        rows = self.read() if self.exists() else no_rows(self.spark, self.schema)
+        return Snapshot(rows, rows)
+
     def read_stream(self, **options: str | int) -> DataFrame:
         """The rows stored now as one backlog, then all that are appended."""
         # A file stream insists on a folder, unless its path is a pattern.
@@ -164,9 +177,10 @@ class DeltaTable(DatedTable):
                     changed=rows.select(*self.schema.names, self.day()),
                 )
 
-    def optimize(self) -> None:
-        """Let Delta Lake merge small files, in one commit and to its own target size."""
-        self.spark.sql(f"OPTIMIZE {self._name}")
+    def optimize(self, days: Collection[str] | None = None) -> None:
+        """Let Delta Lake merge the small files of all or some days, to its own target size."""
+        only = f" WHERE {_among('day', days)}" if days else ""
+        self.spark.sql(f"OPTIMIZE {self._name}{only}")
 
     def _load(self, days: Collection[str] | None, **options: int) -> DataFrame:
         rows = self.spark.read.load(self.path, self.format, **options)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import SECOND
+from gaugelake.operators.messages import with_message
 from gaugelake.operators.skew import running_count
 from gaugelake.schemas import TOPIC
 from gaugelake.sources.tables import Table, no_rows
@@ -53,12 +53,12 @@ class KafkaTopic:
         options = self.read_options() | options
         return from_kafka_rows(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send `msg_key` and `msg_value`, each key in the order of `kafka_timestamp`.
+    def publish(self, readings: DataFrame) -> None:
+        """Send readings as keyed JSON, each device's in the order of event time.
 
-        Kafka keeps order only within one producer, so a key has to be sent by a single task.
+        Kafka keeps order only within one producer, so a device has to be sent by a single task.
         """
-        ordered = messages.repartition("msg_key").sortWithinPartitions("kafka_timestamp")
+        ordered = with_message(readings.repartition("device_id").sortWithinPartitions("event_time"))
         records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         records.write.save(format="kafka", **options)
@@ -81,28 +81,23 @@ class FolderTopic(Table):
         start = starts[F.col("topic")][F.col("kafka_partition").cast("string")]
         return messages.where(F.coalesce(F.col("kafka_offset") >= start, F.lit(True)))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append `msg_key` and `msg_value`, with offsets that rise with `kafka_timestamp`.
+    def publish(self, readings: DataFrame) -> None:
+        """Append readings as keyed JSON, with offsets that rise with event time.
 
-        The key alone picks the partition. Its offsets go on from the stored ones without gaps,
-        and are numbered by many tasks however busy the partition is.
+        The device alone picks the partition. Its offsets go on from the stored ones without gaps,
+        and are numbered by many tasks however busy the partition is. Readings are encoded last,
+        since their JSON would make the shuffle several times as large.
         """
         stored = self.read() if self.exists() else no_rows(self.spark, TOPIC)
-        next_offsets = (
+        # At most one row for each of the fixed partitions, so it may be broadcast.
+        next_offsets = F.broadcast(
             stored.where(F.col("topic") == self.name)
+            .where(F.col("kafka_partition").between(0, FOLDER_PARTITIONS - 1))
             .groupBy("kafka_partition")
             .agg((F.max("kafka_offset") + 1).alias("next_offset"))
         )
-        partition = F.pmod(F.hash("msg_key"), F.lit(FOLDER_PARTITIONS))
-        ranked = running_count(
-            messages.withColumn("kafka_partition", partition),
-            ["kafka_partition"],
-            F.unix_micros("kafka_timestamp"),
-            block=10 * SECOND,
-        )
-        position = {
-            "topic": F.lit(self.name),
-            "kafka_offset": F.coalesce("next_offset", F.lit(0)) + F.col("place"),
-        }
+        routed = readings.withColumn("kafka_partition", F.pmod(F.hash("device_id"), F.lit(FOLDER_PARTITIONS)))
+        ranked = running_count(routed, ["kafka_partition"], "event_time")
+        position = {"topic": F.lit(self.name), "kafka_offset": F.zeroifnull("next_offset") + F.col("place")}
         placed = ranked.join(next_offsets, "kafka_partition", "left").withColumns(position)
-        placed.select(*TOPIC.names).write.mode("append").parquet(self.path)
+        with_message(placed).select(*TOPIC.names).write.mode("append").parquet(self.path)

@@ -3,42 +3,49 @@
 Spark's own save modes delete before they write, and its file sink hides rows that batch jobs add.
 Here each write goes to a staging folder, which one rename then turns into the next commit:
 
-    <table>/<commit number>/<add|replace>.<batch>/day=<date>/part-*.parquet
+    <table>/<commit number>/<add|replace-N>.<batch>/day=<date>/part-*.parquet
 
-`add` brings rows, and `replace` supersedes the days that it holds. Nothing is ever deleted, so a
-reader keeps its snapshot and an interrupted writer leaves no trace in the table. Like a streaming
-checkpoint, this needs atomic renames. Opening a table lists one folder per commit, so streams that
-run for months belong on Delta Lake.
+`add` brings rows. `replace-N` supersedes its days in the first N commits, which are those that it
+was made from, so a stream may go on appending while a day is compacted or backfilled.
+
+Nothing is ever deleted, so a reader keeps its snapshot and an interrupted writer leaves no trace in
+the table. Like a streaming checkpoint, this needs atomic renames. Opening a table lists one folder
+per commit, so streams that run for months belong on Delta Lake.
 """
 
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from gaugelake.sources.files import escape_glob
-from gaugelake.sources.tables import Batch, DatedTable, no_rows
+from gaugelake.sources.tables import Batch, DatedTable, Snapshot, no_rows
 
 _ADD = "add"
-_REPLACE = "replace"
+_REPLACE = "replace-"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the rows that this write was based on. Run the job again."""
+    """Another writer replaced the rows that this write was based on. Run the job again."""
 
 
 @dataclass(frozen=True)
 class _Commit:
     folder: str
-    kind: str
+    # How many of the first commits it supersedes in its days; None if it only adds rows.
+    replaces: int | None
     label: str
     days: frozenset[str]
 
     def day_folder(self, day: str) -> str:
         return f"{self.folder}/day={day}"
 
+    def clashes_with(self, other: "_Commit") -> bool:
+        return None not in (self.replaces, other.replaces) and bool(self.days & other.days)
+
 
 def _label(batch: Batch | None) -> str:
     return f"{batch.stream_id}-{batch.number}" if batch else "job"
@@ -58,27 +65,36 @@ class VersionedTable(DatedTable):
         """Whether a micro-batch has been stored."""
         return batch is not None and any(commit.label == _label(batch) for commit in self._commits())
 
-    def folders(self) -> dict[str, list[str]]:
-        """For each day, the folders that hold its current rows."""
-        current: dict[str, list[str]] = {}
-        for commit in self._commits():
+    def folders(self, version: int | None = None) -> dict[str, list[str]]:
+        """For each day, the folders that hold its rows: now, or after `version` commits."""
+        commits = self._commits()[:version]
+        current: dict[str, list[int]] = {}
+        for number, commit in enumerate(commits):
             for day in commit.days:
-                if commit.kind == _REPLACE:
-                    current.pop(day, None)
-                current.setdefault(day, []).append(commit.day_folder(day))
-        return current
+                if commit.replaces:
+                    current[day] = [kept for kept in current.get(day, []) if kept >= commit.replaces]
+                current.setdefault(day, []).append(number)
+        return {day: [commits[number].day_folder(day) for number in current[day]] for day in current}
 
     def superseded(self) -> list[str]:
         """The folders that may be archived once no stream or reader is still to see them."""
-        current = {folder for folders in self.folders().values() for folder in folders}
-        return sorted({commit.day_folder(day) for commit in self._commits() for day in commit.days} - current)
+        commits = self._commits()
+        current = {folder for folders in self.folders(len(commits)).values() for folder in folders}
+        return sorted({commit.day_folder(day) for commit in commits for day in commit.days} - current)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows stored now, of all or some days; later writes do not show in the result."""
-        by_day = self.folders()
+    def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all or some days, now or at a `version`; later writes do not show in them."""
+        by_day = self.folders(version)
         wanted = by_day if days is None else days
         return self._read_folders([folder for day in wanted for folder in by_day.get(day, [])])
 
+    def snapshot(self) -> Snapshot:
+        """The rows stored now, with the latest day that has any as the recent ones."""
+        version = self.version()
+        by_day = self.folders(version)
+        filled = (day for day in sorted(by_day, reverse=True) if any(map(self.files.names, by_day[day])))
+        return Snapshot(self.read(version=version), self.read(list(islice(filled, 1)), version))
+
     def read_stream(self, **options: str | int) -> DataFrame:
         """The rows as they were appended: a compaction or rebuild feeds nothing to a stream again."""
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
@@ -88,13 +104,13 @@ class VersionedTable(DatedTable):
         """Add rows, unless they are a batch that is stored already."""
         if not self.has(batch):
             version = self.version()
-            self._publish(self._stage(rows, _ADD, batch), version)
+            self._publish(self._stage(rows, batch), version)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows, unless they are a batch that is stored already."""
         if not self.has(batch):
-            version, days = self.version(), self.folders()
-            self._publish(self._stage(rows, _REPLACE if days else _ADD, batch, days), version)
+            version = self.version()
+            self._publish(self._stage(rows, batch, self.folders(version), version), version)
 
     def rewrite(
         self,
@@ -104,11 +120,12 @@ class VersionedTable(DatedTable):
     ) -> None:
         """Replace the rows of `days` with what `change` makes of them, each file in time order.
 
-        `verify` gets the stored rows and the newly written ones before the switch, and stops it
-        by raising.
+        Rows that are appended meanwhile stay. `verify` gets the stored rows and the newly written
+        ones before the switch, and stops it by raising.
         """
-        version, stored = self.version(), self.read(days)
-        staged = self._stage(change(stored), _REPLACE, None, days)
+        version = self.version()
+        stored = self.read(days, version)
+        staged = self._stage(change(stored), None, days, version)
         if outside := staged.days - set(days):
             raise ValueError(f"rows of {sorted(outside)} are outside the rewrite")
         if verify:
@@ -135,7 +152,7 @@ class VersionedTable(DatedTable):
     def _describe(self, folder: str) -> _Commit:
         kind, label = folder.rpartition("/")[2].split(".")
         days = frozenset(name.removeprefix("day=") for name in self.files.names(folder))
-        return _Commit(folder, kind, label, days)
+        return _Commit(folder, None if kind == _ADD else int(kind.removeprefix(_REPLACE)), label, days)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -143,10 +160,16 @@ class VersionedTable(DatedTable):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(escape_glob, folders))
 
-    def _stage(self, rows: DataFrame, kind: str, batch: Batch | None, days: Collection[str] = ()) -> _Commit:
-        """Write `rows` where no reader looks. Each of `days` gets a folder, even if it has no rows."""
+    def _stage(
+        self, rows: DataFrame, batch: Batch | None, days: Collection[str] = (), version: int = 0
+    ) -> _Commit:
+        """Write `rows` where no reader looks, to take the place of `days` as they were at `version`.
+
+        Each of those days gets a folder, even if it has no rows.
+        """
+        kind = f"{_REPLACE}{version}" if days else _ADD
         folder = f"{self.path}/_staging/{uuid.uuid4().hex}/{kind}.{_label(batch)}"
-        self._writer(rows, in_time_order=kind == _REPLACE).save(folder)
+        self._writer(rows, in_time_order=bool(days)).save(folder)
         for day in days:
             self.files.make_folder(f"{folder}/day={day}")
         return self._describe(folder)
@@ -154,6 +177,6 @@ class VersionedTable(DatedTable):
     def _publish(self, staged: _Commit, version: int) -> None:
         """Commit after `version` earlier ones, and after any that came since and do not clash."""
         while not self.files.claim(staged.folder.rpartition("/")[0], self._slot(version)):
-            if staged.kind == _REPLACE and staged.days & self._commits()[version].days:
+            if staged.clashes_with(self._commits()[version]):
                 raise ConcurrentWriteError(f"{self.path} changed in commit {version}")
             version += 1

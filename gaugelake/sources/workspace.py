@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.sources.files import escape_glob
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -29,11 +31,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
+    """Compute a summary once into the shared folder and cut its lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for results with a row per reading or message.
+
+    Parquet costs a little more to set up than a checkpoint, but is read back several times as
+    fast, and only in the columns that each use needs.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several uses in one batch. Lost blocks are recomputed from their lineage."""

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions import moments
 from gaugelake.functions.clock import MINUTE, floor_to, seconds_between
 from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.stats import exceeds
 from gaugelake.operators import messages
 from gaugelake.operators.readings import finite
 from gaugelake.operators.skew import look_up
-from gaugelake.operators.windows import signal_statistics
-from gaugelake.schemas import ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
+from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.runner import (
     NO_IDLE_BATCHES,
@@ -36,13 +36,25 @@ def usable_stream(readings: DataFrame, lake: Lake, *columns: str) -> DataFrame:
 
 
 def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -> Stream:
-    """Append each device's mean and deviation over `minutes`, for a window starting every minute."""
+    """Append each device's mean and deviation over `minutes`, for a window starting every minute.
+
+    Readings are summarised by minute first, so only summaries are repeated for each window.
+    """
+    columns = {
+        "window_start": F.col("window.start"),
+        "window_end": F.col("window.end"),
+        "device_id": F.col("device_id"),
+        "reading_count": F.col("count"),
+    }
+    for prefix, signal in ALERT_SIGNAL_OF.items():
+        columns |= {f"{prefix}_mean": F.col(f"{signal}_mean"), f"{prefix}_std": moments.deviation(signal)}
     baselines = (
         usable_stream(readings, lake, *ALERT_SIGNALS)
-        .groupBy(F.window("event_time", f"{minutes} minutes", "1 minute"), "device_id")
-        .agg(*signal_statistics())
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window")
+        .groupBy(F.window("event_time", "1 minute"), "device_id")
+        .agg(*moments.of_readings())
+        .groupBy(F.window("window", f"{minutes} minutes", "1 minute"), "device_id")
+        .agg(*moments.pooled())
+        .select(*(column.alias(name) for name, column in columns.items()))
     )
     return start_appending(baselines, lake, "sliding_baselines", UNCOUNTED_STATE)
 

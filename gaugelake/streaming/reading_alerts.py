@@ -4,15 +4,16 @@ State keyed by device would walk a hot device's readings in one task. Instead ea
 reduced to minute moments, pooled with the few minutes remembered per device, and joined back.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.functions import moments
 from gaugelake.functions.clock import MINUTE, SECOND, micros_between, shifted
 from gaugelake.functions.stats import z_score
 from gaugelake.operators.readings import window_start
 from gaugelake.operators.scores import MIN_BASELINE, SCORES, alerts, score_columns
 from gaugelake.operators.skew import look_up
-from gaugelake.schemas import ALERT_SIGNALS, DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, WINDOW_KEY, schema
+from gaugelake.schemas import ALERT_SIGNALS, DOUBLE, READING_KEY, STRING, TIMESTAMP, WINDOW_KEY, schema
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
 from gaugelake.sources.workspace import cached
@@ -23,16 +24,7 @@ NAME = "reading_alerts"
 READING_ALERTS = schema(
     device_id=STRING, event_time=TIMESTAMP, **dict.fromkeys(SCORES, DOUBLE), alert_severity=STRING
 )
-MOMENTS = schema(
-    device_id=STRING,
-    window_start=TIMESTAMP,
-    count=LONG,
-    **{
-        f"{signal}_{moment}": DOUBLE
-        for signal in ALERT_SIGNALS
-        for moment in ("mean", "scatter", "min", "max")
-    },
-)
+MOMENTS = schema(moments.COLUMNS, device_id=STRING, window_start=TIMESTAMP)
 
 
 def start_reading_alerts(readings: DataFrame, lake: Lake) -> Stream:
@@ -44,58 +36,32 @@ def start_reading_alerts(readings: DataFrame, lake: Lake) -> Stream:
         # The memory is written last, so a batch that is repeated starts from the same one.
         if memory.has(batch):
             return
-        with cached(arrived), cached(_pooled(_moments(arrived), memory.read())) as moments:
-            table.append(alerts(_scores(arrived, moments), lake.settings.z_threshold), batch)
-            memory.overwrite(_recent(moments, lake.settings.watermark_seconds), batch)
+        with cached(arrived), cached(_add_minutes(memory.read(), arrived)) as minutes:
+            table.append(alerts(_scores(arrived, minutes), lake.settings.z_threshold), batch)
+            memory.overwrite(_recent(minutes, lake.settings.watermark_seconds), batch)
 
     arrivals = usable_stream(readings, lake, *ALERT_SIGNALS)
     query = start_batches(arrivals, lake, NAME, score_batch, NO_IDLE_BATCHES, UNCOUNTED_STATE)
     return Stream(NAME, query, table)
 
 
-def _moments(readings: DataFrame) -> DataFrame:
-    columns = [F.count("*").alias("count")]
-    for signal in ALERT_SIGNALS:
-        columns += [
-            F.avg(signal).alias(f"{signal}_mean"),
-            (F.var_pop(signal) * F.count("*")).alias(f"{signal}_scatter"),
-            F.min(signal).alias(f"{signal}_min"),
-            F.max(signal).alias(f"{signal}_max"),
-        ]
-    return readings.groupBy("device_id", window_start()).agg(*columns)
-
-
-def _pooled(fresh: DataFrame, remembered: DataFrame) -> DataFrame:
-    """Pool the at most two parts of each minute (Chan, Golub and LeVeque)."""
-    count = F.sum("count")
-    columns = [count.alias("count")]
-    for signal in ALERT_SIGNALS:
-        mean = F.col(f"{signal}_mean")
-        between = (F.max(mean) - F.min(mean)) ** 2 * F.min("count") * F.max("count") / count
-        columns += [
-            (F.sum(mean * F.col("count")) / count).alias(f"{signal}_mean"),
-            (F.sum(f"{signal}_scatter") + between).alias(f"{signal}_scatter"),
-            F.min(f"{signal}_min").alias(f"{signal}_min"),
-            F.max(f"{signal}_max").alias(f"{signal}_max"),
-        ]
-    return fresh.unionByName(remembered).groupBy(*WINDOW_KEY).agg(*columns)
+def _add_minutes(remembered: DataFrame, readings: DataFrame) -> DataFrame:
+    fresh = readings.groupBy("device_id", window_start()).agg(*moments.of_readings())
+    return fresh.unionByName(remembered).groupBy(*WINDOW_KEY).agg(*moments.pooled())
 
 
-def _scores(readings: DataFrame, moments: DataFrame) -> DataFrame:
-    baselines = moments.where(F.col("count") >= MIN_BASELINE).withColumn(
-        "window_start", shifted("window_start", MINUTE)
+def _scores(readings: DataFrame, minutes: DataFrame) -> DataFrame:
+    baselines = minutes.where(F.col("count") >= MIN_BASELINE).select(
+        "device_id",
+        shifted("window_start", MINUTE).alias("window_start"),
+        *(f"{signal}_mean" for signal in ALERT_SIGNALS),
+        *(moments.deviation(signal).alias(f"{signal}_std") for signal in ALERT_SIGNALS),
     )
-
-    def score(_prefix: str, signal: str) -> Column:
-        varies = F.col(f"{signal}_min") < F.col(f"{signal}_max")
-        spread = F.sqrt(F.col(f"{signal}_scatter") / (F.col("count") - 1))
-        return z_score(signal, f"{signal}_mean", F.when(varies, spread))
-
-    matched = look_up(readings.select("*", window_start()), baselines, WINDOW_KEY)
-    return matched.select(*READING_KEY, *score_columns(score))
+    scores = score_columns(lambda _prefix, signal: z_score(signal, f"{signal}_mean", f"{signal}_std"))
+    return look_up(readings.select("*", window_start()), baselines, WINDOW_KEY).select(*READING_KEY, *scores)
 
 
-def _recent(moments: DataFrame, watermark_seconds: int) -> DataFrame:
+def _recent(minutes: DataFrame, watermark_seconds: int) -> DataFrame:
     """The minutes of each device that a reading within the watermark can still need."""
     age = micros_between("window_start", F.max("window_start").over(Window.partitionBy("device_id")))
-    return moments.withColumn("age", age).where(F.col("age") < watermark_seconds * SECOND + 2 * MINUTE)
+    return minutes.withColumn("age", age).where(F.col("age") < watermark_seconds * SECOND + 2 * MINUTE)

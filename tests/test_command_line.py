@@ -60,6 +60,7 @@ def test_repairs_rebuild_a_lake_from_the_topic(run, spark, lake, tmp_path):
     run("merge-late")
     run("backfill", "--days", "2024-03-07")
     run("compact", "silver")
+    run("compact", "gold", "--days", "2024-03-07")
     assert_rows(lake.silver.read(), silver)
     assert_rows(lake.gold.read(), gold)
 
@@ -70,6 +71,7 @@ def test_repairs_rebuild_a_lake_from_the_topic(run, spark, lake, tmp_path):
     run("rollups")
     assert "previous_severity" in run("reflag", "--z-threshold", "40")
     assert "cluster_id" in run("train", clusters.NAME)
+    assert "cluster_id" in run("score", clusters.NAME, "--days", "2024-03-07")
 
     run("publish", "--days", "2024-03-07", "--topic-folder", str(tmp_path / "again"))
     assert spark.read.parquet(str(tmp_path / "again")).count() == sum(row[1].day == 7 for row in silver)
@@ -87,6 +89,14 @@ def test_bronze_goes_on_from_the_offsets_that_catching_up_prints(run, lake):
     assert lake.bronze.read().count() == stored + 2
 
 
+def test_an_imported_backlog_is_worked_off_within_the_batch_limit(run, lake, data_dirs):
+    run("import-bronze", f"{data_dirs['awkward']}/bronze_messages.parquet", "--source-format", "parquet")
+    run("catch-up")
+    run("stream", "dead_letters", "--max-batch-bytes", "1")
+    sizes = [size for (size,) in rows_of(lake.table("progress", PROGRESS).read(), "input_rows")]
+    assert len(sizes) > 1 and sum(sizes) == lake.bronze.read().count()
+
+
 def test_a_plan_takes_its_thresholds_from_the_settings(run, spark, data_dirs, tmp_path):
     output = str(tmp_path / "sweep")
     options = ["--data-dir", data_dirs["awkward"], "--output", output, "--candidate-thresholds", "1.5,6"]

@@ -85,11 +85,22 @@ def test_running_values_cross_blocks(spark, values):
     ]
     assert_rows(highs, expected)
 
-    places = rows_of(skew.running_count(rows, ["key"], F.col("step"), 7).orderBy("step", "place"))
+    places = rows_of(skew.running_count(rows, ["key"], "step").orderBy("step", "place"))
     for key, members in grouped(places, lambda row: row[0]).items():
         assert [row[-1] for row in members] == list(range(len(members))), key
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    step = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(4001).alias("step")
+    rows = session.range(0, 8000, 1, 16).select(F.lit("hot").alias("key"), step)
+    numbered = skew.running_count(rows, ["key"], "step").withColumn("task", F.spark_partition_id())
+    places = sorted(rows_of(numbered, "step", "place", "task"))
+    assert [place for _, place, _ in places] == list(range(8000))
+    assert max(map(len, grouped(places, lambda row: row[2]).values())) <= 3000
+
+
 @pytest.mark.parametrize("task_rows", [0, 100, skew.TASK_ROWS])
 def test_medians_are_exact(spark, values, task_rows):
     rows = frame(spark, values, VALUES)

@@ -64,6 +64,15 @@ def test_catching_up_survives_a_crash(spark, lake, crash_after_commit):
     assert json.loads(merge.starting_offsets(offsets)) == {"readings": {"0": 6}}
 
 
+def test_another_bronze_table_is_imported_once(spark, lake):
+    lake.bronze.append(frame(spark, MESSAGES[:3] * 2, BRONZE))
+    kafka_names = {"kafka_partition": "partition", "kafka_offset": "offset"}
+    other = frame(spark, MESSAGES[2:] * 2, BRONZE).withColumnsRenamed(kafka_names)
+    for _ in range(2):
+        assert_rows(merge.import_bronze(other, lake.bronze, lake), [("readings", 0, 6)])
+        assert_rows(lake.bronze.read(), MESSAGES[:3] + MESSAGES)
+
+
 @pytest.mark.parametrize("crash_at", ["stale_windows", "silver"])
 def test_a_late_merge_survives_a_crash(spark, lake, crash_after_commit, crash_at):
     kept = reading(at(0), 99)
@@ -154,6 +163,26 @@ def test_compaction_aims_at_the_target_size(fragmented):
     assert compaction.layout(fragmented)[largest[0]].files == 3
 
 
+def test_compaction_can_be_limited_to_some_days(fragmented):
+    before = fragmented.folders()
+    compaction.compact(fragmented, days=["2024-03-05", "2031-01-01"])
+    assert [day for day, folders in fragmented.folders().items() if folders != before[day]] == ["2024-03-05"]
+
+
+def test_rows_that_arrive_during_a_compaction_stay(spark, fragmented, monkeypatch):
+    rows, newcomer = rows_of(fragmented.read()), reading(at(1), device="newcomer")
+    verify = compaction.verify_same_rows
+
+    def append_and_verify(old, new):
+        fragmented.append(frame(spark, [newcomer]))
+        verify(old, new)
+
+    monkeypatch.setattr(compaction, "verify_same_rows", append_and_verify)
+    compaction.compact(fragmented)
+    assert_rows(fragmented.read(), [*rows, newcomer])
+    assert compaction.layout(fragmented)["2024-03-04"].files == 2
+
+
 @pytest.mark.parametrize("fault", ["lost", "altered"])
 def test_files_with_other_rows_are_never_switched_to(fragmented, fault):
     before = fragmented.folders()
@@ -182,6 +211,13 @@ def test_the_board_waits_for_gold_and_shows_one_snapshot(spark, lake):
     assert_rows(ready.timeline, [(at(minute), "a", "critical", "red") for minute in (1, 2)])
 
 
+def test_the_board_searches_only_the_latest_day_with_rows(spark, lake):
+    lake.gold.append(windows.to_gold(frame(spark, [*READINGS, reading(at(2 * DAY))])))
+    lake.gold.rewrite(["2024-03-06"], lambda stored: stored.limit(0))
+    assert all("day=2024-03-05" in file for file in lake.gold.snapshot().recent.inputFiles())
+    assert rows_of(dashboard.refresh(lake.gold).figures, "latest_window_end") == [(at(DAY + 1),)]
+
+
 @pytest.mark.parametrize("kind", ["fleet", "awkward", "empty"])
 def test_published_readings_come_back_unchanged(spark, data_dirs, kind):
     published = rows_of(maintenance.publish_keyed_json(spark, data_dirs[kind]))
@@ -195,7 +231,7 @@ def test_published_messages_keep_their_order_and_leave_no_gaps(awkward_table, la
     readings = awkward_table("sensor_readings")
     is_early = F.col("event_time") < F.lit(at(DAY))
     for part in (readings.where(is_early), readings.where(~is_early)):
-        lake.topic.publish(messages.to_messages(part))
+        lake.topic.publish(part)
 
     bronze = messages.to_bronze(lake.topic.read())
     assert bronze.select("kafka_partition", "kafka_offset").distinct().count() == readings.count()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.models import clusters, early_warning, forecast, normal_range, spikes
+from gaugelake.models.catalog import MODELS
 from gaugelake.models.evaluation import area_under_roc
 from gaugelake.plans import learning
 from gaugelake.schemas import BOOLEAN, DOUBLE, SIGNALS, schema
@@ -174,6 +175,18 @@ def test_a_single_device_is_its_own_cluster(awkward_table, lake):
     assert rows_of(alone, "device_id", "cluster_id", "distance") == [("a", 0, 0.0)]
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_a_stored_model_repeats_what_it_said_when_it_was_trained(data_dirs, awkward_table, lake, name):
+    lake = lake.with_settings(incidents_path=f"{data_dirs['awkward']}/incidents.parquet")
+    readings = awkward_table("sensor_readings")
+    with pytest.raises(FileNotFoundError, match=name):
+        MODELS[name].apply(readings, lake)
+    trained, applied = MODELS[name].train(readings, lake), MODELS[name].apply(readings, lake)
+    keys = [key for key in ("device_id", "event_time", "window_start") if key in applied.columns]
+    assert not trained.isEmpty()
+    assert_rows(applied.join(trained.select(*keys), keys, "semi"), rows_of(trained, *applied.columns))
+
+
 @pytest.mark.parametrize(
     "plan",
     [

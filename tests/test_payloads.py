@@ -158,7 +158,7 @@ def test_a_written_payload_is_read_back_unchanged(spark):
         reading(at(), NAN, INF, -INF, 'quote " slash \\ tab \t gerät \U0001f4a7', None),
         reading(datetime(1969, 12, 31, 23, 59, 59, 1, tzinfo=UTC), 1e-300, 1e300, 0.1 + 0.2, "", True),
     ]
-    sent = messages.to_messages(frame(spark, rows)).select(decode_utf8("msg_value").alias("raw_payload"))
+    sent = messages.with_message(frame(spark, rows)).select(decode_utf8("msg_value").alias("raw_payload"))
     assert all(list(json.loads(text)) == SILVER.names for (text,) in rows_of(sent))
     assert sorted(map(repr, rows_of(messages.parse(sent), *SILVER.names[2:5]))) == sorted(
         repr(row[2:5]) for row in rows

@@ -31,9 +31,20 @@ def test_arguments_override_the_environment():
     assert (settings.path("gold"), settings.path("silver")) == ("/gold", "/b/tables/silver")
 
 
+def test_batches_are_limited_only_on_request():
+    assert Settings().batch_limits == {}
+    assert Settings(max_batch_messages=500).batch_limits == {"maxOffsetsPerTrigger": 500}
+
+
 @pytest.mark.parametrize(
     "environment",
-    [{"Z_THRESHOLD": "nan"}, {"Z_THRESHOLD": "0"}, {"CANDIDATE_THRESHOLDS": "2,-1"}, {"TABLE_FORMAT": "csv"}],
+    [
+        {"Z_THRESHOLD": "nan"},
+        {"Z_THRESHOLD": "0"},
+        {"CANDIDATE_THRESHOLDS": "2,-1"},
+        {"TABLE_FORMAT": "csv"},
+        {"MAX_BATCH_BYTES": "-1"},
+    ],
 )
 def test_senseless_settings_are_refused(environment):
     with pytest.raises(ValueError):
@@ -42,6 +53,7 @@ def test_senseless_settings_are_refused(environment):
 
 def test_only_the_connectors_in_use_are_asked_for():
     assert connector_packages(Settings(topic_folder="topic")) == []
+    assert connector_packages(Settings(spark_extra_packages="a:b:1,c:d:2")) == ["a:b:1", "c:d:2"]
     assert connector_packages(Settings(table_format="delta"), "4.1.2") == [
         "org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2",
         "io.delta:delta-spark_2.13:4.1.0",

@@ -63,20 +63,35 @@ def test_a_rewrite_touches_only_its_days(spark, lake):
         lake.silver.rewrite(["2024-03-04"], lambda _stored: frame(spark, [TUESDAY]))
 
 
-def test_a_rewrite_gives_way_only_to_writes_of_the_same_day(spark, lake):
-    lake.silver.append(frame(spark, [MONDAY]))
+def test_a_rewrite_keeps_what_is_appended_meanwhile(spark, lake):
+    lake.silver.append(frame(spark, [MONDAY, MONDAY]))
+    later = reading(at(2))
+
+    def deduplicate_during_an_append(stored):
+        reopened(lake.silver).append(frame(spark, [later, TUESDAY]))
+        return stored.distinct()
+
+    lake.silver.rewrite(["2024-03-04"], deduplicate_during_an_append)
+    assert_rows(reopened(lake.silver).read(), [MONDAY, later, TUESDAY])
+    lake.silver.rewrite(["2024-03-04"], lambda stored: stored)
+    assert_rows(reopened(lake.silver).read(), [MONDAY, later, TUESDAY])
+    assert_rows(lake.silver.read(version=1), [MONDAY, MONDAY])
+
+
+def test_a_rewrite_gives_way_only_to_a_rewrite_of_the_same_day(spark, lake):
+    lake.silver.append(frame(spark, [MONDAY, TUESDAY]))
 
-    def after_another_writer(row: tuple):
+    def after_another_job_doubles(day: str):
         def change(stored):
-            reopened(lake.silver).append(frame(spark, [row]))
+            reopened(lake.silver).rewrite([day], lambda rows: rows.union(rows))
             return stored
 
         return change
 
-    lake.silver.rewrite(["2024-03-04"], after_another_writer(TUESDAY))
+    lake.silver.rewrite(["2024-03-04"], after_another_job_doubles("2024-03-05"))
     with pytest.raises(ConcurrentWriteError):
-        lake.silver.rewrite(["2024-03-04"], after_another_writer(MONDAY))
-    assert_rows(lake.silver.read(), [MONDAY, MONDAY, TUESDAY])
+        lake.silver.rewrite(["2024-03-04"], after_another_job_doubles("2024-03-04"))
+    assert_rows(lake.silver.read(), [MONDAY, TUESDAY] * 2)
 
 
 def test_superseded_folders_are_not_needed(spark, lake):
