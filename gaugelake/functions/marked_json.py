@@ -62,6 +62,15 @@ def value_texts(enclosed: Column) -> Column:
     return F.when(whole, F.slice(values, 1, F.size(values) - 1))
 
 
+def last_entries(members: Column) -> Column:
+    """The entries of a parsed object; of a repeated key, only the last."""
+    keys, entries = F.map_keys(members), F.map_entries(members)
+    last_of_each_key = F.filter(
+        entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
+    )
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each_key).otherwise(entries)
+
+
 def is_string(value: Column) -> Column:
     """Whether a marked value was a JSON string."""
     return value.startswith(MARK)

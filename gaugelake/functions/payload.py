@@ -4,6 +4,7 @@ The readers take marked values (see `marked_json`) and give null for anything un
 bad message never fails a job, whatever the session's ANSI setting.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -99,6 +100,18 @@ def read_stock_fields(pieces: Column) -> list[Column]:
     ]
 
 
+def blank_stock_values(text: Column) -> Column:
+    """A payload with the same fields and types as `text`; all stock ones turn into one of three."""
+    unlabelled = {"device_id": "", "event_time": "", **dict.fromkeys(SIGNALS, 0)}
+    has_label = text.endswith("true}") | text.endswith("false}")
+    blank = (
+        F.when(has_label, json.dumps(unlabelled | {"injected_anomaly": False}))
+        .when(text.endswith("null}"), json.dumps(unlabelled | {"injected_anomaly": None}))
+        .otherwise(json.dumps(unlabelled))
+    )
+    return F.when(text.rlike(_STOCK_LAYOUT), blank).otherwise(text)
+
+
 def reject_reason() -> Column:
     """The first thing wrong with a parsed message; null if it is a valid reading."""
     payload = F.col("raw_payload")

@@ -54,9 +54,9 @@ def compact(
     if not wanted:
         return
 
-    # Each output file gets a task of its own, and a hash deals its day's rows evenly among them.
+    # Each output file gets a task of its own. Rows are dealt by where they lay, so copies spread too.
     first_task = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
-    row_hash = F.hash(F.col("_metadata.file_path"), *table.schema.names)
+    row_hash = F.hash("_metadata.file_path", "_metadata.row_index")
     task = _per_day(first_task, table.day()) + F.pmod(row_hash, _per_day(wanted, table.day()))
 
     def regroup(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ _PRIOR_READINGS = 4
 _PRIOR_SHARE = 0.05
 _MIN_SPREAD = 1e-3
 _MAX_SCORE = 1e9
+# Finer scores would be noise, and equal ones can be counted together before they are ranked.
+_STEPS_PER_SPREAD = 1024
 
 
 def fit(values: DataFrame) -> DataFrame:
@@ -38,15 +40,16 @@ def score(values: DataFrame, model: DataFrame) -> DataFrame:
     A device that the stored `model` does not know scores zero.
     """
     squares = (clamp(_standardised(signal), _MAX_SCORE) ** 2 for signal in SIGNALS)
+    distance = F.rint(F.sqrt(sum(squares)) * _STEPS_PER_SPREAD) / _STEPS_PER_SPREAD
     return look_up(values, model, ["device_id"], "left").select(
-        *READING_KEY, "injected_anomaly", F.sqrt(sum(squares)).alias("anomaly_score")
+        *READING_KEY, "injected_anomaly", distance.alias("anomaly_score")
     )
 
 
 def fit_and_score(readings: DataFrame, lake: Lake) -> DataFrame:
     """Fit and store the model, score all readings with it, and report how it meets the labels."""
     values = store(usable(readings, *SIGNALS, "injected_anomaly"))
-    scored = lake.save(f"{NAME}_scores", score(values, lake.save(NAME, fit(values))))
+    scored = score(values, lake.save(NAME, fit(values)))
     report(lake, NAME, area_under_roc(scored, "anomaly_score", "injected_anomaly"))
     return scored
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.operators.readings import finite, usable
-from gaugelake.operators.skew import TASK_ROWS, crowded_groups, is_small, split_crowded
+from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups, is_small
 from gaugelake.schemas import DOUBLE, INT, LONG, SIGNALS, STRING, schema
 from gaugelake.sources.workspace import materialize, store
 
@@ -40,12 +40,11 @@ def clipped_baselines(
     """
     if sigmas < 1:
         raise ValueError(f"fewer than one sigma could clip every value: {sigmas}")
-    crowded = crowded_groups(readings, ["device_id"], task_rows)
-    if crowded is None:
-        return _clip_in_task(readings, sigmas, max_passes)
-    ordinary, large = split_crowded(readings, crowded)
-    return _clip_in_task(ordinary, sigmas, max_passes).unionByName(
-        _clip_by_aggregation(large, sigmas, max_passes)
+    return by_size(
+        readings,
+        crowded_groups(readings, ["device_id"], task_rows),
+        lambda ordinary: _clip_in_task(ordinary, sigmas, max_passes),
+        lambda large: _clip_by_aggregation(large, sigmas, max_passes),
     )
 
 

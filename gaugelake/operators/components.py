@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators.skew import TASK_ROWS, crowded_groups, split_crowded
+from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups
 from gaugelake.sources.workspace import materialize
 
 
@@ -16,10 +16,7 @@ def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     """
     links = materialize(links.where(F.col("node") != F.col("other")))
     crowded = crowded_groups(links, ["part"], task_rows)
-    if crowded is None:
-        return _components_in_task(links)
-    ordinary, large = split_crowded(links, crowded)
-    return _components_in_task(ordinary).unionByName(_components_by_joins(large))
+    return by_size(links, crowded, _components_in_task, _components_by_joins)
 
 
 def _components_in_task(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions import marked_json
+from gaugelake.functions import marked_json, payload
 from gaugelake.functions.clock import floor_to, minute_start, seconds_between
 from gaugelake.functions.text import decode_utf8
 from gaugelake.operators import messages
@@ -61,34 +61,34 @@ def reject_counts(bronze: DataFrame) -> DataFrame:
 
 
 def field_census(bronze: DataFrame) -> DataFrame:
-    """Each top-level field and JSON type found in payloads, with its senders and its period."""
-    marked = marked_json.mark_strings(F.col("raw_payload"))
-    keys = F.map_keys("members")
-    entries = F.map_entries("members")
-    last_of_each_key = F.filter(
-        entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    fields = (
-        bronze.distinct()
-        .withColumn("enclosed", marked_json.enclose(marked, marked_json.MEMBERS))
-        .withColumn("members", marked_json.sole_object(F.col("enclosed")))
-        .select(
-            "device_key",
-            "kafka_timestamp",
-            F.inline(F.when(has_repeats, last_of_each_key).otherwise(entries)),
+    """Each top-level field and JSON type found in payloads, with its senders and its period.
+
+    Stock payloads differ only in their values, so a sender's are counted first and parsed as one.
+    """
+    shape = payload.blank_stock_values(F.col("raw_payload")).alias("shape")
+    shapes = (
+        messages.once_per_position(bronze, "device_key", "kafka_timestamp", shape)
+        .groupBy("device_key", "shape")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("kafka_timestamp").alias("first_seen"),
+            F.max("kafka_timestamp").alias("last_seen"),
         )
     )
+    marked = marked_json.mark_strings(F.col("shape"))
     return (
-        fields.groupBy(
+        shapes.withColumn("enclosed", marked_json.enclose(marked, marked_json.MEMBERS))
+        .withColumn("members", marked_json.sole_object(F.col("enclosed")))
+        .select("*", F.inline(marked_json.last_entries(F.col("members"))))
+        .groupBy(
             marked_json.string_content(F.col("key")).alias("field_name"),
             marked_json.type_name(F.col("value")).alias("json_type"),
         )
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("messages").alias("messages"),
             F.count_distinct("device_key").alias("senders"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_declared", F.col("field_name").isin(SILVER.names))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.rows import row_for_each
 from gaugelake.operators.readings import event_date, usable
-from gaugelake.operators.skew import TASK_ROWS, crowded_groups, cumulate, split_crowded
+from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups, cumulate
 from gaugelake.schemas import DOUBLE, SIGNALS
 from gaugelake.sources.workspace import materialize
 
@@ -21,10 +21,8 @@ def daily_drift(readings: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     to a count per value, which many tasks add up.
     """
     crowded_days = crowded_groups(readings, [event_date(), "device_id"], task_rows)
-    if crowded_days is None:
-        return _drift_in_task(readings)
-    ordinary, large = split_crowded(readings, crowded_days.select("device_id"))
-    return _drift_in_task(ordinary).unionByName(_drift_in_ranges(large))
+    crowded = None if crowded_days is None else crowded_days.select("device_id")
+    return by_size(readings, crowded, _drift_in_task, _drift_in_ranges)
 
 
 def _drift_in_task(readings: DataFrame) -> DataFrame:

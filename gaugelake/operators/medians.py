@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.stats import median_of_sorted
-from gaugelake.operators.readings import usable, window_start
-from gaugelake.operators.skew import TASK_ROWS, broadcast_if_small, crowded_groups, cumulate, split_crowded
+from gaugelake.operators.readings import finite, window_start
+from gaugelake.operators.skew import TASK_ROWS, broadcast_if_small, by_size, crowded_groups, cumulate
+from gaugelake.schemas import READING_KEY
 from gaugelake.sources.workspace import materialize, store
 
 
@@ -27,29 +28,39 @@ def exact_medians(
 
     `with_mad` adds `<column>_mad`, the median absolute difference from that median.
     """
-    if crowded is None:
-        return _in_task(rows, keys, columns, with_mad)
-    ordinary, large = split_crowded(rows, crowded)
-    return _in_task(ordinary, keys, columns, with_mad).unionByName(
-        _in_ranges(large, keys, columns, with_mad)
-    )
+
+    def in_task(ordinary: DataFrame) -> DataFrame:
+        lists = ordinary.groupBy(*keys).agg(*(F.collect_list(column).alias(column) for column in columns))
+        return _of_lists(lists, columns, with_mad)
+
+    return by_size(rows, crowded, in_task, lambda large: _in_ranges(large, keys, columns, with_mad))
 
 
 def minute_medians(readings: DataFrame, *signals: str, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The exact median of each signal per device and minute, as `<signal>_median`."""
-    crowded = crowded_groups(readings, [window_start(), "device_id"], task_rows)
-    values = usable(readings, *signals).select("*", window_start())
-    return exact_medians(values, ["window_start", "device_id"], signals, crowded)
+    """The exact median of each signal's usable values per device and minute, as `<signal>_median`.
+
+    An ordinary minute is gathered as a set, which removes its repeated rows in the same shuffle.
+    """
+    keys = ["window_start", "device_id"]
 
+    def in_task(ordinary: DataFrame) -> DataFrame:
+        sets = ordinary.groupBy(*keys).agg(F.collect_set(F.struct("event_time", *signals)).alias("once"))
+        return _of_lists(sets.select(*keys, *(f"once.{signal}" for signal in signals)), signals)
 
-def _in_task(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_mad: bool) -> DataFrame:
+    return by_size(
+        finite(readings).select(*READING_KEY, *signals, window_start()),
+        crowded_groups(readings, [window_start(), "device_id"], task_rows),
+        in_task,
+        lambda large: _in_ranges(large.distinct(), keys, signals),
+    )
+
+
+def _of_lists(lists: DataFrame, columns: Sequence[str], with_mad: bool = False) -> DataFrame:
     def distances(column: str) -> Column:
         return F.sort_array(F.transform(column, lambda value: F.abs(value - F.col(f"{column}_median"))))
 
-    groups = (
-        rows.groupBy(*keys)
-        .agg(*(F.sort_array(F.collect_list(column)).alias(column) for column in columns))
-        .withColumns({f"{column}_median": median_of_sorted(F.col(column)) for column in columns})
+    groups = lists.withColumns({column: F.sort_array(column) for column in columns}).withColumns(
+        {f"{column}_median": median_of_sorted(F.col(column)) for column in columns}
     )
     if with_mad:
         groups = groups.withColumns({column: distances(column) for column in columns}).withColumns(
@@ -58,7 +69,9 @@ def _in_task(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_
     return groups.drop(*columns)
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_mad: bool) -> DataFrame:
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_mad: bool = False
+) -> DataFrame:
     series = [*keys, "column"]
     values = rows.unpivot(list(keys), list(columns), "column", "value")
     counts = store(values.groupBy(*series, "value").count())

@@ -8,7 +8,7 @@ and those above the limit are spread by a range shuffle.
 Group keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,9 +32,17 @@ def crowded_groups(
     return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
-def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups, and those of crowded ones."""
-    return rows.join(crowded, crowded.columns, "anti"), rows.join(crowded, crowded.columns, "semi")
+def by_size(
+    rows: DataFrame,
+    crowded: DataFrame | None,
+    in_task: Callable[[DataFrame], DataFrame],
+    spread_out: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways: ordinary groups `in_task`, and `crowded` ones `spread_out`."""
+    if crowded is None:
+        return in_task(rows)
+    ordinary, large = (rows.join(crowded, crowded.columns, how) for how in ("anti", "semi"))
+    return in_task(ordinary).unionByName(spread_out(large))
 
 
 def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

@@ -5,16 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import SECOND, instant, shifted
+from gaugelake.functions.clock import SECOND, shifted
 from gaugelake.operators import messages, windows
 from gaugelake.schemas import TRACED_SILVER, WINDOW_KEY
 from gaugelake.sources.lake import Lake, StoredTable
 from gaugelake.sources.tables import Batch
 from gaugelake.sources.workspace import cached
+from gaugelake.streaming.dedup import STATE_KEY, watermarked, winners_on_arrival
 from gaugelake.streaming.runner import UNCOUNTED_STATE, Stream, start_batches, start_upserting
 
-_STATE_KEY = ("event_time", "device_id", "watermark_time")
-
 
 def start_bronze(topic: DataFrame, lake: Lake) -> Stream:
     """Land every message untouched, with its position and arrival time."""
@@ -22,19 +21,9 @@ def start_bronze(topic: DataFrame, lake: Lake) -> Stream:
 
 
 def start_silver(bronze: DataFrame, lake: Lake) -> Stream:
-    """Append each valid reading once, in the batch that first brings it.
-
-    `dropDuplicates` would keep an arbitrary one of a batch's copies, and copies may disagree. So
-    the winner is picked by an aggregation in update mode. A key is new if all its messages carry
-    this batch's time; Spark forgets it when the watermark has passed, and drops what comes later.
-    """
-    valid = _watermarked(messages.valid_messages(bronze), lake)
-    winners = messages.first_deliveries(
-        valid.withColumn("batch_time", F.current_timestamp()),
-        keys=_STATE_KEY,
-        is_new=F.min("batch_time") == F.max("batch_time"),
-    )
-    return _start_filling(lake.silver, winners.where("is_new"), lake, "silver", mode="update")
+    """Append each valid reading once, in the batch that first brings it."""
+    winners = winners_on_arrival(messages.valid_messages(bronze), lake.settings.watermark_delay)
+    return _start_filling(lake.silver, winners, lake, "silver", mode="update")
 
 
 def start_gold(readings: DataFrame, lake: Lake) -> Stream:
@@ -42,20 +31,21 @@ def start_gold(readings: DataFrame, lake: Lake) -> Stream:
 
     The threshold is applied after the stateful step, so it may change between restarts.
     """
-    return _start_filling(lake.gold, _gold_windows(_watermarked(readings, lake), lake), lake, "gold")
+    alerts = _gold_windows(watermarked(readings, lake.settings.watermark_delay), lake)
+    return _start_filling(lake.gold, alerts, lake, "gold")
 
 
 def start_fused(bronze: DataFrame, lake: Lake) -> Stream:
     """Fill gold straight from bronze under one checkpoint, with no silver table between."""
-    valid = _watermarked(messages.valid_messages(bronze), lake)
-    needed = [*_STATE_KEY, "temperature_c", "vibration_mm_s"]
-    alerts = _gold_windows(messages.first_deliveries(valid, needed, _STATE_KEY), lake)
+    valid = watermarked(messages.valid_messages(bronze), lake.settings.watermark_delay)
+    needed = [*STATE_KEY, "temperature_c", "vibration_mm_s"]
+    alerts = _gold_windows(messages.first_deliveries(valid, needed, STATE_KEY), lake)
     return _start_filling(lake.gold, alerts, lake, "fused", UNCOUNTED_STATE)
 
 
 def start_live_gold(readings: DataFrame, lake: Lake) -> Stream:
     """Upsert windows while they are still open, so that alerts need not wait for the watermark."""
-    alerts = _gold_windows(_watermarked(readings, lake), lake)
+    alerts = _gold_windows(watermarked(readings, lake.settings.watermark_delay), lake)
     return start_upserting(alerts, lake, "live_gold", WINDOW_KEY, dated_by="window_start")
 
 
@@ -92,18 +82,6 @@ def _start_filling(
     return Stream(name, start_batches(rows, lake, name, layer.append, *confs, mode=mode), layer)
 
 
-def _watermarked(readings: DataFrame, lake: Lake) -> DataFrame:
-    """Watermark a copy of the event time that is never at or before 1970.
-
-    Spark's watermark starts there, and would drop the readings of a reset clock even from a
-    backlog in which nothing is late.
-    """
-    time = F.greatest("event_time", instant(SECOND))
-    return readings.withColumn("watermark_time", time).withWatermark(
-        "watermark_time", lake.settings.watermark_delay
-    )
-
-
 def _gold_windows(readings: DataFrame, lake: Lake) -> DataFrame:
     minute = F.window("watermark_time", "1 minute")
     return windows.to_gold(readings, lake.settings.z_threshold, closed_by=minute)

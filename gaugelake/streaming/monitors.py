@@ -12,6 +12,7 @@ from gaugelake.operators.readings import finite
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
+from gaugelake.streaming.dedup import STATE_KEY, usable_behind_watermark, watermarked
 from gaugelake.streaming.runner import (
     NO_IDLE_BATCHES,
     UNCOUNTED_STATE,
@@ -25,16 +26,6 @@ LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.9
 LATENCY_ACCURACY = 1_000
 
 
-def usable_stream(readings: DataFrame, lake: Lake, *columns: str) -> DataFrame:
-    """Device, time and `columns` of each finite reading, once, under the lake's watermark."""
-    return (
-        finite(readings)
-        .select(*READING_KEY, *columns)
-        .withWatermark("event_time", lake.settings.watermark_delay)
-        .dropDuplicates(list(READING_KEY))
-    )
-
-
 def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -> Stream:
     """Append each device's mean and deviation over `minutes`, for a window starting every minute.
 
@@ -49,7 +40,7 @@ def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -
     for prefix, signal in ALERT_SIGNAL_OF.items():
         columns |= {f"{prefix}_mean": F.col(f"{signal}_mean"), f"{prefix}_std": moments.deviation(signal)}
     baselines = (
-        usable_stream(readings, lake, *ALERT_SIGNALS)
+        usable_behind_watermark(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
         .groupBy(F.window("event_time", "1 minute"), "device_id")
         .agg(*moments.of_readings())
         .groupBy(F.window("window", f"{minutes} minutes", "1 minute"), "device_id")
@@ -65,7 +56,7 @@ def start_sessions(readings: DataFrame, lake: Lake, max_pause_seconds: int = 120
     Every task merges its own readings into runs first, so a hot device shuffles runs, not rows.
     """
     sessions = (
-        usable_stream(readings, lake, *ALERT_SIGNALS)
+        usable_behind_watermark(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
         .groupBy("device_id", F.session_window("event_time", f"{max_pause_seconds} seconds"))
         .agg(
             F.min("event_time").alias("session_start"),
@@ -104,12 +95,13 @@ def start_limit_breaches(readings: DataFrame, lake: Lake, devices: DataFrame) ->
         return {"reading_value": F.col(signal), "limit_value": F.col(LIMIT_OF[signal])}
 
     limits = devices.select("device_id", "site", *LIMIT_OF.values())
-    timed = finite(readings).withWatermark("event_time", lake.settings.watermark_delay)
+    timed = watermarked(finite(readings), lake.settings.watermark_delay)
     breaches = (
         look_up(timed, limits, ["device_id"])
-        .select(*READING_KEY, row_for_each("signal", LIMIT_OF, comparison), "site")
+        .select(*READING_KEY, "watermark_time", row_for_each("signal", LIMIT_OF, comparison), "site")
         .where(exceeds(F.col("reading_value"), F.col("limit_value")))
-        .dropDuplicates([*READING_KEY, "signal"])
+        .dropDuplicates([*STATE_KEY, "signal"])
+        .drop("watermark_time")
     )
     return start_appending(breaches, lake, "limit_breaches", NO_IDLE_BATCHES)
 

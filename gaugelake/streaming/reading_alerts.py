@@ -17,7 +17,7 @@ from gaugelake.schemas import ALERT_SIGNALS, DOUBLE, READING_KEY, STRING, TIMEST
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
 from gaugelake.sources.workspace import cached
-from gaugelake.streaming.monitors import usable_stream
+from gaugelake.streaming.dedup import usable_on_arrival
 from gaugelake.streaming.runner import NO_IDLE_BATCHES, UNCOUNTED_STATE, Stream, start_batches
 
 NAME = "reading_alerts"
@@ -40,8 +40,8 @@ def start_reading_alerts(readings: DataFrame, lake: Lake) -> Stream:
             table.append(alerts(_scores(arrived, minutes), lake.settings.z_threshold), batch)
             memory.overwrite(_recent(minutes, lake.settings.watermark_seconds), batch)
 
-    arrivals = usable_stream(readings, lake, *ALERT_SIGNALS)
-    query = start_batches(arrivals, lake, NAME, score_batch, NO_IDLE_BATCHES, UNCOUNTED_STATE)
+    arrivals = usable_on_arrival(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
+    query = start_batches(arrivals, lake, NAME, score_batch, NO_IDLE_BATCHES, UNCOUNTED_STATE, mode="update")
     return Stream(NAME, query, table)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators import delivery, drift, health, skew, storms, timeliness
 from gaugelake.operators.components import connected_components
-from gaugelake.operators.medians import exact_medians
+from gaugelake.operators.medians import exact_medians, minute_medians
 from gaugelake.plans import alerts_sql, audits_sql, signals_sql
-from gaugelake.schemas import ALERTS, DEVICES, DOUBLE, LONG, STRING, schema
+from gaugelake.schemas import ALERTS, DEVICES, DOUBLE, LONG, SIGNALS, STRING, schema
 from tests.support import assert_rows, final_plan, frame, grouped, rows_of, run_sql, window
 
 VALUES = schema(key=STRING, order=LONG, value=DOUBLE)
@@ -113,6 +113,11 @@ def test_medians_are_exact(spark, values, task_rows):
     assert_rows(exact_medians(rows, ["key"], ["value"], crowded, with_mad=True), expected)
 
 
+def test_crowded_minutes_have_the_same_medians(awkward_table):
+    readings = awkward_table("sensor_readings")
+    assert_rows(minute_medians(readings, *SIGNALS, task_rows=20), rows_of(minute_medians(readings, *SIGNALS)))
+
+
 @pytest.mark.parametrize(
     ("operator", "table", "limit", "sql"),
     [

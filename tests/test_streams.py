@@ -188,6 +188,25 @@ def test_limit_breaches_are_written_once(data_dirs, awkward_table, lake):
     assert_rows(breaches, rows_of(run_sql(monitors_sql.LIMIT_BREACH_STREAM, data_dirs["awkward"])))
 
 
+def test_a_reading_that_is_stored_again_alerts_once(spark, lake):
+    calm = [reading(at(0, second), 50 + second % 2) for second in range(10)]
+    spike = reading(at(1), 150)
+    stream = play(batches(spark, SILVER, [*calm, spike, spike], [*calm, spike]), start_reading_alerts, lake)
+    assert rows_of(stream.table.read(), "event_time") == [(at(1),)]
+    assert sorted(rows_of(lake.memory("reading_alerts", "moments", MOMENTS).read(), "count")) == [(1,), (10,)]
+
+
+def test_a_session_waits_for_readings_that_the_watermark_still_holds(spark, lake):
+    def closed(*minutes: float) -> list[tuple]:
+        readings = frame(spark, [reading(at(minute)) for minute in minutes])
+        sessions = play([readings], monitors.start_sessions, lake).table.read()
+        return rows_of(sessions, "session_start", "session_end", "reading_count")
+
+    assert closed(0, 2, 4, 7) == []
+    assert closed(4, 6, 9) == []
+    assert closed(16) == [(at(0), at(9), 6)]
+
+
 def test_a_reading_alerts_in_its_own_batch_and_old_minutes_are_forgotten(spark, lake):
     calm = [reading(at(minute, second), 50 + second % 2) for minute in range(30) for second in range(10)]
     play([frame(spark, calm)], start_reading_alerts, lake)
