@@ -57,7 +57,7 @@ def dashboard(lake: Lake, refreshes: int | None = None) -> None:
         if board.state is BoardState.READY:
             board.figures.show()
             board.status.orderBy("urgency_rank", "device_id").show()
-            board.timeline.orderBy(F.desc("window_end"), "device_id").show()
+            board.recent_timeline.orderBy(F.desc("window_end"), "device_id").show()
 
 
 def reprocess(lake: Lake) -> None:

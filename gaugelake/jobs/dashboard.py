@@ -22,12 +22,16 @@ class BoardState(Enum):
 
 @dataclass(frozen=True)
 class Board:
-    """Three feeds over the same files, so they agree whatever is written meanwhile."""
+    """Feeds over the same files, so they agree whatever is written meanwhile.
+
+    `recent_timeline` is the end of the `timeline`, for views that need not scan all history.
+    """
 
     state: BoardState
     figures: DataFrame
     status: DataFrame
     timeline: DataFrame
+    recent_timeline: DataFrame
 
 
 def refresh(gold: Table) -> Board:
@@ -39,8 +43,13 @@ def refresh(gold: Table) -> Board:
         state = BoardState.NOT_READY
     else:
         state = BoardState.NO_DATA if latest.isEmpty() else BoardState.READY
-    timeline = board.alert_timeline(snapshot.rows)
-    return Board(state, board.headline_figures(latest), board.device_status(latest), timeline)
+    return Board(
+        state,
+        figures=board.headline_figures(latest),
+        status=board.device_status(latest),
+        timeline=board.alert_timeline(snapshot.rows),
+        recent_timeline=board.alert_timeline(snapshot.recent),
+    )
 
 
 def watch(gold: Table, refresh_seconds: float = 15.0) -> Iterator[Board]:

@@ -4,13 +4,14 @@ Pairing all devices within each minute would be quadratic in a site-wide storm.
 shortcuts avoid it:
 
 * Prefix filtering. Two devices that share k minutes still share one after each sets aside its
-  k - 1 most crowded minutes. Only the rest are joined; those set aside are looked up afterwards.
+  k - 1 most crowded minutes. A site's worst storms are set aside in this way, and not joined. Each
+  device carries a bit for each of them, so a pair that meets elsewhere can still count them.
 * For grouping, most links are redundant. Devices with the same k alert minutes in a row, or the
   same k most crowded ones, are all linked, which one link each to the least of them records. These
   links give first groups at linear cost, and the largest in a minute is not joined with itself.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.text import tidy_label
@@ -22,6 +23,8 @@ from gaugelake.sources.workspace import materialize
 MIN_SHARED = 3
 # A crowded minute is joined in tiles of about this many devices, each in a task of its own.
 TILE_DEVICES = 256
+# So many of a site's most crowded minutes count as its storms: one for each bit of a long.
+STORM_MINUTES = 64
 
 _SITE_MINUTE = ["site", "window_start"]
 
@@ -30,17 +33,9 @@ def co_alerting(
     gold: DataFrame, devices: DataFrame, min_shared: int = MIN_SHARED, tile: int = TILE_DEVICES
 ) -> DataFrame:
     """The pairs that share at least `min_shared` alert minutes, with their Jaccard index."""
-    alerts = _ranked_alerts(gold, devices, min_shared)
     ungrouped = {"group": F.col("device_id"), "is_insider": F.lit(False)}
-    joinable = _joinable(alerts, min_shared).withColumns(ungrouped)
-    either = F.col("a.minutes") + F.col("b.minutes") - F.col("shared_minutes")
-    return _sharing_pairs(joinable, alerts, min_shared, tile).select(
-        F.col("a.device_id").alias("device_a"),
-        F.col("b.device_id").alias("device_b"),
-        "site",
-        "shared_minutes",
-        (F.col("shared_minutes") / either).alias("jaccard"),
-    )
+    joinable = _joinable(_ranked_alerts(gold, devices, min_shared), min_shared).withColumns(ungrouped)
+    return _sharing_pairs(joinable, min_shared, tile)
 
 
 def storm_groups(
@@ -64,7 +59,7 @@ def storm_groups(
     joinable = look_up(joinable, materialize(largest), _SITE_MINUTE).withColumn(
         "is_insider", F.col("group") == F.col("largest")
     )
-    bridges = _sharing_pairs(joinable, alerts, min_shared, TILE_DEVICES).select("site", "a.group", "b.group")
+    bridges = _sharing_pairs(joinable, min_shared, TILE_DEVICES).select("site", "device_a", "device_b")
 
     links = first_groups.union(bridges).toDF("part", "node", "other")
     groups = materialize(connected_components(links, task_rows)).toDF("site", "device_id", "group_id")
@@ -74,11 +69,15 @@ def storm_groups(
 
 def _evident_links(alerts: DataFrame, min_shared: int) -> DataFrame:
     """Links (`part`, `node`, `other`) between devices that have a set of minutes in common."""
-    latest = Window.partitionBy("device_id").orderBy("window_start").rowsBetween(1 - min_shared, 0)
-    busiest = F.when(F.col("place") == 1, F.sort_array("busiest.window_start"))
+
+    def next_minutes(order: str) -> Column:
+        following = Window.partitionBy("device_id").orderBy(order).rowsBetween(0, min_shared - 1)
+        return F.sort_array(F.collect_list("window_start").over(following))
+
+    busiest = F.when(F.col("place") == 1, next_minutes("place"))
     minute_sets = (
-        alerts.withColumn("in_a_row", F.collect_list("window_start").over(latest))
-        .select("site", "device_id", F.explode(F.array("in_a_row", busiest)).alias("minute_set"))
+        alerts.withColumns({"in_a_row": next_minutes("window_start"), "busiest": busiest})
+        .select("site", "device_id", F.explode(F.array("in_a_row", "busiest")).alias("minute_set"))
         .where(F.size("minute_set") == min_shared)
     )
     leaders = (
@@ -94,38 +93,43 @@ def _ranked_alerts(gold: DataFrame, devices: DataFrame, min_shared: int) -> Data
     """The alert minutes of devices that have a site and enough of them.
 
     `crowd` counts a minute's devices and `place` ranks it among its device's `minutes`, the most
-    crowded first. `busiest` lists the first `min_shared` of these, the least crowded first.
+    crowded first. `storm` is its bit, or 0 if it is no storm, and `storms` has all of the device's.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1: {min_shared}")
     sites = devices.select("device_id", tidy_label("site").alias("site")).dropna()
     alerts = materialize(alert_minutes(gold).join(sites, "device_id").select("device_id", *_SITE_MINUTE))
-    crowds = materialize(alerts.groupBy(*_SITE_MINUTE).agg(F.count("*").alias("crowd")))
-
-    by_crowd = Window.partitionBy("device_id").orderBy(F.desc("crowd"), F.desc("window_start"))
+    rank, worst_first = F.col("rank"), Window.partitionBy("site").orderBy(F.desc("crowd"), "window_start")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), rank - 1)
+    crowds = materialize(
+        alerts.groupBy(*_SITE_MINUTE)
+        .agg(F.count("*").alias("crowd"))
+        .withColumn("rank", F.row_number().over(worst_first))
+        .withColumn("storm", F.when(rank <= STORM_MINUTES, bit).otherwise(0))
+    )
+    by_crowd = Window.partitionBy("device_id").orderBy(rank)
     device = by_crowd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leading = F.when(F.col("place") <= min_shared, F.struct("crowd", "window_start"))
     return materialize(
         look_up(alerts, crowds, _SITE_MINUTE)
-        .withColumns({"place": F.row_number().over(by_crowd), "minutes": F.count("*").over(device)})
-        .withColumn("busiest", F.sort_array(F.collect_list(leading).over(device)))
+        .withColumn("place", F.row_number().over(by_crowd))
+        .withColumns({"minutes": F.count("*").over(device), "storms": F.bit_or("storm").over(device)})
         .where((F.col("minutes") >= min_shared) & (F.col("crowd") > 1))
     )
 
 
 def _joinable(alerts: DataFrame, min_shared: int) -> DataFrame:
-    return alerts.where(F.col("place") >= min_shared)
+    return alerts.where((F.col("place") >= min_shared) | (F.col("storm") == 0))
 
 
-def _sharing_pairs(joinable: DataFrame, alerts: DataFrame, min_shared: int, tile: int) -> DataFrame:
-    """(`site`, `a`, `b`, `shared_minutes`) for devices of different groups.
+def _sharing_pairs(joinable: DataFrame, min_shared: int, tile: int) -> DataFrame:
+    """The rows of `co_alerting` for devices of different groups.
 
     A minute's insiders must all be of one group; they are not joined with each other.
     """
-    device = F.struct("device_id", "group", "minutes", "busiest")
+    device = F.struct("device_id", "group", "minutes", "storms")
     tiles = F.ceil(F.col("crowd") / tile)
     outsiders = joinable.where(~F.col("is_insider")).select(
-        *_SITE_MINUTE, F.pmod(F.xxhash64("device_id"), tiles).alias("tile"), device.alias("one")
+        *_SITE_MINUTE, F.pmod(F.xxhash64("device_id"), tiles).alias("tile"), device.alias("one"), "storm"
     )
     everyone = joinable.select(
         *_SITE_MINUTE,
@@ -133,28 +137,17 @@ def _sharing_pairs(joinable: DataFrame, alerts: DataFrame, min_shared: int, tile
         device.alias("another"),
         "is_insider",
     )
+    ids = ("one.device_id", "another.device_id")
+    shared_storms = F.bit_count(F.col("one.storms").bitwiseAND(F.col("another.storms")))
+    shared = F.count_if(F.col("storm") == 0) + F.max(shared_storms)
+    either = F.max(F.col("one.minutes") + F.col("another.minutes")) - shared
     # The join multiplies rows, so its width is fixed rather than fitted to its small input.
     width = int(joinable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (
+    return (
         outsiders.repartition(width, *_SITE_MINUTE, "tile")
         .join(everyone, [*_SITE_MINUTE, "tile"])
         .where(F.col("is_insider") | (F.col("one.group") < F.col("another.group")))
-        .groupBy("site", F.least("one", "another").alias("a"), F.greatest("one", "another").alias("b"))
-        .agg(F.count("*").alias("joined_minutes"))
-    )
-
-    # Every shared minute that the join missed was set aside by the device that stopped first.
-    a_stops_first = F.get("a.busiest", 0) <= F.get("b.busiest", 0)
-    stopped = F.when(a_stops_first, F.col("a")).otherwise(F.col("b"))
-    went_on = F.when(a_stops_first, F.col("b")).otherwise(F.col("a"))
-    set_aside = F.slice(stopped["busiest"]["window_start"], 2, min_shared - 1)
-    lookups = met.select(
-        "*", went_on["device_id"].alias("device_id"), F.explode_outer(set_aside).alias("window_start")
-    )
-    found = alerts.select("device_id", "window_start", F.lit(True).alias("is_shared"))
-    return (
-        lookups.join(found, ["device_id", "window_start"], "left")
-        .groupBy("site", "a", "b")
-        .agg((F.max("joined_minutes") + F.count("is_shared")).alias("shared_minutes"))
+        .groupBy(F.least(*ids).alias("device_a"), F.greatest(*ids).alias("device_b"), "site")
+        .agg(shared.alias("shared_minutes"), (shared / either).alias("jaccard"))
         .where(F.col("shared_minutes") >= min_shared)
     )

@@ -79,7 +79,7 @@ def medallion_end_to_end(
 ) -> DataFrame:
     """The gold table after the topic has flowed through all three streams."""
     lake = Lake.scratch(spark, "medallion", NONSTOP, z_threshold=z_threshold)
-    with medallion(datasets.read_stream(spark, source, "topic_messages"), lake) as streams:
+    with medallion(datasets.stream_for_json(spark, source, "topic_messages"), lake) as streams:
         streams.catch_up()
     return lake.gold.read().select(*ALERTS.names)
 
@@ -92,7 +92,7 @@ def medallion_restart_recovery(
     What the restored watermark dropped as late is logged, and kept in the `progress` table.
     """
     lake = Lake.scratch(spark, "restart-drill", NONSTOP, z_threshold=z_threshold)
-    topic = datasets.read(spark, source, "topic_messages")
+    topic = datasets.read_for_json(spark, source, "topic_messages")
     streams = []
     for half in playback.in_time_order(topic, "kafka_timestamp", deliveries=2):
         streams += playback.play([half], medallion, lake).streams
@@ -124,7 +124,7 @@ def gold_restart_new_threshold(
 def stream_progress_report(spark: SparkSession, source: Source) -> DataFrame:
     """What every batch of the three streams did while the topic was played in order of arrival."""
     lake = Lake.scratch(spark, "progress", NONSTOP)
-    topic = datasets.read(spark, source, "topic_messages")
+    topic = datasets.read_for_json(spark, source, "topic_messages")
     run = playback.play(playback.in_time_order(topic, "kafka_timestamp"), medallion, lake)
     batches = progress.ProgressLog(lake)
     batches.record(run.streams)

@@ -36,8 +36,8 @@ def table(spark: SparkSession, source: Source, name: str) -> Table | KafkaTopic:
 
 
 def read(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """All rows of a table."""
-    return table(spark, source, name).read()
+    """All rows of a table, in its declared columns."""
+    return table(spark, source, name).read().select(*SCHEMAS[name].names)
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, **options: int) -> DataFrame:
@@ -55,10 +55,10 @@ def read_for_json(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return _spread_if_small(origin.read(), origin)
 
 
-def stream_for_json(spark: SparkSession, source: Source, name: str, **options: int) -> DataFrame:
-    """The same as a stream."""
+def stream_for_json(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The same as a stream. The size is taken once, so this suits a backlog and not a growing table."""
     origin = table(spark, source, name)
-    return _spread_if_small(origin.read_stream(**options), origin)
+    return _spread_if_small(origin.read_stream(), origin)
 
 
 def _spread_if_small(rows: DataFrame, origin: Table | KafkaTopic) -> DataFrame:

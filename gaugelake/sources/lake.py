@@ -74,7 +74,10 @@ class Lake:
         names = plain.files.names(plain.path)
         has_commits = all(map(str.isdigit, names)) if names else name in LAYERS
         is_delta = plain.files.exists(f"{plain.path}/_delta_log")
-        return self.table(name, schema) if has_commits or is_delta else plain
+        if not (has_commits or is_delta):
+            return plain
+        # A reader that starts first may have to create a layer, and must do so as its writer would.
+        return getattr(self, name) if name in LAYERS else self.table(name, schema)
 
     def save(self, name: str, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
         """Replace the table `name` with `rows`, and return what was stored."""

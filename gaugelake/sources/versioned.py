@@ -10,7 +10,7 @@ was made from, so a stream may go on appending while a day is compacted or backf
 
 Nothing is ever deleted, so a reader keeps its snapshot and an interrupted writer leaves no trace in
 the table. Like a streaming checkpoint, this needs atomic renames. Opening a table lists one folder
-per commit, so streams that run for months belong on Delta Lake.
+per commit, so streams that run for weeks belong on Delta Lake.
 """
 
 import uuid

@@ -30,10 +30,10 @@ def _online_detector(readings: DataFrame, lake: Lake) -> Stream:
 STREAMS: dict[str, Start] = {
     "bronze": reading(layers.start_bronze, "topic_messages"),
     "silences": reading(start_silences, "topic_messages"),
-    "ingest_latency": reading(monitors.start_ingest_latency, "topic_messages", has_json=True),
+    "ingest_latency": reading(monitors.start_ingest_latency, "topic_messages"),
     "silver": SILVER,
-    "dead_letters": reading(layers.start_dead_letters, "bronze_messages", has_json=True),
-    "fused": reading(layers.start_fused, "bronze_messages", has_json=True),
+    "dead_letters": reading(layers.start_dead_letters, "bronze_messages"),
+    "fused": reading(layers.start_fused, "bronze_messages"),
     "gold": GOLD,
     "live_gold": reading(layers.start_live_gold, "sensor_readings"),
     "reading_alerts": reading(start_reading_alerts, "sensor_readings"),

@@ -144,9 +144,10 @@ def test_small_tiles_and_tasks_change_no_storm(data_dirs, awkward_table):
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 4])
-def test_pairs_are_found_although_crowded_minutes_are_set_aside(spark, min_shared):
+@pytest.mark.parametrize("calm_minutes", [20, 2 * storms.STORM_MINUTES])
+def test_pairs_are_found_although_crowded_minutes_are_set_aside(spark, min_shared, calm_minutes):
     chance = random.Random(min_shared)
-    shares = [1.0, 1.0, 0.6, 0.6, *[0.12] * 20]
+    shares = [1.0, 1.0, 0.6, 0.6, *[0.12] * calm_minutes]
     minutes = {
         f"d{number:02}": {minute for minute, share in enumerate(shares) if chance.random() < share}
         for number in range(30)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import types as T
 
 from gaugelake.config import Settings
-from gaugelake.schemas import TOPIC
+from gaugelake.schemas import GOLD, TOPIC
 from gaugelake.session import connector_packages
+from gaugelake.sources import datasets
 from gaugelake.sources.keyed import KeyedDeltaTable
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import DeltaTable, no_rows
@@ -80,3 +81,9 @@ def test_the_table_format_decides_the_kind_of_every_table(lake):
     tables = (delta.bronze, delta.silver, delta.gold, delta.sink_table("sessions", TOPIC))
     assert all(isinstance(table, DeltaTable) and not table.exists() for table in tables)
     assert isinstance(delta.keyed_table("states", TOPIC, ["topic"]), KeyedDeltaTable)
+
+
+def test_a_reader_sees_a_missing_layer_as_its_writer_does(spark, lake):
+    delta = lake.with_settings(table_format="delta")
+    gold = datasets.table(spark, delta, "alert_history")
+    assert (type(gold), gold.schema, gold.dated_by) == (DeltaTable, GOLD, "window_start")
