@@ -13,6 +13,7 @@ from gaugelake.models.catalog import MODELS
 from gaugelake.plans.catalog import PLANS
 from gaugelake.session import build_session, connector_packages
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.workspace import tidied
 from gaugelake.streaming.catalog import STREAMS
 from gaugelake.streaming.runner import StreamFailed
 
@@ -39,8 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for plan_name, plan in PLANS.items():
             print(f"{plan_name:30}{_summary(plan)}")
     else:
+        spark = build_session(name, settings)
         try:
-            command(Lake(build_session(name, settings), settings), **options)
+            with tidied(spark):
+                command(Lake(spark, settings), **options)
         except StreamFailed:
             log.exception("%s ended with an error", name)
             return 1

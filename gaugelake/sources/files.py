@@ -12,7 +12,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The Hadoop file system that holds `location`. Nothing here deletes."""
+    """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._gateway = spark.sparkContext._gateway
@@ -50,6 +50,10 @@ class Files:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(path))
 
+    def remove(self, own_folder: str) -> None:
+        """Delete a work folder that this run has made."""
+        self._system.delete(self._path(own_folder), True)
+
     def claim(self, source: str, target: str) -> bool:
         """Rename `source` to `target` in one step; false if `target` is taken."""
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)

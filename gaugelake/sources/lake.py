@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from gaugelake import schemas
 from gaugelake.config import DRAIN, LAYERS, Settings, every_trigger
 from gaugelake.sources.keyed import KeyedDeltaTable, KeyedTable
+from gaugelake.sources.memory import Memory
 from gaugelake.sources.tables import DeltaTable, Table
 from gaugelake.sources.topic import FolderTopic, KafkaTopic
 from gaugelake.sources.versioned import VersionedTable
@@ -104,9 +105,9 @@ class Lake:
         kind = DeltaTable if self._is_delta else Table
         return kind(self.spark, self.settings.path(name), schema)
 
-    def memory(self, stream: str, name: str, schema: T.StructType) -> VersionedTable:
+    def memory(self, stream: str, name: str, schema: T.StructType) -> Memory:
         """What a stream carries between batches. It lies in, and goes with, its checkpoint."""
-        return VersionedTable(self.spark, f"{self.settings.checkpoint(stream)}/{name}", schema)
+        return Memory(self.spark, f"{self.settings.checkpoint(stream)}/{name}", schema)
 
     @property
     def _is_delta(self) -> bool:

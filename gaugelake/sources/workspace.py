@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.sources.files import escape_glob
+from gaugelake.sources.files import Files, escape_glob
 
 SETTING = "spark.checkpoint.dir"
 
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -27,7 +30,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/gaugelake/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark).rstrip('/')}/gaugelake/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that the block made, so its results must be used within it.
+
+    After a failure they stay, for inspection.
+    """
+    folders: list[str] = []
+    token = _own_folders.set(folders)
+    try:
+        yield
+    finally:
+        _own_folders.reset(token)
+    for folder in folders:
+        Files(spark, folder).remove(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,12 +33,9 @@ def start_reading_alerts(readings: DataFrame, lake: Lake) -> Stream:
     memory = lake.memory(NAME, "moments", MOMENTS)
 
     def score_batch(arrived: DataFrame, batch: Batch) -> None:
-        # The memory is written last, so a batch that is repeated starts from the same one.
-        if memory.has(batch):
-            return
-        with cached(arrived), cached(_add_minutes(memory.read(), arrived)) as minutes:
+        with cached(arrived), cached(_add_minutes(memory.before(batch), arrived)) as minutes:
             table.append(alerts(_scores(arrived, minutes), lake.settings.z_threshold), batch)
-            memory.overwrite(_recent(minutes, lake.settings.watermark_seconds), batch)
+            memory.keep(_recent(minutes, lake.settings.watermark_seconds), batch)
 
     arrivals = usable_on_arrival(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
     query = start_batches(arrivals, lake, NAME, score_batch, NO_IDLE_BATCHES, UNCOUNTED_STATE, mode="update")

@@ -33,10 +33,7 @@ def start_silences(topic: DataFrame, lake: Lake, max_pause_seconds: int = 60) ->
     memory = lake.memory(NAME, "spans", SPANS)
 
     def update(signs: DataFrame, batch: Batch) -> None:
-        # The memory is written last, so a batch that is repeated starts from the same one.
-        if memory.has(batch):
-            return
-        known = memory.read()
+        known = memory.before(batch)
         fresh = (
             signs.where(_is_recent("kafka_timestamp", known, delay))
             .groupBy("device_key", period_start("kafka_timestamp", pause))
@@ -45,7 +42,7 @@ def start_silences(topic: DataFrame, lake: Lake, max_pause_seconds: int = 60) ->
         )
         with cached(merge_spans(known.unionByName(fresh), ["device_key"], pause)) as spans:
             table.upsert(_changes(_silences(known, pause), _silences(spans, pause)), batch)
-            memory.overwrite(_with_resumption(spans).where(_is_recent("resumed_at", spans, delay)), batch)
+            memory.keep(_with_resumption(spans).where(_is_recent("resumed_at", spans, delay)), batch)
 
     signs = topic.select(decode_utf8("msg_key").alias("device_key"), "kafka_timestamp").dropna()
     return Stream(NAME, start_batches(signs, lake, NAME, update), table)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from gaugelake.config import NONSTOP, Settings, every_trigger
 from gaugelake.sources import datasets
+from gaugelake.sources.files import Files
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.versioned import VersionedTable
 from tests import awkward
 from tests.support import start_session
 
@@ -54,15 +54,16 @@ def awkward_table(spark, data_dirs) -> Callable[[str], DataFrame]:
 @pytest.fixture
 def crash_after_commit(monkeypatch) -> Callable[[str], None]:
     """Makes the next write to a table fail just after it has become visible, as a lost process would."""
-    publish = VersionedTable._publish
+    claim = Files.claim
 
     def arm(name: str) -> None:
-        def publish_and_crash(table: VersionedTable, *arguments) -> None:
-            publish(table, *arguments)
-            if table.path.endswith(f"/{name}"):
-                monkeypatch.setattr(VersionedTable, "_publish", publish)
+        def claim_and_crash(files: Files, source: str, target: str) -> bool:
+            is_claimed = claim(files, source, target)
+            if is_claimed and Path(target).parent.name == name:
+                monkeypatch.setattr(Files, "claim", claim)
                 raise OSError("the process was lost")
+            return is_claimed
 
-        monkeypatch.setattr(VersionedTable, "_publish", publish_and_crash)
+        monkeypatch.setattr(Files, "claim", claim_and_crash)
 
     return arm

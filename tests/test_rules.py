@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR
+from gaugelake.functions.rules import severity
 from gaugelake.operators import scores, windows
-from gaugelake.schemas import ALERTS
+from gaugelake.schemas import ALERTS, BOOLEAN, schema
 from tests.support import INF, NAN, assert_rows, at, frame, reading, rows_of, window
 
 # A mean, a deviation, and whether a threshold of 3 flags them.
@@ -36,6 +37,12 @@ def test_every_pair_of_flags_has_its_severity(spark):
     )
 
 
+def test_an_unknown_flag_is_not_raised(spark):
+    flags = frame(spark, [(None, True), (None, False), (None, None)], schema(temp=BOOLEAN, vib=BOOLEAN))
+    levels = flags.select(severity(F.col("temp"), F.col("vib")).alias("level"))
+    assert rows_of(levels) == [("warning",), ("normal",), ("normal",)]
+
+
 def test_the_threshold_is_a_parameter(spark):
     stored = frame(spark, [window(0, "critical", stats=(10.0, 1.0, 3.5, 1.0))], ALERTS)
     assert rows_of(windows.reflag(stored, 4), "alert_severity", "severity_changed") == [("warning", True)]

@@ -1,6 +1,7 @@
 """Stored tables: writes appear at once, and a repeated batch is stored once."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -127,6 +128,17 @@ def test_upserts_keep_the_newest_revision_and_are_folded(spark, tmp_path):
     assert len(table.log.folders()["2024-03-04"]) < 3
 
 
+def test_a_memory_survives_a_repeated_batch_and_does_not_grow(spark, lake):
+    for numbers in ([0, 1], [1, 2, 3, 4, 5]):
+        memory = lake.memory("trial", "seen", SILVER)
+        for number in numbers:
+            batch = Batch("a", number)
+            memory.keep(memory.before(batch).union(frame(spark, [reading(at(number))])), batch)
+    assert_rows(memory.read(), [reading(at(number)) for number in range(6)])
+    # The first run's folders are not the second one's to remove.
+    assert sorted(folder.name for folder in Path(memory.path).glob("[0-9]")) == ["0", "1", "4", "5"]
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SETTING)
     first, second = (workspace.new_folder(spark, "trial") for _ in range(2))
@@ -134,6 +146,17 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_block_removes_only_its_own_work_folders(spark):
+    def is_there(rows) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    outer = workspace.store(frame(spark, [MONDAY]))
+    with workspace.tidied(spark):
+        inner = workspace.store(outer)
+        assert_rows(inner, [MONDAY])
+    assert is_there(outer) and not is_there(inner)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
