@@ -6,24 +6,26 @@ from pyspark.sql import functions as F
 from gaugelake.functions import moments
 from gaugelake.functions.clock import MINUTE, floor_to, seconds_between
 from gaugelake.functions.rows import row_for_each
-from gaugelake.functions.stats import exceeds
+from gaugelake.functions.stats import any_of, exceeds
 from gaugelake.operators import messages
-from gaugelake.operators.readings import finite
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
-from gaugelake.streaming.dedup import STATE_KEY, usable_behind_watermark, watermarked
+from gaugelake.streaming.dedup import usable_behind_watermark, usable_on_arrival
 from gaugelake.streaming.runner import (
     NO_IDLE_BATCHES,
     UNCOUNTED_STATE,
     Stream,
     start_appending,
+    start_batches,
     start_upserting,
 )
 
 LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # An estimated quantile is off by at most one part in this many of its minute's ranks.
 LATENCY_ACCURACY = 1_000
+# The readings around one ticket are dealt over this many tasks. A checkpoint fixes the number.
+EVIDENCE_SALTS = 16
 
 
 def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -> Stream:
@@ -88,22 +90,25 @@ def start_device_states(readings: DataFrame, lake: Lake) -> Stream:
 def start_limit_breaches(readings: DataFrame, lake: Lake, devices: DataFrame) -> Stream:
     """Append each value above its device's fixed limit as it arrives.
 
-    Repeats are removed last, so only the few breaches are remembered and not every reading.
+    Repeats are removed after the check, so only the few breaches are remembered and not every reading.
     """
 
     def comparison(signal: str) -> dict[str, Column]:
         return {"reading_value": F.col(signal), "limit_value": F.col(LIMIT_OF[signal])}
 
-    limits = devices.select("device_id", "site", *LIMIT_OF.values())
-    timed = watermarked(finite(readings), lake.settings.watermark_delay)
+    registered = ["site", *LIMIT_OF.values()]
+    above = look_up(readings, devices.select("device_id", *registered), ["device_id"]).where(
+        any_of(exceeds(F.col(signal), F.col(limit)) for signal, limit in LIMIT_OF.items())
+    )
     breaches = (
-        look_up(timed, limits, ["device_id"])
-        .select(*READING_KEY, "watermark_time", row_for_each("signal", LIMIT_OF, comparison), "site")
+        usable_on_arrival(above, lake.settings.watermark_delay, *LIMIT_OF, *registered)
+        .select(*READING_KEY, row_for_each("signal", LIMIT_OF, comparison), "site")
         .where(exceeds(F.col("reading_value"), F.col("limit_value")))
-        .dropDuplicates([*STATE_KEY, "signal"])
-        .drop("watermark_time")
     )
-    return start_appending(breaches, lake, "limit_breaches", NO_IDLE_BATCHES)
+    name = "limit_breaches"
+    table = lake.table(name, breaches.schema, "event_time")
+    query = start_batches(breaches, lake, name, table.append, NO_IDLE_BATCHES, mode="update")
+    return Stream(name, query, table)
 
 
 def start_incident_evidence(
@@ -111,26 +116,30 @@ def start_incident_evidence(
 ) -> Stream:
     """Append the readings within `minutes` of each incident's start; both inputs are streams.
 
-    Tickets are repeated for each minute that they reach and joined by device and minute. That
-    spreads a hot device, and a reading meets only the tickets near it. The time bounds tell Spark
-    when a row of either side can be forgotten.
+    Time is cut into blocks of that length, and a ticket is repeated for the three that it reaches
+    and for every salt. That spreads a hot device and a flood of copies, and a reading meets only the
+    tickets near it. The time bounds tell Spark when a row of either side can be forgotten.
     """
-    delay = lake.settings.watermark_delay
-    start = floor_to(F.unix_micros("started_at"), MINUTE)
-    reached = F.sequence(start - minutes * MINUTE, start + minutes * MINUTE, F.lit(MINUTE))
+    delay, span = lake.settings.watermark_delay, minutes * MINUTE
+    start = floor_to(F.unix_micros("started_at"), span)
     tickets = (
-        incidents.dropna(subset=["device_id", "started_at"])
-        .select("incident_id", "device_id", "started_at", F.explode(reached).alias("minute"))
+        incidents.select("incident_id", "device_id", "started_at")
+        .dropna()
+        .withColumn("block", F.explode(F.array(start - span, start, start + span)))
+        .withColumn("salt", F.explode(F.lit(list(range(EVIDENCE_SALTS)))))
         .withWatermark("started_at", delay)
     )
     timed = readings.select(
-        *READING_KEY, *SIGNALS, floor_to(F.unix_micros("event_time"), MINUTE).alias("minute")
+        *READING_KEY,
+        *SIGNALS,
+        floor_to(F.unix_micros("event_time"), span).alias("block"),
+        (F.spark_partition_id() % EVIDENCE_SALTS).alias("salt"),
     ).withWatermark("event_time", delay)
 
     reach = F.expr(f"INTERVAL {minutes} MINUTES")
     offset = seconds_between("started_at", "event_time").alias("seconds_from_start")
     evidence = (
-        timed.join(tickets, ["device_id", "minute"])
+        timed.join(tickets, ["device_id", "block", "salt"])
         .where(F.col("event_time").between(F.col("started_at") - reach, F.col("started_at") + reach))
         .select("incident_id", *READING_KEY, offset, *SIGNALS)
         .dropDuplicates(["incident_id", "event_time"])
