@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups
-from gaugelake.sources.workspace import materialize
+from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups, look_up
+from gaugelake.sources.workspace import materialize, store
 
 
 def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     """
     links = materialize(links.where(F.col("node") != F.col("other")))
     crowded = crowded_groups(links, ["part"], task_rows)
-    return by_size(links, crowded, _components_in_task, _components_by_joins)
+    return by_size(links, crowded, _components_in_task, components_by_joins)
 
 
 def _components_in_task(links: DataFrame) -> DataFrame:
@@ -40,20 +40,21 @@ def _union_find(links: pa.Table) -> pa.Table:
     return pa.table({"part": part, "node": nodes, "root": list(map(root, nodes))})
 
 
-def _components_by_joins(links: DataFrame) -> DataFrame:
+def components_by_joins(links: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., 2014) until only stars remain.
 
-    The number of steps grows with the logarithm of a component's size, not with its chains.
+    The number of steps grows with the logarithm of a component's size, not with its chains. Nodes
+    may be of any ordered type here. The links of a hub are never brought together in one task.
     """
     node, other = F.col("node"), F.col("other")
     while True:
         both_ways = links.unionByName(links.select("part", other.alias("node"), node.alias("other")))
         large_star = _with_least(both_ways).where(other > node)
         downwards = large_star.select("part", other.alias("node"), F.col("least").alias("other"))
-        small_star = _with_least(downwards.distinct()).select(
+        small_star = _with_least(downwards).select(
             "part", F.explode(F.array(node, other)).alias("node"), F.col("least").alias("other")
         )
-        links = materialize(small_star.where(node != other).distinct())
+        links = store(small_star.where(node != other).distinct())
         members = links.select(
             "part", F.explode(F.array(node, other)).alias("node"), other.alias("root")
         ).distinct()
@@ -63,4 +64,4 @@ def _components_by_joins(links: DataFrame) -> DataFrame:
 
 def _with_least(links: DataFrame) -> DataFrame:
     least = links.groupBy("part", "node").agg(F.least("node", F.min("other")).alias("least"))
-    return links.join(least, ["part", "node"])
+    return look_up(links, store(least), ["part", "node"])
