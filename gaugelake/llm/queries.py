@@ -5,10 +5,21 @@ The folder holds `documents`, `benchmark`, `pages` and `conversations`, each as
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.llm import chat, main_text, packing, token_files
+from gaugelake.llm import (
+    chat,
+    decontamination,
+    language_model,
+    main_text,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    token_files,
+)
 from gaugelake.sources.files import escape_glob
 from gaugelake.sources.workspace import new_folder
 
@@ -27,6 +38,31 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's plain counts, its perplexity, and whether it is kept."""
+    return quality.assess_quality(read_table(spark, folder, "documents")).drop("fingerprint")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's strict matches by kind with a checksum, and all its spans as `kind:start:end`."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    strict = F.filter("spans", lambda span: span["is_strict"])
+    return pii.find_personal_data(docs, pii.train_on_planted_values(docs)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back."""
     target = new_folder(spark, "tokens")
@@ -41,6 +77,42 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the first document of its group of near duplicates."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a checksum of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in benchmark passages, and a checksum of the items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_benchmark_spans(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that no longer one repeats, rendered for training."""
     return chat.format_conversations(read_table(spark, folder, "conversations"))

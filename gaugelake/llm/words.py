@@ -1,6 +1,7 @@
 """The words of a batch of texts, as arrays."""
 
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +90,18 @@ class Words:
     def left_in_text(self) -> np.ndarray:
         """For every word, how many words its text has from there on."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
+
+    def code_points_before(self, places: np.ndarray) -> np.ndarray:
+        """For some places in `data`, the number of code points before them."""
+        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        return places - np.searchsorted(continuations, places)
+
+
+def replace_spans(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
+    """`text` with each (start, end, replacement) applied. Of overlapping spans the first stands for all."""
+    parts, done = [], 0
+    for start, end, replacement in sorted(spans):
+        if start >= done:
+            parts += [text[done:start], replacement]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
