@@ -3,8 +3,8 @@
 The model is a trigram model with modified Kneser-Ney smoothing, counted by Spark over all texts.
 It reads the frequent words of a language as themselves and every other word as its shape. So it
 learns how the language is written rather than what its documents say, and no n-gram needs to be
-pruned to bound its size. The texts fall into two halves by a hash, and each half is scored by the
-model of the other, because a model finds any text likely that it has seen.
+pruned to bound its size. The texts fall into two halves, near copies mostly into the same one, and
+each half is scored by the model of the other, because a model finds any text likely that it has seen.
 
 Each language has a band around its median perplexity. Above it lies gibberish or another language,
 and below it lie lists, tables, shouting and other text that is too regular to be prose.
@@ -25,7 +25,7 @@ from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups,
 from gaugelake.llm.kneser_ney import BOUNDARY, UNIFORM, Model, estimate, trigrams
 from gaugelake.llm.text_statistics import FIELDS, text_statistics
 from gaugelake.llm.word_shapes import VOCABULARY_WORDS, shapes, tokens_of
-from gaugelake.llm.words import Words, utf8
+from gaugelake.llm.words import Words, utf8, window_hashes
 from gaugelake.operators.skew import broadcast_if_small
 
 # Rows without a language, and those of rare languages, share the model of this name.
@@ -34,6 +34,7 @@ OTHER_LANGUAGES = ""
 # A language's texts are scored in groups of about this many bytes, each with a copy of the model.
 _GROUP_BYTES = 8 * 1024 * 1024
 _ROW_BYTES = 100
+_SHINGLE_WORDS = 5
 _STEPS_PER_BIT = 128
 _MODEL = "ngram_hashes binary, log_probabilities binary, context_hashes binary, log_backoffs binary"
 _PROFILE = f"doc_id long, fingerprint long, language string, {FIELDS}"
@@ -56,7 +57,7 @@ class QualityRules:
     ratio_above: float = 3.0
     spreads: float = 5.0
     min_language_share: float = 0.001
-    min_word_share: float = 0.0005
+    min_word_share: float = 0.0015
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -122,14 +123,19 @@ def fit_models(profiles: DataFrame) -> DataFrame:
         row = estimate(counts["ngram"].to_numpy(), counts["count"].to_numpy()).to_row()
         return {name: counts[name][:1] for name in ("language", "half")} | {name: [row[name]] for name in row}
 
-    texts = profiles.select("language", "tokens").distinct().withColumn("half", _half())
+    texts = profiles.select("language", "half", "tokens").distinct()
     partial_counts = map_batches(texts, count, "language string, half int, ngram int, count long")
     totals = partial_counts.groupBy("language", "half", "ngram").agg(F.sum("count").alias("count"))
     return map_groups(totals, ["language", "half"], smooth, f"language string, half int, {_MODEL}")
 
 
-def _half() -> Column:
-    return F.pmod(F.hash("tokens"), F.lit(2))
+def _halves(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """For each text, the last bit of the least hash of its shingles, which near copies tend to share."""
+    shingles = window_hashes(hashes, _SHINGLE_WORDS)
+    shingles[words.left_in_text() < _SHINGLE_WORDS] = np.iinfo(np.uint64).max
+    halves, has_words = np.zeros(len(words.counts), np.int32), words.counts > 0
+    halves[has_words] = np.minimum.reduceat(shingles, words.offsets[:-1][has_words]) % 2
+    return halves
 
 
 def _fingerprint() -> Column:
@@ -186,9 +192,10 @@ def _profiles(texts: DataFrame, vocabularies: dict[str, np.ndarray]) -> DataFram
                 own = np.repeat(rows, words.counts)
                 tokens[own] = tokens_of(hashes[own], tokens[own], vocabularies.get(language, ()))
             identity = {name: batch[name] for name in ("doc_id", "fingerprint", "language")}
-            yield identity | text_statistics(words, hashes) | {"tokens": binary_array(tokens, words.offsets)}
+            reading = {"half": _halves(words, hashes), "tokens": binary_array(tokens, words.offsets)}
+            yield identity | text_statistics(words, hashes) | reading
 
-    return map_batches(texts, profile, f"{_PROFILE}, tokens binary")
+    return map_batches(texts, profile, f"{_PROFILE}, half int, tokens binary")
 
 
 def _trigrams_of(token_strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +222,7 @@ def _entropies(profiles: DataFrame, models: DataFrame) -> DataFrame:
     # A row's place in its stored file spreads even the copies of one row, and is the same on a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     dealt = profiles.withColumn("group", place).join(groups, "language")
-    dealt = dealt.withColumns({"group": F.pmod("group", "groups"), "half": 1 - _half()})
+    dealt = dealt.withColumns({"group": F.pmod("group", "groups"), "half": 1 - F.col("half")})
     copies = models.join(groups, "language")
     copies = copies.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
     return map_cogroups(dealt, copies, ["language", "half", "group"], score, f"{_PROFILE}, bits double")
