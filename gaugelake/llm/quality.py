@@ -155,22 +155,35 @@ def _languages_in(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def _vocabularies(texts: DataFrame, min_share: float) -> dict[str, np.ndarray]:
-    """For each language, the sorted hashes of its most frequent words, by exact counts of all words."""
+    """For each language, the sorted hashes of its most frequent words, by exact counts of all words.
+
+    A word counts as often as it occurs in the half that has less of it. So the words of one text do
+    not get in by the number of its copies.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sized(batches):
             for language, rows in _languages_in(batch):
-                hashes = Words(batch["text"].filter(rows)).hashes().view(np.int64)
-                words, counts = np.unique(hashes, return_counts=True)
-                yield {"language": pa.repeat(language, len(words)), "word": words, "count": counts}
-                # The null word counts all words, and so comes first in its language.
-                yield {"language": [language], "word": [None], "count": [len(hashes)]}
-
-    counts = map_batches(texts.select("language", "text"), count, "language string, word long, count long")
+                words = Words(batch["text"].filter(rows))
+                hashes = words.hashes()
+                halves = np.repeat(_halves(words, hashes), words.counts)
+                for half in (0, 1):
+                    distinct, counts = np.unique(hashes[halves == half].view(np.int64), return_counts=True)
+                    # The null word counts all words, and so comes first in its language.
+                    counts = np.append(counts, counts.sum())
+                    yield {
+                        "language": pa.repeat(language, len(counts)),
+                        "word": pa.concat_arrays([pa.array(distinct), pa.nulls(1, pa.int64())]),
+                        "in_first": counts * (1 - half),
+                        "in_second": counts * half,
+                    }
+
+    fields = "language string, word long, in_first long, in_second long"
+    counts = map_batches(texts.select("language", "text"), count, fields)
     by_count = Window.partitionBy("language").orderBy(F.desc("count"), "word")
     frequent = (
         counts.groupBy("language", "word")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.least(F.sum("in_first"), F.sum("in_second")).alias("count"))
         .where(F.col("count") > 1)
         .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= VOCABULARY_WORDS + 1)
