@@ -14,7 +14,7 @@ from gaugelake.plans.catalog import PLANS
 from gaugelake.session import build_session, connector_packages
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.workspace import tidied
-from gaugelake.streaming.catalog import STREAMS
+from gaugelake.streaming.catalog import STREAMS, TOPIC_STREAMS
 from gaugelake.streaming.runner import StreamFailed
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for plan_name, plan in PLANS.items():
             print(f"{plan_name:30}{_summary(plan)}")
     else:
-        spark = build_session(name, settings)
+        spark = build_session(name, settings, _uses_topic(name, options))
         try:
             with tidied(spark):
                 command(Lake(spark, settings), **options)
@@ -69,9 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.stream).add_argument("names", nargs="+", choices=STREAMS)
     add(commands.medallion)
-    add(commands.dashboard).add_argument("--refreshes", type=int, help="default: until interrupted")
+    board = add(commands.dashboard)
+    board.add_argument("--refreshes", type=int, help="default: until interrupted")
+    board.add_argument("--output", help="folder for the three feeds; default: the board path")
 
     add(commands.reprocess)
+    add(commands.reset_gold)
     replay = add(commands.replay)
     replay.add_argument("--into", default="replay", help="prefix of the tables to write")
     start = replay.add_mutually_exclusive_group(required=True)
@@ -81,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     other_bronze = add(commands.import_bronze)
     other_bronze.add_argument("source", help="folder of the other table; it is only read")
     other_bronze.add_argument("--source-format", choices=TABLE_FORMATS, default="delta")
+    add(commands.drop_repeats, by_day=True)
     add(commands.merge_late, by_day=True)
     add(commands.backfill, by_day=True)
     add(commands.reflag)
@@ -121,5 +125,12 @@ def _take_settings(options: dict) -> Settings:
     return Settings.from_env(os.environ, **(every_trigger(trigger) if trigger else {}) | given)
 
 
+def _uses_topic(command: str, options: dict) -> bool:
+    """Whether a command may read or write the topic. The others start without fetching its connector."""
+    if command == "stream":
+        return not TOPIC_STREAMS.isdisjoint(options["names"])
+    return command in ("medallion", "catch-up", "publish") or (command == "query" and not options["data_dir"])
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("%", "%%")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugelake.config import LAYERS
 from gaugelake.functions.clock import on_days
 from gaugelake.jobs import compaction, merge, rebuild
-from gaugelake.jobs.dashboard import BoardState, watch
+from gaugelake.jobs.dashboard import BoardState, Feeds, watch
 from gaugelake.models.catalog import MODELS
 from gaugelake.plans.catalog import PLANS
 from gaugelake.sources import datasets
@@ -21,6 +21,7 @@ from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import DeltaTable
 from gaugelake.streaming.catalog import STREAMS
 from gaugelake.streaming.groups import StreamGroup
+from gaugelake.streaming.progress import ProgressLog
 
 Days = Sequence[date] | None
 
@@ -40,8 +41,9 @@ def stream(lake: Lake, names: Sequence[str]) -> None:
     """Run the named streams until they are drained, interrupted, or one of them fails."""
     if {"gold", "fused"} <= set(names):
         raise ValueError("the gold and fused streams both fill the gold table; choose one")
-    with StreamGroup([start for name, start in STREAMS.items() if name in names], lake) as streams:
-        streams.supervise()
+    starts = [start for name, start in STREAMS.items() if name in names]
+    with ProgressLog(lake) as progress, StreamGroup(starts, lake) as streams:
+        streams.supervise(progress)
 
 
 def medallion(lake: Lake) -> None:
@@ -49,15 +51,15 @@ def medallion(lake: Lake) -> None:
     stream(lake, LAYERS)
 
 
-def dashboard(lake: Lake, refreshes: int | None = None) -> None:
-    """Show the alert board at every refresh."""
+def dashboard(lake: Lake, refreshes: int | None = None, output: str | None = None) -> None:
+    """Write the board's figures, device status and timeline at every refresh, and show the figures."""
     gold = datasets.table(lake.spark, lake, "alert_history")
+    feeds = Feeds(lake.with_settings(board_path=output) if output else lake)
     for board in islice(watch(gold, lake.settings.dashboard_refresh_seconds), refreshes):
         print(board.state.value)
-        if board.state is BoardState.READY:
-            board.figures.show()
-            board.status.orderBy("urgency_rank", "device_id").show()
-            board.recent_timeline.orderBy(F.desc("window_end"), "device_id").show()
+        if board.state is not BoardState.NOT_READY:
+            feeds.publish(board)
+            feeds.tables["figures"].read().show()
 
 
 def reprocess(lake: Lake) -> None:
@@ -65,6 +67,12 @@ def reprocess(lake: Lake) -> None:
     rebuild.reprocess(_bronze(lake), lake)
 
 
+def reset_gold(lake: Lake) -> None:
+    """Empty gold and set its checkpoint aside, so that the gold stream reads all of silver again."""
+    if retired := rebuild.reset_gold(lake):
+        print(retired)
+
+
 def replay(lake: Lake, into: str, since: datetime | None = None, offsets: str | None = None) -> None:
     """Replay bronze from a time or from given offsets into a separate silver table."""
     if since:
@@ -85,6 +93,11 @@ def import_bronze(lake: Lake, source: str, source_format: str) -> None:
     print(merge.starting_offsets(merge.import_bronze(other, lake.bronze, lake)))
 
 
+def drop_repeats(lake: Lake, days: Days = None) -> None:
+    """Reduce the readings that silver holds twice to one."""
+    merge.drop_repeated_readings(lake.silver, days and [day.isoformat() for day in days])
+
+
 def merge_late(lake: Lake, days: Days = None) -> None:
     """Add to silver the readings that it never got, and list the gold windows that went stale."""
     arrivals = _bronze(lake).where(on_days("kafka_timestamp", days))

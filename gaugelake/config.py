@@ -20,7 +20,7 @@ class Settings:
 
     Every field can be set by the environment variable of the same name in upper case. A path
     left empty is placed under `lake_root`. Messages come from Kafka unless `topic_folder` names
-    a Parquet folder that stands in for the topic. A batch limit of 0 means none.
+    a Parquet folder that stands in for the topic.
     """
 
     lake_root: str = "data"
@@ -35,6 +35,7 @@ class Settings:
     bronze_path: str = ""
     silver_path: str = ""
     gold_path: str = ""
+    board_path: str = ""
     devices_path: str = ""
     incidents_path: str = ""
     threshold_changes_path: str = ""
@@ -48,8 +49,6 @@ class Settings:
     gold_trigger: str = "15 seconds"
     monitor_trigger: str = "10 seconds"
     dashboard_refresh_seconds: float = 15.0
-    max_batch_messages: int = 0
-    max_batch_bytes: int = 0
 
     z_threshold: float = DEFAULT_THRESHOLD
     candidate_thresholds: tuple[float, ...] = CANDIDATE_THRESHOLDS
@@ -61,9 +60,8 @@ class Settings:
         for threshold in (self.z_threshold, *self.candidate_thresholds):
             if not 0 < threshold < math.inf:
                 raise ValueError(f"a threshold must be positive and finite: {threshold}")
-        for name in ("watermark_seconds", "max_batch_messages", "max_batch_bytes"):
-            if getattr(self, name) < 0:
-                raise ValueError(f"{name} must not be negative: {getattr(self, name)}")
+        if self.watermark_seconds < 0:
+            raise ValueError(f"watermark_seconds must not be negative: {self.watermark_seconds}")
 
     @classmethod
     def from_env(cls, environment: Mapping[str, str], **overrides: str) -> "Settings":
@@ -81,12 +79,6 @@ class Settings:
         """How far watermarks trail event time, as Spark writes an interval."""
         return f"{self.watermark_seconds} seconds"
 
-    @property
-    def batch_limits(self) -> dict[str, int]:
-        """Source options that cut a backlog into batches: by messages on Kafka, by bytes on tables."""
-        limits = {"maxOffsetsPerTrigger": self.max_batch_messages, "maxBytesPerTrigger": self.max_batch_bytes}
-        return {option: limit for option, limit in limits.items() if limit}
-
     def path(self, table: str) -> str:
         """The folder of a layer or of any other table."""
         return getattr(self, f"{table}_path", "") or f"{self.lake_root}/tables/{table}"

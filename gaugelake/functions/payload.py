@@ -62,7 +62,8 @@ def read_measurement(value: Column) -> Column:
     """A JSON number, or a string that holds a decimal number, NaN or an infinity."""
     unquoted_special = value.isin("NaN", "Infinity", "-Infinity")
     hexadecimal = value.contains("x") | value.contains("X")
-    return F.when(~unquoted_special & ~hexadecimal, value.try_cast("double"))
+    signed_nan = value.contains("-NaN") | value.contains("+NaN")
+    return F.when(~unquoted_special & ~hexadecimal & ~signed_nan, value.try_cast("double"))
 
 
 def read_label(value: Column) -> Column:

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.readings import event_date
-from gaugelake.sources.versioned import VersionedTable
+from gaugelake.sources.staged import StagedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -26,7 +26,7 @@ class DayLayout:
     bytes: int
 
 
-def layout(table: VersionedTable, days: Collection[str] | None = None) -> dict[str, DayLayout]:
+def layout(table: StagedTable, days: Collection[str] | None = None) -> dict[str, DayLayout]:
     """The number and total size of the current data files, for all or some days."""
     return {
         day: DayLayout(
@@ -39,7 +39,7 @@ def layout(table: VersionedTable, days: Collection[str] | None = None) -> dict[s
 
 
 def compact(
-    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, days: Collection[str] | None = None
+    table: StagedTable, target_bytes: int = TARGET_FILE_BYTES, days: Collection[str] | None = None
 ) -> None:
     """Rewrite each of `days`, by default of all, that has more files than its size calls for.
 
@@ -54,15 +54,7 @@ def compact(
     if not wanted:
         return
 
-    # Each output file gets a task of its own. Rows are dealt by where they lay, so copies spread too.
-    first_task = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
-    row_hash = F.hash("_metadata.file_path", "_metadata.row_index")
-    task = _per_day(first_task, table.day()) + F.pmod(row_hash, _per_day(wanted, table.day()))
-
-    def regroup(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("task", task).repartitionById(sum(wanted.values()), "task")
-
-    table.rewrite(list(wanted), regroup, verify_same_rows)
+    table.rewrite(list(wanted), partial(_in_time_ranges, table, wanted), verify_same_rows)
 
 
 def verify_same_rows(old: DataFrame, new: DataFrame) -> None:
@@ -74,7 +66,7 @@ def verify_same_rows(old: DataFrame, new: DataFrame) -> None:
         raise RowsChangedError(f"the rewritten rows differ; their count changed by {rows}")
 
 
-def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_silver(silver: StagedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact silver, and return what it then holds per day and device, with the file counts."""
     before = layout(silver)
     compact(silver, target_bytes)
@@ -96,6 +88,24 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
     )
 
 
+def _in_time_ranges(table: StagedTable, files: dict[str, int], rows: DataFrame) -> DataFrame:
+    """A partition for each file, with one stretch of its day, so that filters on time skip the others."""
+    whole_days = [day for day, count in files.items() if count == 1]
+    # Where a row lay breaks ties, so that even the copies of one row spread over the files.
+    origin = F.hash("_metadata.file_path", "_metadata.row_index")
+    stored_day = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
+    parts = [
+        rows.where(stored_day == day).withColumn("origin", origin).repartitionByRange(count, table.dated_by, "origin")
+        for day, count in files.items()
+        if count > 1
+    ]
+    if whole_days:
+        task = _per_day({day: number for number, day in enumerate(whole_days)}, table.day())
+        small = rows.where(stored_day.isin(whole_days)).withColumn("task", task)
+        parts.append(small.repartitionById(len(whole_days), "task"))
+    return reduce(lambda some, more: some.union(more), (part.select(*rows.columns) for part in parts))
+
+
 def _per_day(numbers: dict[str, int], day: Column) -> Column:
     entries = (F.lit(item) for pair in numbers.items() for item in pair)
     return F.element_at(F.create_map(*entries).cast("map<date,int>"), day)

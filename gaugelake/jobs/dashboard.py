@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugelake.operators import board
+from gaugelake.sources.lake import Lake, StoredTable
 from gaugelake.sources.tables import Table
 from gaugelake.sources.workspace import materialize
 
+FEEDS = ("figures", "status", "timeline")
+
 
 class BoardState(Enum):
     """Whether there is anything to show."""
@@ -22,16 +26,37 @@ class BoardState(Enum):
 
 @dataclass(frozen=True)
 class Board:
-    """Feeds over the same files, so they agree whatever is written meanwhile.
-
-    `recent_timeline` is the end of the `timeline`, for views that need not scan all history.
-    """
+    """Feeds over the same files, so they agree whatever is written meanwhile."""
 
     state: BoardState
     figures: DataFrame
     status: DataFrame
     timeline: DataFrame
-    recent_timeline: DataFrame
+
+
+class Feeds:
+    """The tables `figures`, `status` and `timeline` in the lake's board folder, for any front end."""
+
+    def __init__(self, lake: Lake) -> None:
+        self._lake = lake
+        self.tables: dict[str, StoredTable] = {}
+
+    def publish(self, current: Board) -> None:
+        """Replace each table with its whole feed."""
+        for name in FEEDS:
+            rows, path = getattr(current, name), f"{self._lake.settings.path('board')}/{name}"
+            table = self.tables.setdefault(name, self._lake.table_at(path, rows.schema))
+            table.overwrite(rows)
+            table.remove_own_outdated()
+
+    def read(self) -> DataFrame:
+        """All published rows, with the name of their `feed` and the `window_end` that they speak of."""
+        figures, status, timeline = (self.tables[name].read().withColumn("feed", F.lit(name)) for name in FEEDS)
+        figures = figures.withColumnRenamed("latest_window_end", "window_end")
+        status = status.withColumn("window_end", figures.agg(F.max("window_end")).scalar())
+        leading = ["feed", "window_end", "device_id", "alert_severity"]
+        rows = status.unionByName(timeline, allowMissingColumns=True).unionByName(figures, allowMissingColumns=True)
+        return rows.select(*leading, *(name for name in rows.columns if name not in leading))
 
 
 def refresh(gold: Table) -> Board:
@@ -48,7 +73,6 @@ def refresh(gold: Table) -> Board:
         figures=board.headline_figures(latest),
         status=board.device_status(latest),
         timeline=board.alert_timeline(snapshot.rows),
-        recent_timeline=board.alert_timeline(snapshot.recent),
     )
 
 

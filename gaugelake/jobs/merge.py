@@ -6,6 +6,7 @@ each row came from.
 """
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def starting_offsets(next_offsets: DataFrame) -> str:
     return json.dumps(topics)
 
 
+def drop_repeated_readings(silver: StoredTable, days: Collection[str] | None = None) -> None:
+    """Reduce readings that were stored twice to one, on all or some days."""
+    silver.rewrite(days or silver.days_of(silver.read()), lambda stored: stored.distinct())
+
+
 def merge_late_readings(bronze: DataFrame, silver: StoredTable, lake: Lake) -> DataFrame:
     """Add the readings that silver never got, and return the `stale_windows` that gold now has."""
     return _insert_readings(messages.to_silver(bronze), silver, lake)

@@ -1,5 +1,6 @@
 """Jobs that derive tables afresh: from raw messages, or from stored statistics."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,9 @@ from gaugelake.operators import messages, series, windows
 from gaugelake.operators.delivery import PARTITION
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import OFFSETS, TRACED_SILVER
+from gaugelake.sources.files import Files
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.tables import literal_rows
+from gaugelake.sources.tables import literal_rows, no_rows
 from gaugelake.sources.workspace import materialize
 
 
@@ -18,12 +20,24 @@ def reprocess(bronze: DataFrame, lake: Lake) -> None:
     """Replace silver and gold with what all of `bronze` yields under the streams' own rules.
 
     Nothing is late and no window stays open. Drain and stop the streams first. They go on from
-    their checkpoints, so gold gets its open windows once more; a backfill of that day mends this.
+    their checkpoints, and the gold stream replaces each window that was open when it closes it.
     """
     lake.silver.overwrite(messages.to_silver(bronze))
     lake.gold.overwrite(windows.to_gold(lake.silver.read(), lake.settings.z_threshold))
 
 
+def reset_gold(lake: Lake) -> str | None:
+    """Empty gold and set its stream's checkpoint aside, so that its next start reads all of silver.
+
+    Stop the stream first. No file is deleted; the result is where the checkpoint now lies.
+    """
+    checkpoint = lake.settings.checkpoint("gold").rstrip("/")
+    files, retired = Files(lake.spark, checkpoint), f"{checkpoint}-retired-{uuid.uuid4().hex[:8]}"
+    was_there = files.exists(checkpoint) and files.claim(checkpoint, retired)
+    lake.gold.overwrite(no_rows(lake.spark, lake.gold.schema))
+    return retired if was_there else None
+
+
 def offsets_at(bronze: DataFrame, time: Column) -> DataFrame:
     """Per partition, the lowest offset that arrived at or after `time`."""
     since = bronze.where(F.col("kafka_timestamp") >= time)

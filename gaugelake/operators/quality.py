@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import SECOND, utc_date
+from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.functions.stats import all_of, any_of, is_finite
 from gaugelake.functions.text import tidy_label
 from gaugelake.operators.readings import event_date, window_start
 from gaugelake.operators.skew import look_up
-from gaugelake.operators.windows import window_statistics
+from gaugelake.operators.windows import to_gold
 from gaugelake.schemas import ALERT_SIGNALS, READING_KEY, SIGNALS, SILVER, WINDOW_KEY
 from gaugelake.sources.workspace import materialize
 
 _STATISTICS = ("temp_mean", "temp_std", "vib_mean", "vib_std")
+_FLAGS = ("is_temp_anomaly", "is_vibration_anomaly")
 # Stands in for the missing deviation of a lone reading; no real one is negative.
 _NO_DEVIATION = -1.0
 
@@ -88,47 +90,66 @@ def availability(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def gold_staleness(readings: DataFrame, gold: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Per device and day, how its stored windows compare with what a backfill would write.
+def window_verdicts(
+    readings: DataFrame, gold: DataFrame, threshold: float = DEFAULT_THRESHOLD, tolerance: float = 1e-9
+) -> DataFrame:
+    """Each window's `verdict` on what a backfill would do to it, and the ways in which it is stale.
 
-    A window is `current` if all its stored rows have the statistics of its readings, and `stale`
-    otherwise. It is `missing` with readings but no row, and `unbacked` with a row but no readings.
+    A backfill adds a `missing` window, changes a `stale` one, and leaves alone one that is `current`
+    or `unbacked` by readings. A window is stale if it `is_repeated`, or if any of its rows
+    `has_other_statistics` (beyond rounding), `has_other_flags` or `has_other_severity`.
     """
 
     def filled(windows: DataFrame) -> DataFrame:
         deviations = ("temp_std", "vib_std")
         return windows.withColumns({name: F.coalesce(name, F.lit(_NO_DEVIATION)) for name in deviations})
 
-    computed = filled(window_statistics(readings.select(*READING_KEY, *ALERT_SIGNALS).distinct()))
-    # All rows of a window agree with a number if the least and the greatest of them do.
-    extremes = {name: F.struct(F.min(name).alias("low"), F.max(name).alias("high")) for name in _STATISTICS}
-    stored = (
-        filled(gold)
-        .groupBy(*WINDOW_KEY)
-        .agg(F.struct(*(extremes[name].alias(name) for name in _STATISTICS)).alias("stored"))
-    )
+    def differs(name: str) -> Column:
+        # All rows of a window agree with a value if the least and the greatest of them do.
+        return ~all_of(agrees(F.col(f"{name}_{end}"), name) for end in ("low", "high"))
 
-    def agrees(kept: Column, true: Column) -> Column:
+    def agrees(kept: Column, name: str) -> Column:
+        true = F.col(name)
+        if name not in _STATISTICS:
+            return kept == true
         is_near = F.abs(kept - true) <= tolerance * F.greatest(F.abs(true), F.lit(1.0))
         return (kept == true) | (is_finite(true) & is_near)
 
-    agreements = (
-        agrees(F.col("stored")[name][end], F.col(name)) for name in _STATISTICS for end in ("low", "high")
+    computed = filled(to_gold(readings.select(*READING_KEY, *ALERT_SIGNALS).distinct(), threshold))
+    compared = (*_STATISTICS, *_FLAGS, "alert_severity")
+    stored = (
+        filled(gold)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            F.count("*").alias("stored_rows"),
+            *(F.min(name).alias(f"{name}_low") for name in compared),
+            *(F.max(name).alias(f"{name}_high") for name in compared),
+        )
     )
+    faults = {
+        "is_repeated": F.col("stored_rows") > 1,
+        "has_other_statistics": any_of(map(differs, _STATISTICS)),
+        "has_other_flags": any_of(map(differs, _FLAGS)),
+        "has_other_severity": differs("alert_severity"),
+    }
     verdict = (
-        F.when(F.isnull("stored"), "missing")
+        F.when(F.isnull("stored_rows"), "missing")
         .when(F.isnull("reading_count"), "unbacked")
-        .when(all_of(agreements), "current")
-        .otherwise("stale")
+        .when(any_of(faults.values()), "stale")
+        .otherwise("current")
     )
+    return computed.join(stored, list(WINDOW_KEY), "full").select(
+        *WINDOW_KEY,
+        verdict.alias("verdict"),
+        *(F.coalesce(fault, F.lit(False)).alias(name) for name, fault in faults.items()),
+    )
+
+
+def gold_staleness(readings: DataFrame, gold: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per device and day, the number of windows with each of the `window_verdicts`."""
+    verdicts = ("current", "stale", "missing", "unbacked")
     return (
-        computed.join(stored, list(WINDOW_KEY), "full")
-        .select("device_id", utc_date("window_start").alias("window_date"), verdict.alias("verdict"))
-        .groupBy("device_id", "window_date")
-        .agg(
-            *(
-                F.count_if(F.col("verdict") == name).alias(f"{name}_windows")
-                for name in ("current", "stale", "missing", "unbacked")
-            )
-        )
+        window_verdicts(readings, gold, threshold)
+        .groupBy("device_id", utc_date("window_start").alias("window_date"))
+        .agg(*(F.count_if(F.col("verdict") == name).alias(f"{name}_windows") for name in verdicts))
     )

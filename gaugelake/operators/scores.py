@@ -20,15 +20,18 @@ SCORES = tuple(f"{prefix}_z" for prefix in ALERT_SIGNAL_OF)
 MIN_BASELINE = 10
 
 
-def minute_profiles(readings: DataFrame) -> DataFrame:
+def minute_profiles(readings: DataFrame, may_repeat: bool = True) -> DataFrame:
     """Per device minute of usable readings: each signal's statistics and range, and the labels.
 
-    `spikes` and `calm` count the readings labelled true and false.
+    `spikes` and `calm` count the readings labelled true and false, and `stored_rows` all their copies.
+    Readings that are known to be distinct save a shuffle.
     """
+    rows = finite(readings).select(*READING_KEY, *ALERT_SIGNALS, "injected_anomaly")
+    once = rows.groupBy(*rows.columns).count() if may_repeat else rows.withColumn("count", F.lit(1))
     return (
-        usable(readings, *ALERT_SIGNALS, "injected_anomaly")
-        .groupBy("device_id", window_start())
+        once.groupBy("device_id", window_start())
         .agg(
+            F.sum("count").alias("stored_rows"),
             *signal_statistics(),
             *(F.min(signal).alias(f"{prefix}_min") for prefix, signal in ALERT_SIGNAL_OF.items()),
             *(F.max(signal).alias(f"{prefix}_max") for prefix, signal in ALERT_SIGNAL_OF.items()),
@@ -58,13 +61,12 @@ def strays(readings: DataFrame, above: Column | float, profiles: DataFrame | Non
     """
     profiles = minute_profiles(readings) if profiles is None else profiles
     statistics = (f"{prefix}_{name}" for prefix in ALERT_SIGNAL_OF for name in ("mean", "std"))
-    restless = materialize(
-        profiles.where(minute_peak() > above).select(*WINDOW_KEY, *statistics, F.lit(above).alias("above"))
-    )
+    kept = (*WINDOW_KEY, *statistics, "stored_rows", F.lit(above).alias("above"))
+    restless = materialize(profiles.where(minute_peak() > above).select(*kept))
     rows = finite(readings).select(*READING_KEY, *ALERT_SIGNALS, "injected_anomaly", window_start())
     scores = score_columns(lambda prefix, signal: _minute_score(F.col(signal), prefix))
     return (
-        look_up(rows, restless, WINDOW_KEY)
+        look_up(rows, restless, WINDOW_KEY, counted_in="stored_rows")
         .select(*READING_KEY, *scores, "injected_anomaly", "above")
         .where(peak_score() > F.col("above"))
         .drop("above")

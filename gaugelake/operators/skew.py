@@ -65,6 +65,7 @@ def look_up(
     how: str = "inner",
     max_bytes: int = BROADCAST_BYTES,
     task_rows: int = TASK_ROWS,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join a stored or materialized `table` without sending a hot key's rows to one task.
 
@@ -72,6 +73,8 @@ def look_up(
     a crowded key are dealt over as many salts as they need. Spark's own skew handling would not
     do: it is off in stateful streams, and stands back when an aggregation by the same keys follows.
 
+    If `table` has one row per key and already holds those counts, `counted_in` names their column.
+
     A row's salt follows from its input partition. That also spreads copies of a single row, and
     unlike a random salt it is the same when a lost task is run again.
     """
@@ -84,7 +87,11 @@ def look_up(
         rows, table = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in sides)
     else:
         needed = F.ceil(F.col("count") / task_rows).alias("salts")
-        shares = broadcast_if_small(_crowd_sizes(rows, keys, task_rows).select(*keys, needed))
+        if counted_in:
+            crowds = table.select(*keys, F.col(counted_in).alias("count")).where(F.col("count") > task_rows)
+        else:
+            crowds = _crowd_sizes(rows, keys, task_rows)
+        shares = broadcast_if_small(crowds.select(*keys, needed))
         rows, table = (side.join(shares, keys, "left").fillna({"salts": 1}) for side in sides)
     salted = rows.withColumn("salt", F.pmod("salt", "salts")).drop("salts")
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")

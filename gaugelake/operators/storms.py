@@ -8,7 +8,9 @@ shortcuts avoid it:
   device carries a bit for each of them, so a pair that meets elsewhere can still count them.
 * For grouping, most links are redundant. Devices with the same k alert minutes in a row, or the
   same k most crowded ones, are all linked, which one link each to the least of them records. These
-  links give first groups at linear cost, and the largest in a minute is not joined with itself.
+  links give first groups at linear cost. Only minutes in which several of those groups alert can
+  link them further, and a group's devices with the same such minutes need one of them to be joined.
+  The largest group in a minute is not joined with itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,22 +36,18 @@ def co_alerting(
 ) -> DataFrame:
     """The pairs that share at least `min_shared` alert minutes, with their Jaccard index."""
     ungrouped = {"group": F.col("device_id"), "is_insider": F.lit(False)}
-    joinable = _joinable(_ranked_alerts(gold, devices, min_shared), min_shared).withColumns(ungrouped)
-    return _sharing_pairs(joinable, min_shared, tile)
+    alerts = _ranked(_sited_alerts(gold, devices), min_shared)
+    return _sharing_pairs(_joinable(alerts, min_shared).withColumns(ungrouped), min_shared, tile)
 
 
 def storm_groups(
     gold: DataFrame, devices: DataFrame, min_shared: int = MIN_SHARED, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Each device that co-alerts with another, and the group that such links tie it into."""
-    alerts = _ranked_alerts(gold, devices, min_shared)
+    alerts = _ranked(_sited_alerts(gold, devices), min_shared)
     first_groups = materialize(connected_components(_evident_links(alerts, min_shared), task_rows))
 
-    joinable = (
-        _joinable(alerts, min_shared)
-        .join(first_groups.select(F.col("node").alias("device_id"), "root"), "device_id", "left")
-        .withColumn("group", F.coalesce("root", "device_id"))
-    )
+    joinable = _joinable(_ranked(_delegates(alerts, first_groups, min_shared), min_shared), min_shared)
     largest = (
         joinable.groupBy(*_SITE_MINUTE, "group")
         .count()
@@ -67,6 +65,23 @@ def storm_groups(
     return look_up(groups, sizes, ["group_id"]).select("device_id", "group_id", "group_size", "site")
 
 
+def _delegates(alerts: DataFrame, first_groups: DataFrame, min_shared: int) -> DataFrame:
+    """The alerts in minutes that several groups share, of one device for each `group` and set of them."""
+    roots = first_groups.select(F.col("node").alias("device_id"), "root")
+    grouped = alerts.join(roots, "device_id", "left").withColumn("group", F.coalesce("root", "device_id"))
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    mixed = materialize(grouped.groupBy(*_SITE_MINUTE).agg(is_mixed).where("is_mixed"))
+    return (
+        look_up(grouped, mixed, _SITE_MINUTE)
+        .groupBy("site", "group", "device_id")
+        .agg(F.sort_array(F.collect_list("window_start")).alias("minute_set"))
+        .where(F.size("minute_set") >= min_shared)
+        .groupBy("site", "group", "minute_set")
+        .agg(F.min("device_id").alias("device_id"))
+        .select("device_id", "site", F.explode("minute_set").alias("window_start"), "group")
+    )
+
+
 def _evident_links(alerts: DataFrame, min_shared: int) -> DataFrame:
     """Links (`part`, `node`, `other`) between devices that have a set of minutes in common."""
 
@@ -75,30 +90,36 @@ def _evident_links(alerts: DataFrame, min_shared: int) -> DataFrame:
         return F.sort_array(F.collect_list("window_start").over(following))
 
     busiest = F.when(F.col("place") == 1, next_minutes("place"))
+    names = [f"minute_{place}" for place in range(min_shared)]
     minute_sets = (
         alerts.withColumns({"in_a_row": next_minutes("window_start"), "busiest": busiest})
         .select("site", "device_id", F.explode(F.array("in_a_row", "busiest")).alias("minute_set"))
         .where(F.size("minute_set") == min_shared)
+        .select("site", "device_id", *(F.col("minute_set")[place].alias(name) for place, name in enumerate(names)))
     )
     leaders = (
-        minute_sets.groupBy("site", "minute_set")
+        minute_sets.groupBy("site", *names)
         .agg(F.min("device_id").alias("leader"), F.max("device_id").alias("last"))
         .where(F.col("leader") < F.col("last"))
     )
-    linked = minute_sets.join(materialize(leaders), ["site", "minute_set"])
+    linked = look_up(minute_sets, materialize(leaders), ["site", *names])
     return linked.select("site", "device_id", "leader").distinct().toDF("part", "node", "other")
 
 
-def _ranked_alerts(gold: DataFrame, devices: DataFrame, min_shared: int) -> DataFrame:
-    """The alert minutes of devices that have a site and enough of them.
+def _sited_alerts(gold: DataFrame, devices: DataFrame) -> DataFrame:
+    sites = devices.select("device_id", tidy_label("site").alias("site")).dropna()
+    return alert_minutes(gold).join(sites, "device_id").select("device_id", *_SITE_MINUTE)
+
+
+def _ranked(alerts: DataFrame, min_shared: int) -> DataFrame:
+    """The alert minutes of devices that have enough of them.
 
     `crowd` counts a minute's devices and `place` ranks it among its device's `minutes`, the most
     crowded first. `storm` is its bit, or 0 if it is no storm, and `storms` has all of the device's.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1: {min_shared}")
-    sites = devices.select("device_id", tidy_label("site").alias("site")).dropna()
-    alerts = materialize(alert_minutes(gold).join(sites, "device_id").select("device_id", *_SITE_MINUTE))
+    alerts = materialize(alerts)
     rank, worst_first = F.col("rank"), Window.partitionBy("site").orderBy(F.desc("crowd"), "window_start")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), rank - 1)
     crowds = materialize(

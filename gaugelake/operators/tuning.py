@@ -42,12 +42,15 @@ def rates() -> dict[str, Column]:
     }
 
 
-def sweep(readings: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS) -> DataFrame:
+def sweep(
+    readings: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS, may_repeat: bool = True
+) -> DataFrame:
     """Per threshold, how well the minute-score rule reproduces the labels of the whole fleet.
 
     `readings` are read twice, so they should be stored or materialized.
     """
-    return _confusion_by_threshold(readings, thresholds).withColumns(rates()).drop("f1")
+    counts = _confusion_by_threshold(readings, thresholds, may_repeat=may_repeat)
+    return counts.withColumns(rates()).drop("f1")
 
 
 def best_thresholds(
@@ -90,10 +93,12 @@ def compare_rules(
     )
 
 
-def _confusion_by_threshold(readings: DataFrame, thresholds: Sequence[float], *keys: str) -> DataFrame:
+def _confusion_by_threshold(
+    readings: DataFrame, thresholds: Sequence[float], *keys: str, may_repeat: bool = True
+) -> DataFrame:
     """Flagged readings are counted one by one; the others are what is left of the minutes' labels."""
     thresholds = candidates(thresholds)
-    profiles = materialize(minute_profiles(readings))
+    profiles = materialize(minute_profiles(readings, may_repeat))
     flagged = strays(readings, thresholds[0], profiles).withColumn("peak", peak_score())
     ledger = flagged.unionByName(profiles.select(*keys, "spikes", "calm"), allowMissingColumns=True)
 

@@ -41,7 +41,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """How each threshold meets the spike labels when bronze is replayed. No live table is touched."""
     bronze = datasets.read_for_json(spark, source, "bronze_messages")
-    return tuning.sweep(store(messages.to_silver(bronze)), candidate_thresholds)
+    return tuning.sweep(store(messages.to_silver(bronze)), candidate_thresholds, may_repeat=False)
 
 
 def device_threshold_tuning(

@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.config import NONSTOP
-from gaugelake.functions.clock import SECOND
+from gaugelake.functions.clock import SECOND, shifted
 from gaugelake.functions.rules import DEFAULT_THRESHOLD
+from gaugelake.jobs import compaction, merge, rebuild
 from gaugelake.operators import messages, windows
 from gaugelake.schemas import ALERTS
 from gaugelake.sources import datasets
 from gaugelake.sources.datasets import Source
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming import layers, playback, progress
-from gaugelake.streaming.groups import medallion
+from gaugelake.streaming.groups import GOLD, SILVER, drain, medallion
 
 log = logging.getLogger(__name__)
 
@@ -93,14 +94,13 @@ def medallion_restart_recovery(
     """
     lake = Lake.scratch(spark, "restart-drill", NONSTOP, z_threshold=z_threshold)
     topic = datasets.read_for_json(spark, source, "topic_messages")
-    streams = []
-    for half in playback.in_time_order(topic, "kafka_timestamp", deliveries=2):
-        streams += playback.play([half], medallion, lake).streams
-
-    progress.ProgressLog(lake).record(streams)
-    late = sum(batch["late_rows"] for stream in streams for batch in progress.recent_batches(stream))
-    log.log(logging.WARNING if late else logging.INFO, "%d readings were dropped as late", late)
-    playback.verify_idle_restart(topic.schema, lake)
+    with progress.ProgressLog(lake) as batches:
+        for half in playback.in_time_order(topic, "kafka_timestamp", deliveries=2):
+            streams = playback.play([half], medallion, lake)
+
+    late = batches.table.read().agg(F.zeroifnull(F.sum("late_rows"))).first()[0]
+    log.log(logging.WARNING if late else logging.INFO, "%d rows were dropped as late", late)
+    playback.verify_idle_restart(streams.starts, lake)
     return lake.gold.read().drop("z_threshold")
 
 
@@ -121,11 +121,43 @@ def gold_restart_new_threshold(
     return lake.gold.read().drop("reading_count")
 
 
+def medallion_rebuild_resume(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD, old_threshold: float = 4.0
+) -> DataFrame:
+    """A rebuild drill: the closed gold windows after the streams resumed on tables that were rebuilt."""
+    lake, streams = Lake.scratch(spark, "rebuild-drill", z_threshold=z_threshold), [SILVER, GOLD]
+    lake.bronze.append(datasets.read_for_json(spark, source, "bronze_messages"))
+    drain(streams, lake.with_settings(z_threshold=old_threshold))
+    rebuild.reprocess(lake.bronze.read(), lake)
+    merge.catch_up_bronze(datasets.read_for_json(spark, source, "topic_messages"), lake.bronze, lake)
+    drain(streams, lake)
+    playback.verify_idle_restart(streams, lake)
+
+    watermark = shifted(F.max("event_time"), -lake.settings.watermark_seconds * SECOND)
+    is_closed = F.col("window_end") <= lake.silver.snapshot().recent.agg(watermark).scalar()
+    return lake.gold.read().where(is_closed).drop("z_threshold")
+
+
+def gold_checkpoint_reset(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """A reset drill: the gold table after its stream began anew on a repaired and compacted silver."""
+    lake = Lake.scratch(spark, "reset-drill", z_threshold=z_threshold)
+    lake.silver.append(datasets.read(spark, source, "sensor_readings"))
+    drain([GOLD], lake)
+    merge.drop_repeated_readings(lake.silver)
+    merge.merge_late_readings(datasets.read_for_json(spark, source, "bronze_messages"), lake.silver, lake)
+    compaction.compact(lake.silver)
+    rebuild.reset_gold(lake)
+    drain([GOLD], lake)
+    playback.verify_idle_restart([GOLD], lake)
+    return lake.gold.read().drop("z_threshold")
+
+
 def stream_progress_report(spark: SparkSession, source: Source) -> DataFrame:
     """What every batch of the three streams did while the topic was played in order of arrival."""
     lake = Lake.scratch(spark, "progress", NONSTOP)
     topic = datasets.read_for_json(spark, source, "topic_messages")
-    run = playback.play(playback.in_time_order(topic, "kafka_timestamp"), medallion, lake)
-    batches = progress.ProgressLog(lake)
-    batches.record(run.streams)
+    with progress.ProgressLog(lake) as batches:
+        playback.play(playback.in_time_order(topic, "kafka_timestamp"), medallion, lake)
     return progress.with_hindsight_backlog(batches.table.read())

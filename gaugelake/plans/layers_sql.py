@@ -8,6 +8,7 @@ from gaugelake.plans.shared_sql import (
     POSITION,
     TOPIC_AS_BRONZE,
     gold,
+    parsing,
 )
 
 SILVER_READINGS = f"WITH {PARSED_BRONZE} SELECT {FIELDS} FROM winners"
@@ -60,3 +61,27 @@ SELECT {ALERT_COLUMNS}, 4
 FROM {gold("sensor_readings", "4")} ANTI JOIN first_run USING (device_id, window_start)
 WHERE is_closed
 """
+
+MEDALLION_REBUILD_RESUME = f"""
+WITH bronze AS (
+    SELECT *, false AS is_added FROM bronze_messages
+    UNION ALL
+    SELECT *, true FROM {TOPIC_AS_BRONZE} ANTI JOIN bronze_messages USING ({POSITION})),
+{parsing("bronze")},
+silver AS (
+    SELECT * FROM valid
+    WHERE NOT is_added OR event_time + INTERVAL 5 MINUTE > (
+        SELECT coalesce(date_trunc('millisecond', max(event_time)), '-infinity') FROM valid WHERE NOT is_added)
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id, event_time ORDER BY is_added, kafka_timestamp, {POSITION}) = 1)
+SELECT {ALERT_COLUMNS}, reading_count FROM {gold("silver")} WHERE is_closed
+"""
+
+GOLD_CHECKPOINT_RESET = f"""
+WITH {PARSED_BRONZE},
+silver AS (
+    SELECT DISTINCT * FROM sensor_readings
+    UNION ALL
+    SELECT {FIELDS} FROM winners ANTI JOIN sensor_readings USING (device_id, event_time))
+SELECT {ALERT_COLUMNS}, reading_count FROM {gold("silver")} WHERE is_closed
+"""

@@ -1,7 +1,9 @@
 """Audits of the stored tables, alone and against each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.operators import quality
 from gaugelake.sources import datasets
 from gaugelake.sources.datasets import Source
@@ -24,7 +26,20 @@ def device_availability(spark: SparkSession, source: Source) -> DataFrame:
     return quality.availability(readings, datasets.read(spark, source, "devices"))
 
 
-def gold_staleness_audit(spark: SparkSession, source: Source) -> DataFrame:
+def gold_staleness_audit(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Which days of gold need a backfill, because windows are missing or disagree with silver."""
     readings = datasets.read(spark, source, "sensor_readings")
-    return quality.gold_staleness(readings, datasets.read(spark, source, "alert_history"))
+    return quality.gold_staleness(readings, datasets.read(spark, source, "alert_history"), z_threshold)
+
+
+def stored_window_audit(
+    spark: SparkSession, source: Source, z_threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Which windows of a stored stretch of gold disagree with silver, and in what."""
+    stored = datasets.read(spark, source, "stored_windows")
+    first, end = (stored.agg(bound).scalar() for bound in (F.min("window_start"), F.max("window_end")))
+    is_covered = (F.col("event_time") >= first) & (F.col("event_time") < end)
+    readings = datasets.read(spark, source, "sensor_readings").where(is_covered)
+    return quality.window_verdicts(readings, stored, z_threshold)

@@ -6,7 +6,27 @@ from gaugelake.plans.shared_sql import gold, minute, utc_date
 def _agrees(name: str) -> str:
     kept, true = f"stored.{name}", f"computed.{name}"
     return f"""({kept} IS NOT DISTINCT FROM {true} OR coalesce(
-        isfinite({true}) AND abs({kept} - {true}) <= 1e-6 * greatest(abs({true}), 1), false))"""
+        isfinite({true}) AND abs({kept} - {true}) <= 1e-9 * greatest(abs({true}), 1), false))"""
+
+
+def _verdicts(readings: str, windows: str) -> str:
+    statistics = " AND ".join(map(_agrees, ["temp_mean", "temp_std", "vib_mean", "vib_std"]))
+    flags = " OR ".join(f"stored.{name} <> computed.{name}" for name in ("is_temp_anomaly", "is_vibration_anomaly"))
+    return f"""(
+    SELECT device_id, window_start, CASE
+        WHEN stored_rows = 0 THEN 'missing' WHEN NOT is_backed THEN 'unbacked'
+        WHEN is_repeated OR has_other_statistics OR has_other_flags OR has_other_severity THEN 'stale'
+        ELSE 'current' END AS verdict,
+        is_repeated, has_other_statistics, has_other_flags, has_other_severity
+    FROM (
+        SELECT device_id, window_start, count(stored.window_end) AS stored_rows,
+            count(computed.window_end) > 0 AS is_backed, count(stored.window_end) > 1 AS is_repeated,
+            count(*) FILTER (stored.window_end = computed.window_end AND NOT ({statistics})) > 0
+                AS has_other_statistics,
+            count(*) FILTER ({flags}) > 0 AS has_other_flags,
+            count(*) FILTER (stored.alert_severity <> computed.alert_severity) > 0 AS has_other_severity
+        FROM {gold(readings)} computed FULL JOIN {windows} stored USING (device_id, window_start)
+        GROUP BY device_id, window_start))"""
 
 
 SILVER_QUALITY_PROFILE = f"""
@@ -50,20 +70,19 @@ FROM devices JOIN minutes USING (line_id) GROUP BY ALL
 """
 
 GOLD_STALENESS_AUDIT = f"""
-WITH once AS (SELECT DISTINCT * FROM sensor_readings),
-verdicts AS (
-    SELECT device_id, window_start, CASE
-        WHEN count(stored.window_end) = 0 THEN 'missing'
-        WHEN count(computed.window_end) = 0 THEN 'unbacked'
-        WHEN bool_and({" AND ".join(map(_agrees, ["temp_mean", "temp_std", "vib_mean", "vib_std"]))})
-            THEN 'current'
-        ELSE 'stale' END AS verdict
-    FROM {gold("once")} computed FULL JOIN alert_history stored USING (device_id, window_start)
-    GROUP BY device_id, window_start)
+WITH once AS (SELECT DISTINCT * FROM sensor_readings)
 SELECT device_id, {utc_date("window_start")} AS window_date,
     count(*) FILTER (verdict = 'current') AS current_windows,
     count(*) FILTER (verdict = 'stale') AS stale_windows,
     count(*) FILTER (verdict = 'missing') AS missing_windows,
     count(*) FILTER (verdict = 'unbacked') AS unbacked_windows
-FROM verdicts GROUP BY ALL
+FROM {_verdicts("once", "alert_history")} GROUP BY ALL
+"""
+
+STORED_WINDOW_AUDIT = f"""
+WITH covered AS (
+    SELECT DISTINCT * FROM sensor_readings
+    WHERE event_time >= (SELECT min(window_start) FROM stored_windows)
+        AND event_time < (SELECT max(window_end) FROM stored_windows))
+SELECT * FROM {_verdicts("covered", "stored_windows")}
 """

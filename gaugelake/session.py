@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from gaugelake.config import Settings
 
 # The Delta Lake release that is built for each Spark line.
-DELTA_RELEASES = {"4.0": "4.0.0", "4.1": "4.1.0"}
+DELTA_RELEASES = {"4.1": "4.1.0"}
 SCALA_VERSION = "2.13"
 
 DELTA_CONF = {
@@ -24,7 +24,9 @@ SESSION_CONF = {
 }
 
 
-def connector_packages(settings: Settings, spark_version: str = pyspark.__version__) -> list[str]:
+def connector_packages(
+    settings: Settings, spark_version: str = pyspark.__version__, uses_topic: bool = True
+) -> list[str]:
     """Maven coordinates for `spark-submit --packages`; none if all data lies in Parquet folders.
 
     `spark_extra_packages` takes their place, for a Spark build that needs other releases.
@@ -32,7 +34,7 @@ def connector_packages(settings: Settings, spark_version: str = pyspark.__versio
     if settings.spark_extra_packages:
         return settings.spark_extra_packages.split(",")
     packages = []
-    if not settings.topic_folder:
+    if uses_topic and not settings.topic_folder:
         packages.append(f"org.apache.spark:spark-sql-kafka-0-10_{SCALA_VERSION}:{spark_version}")
     if settings.table_format == "delta":
         line = ".".join(spark_version.split(".")[:2])
@@ -42,7 +44,18 @@ def connector_packages(settings: Settings, spark_version: str = pyspark.__versio
     return packages
 
 
-def build_session(name: str, settings: Settings) -> SparkSession:
-    """A session for one job. Master, memory and shuffle width are left to `spark-submit`."""
+def session_conf(settings: Settings, uses_topic: bool = True) -> dict[str, str]:
+    """What a session needs for these settings, the connector packages included.
+
+    Under `spark-submit` the JVM is already running, so there they must be given as `--packages`.
+    """
     conf = SESSION_CONF | (DELTA_CONF if settings.table_format == "delta" else {})
+    if packages := connector_packages(settings, uses_topic=uses_topic):
+        conf["spark.jars.packages"] = ",".join(packages)
+    return conf
+
+
+def build_session(name: str, settings: Settings, uses_topic: bool = True) -> SparkSession:
+    """A session for one job. Master, memory and shuffle width are left to `spark-submit`."""
+    conf = session_conf(settings, uses_topic)
     return SparkSession.builder.appName(f"gaugelake-{name}").config(map=conf).getOrCreate()

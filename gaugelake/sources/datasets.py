@@ -16,11 +16,17 @@ SCHEMAS = {
     "bronze_messages": schemas.BRONZE,
     "sensor_readings": schemas.SILVER,
     "alert_history": schemas.ALERTS,
+    "stored_windows": schemas.ALERTS,
     "devices": schemas.DEVICES,
     "incidents": schemas.INCIDENTS,
     "threshold_changes": schemas.THRESHOLD_CHANGES,
 }
-_LAYER_OF = {"bronze_messages": "bronze", "sensor_readings": "silver", "alert_history": "gold"}
+_LAYER_OF = {
+    "bronze_messages": "bronze",
+    "sensor_readings": "silver",
+    "alert_history": "gold",
+    "stored_windows": "gold",
+}
 
 # From this many bytes per core on, a table has enough row groups to keep every core busy.
 _SPLITTABLE_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -40,9 +46,9 @@ def read(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return table(spark, source, name).read().select(*SCHEMAS[name].names)
 
 
-def read_stream(spark: SparkSession, source: Source, name: str, **options: int) -> DataFrame:
+def read_stream(spark: SparkSession, source: Source, name: str, checkpoint: str | None = None) -> DataFrame:
     """A table's rows as the backlog of a stream, and then all that are appended."""
-    return table(spark, source, name).read_stream(**options)
+    return table(spark, source, name).read_stream(checkpoint)
 
 
 def read_for_json(spark: SparkSession, source: Source, name: str) -> DataFrame:

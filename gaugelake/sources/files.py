@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._arrays = getattr(self._gateway.jvm, "org.apache.commons.lang3.ArrayUtils")
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path
         self._system = self._path(location).getFileSystem(self._conf)
@@ -37,9 +39,23 @@ class Files:
         """The sorted names in a folder, without hidden ones; none if it is missing."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        names = (path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._path(folder))))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The qualified paths that match a pattern with wildcards."""
+        return self._paths(self._system.globStatus(self._path(pattern)))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file."""
+        with closing(self._system.create(self._path(path), False)) as file:
+            file.write(bytearray(text.encode()))
+
     def size(self, path: str) -> int:
         """The bytes stored at or below `path`."""
         if not self.exists(path):
@@ -56,6 +72,7 @@ class Files:
 
     def claim(self, source: str, target: str) -> bool:
         """Rename `source` to `target` in one step; false if `target` is taken."""
+        self.make_folder(target.rpartition("/")[0])
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)
         no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
         try:
@@ -65,3 +82,8 @@ class Files:
                 return False
             raise
         return True
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one call however many they are."""
+        listed = self._arrays.toString(self._hadoop.FileUtil.stat2Paths(entries))[1:-1]
+        return re.split(r",(?=[\w+.-]+:/)", listed) if listed else []

@@ -1,6 +1,5 @@
 """The topic and the tables of one deployment."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -9,14 +8,13 @@ from pyspark.sql import types as T
 
 from gaugelake import schemas
 from gaugelake.config import DRAIN, LAYERS, Settings, every_trigger
-from gaugelake.sources.keyed import KeyedDeltaTable, KeyedTable
 from gaugelake.sources.memory import Memory
+from gaugelake.sources.staged import AREAS, StagedTable
 from gaugelake.sources.tables import DeltaTable, Table
 from gaugelake.sources.topic import FolderTopic, KafkaTopic
-from gaugelake.sources.versioned import VersionedTable
 from gaugelake.sources.workspace import new_folder
 
-StoredTable = VersionedTable | DeltaTable
+StoredTable = StagedTable | DeltaTable
 
 
 @dataclass(frozen=True)
@@ -66,16 +64,19 @@ class Lake:
 
     def table(self, name: str, schema: T.StructType, dated_by: str | None = None) -> StoredTable:
         """A table that both streams and repair jobs may write."""
-        kind = DeltaTable if self._is_delta else VersionedTable
-        return kind(self.spark, self.settings.path(name), schema, dated_by)
+        return self.table_at(self.settings.path(name), schema, dated_by)
+
+    def table_at(self, path: str, schema: T.StructType, dated_by: str | None = None) -> StoredTable:
+        """The same in any folder."""
+        return (DeltaTable if self._is_delta else StagedTable)(self.spark, path, schema, dated_by)
 
     def input_table(self, name: str, schema: T.StructType) -> Table:
         """A table to read. It may also be a plain Parquet file or folder that was written elsewhere."""
         plain = Table(self.spark, self.settings.path(name), schema)
         names = plain.files.names(plain.path)
-        has_commits = all(map(str.isdigit, names)) if names else name in LAYERS
+        is_staged = set(names) <= set(AREAS) if names else name in LAYERS
         is_delta = plain.files.exists(f"{plain.path}/_delta_log")
-        if not (has_commits or is_delta):
+        if not (is_staged or is_delta):
             return plain
         # A reader that starts first may have to create a layer, and must do so as its writer would.
         return getattr(self, name) if name in LAYERS else self.table(name, schema)
@@ -93,13 +94,6 @@ class Lake:
             raise FileNotFoundError(f"nothing has been saved at {table.path}")
         return table.read()
 
-    def keyed_table(
-        self, name: str, schema: T.StructType, keys: Sequence[str], dated_by: str | None = None
-    ) -> KeyedTable | KeyedDeltaTable:
-        """A table that a stream upserts into."""
-        kind = KeyedDeltaTable if self._is_delta else KeyedTable
-        return kind(self.spark, self.settings.path(name), schema, keys, dated_by)
-
     def sink_table(self, name: str, schema: T.StructType) -> Table:
         """A table that only one stream appends to, through Spark's own sink."""
         kind = DeltaTable if self._is_delta else Table

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugelake.functions.clock import utc_date
+from gaugelake.schemas import TIMESTAMP, schema
 from gaugelake.sources.files import Files, escape_glob
 from gaugelake.sources.workspace import cached
 
+# Spark's `window` function gives the bounds of a window as one struct.
+_WINDOW = T.StructField("window", schema(start=TIMESTAMP, end=TIMESTAMP))
+_BOUNDS = {"window_start": "window.start", "window_end": "window.end"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -72,21 +77,43 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not show in the result."""
-        rows = self.spark.read.schema(self.schema).parquet(escape_glob(self.path))
-        return rows.select(*self.schema.names)
+        return self._declared(self.spark.read.schema(self._stored_schema()).parquet(escape_glob(self.path)))
 
     def snapshot(self) -> Snapshot:
         """The rows stored now; none if the table is missing. Any of them may be the newest."""
         rows = self.read() if self.exists() else no_rows(self.spark, self.schema)
         return Snapshot(rows, rows)
 
-    def read_stream(self, **options: str | int) -> DataFrame:
-        """The rows stored now as one backlog, then all that are appended."""
+    def read_stream(self, checkpoint: str | None = None) -> DataFrame:
+        """The rows stored now as one backlog, then all that are appended.
+
+        `checkpoint` is that of the stream, for tables that must note where it began.
+        """
         # A file stream insists on a folder, unless its path is a pattern.
         folder, slash, name = escape_glob(self.path).rpartition("/")
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = self.spark.readStream.schema(self._stored_schema())
         is_file = self.files.names(self.path) == [name]
-        return reader.parquet(folder + slash + (f"{{{name}}}" if is_file else name))
+        return self._declared(reader.parquet(folder + slash + (f"{{{name}}}" if is_file else name)))
+
+    def _stored_schema(self) -> T.StructType:
+        """The declared schema, but with one `window` struct for the bounds if the files have it so.
+
+        Spark reads a missing column as nulls, so windows that lack one are refused and not taken for none.
+        """
+        if not _BOUNDS.keys() <= set(self.schema.names) or not self.files.names(self.path):
+            return self.schema
+        stored = self.spark.read.parquet(escape_glob(self.path)).columns
+        fields = list(self.schema)
+        if "window" in stored and "window_end" not in stored:
+            fields = [*(field for field in fields if field.name not in _BOUNDS), _WINDOW]
+        if missing := [field.name for field in fields if field.name not in stored]:
+            raise ValueError(f"{self.path} lacks the columns {missing}")
+        return T.StructType(fields)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        is_nested = "window" in rows.columns and "window_end" not in rows.columns
+        bounds = {name: F.col(source) for name, source in _BOUNDS.items()} if is_nested else {}
+        return rows.withColumns(bounds).select(*self.schema.names)
 
 
 class DatedTable(Table):
@@ -101,6 +128,9 @@ class DatedTable(Table):
     def create(self) -> None:
         """Set the table up if its format needs that, before a writer and a reader race to."""
 
+    def remove_own_outdated(self) -> None:
+        """Free what this object wrote and has long replaced, unless the format has its own way to."""
+
     def day(self) -> Column:
         """The partition of a row. An undated table has just one."""
         return (utc_date(self.dated_by) if self.dated_by else F.lit("undated")).alias("day")
@@ -140,19 +170,19 @@ class DeltaTable(DatedTable):
         version = self.spark.sql(f"DESCRIBE HISTORY {self._name} LIMIT 1").first().version
         return self._load(days, versionAsOf=version)
 
-    def read_stream(self, **options: str | int) -> DataFrame:
+    def read_stream(self, checkpoint: str | None = None) -> DataFrame:
         """The rows stored now, then those appended; a compaction or rebuild feeds nothing again."""
         self.create()
-        reader = self.spark.readStream.format(self.format).options(skipChangeCommits=True, **options)
-        return reader.load(self.path).select(*self.schema.names)
+        reader = self.spark.readStream.format(self.format).options(skipChangeCommits=True)
+        return self._declared(reader.load(self.path))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
         self._save(rows, "append", batch)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._save(rows, "overwrite", batch)
+        self._save(rows, "overwrite", None)
 
     def rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `days` with what `change` makes of them.
@@ -164,8 +194,8 @@ class DeltaTable(DatedTable):
             writer = self._writer(change(self._load(days)), in_time_order=True)
             writer.option("replaceWhere", _among("day", days)).mode("overwrite").save(self.path)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Update the stored rows that share their keys with one of `rows`, and insert the rest."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        """Put `rows` in place of the stored ones with their keys. Merging a batch twice changes nothing."""
         self.create()
         with cached(rows):
             if days := self.days_of(rows):
@@ -186,7 +216,7 @@ class DeltaTable(DatedTable):
         rows = self.spark.read.load(self.path, self.format, **options)
         if days is not None:
             rows = rows.where(F.col("day").isin(list(days)))
-        return rows.select(*self.schema.names)
+        return self._declared(rows)
 
     def _save(self, rows: DataFrame, mode: str, batch: Batch | None) -> None:
         once = {"txnAppId": batch.stream_id, "txnVersion": batch.number} if batch else {}

@@ -1,14 +1,16 @@
 """The message topic: Kafka, or a Parquet folder that stands in for it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.operators.messages import with_message
-from gaugelake.operators.skew import running_count
+from gaugelake.operators.skew import TASK_ROWS, running_count
 from gaugelake.schemas import TOPIC
 from gaugelake.sources.tables import Table, no_rows
+from gaugelake.sources.workspace import store
 
 # The columns of Spark's Kafka source, in the order of the topic's declared schema.
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
@@ -22,6 +24,19 @@ def from_kafka_rows(records: DataFrame) -> DataFrame:
     return records.select(*KAFKA_COLUMNS).toDF(*TOPIC.names)
 
 
+def sending_turns(readings: DataFrame, turn_rows: int = TASK_ROWS) -> Iterator[DataFrame]:
+    """Readings as Kafka records, in turns that are to be sent one after the other.
+
+    Kafka keeps order only within one producer, so a device is sent by one task at a time. Only that
+    is serial: many tasks sort and encode a busy device, and a turn has `turn_rows` of it at most.
+    """
+    numbered = with_message(running_count(readings, ["device_id"], "event_time"))
+    records = store(numbered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "place"))
+    for first in range(0, records.agg(F.zeroifnull(F.max("place") + 1)).first()[0], turn_rows):
+        turn = records.where(F.col("place").between(first, first + turn_rows - 1))
+        yield turn.repartition("key").sortWithinPartitions("place").drop("place")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs the packages from `gaugelake.session.connector_packages`."""
@@ -48,20 +63,15 @@ class KafkaTopic:
         """The messages that the topic still holds."""
         return from_kafka_rows(self.spark.read.load(format="kafka", **self.read_options()))
 
-    def read_stream(self, **options: str | int) -> DataFrame:
+    def read_stream(self, checkpoint: str | None = None) -> DataFrame:
         """The messages from the starting offsets on."""
-        options = self.read_options() | options
-        return from_kafka_rows(self.spark.readStream.load(format="kafka", **options))
+        return from_kafka_rows(self.spark.readStream.load(format="kafka", **self.read_options()))
 
     def publish(self, readings: DataFrame) -> None:
-        """Send readings as keyed JSON, each device's in the order of event time.
-
-        Kafka keeps order only within one producer, so a device has to be sent by a single task.
-        """
-        ordered = with_message(readings.repartition("device_id").sortWithinPartitions("event_time"))
-        records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        """Send readings as keyed JSON, each device's in the order of event time."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        records.write.save(format="kafka", **options)
+        for records in sending_turns(readings):
+            records.write.save(format="kafka", **options)
 
 
 class FolderTopic(Table):
@@ -72,9 +82,9 @@ class FolderTopic(Table):
         self.name = name
         self.starting_offsets = starting_offsets
 
-    def read_stream(self, **options: str | int) -> DataFrame:
+    def read_stream(self, checkpoint: str | None = None) -> DataFrame:
         """The messages from the starting offsets on; a partition without one is read whole."""
-        messages = super().read_stream(**options)
+        messages = super().read_stream()
         if self.starting_offsets == EARLIEST:
             return messages
         starts = F.from_json(F.lit(self.starting_offsets), _OFFSETS_BY_TOPIC, {"mode": "FAILFAST"})

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from gaugelake.sources import datasets
 from gaugelake.sources.lake import Lake
-from gaugelake.streaming import layers, monitors
-from gaugelake.streaming.groups import GOLD, SILVER, Start, reading
+from gaugelake.streaming import evidence, layers, monitors
+from gaugelake.streaming.groups import Start, reading
 from gaugelake.streaming.notifications import start_notifications
 from gaugelake.streaming.online_detector import start_online_detector
 from gaugelake.streaming.reading_alerts import start_reading_alerts
@@ -18,8 +18,10 @@ def _limit_breaches(readings: DataFrame, lake: Lake) -> Stream:
 
 
 def _incident_evidence(readings: DataFrame, lake: Lake) -> Stream:
-    tickets = datasets.read_stream(lake.spark, lake, "incidents")
-    return monitors.start_incident_evidence(readings, lake, tickets)
+    notes = f"{lake.settings.checkpoint(evidence.NAME)}/incidents"
+    tickets = datasets.read_stream(lake.spark, lake, "incidents", notes)
+    silver = datasets.table(lake.spark, lake, "sensor_readings")
+    return evidence.start_incident_evidence(readings, lake, tickets, silver.read)
 
 
 def _online_detector(readings: DataFrame, lake: Lake) -> Stream:
@@ -27,21 +29,23 @@ def _online_detector(readings: DataFrame, lake: Lake) -> Stream:
 
 
 # In the order in which data flows, so that a selection of them can be drained one after another.
-STREAMS: dict[str, Start] = {
-    "bronze": reading(layers.start_bronze, "topic_messages"),
-    "silences": reading(start_silences, "topic_messages"),
-    "ingest_latency": reading(monitors.start_ingest_latency, "topic_messages"),
-    "silver": SILVER,
-    "dead_letters": reading(layers.start_dead_letters, "bronze_messages"),
-    "fused": reading(layers.start_fused, "bronze_messages"),
-    "gold": GOLD,
-    "live_gold": reading(layers.start_live_gold, "sensor_readings"),
-    "reading_alerts": reading(start_reading_alerts, "sensor_readings"),
-    "sliding_baselines": reading(monitors.start_sliding_baselines, "sensor_readings"),
-    "sessions": reading(monitors.start_sessions, "sensor_readings"),
-    "device_states": reading(monitors.start_device_states, "sensor_readings"),
-    "limit_breaches": reading(_limit_breaches, "sensor_readings"),
-    "incident_evidence": reading(_incident_evidence, "sensor_readings"),
-    "online_detector": reading(_online_detector, "sensor_readings"),
-    "notifications": reading(start_notifications, "alert_history"),
+_WIRING = {
+    "bronze": (layers.start_bronze, "topic_messages"),
+    "silences": (start_silences, "topic_messages"),
+    "ingest_latency": (monitors.start_ingest_latency, "topic_messages"),
+    "silver": (layers.start_silver, "bronze_messages"),
+    "dead_letters": (layers.start_dead_letters, "bronze_messages"),
+    "fused": (layers.start_fused, "bronze_messages"),
+    "gold": (layers.start_gold, "sensor_readings"),
+    "live_gold": (layers.start_live_gold, "sensor_readings"),
+    "reading_alerts": (start_reading_alerts, "sensor_readings"),
+    "sliding_baselines": (monitors.start_sliding_baselines, "sensor_readings"),
+    "sessions": (monitors.start_sessions, "sensor_readings"),
+    "device_states": (monitors.start_device_states, "sensor_readings"),
+    "limit_breaches": (_limit_breaches, "sensor_readings"),
+    "incident_evidence": (_incident_evidence, "sensor_readings"),
+    "online_detector": (_online_detector, "sensor_readings"),
+    "notifications": (start_notifications, "alert_history"),
 }
+STREAMS: dict[str, Start] = {name: reading(name, start, table) for name, (start, table) in _WIRING.items()}
+TOPIC_STREAMS = frozenset(name for name, (_, table) in _WIRING.items() if table == "topic_messages")

@@ -8,27 +8,45 @@ forgets a reading when the watermark has passed it, and drops what comes later.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import SECOND, instant
+from gaugelake.functions.clock import DAY, shifted
 from gaugelake.operators import messages
 from gaugelake.operators.readings import finite
 from gaugelake.schemas import READING_KEY
 
 STATE_KEY = ("event_time", "device_id", "watermark_time")
+# Whole days that take the year 1 past 1970, so that shifted times keep their minutes.
+_EPOCH_SHIFT = 719_200 * DAY
+# The messages of one reading are counted exactly if they came in no more batches than this.
+_COUNTED_BATCHES = 256
 
 
-def watermarked(readings: DataFrame, delay: str) -> DataFrame:
-    """Add `watermark_time`, a watermarked copy of the event time that is never at or before 1970.
+def watermarked(rows: DataFrame, delay: str, time: str = "event_time") -> DataFrame:
+    """Add `watermark_time`, a watermarked copy of `time` that is shifted into the future.
 
-    Spark's watermark starts there, and would drop the readings of a reset clock even from a
+    Spark's watermark starts in 1970, and would drop the readings of a reset clock even from a
     backlog in which nothing is late.
     """
-    time = F.greatest("event_time", instant(SECOND))
-    return readings.withColumn("watermark_time", time).withWatermark("watermark_time", delay)
+    return rows.withColumn("watermark_time", shifted(time, _EPOCH_SHIFT)).withWatermark("watermark_time", delay)
+
+
+def true_time(watermark_time: Column | str) -> Column:
+    """The time that a `watermark_time` stands for."""
+    return shifted(watermark_time, -_EPOCH_SHIFT)
 
 
 def winners_on_arrival(valid: DataFrame, delay: str) -> DataFrame:
-    """Each reading's earliest message, in the batch that first brings one. Needs update mode."""
-    return messages.first_deliveries(_stamped(valid, delay), keys=STATE_KEY, is_new=_is_new()).where("is_new")
+    """Each reading's earliest message, in the batch that first brings one. Needs update mode.
+
+    Spark counts late rows only after copies were folded. So each batch observes the messages that were
+    `offered` to the state and those that it `absorbed`; the others were late.
+    """
+    offered = _stamped(valid.observe("offered", F.count("*").alias("rows")), delay)
+    by_batch = F.histogram_numeric(F.unix_millis("batch_time").cast("double"), F.lit(_COUNTED_BATCHES))
+    changed = messages.first_deliveries(offered, keys=STATE_KEY, is_new=_is_new(), by_batch=by_batch)
+    latest = F.filter("by_batch", lambda bar: bar["x"] > F.array_max("by_batch.x") - 0.5)
+    fresh = F.aggregate(latest, F.lit(0.0), lambda total, bar: total + bar["y"]).cast("long")
+    counted = changed.observe("absorbed", F.zeroifnull(F.sum(fresh)).alias("rows"))
+    return counted.where("is_new").drop("by_batch")
 
 
 def usable_on_arrival(readings: DataFrame, delay: str, *columns: str) -> DataFrame:
@@ -44,8 +62,7 @@ def usable_on_arrival(readings: DataFrame, delay: str, *columns: str) -> DataFra
 
 def usable_behind_watermark(readings: DataFrame, delay: str, *columns: str) -> DataFrame:
     """The same in append mode, once the watermark passes it: just in time for the windows it closes."""
-    timed = finite(readings).withWatermark("event_time", delay)
-    return timed.groupBy(*READING_KEY).agg(*_shared_values(columns))
+    return watermarked(finite(readings), delay).groupBy(*STATE_KEY).agg(*_shared_values(columns))
 
 
 def _stamped(readings: DataFrame, delay: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """The streams that fill bronze, silver and gold, and their variants."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import SECOND, shifted
 from gaugelake.operators import messages, windows
 from gaugelake.schemas import TRACED_SILVER, WINDOW_KEY
 from gaugelake.sources.lake import Lake, StoredTable
-from gaugelake.sources.tables import Batch
+from gaugelake.sources.tables import Batch, DeltaTable
 from gaugelake.sources.workspace import cached
 from gaugelake.streaming.dedup import STATE_KEY, watermarked, winners_on_arrival
-from gaugelake.streaming.runner import UNCOUNTED_STATE, Stream, start_batches, start_upserting
+from gaugelake.streaming.runner import Stream, start_batches, start_upserting
 
 
 def start_bronze(topic: DataFrame, lake: Lake) -> Stream:
@@ -27,12 +28,12 @@ def start_silver(bronze: DataFrame, lake: Lake) -> Stream:
 
 
 def start_gold(readings: DataFrame, lake: Lake) -> Stream:
-    """Append each device minute once, when the watermark closes it.
+    """Store each device minute once, when the watermark closes it, in place of any earlier row for it.
 
     The threshold is applied after the stateful step, so it may change between restarts.
     """
     alerts = _gold_windows(watermarked(readings, lake.settings.watermark_delay), lake)
-    return _start_filling(lake.gold, alerts, lake, "gold")
+    return _start_gold_sink(alerts, lake, "gold")
 
 
 def start_fused(bronze: DataFrame, lake: Lake) -> Stream:
@@ -40,7 +41,7 @@ def start_fused(bronze: DataFrame, lake: Lake) -> Stream:
     valid = watermarked(messages.valid_messages(bronze), lake.settings.watermark_delay)
     needed = [*STATE_KEY, "temperature_c", "vibration_mm_s"]
     alerts = _gold_windows(messages.first_deliveries(valid, needed, STATE_KEY), lake)
-    return _start_filling(lake.gold, alerts, lake, "fused", UNCOUNTED_STATE)
+    return _start_gold_sink(alerts, lake, "fused")
 
 
 def start_live_gold(readings: DataFrame, lake: Lake) -> Stream:
@@ -70,16 +71,42 @@ def start_dead_letters(bronze: DataFrame, lake: Lake) -> Stream:
     return Stream("dead_letters", start_batches(slim, lake, "dead_letters", route), lake.dead_letters)
 
 
-def _start_filling(
-    layer: StoredTable,
-    rows: DataFrame,
-    lake: Lake,
-    name: str,
-    *confs: Mapping[str, str],
-    mode: str = "append",
-) -> Stream:
+def _start_filling(layer: StoredTable, rows: DataFrame, lake: Lake, name: str, mode: str = "append") -> Stream:
     layer.create()
-    return Stream(name, start_batches(rows, lake, name, layer.append, *confs, mode=mode), layer)
+    return Stream(name, start_batches(rows, lake, name, layer.append, mode=mode), layer)
+
+
+def _start_gold_sink(closed: DataFrame, lake: Lake, name: str) -> Stream:
+    """A rebuild, a backfill or an earlier checkpoint may have stored a window before the stream closes it.
+
+    An upsert into Parquet rewrites days, so there a batch is appended if it is later than all that the
+    stream found in the table, at its start and after each rewrite.
+    """
+    gold = lake.gold
+
+    @lru_cache(maxsize=1)
+    def latest_found(_rewrites: int) -> int | None:
+        return _start_bound(gold.snapshot().recent, F.max) if gold.exists() else None
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        if isinstance(gold, DeltaTable):
+            gold.upsert(rows, WINDOW_KEY, batch)
+        elif (latest := latest_found(gold.rewrites())) is None:
+            gold.append(rows, batch)
+        else:
+            with cached(rows):
+                earliest = _start_bound(rows, F.min)
+                if earliest is None or earliest > latest:
+                    gold.append(rows, batch)
+                else:
+                    gold.upsert(rows, WINDOW_KEY, batch)
+
+    gold.create()
+    return Stream(name, start_batches(closed, lake, name, write), gold)
+
+
+def _start_bound(gold_rows: DataFrame, extreme: Callable[[str], Column]) -> int | None:
+    return gold_rows.agg(F.unix_micros(extreme("window_start"))).first()[0]
 
 
 def _gold_windows(readings: DataFrame, lake: Lake) -> DataFrame:

@@ -4,28 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions import moments
-from gaugelake.functions.clock import MINUTE, floor_to, seconds_between
+from gaugelake.functions.clock import seconds_between
 from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.stats import any_of, exceeds
 from gaugelake.operators import messages
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
-from gaugelake.streaming.dedup import usable_behind_watermark, usable_on_arrival
-from gaugelake.streaming.runner import (
-    NO_IDLE_BATCHES,
-    UNCOUNTED_STATE,
-    Stream,
-    start_appending,
-    start_batches,
-    start_upserting,
-)
+from gaugelake.streaming.dedup import true_time, usable_behind_watermark, usable_on_arrival, watermarked
+from gaugelake.streaming.runner import NO_IDLE_BATCHES, Stream, start_appending, start_batches, start_upserting
 
 LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # An estimated quantile is off by at most one part in this many of its minute's ranks.
 LATENCY_ACCURACY = 1_000
-# The readings around one ticket are dealt over this many tasks. A checkpoint fixes the number.
-EVIDENCE_SALTS = 16
 
 
 def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -> Stream:
@@ -34,8 +25,8 @@ def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -
     Readings are summarised by minute first, so only summaries are repeated for each window.
     """
     columns = {
-        "window_start": F.col("window.start"),
-        "window_end": F.col("window.end"),
+        "window_start": true_time("window.start"),
+        "window_end": true_time("window.end"),
         "device_id": F.col("device_id"),
         "reading_count": F.col("count"),
     }
@@ -43,13 +34,13 @@ def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -
         columns |= {f"{prefix}_mean": F.col(f"{signal}_mean"), f"{prefix}_std": moments.deviation(signal)}
     baselines = (
         usable_behind_watermark(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
-        .groupBy(F.window("event_time", "1 minute"), "device_id")
+        .groupBy(F.window("watermark_time", "1 minute"), "device_id")
         .agg(*moments.of_readings())
         .groupBy(F.window("window", f"{minutes} minutes", "1 minute"), "device_id")
         .agg(*moments.pooled())
         .select(*(column.alias(name) for name, column in columns.items()))
     )
-    return start_appending(baselines, lake, "sliding_baselines", UNCOUNTED_STATE)
+    return start_appending(baselines, lake, "sliding_baselines")
 
 
 def start_sessions(readings: DataFrame, lake: Lake, max_pause_seconds: int = 120) -> Stream:
@@ -59,7 +50,7 @@ def start_sessions(readings: DataFrame, lake: Lake, max_pause_seconds: int = 120
     """
     sessions = (
         usable_behind_watermark(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
-        .groupBy("device_id", F.session_window("event_time", f"{max_pause_seconds} seconds"))
+        .groupBy("device_id", F.session_window("watermark_time", f"{max_pause_seconds} seconds"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
@@ -69,7 +60,7 @@ def start_sessions(readings: DataFrame, lake: Lake, max_pause_seconds: int = 120
         )
         .drop("session_window")
     )
-    return start_appending(sessions, lake, "sessions", UNCOUNTED_STATE)
+    return start_appending(sessions, lake, "sessions")
 
 
 def start_device_states(readings: DataFrame, lake: Lake) -> Stream:
@@ -111,54 +102,18 @@ def start_limit_breaches(readings: DataFrame, lake: Lake, devices: DataFrame) ->
     return Stream(name, query, table)
 
 
-def start_incident_evidence(
-    readings: DataFrame, lake: Lake, incidents: DataFrame, minutes: int = 5
-) -> Stream:
-    """Append the readings within `minutes` of each incident's start; both inputs are streams.
-
-    Time is cut into blocks of that length, and a ticket is repeated for the three that it reaches
-    and for every salt. That spreads a hot device and a flood of copies, and a reading meets only the
-    tickets near it. The time bounds tell Spark when a row of either side can be forgotten.
-    """
-    delay, span = lake.settings.watermark_delay, minutes * MINUTE
-    start = floor_to(F.unix_micros("started_at"), span)
-    tickets = (
-        incidents.select("incident_id", "device_id", "started_at")
-        .dropna()
-        .withColumn("block", F.explode(F.array(start - span, start, start + span)))
-        .withColumn("salt", F.explode(F.lit(list(range(EVIDENCE_SALTS)))))
-        .withWatermark("started_at", delay)
-    )
-    timed = readings.select(
-        *READING_KEY,
-        *SIGNALS,
-        floor_to(F.unix_micros("event_time"), span).alias("block"),
-        (F.spark_partition_id() % EVIDENCE_SALTS).alias("salt"),
-    ).withWatermark("event_time", delay)
-
-    reach = F.expr(f"INTERVAL {minutes} MINUTES")
-    offset = seconds_between("started_at", "event_time").alias("seconds_from_start")
-    evidence = (
-        timed.join(tickets, ["device_id", "block", "salt"])
-        .where(F.col("event_time").between(F.col("started_at") - reach, F.col("started_at") + reach))
-        .select("incident_id", *READING_KEY, offset, *SIGNALS)
-        .dropDuplicates(["incident_id", "event_time"])
-    )
-    return start_appending(evidence, lake, "incident_evidence", NO_IDLE_BATCHES, UNCOUNTED_STATE)
-
-
 def start_ingest_latency(topic: DataFrame, lake: Lake) -> Stream:
     """Keep estimated quantiles of the delay from measurement to arrival, per minute of arrival."""
     lag = seconds_between("event_time", "kafka_timestamp")
     quantiles = F.percentile_approx(lag, list(LATENCY_QUANTILES.values()), LATENCY_ACCURACY)
+    valid = messages.valid_messages(messages.to_bronze(topic))
     latencies = (
-        messages.valid_messages(messages.to_bronze(topic))
-        .withWatermark("kafka_timestamp", lake.settings.watermark_delay)
-        .groupBy(F.window("kafka_timestamp", "1 minute"))
+        watermarked(valid, lake.settings.watermark_delay, "kafka_timestamp")
+        .groupBy(F.window("watermark_time", "1 minute"))
         .agg(
             F.count("*").alias("messages"),
             *(quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)),
         )
-        .select(F.col("window.start").alias("arrival_minute"), "messages", *LATENCY_QUANTILES)
+        .select(true_time("window.start").alias("arrival_minute"), "messages", *LATENCY_QUANTILES)
     )
     return start_upserting(latencies, lake, "ingest_latency", ["arrival_minute"], "arrival_minute")

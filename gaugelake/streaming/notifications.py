@@ -1,59 +1,59 @@
 """Notifications from alert windows, with a quiet period per device and escalation."""
 
-from collections.abc import Iterator
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugelake.functions.clock import MINUTE
 from gaugelake.functions.rules import CRITICAL, WARNING, is_alert
+from gaugelake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema
 from gaugelake.sources.lake import Lake
-from gaugelake.streaming.runner import NO_IDLE_BATCHES, Stream, start_appending
+from gaugelake.sources.tables import Batch
+from gaugelake.sources.workspace import cached
+from gaugelake.streaming.runner import Stream, start_batches
 
-_LATEST = "minute long, is_critical boolean"
-_SENT = f"device_id string, {_LATEST}, reason string"
+NAME = "notifications"
+OUTBOX = schema(device_id=STRING, window_start=TIMESTAMP, alert_severity=STRING, reason=STRING)
+LATEST = schema(device_id=STRING, minute=LONG, is_critical=BOOLEAN)
+_SENT = schema(LATEST, reason=STRING)
 
 
 def start_notifications(gold: DataFrame, lake: Lake, quiet_minutes: int = 10) -> Stream:
     """Append to the outbox a device's first alert after a quiet period, and any escalation in it.
 
-    The state is each device's latest notification. Repeated rows are removed beforehand, so a
-    device brings at most two rows per minute to its task.
+    The stream remembers each device's latest notification. That alone suppresses every alert that
+    comes again, so it needs no watermark. Copies are folded before they are shuffled, and a device
+    brings one row per minute to its task.
     """
+    outbox, memory = lake.table(NAME, OUTBOX, "window_start"), lake.memory(NAME, "latest", LATEST)
 
-    def notify(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        minutes: dict[int, bool] = {}
-        for chunk in chunks:
-            for minute, is_critical in zip(chunk["minute"].tolist(), chunk["is_critical"].tolist()):
-                minutes[minute] = is_critical or minutes.get(minute, False)
-
-        latest, sent = state.getOption, []
-        for alert in sorted(minutes.items()):
+    def walk(rows: pa.Table) -> pa.Table:
+        latest, sent = None, []
+        for row in rows.sort_by([("is_fresh", "ascending"), ("minute", "ascending")]).to_pylist():
+            alert = (row["minute"], row["is_critical"])
             if reason := _reason(alert, latest, quiet_minutes * MINUTE):
                 latest = alert
-                sent.append((*key, *alert, reason))
-        if sent:
-            state.update(latest)
-            yield pd.DataFrame(sent, columns=["device_id", "minute", "is_critical", "reason"])
+                sent += [row | {"reason": reason}] if row["is_fresh"] else []
+        return pa.Table.from_pylist(sent, to_arrow_schema(_SENT))
+
+    def notify(alerts: DataFrame, batch: Batch) -> None:
+        known = memory.before(batch)
+        minutes = alerts.groupBy("device_id", "minute").agg(F.max("is_critical").alias("is_critical"))
+        rows = minutes.withColumn("is_fresh", F.lit(True)).unionByName(known.withColumn("is_fresh", F.lit(False)))
+        with cached(rows.groupBy("device_id").applyInArrow(walk, _SENT)) as sent:
+            severity = F.when(F.col("is_critical"), CRITICAL).otherwise(WARNING)
+            outbox.append(sent.withColumns({"window_start": F.timestamp_micros("minute"), "alert_severity": severity}), batch)
+            last = F.max(F.struct("minute", "is_critical")).alias("last")
+            newest = known.unionByName(sent.drop("reason")).groupBy("device_id").agg(last)
+            memory.keep(newest.select("device_id", "last.*"), batch)
 
-    outbox = (
-        gold.where(is_alert())
-        .withWatermark("window_start", lake.settings.watermark_delay)
-        .select("device_id", "window_start", (F.col("alert_severity") == CRITICAL).alias("is_critical"))
-        .dropDuplicates()
-        .select("device_id", F.unix_micros("window_start").alias("minute"), "is_critical")
-        .groupBy("device_id")
-        .applyInPandasWithState(notify, _SENT, _LATEST, "append", GroupStateTimeout.NoTimeout)
-        .select(
-            "device_id",
-            F.timestamp_micros("minute").alias("window_start"),
-            F.when(F.col("is_critical"), CRITICAL).otherwise(WARNING).alias("alert_severity"),
-            "reason",
-        )
+    alerts = gold.where(is_alert()).select(
+        "device_id",
+        F.unix_micros("window_start").alias("minute"),
+        (F.col("alert_severity") == CRITICAL).alias("is_critical"),
     )
-    return start_appending(outbox, lake, "notifications", NO_IDLE_BATCHES)
+    return Stream(NAME, start_batches(alerts, lake, NAME, notify), outbox)
 
 
 def _reason(alert: tuple[int, bool], latest: tuple[int, bool] | None, quiet: int) -> str | None:

@@ -18,7 +18,7 @@ from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch
 from gaugelake.sources.workspace import cached
 from gaugelake.streaming.dedup import usable_on_arrival
-from gaugelake.streaming.runner import NO_IDLE_BATCHES, UNCOUNTED_STATE, Stream, start_batches
+from gaugelake.streaming.runner import NO_IDLE_BATCHES, Stream, start_batches
 
 NAME = "reading_alerts"
 READING_ALERTS = schema(
@@ -38,7 +38,7 @@ def start_reading_alerts(readings: DataFrame, lake: Lake) -> Stream:
             memory.keep(_recent(minutes, lake.settings.watermark_seconds), batch)
 
     arrivals = usable_on_arrival(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
-    query = start_batches(arrivals, lake, NAME, score_batch, NO_IDLE_BATCHES, UNCOUNTED_STATE, mode="update")
+    query = start_batches(arrivals, lake, NAME, score_batch, NO_IDLE_BATCHES, mode="update")
     return Stream(NAME, query, table)
 
 

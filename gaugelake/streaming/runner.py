@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugelake.config import DRAIN
 from gaugelake.sources.files import Files
-from gaugelake.sources.keyed import KeyedTable
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import Batch, Table
 from gaugelake.sources.workspace import cached
@@ -35,8 +34,6 @@ _MOUNTED_CONF = {
 }
 # For streams that emit nothing when only the watermark moves: evict with the next input instead.
 NO_IDLE_BATCHES = {f"{_STREAMING}.noDataMicroBatches.enabled": "false"}
-# Counting state rows costs a read per write, which adds up where every reading is a key.
-UNCOUNTED_STATE = {f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 class StreamFailed(RuntimeError):
@@ -53,7 +50,7 @@ class Stream:
 
     name: str
     query: StreamingQuery
-    table: Table | KeyedTable
+    table: Table
 
     def __enter__(self) -> "Stream":
         return self
@@ -91,9 +88,13 @@ def start_upserting(
     rows: DataFrame, lake: Lake, name: str, keys: Sequence[str], dated_by: str | None = None
 ) -> Stream:
     """Upsert the changed rows of an aggregation into the table `name` after every batch."""
-    table = lake.keyed_table(name, rows.schema, keys, dated_by)
-    query = start_batches(rows, lake, name, table.upsert, NO_IDLE_BATCHES, mode="update")
-    return Stream(name, query, table)
+    table = lake.table(name, rows.schema, dated_by)
+
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(changed, keys, batch)
+        table.remove_own_outdated()
+
+    return Stream(name, start_batches(rows, lake, name, upsert, NO_IDLE_BATCHES, mode="update"), table)
 
 
 def start_batches(
@@ -106,7 +107,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`, which may see the last one again after a crash."""
     checkpoint = lake.settings.checkpoint(name)
-    may_repeat = Files(lake.spark, checkpoint).exists(checkpoint)
+    may_repeat = Files(lake.spark, checkpoint).exists(f"{checkpoint}/offsets")
     stream_id: Future[str] = Future()
 
     def handle(batch_rows: DataFrame, number: int) -> None:
@@ -126,6 +127,11 @@ def start_batches(
     return query
 
 
+def query_name(lake: Lake, stream: str) -> str:
+    """The name under which Spark knows a stream. It differs between lakes that share a session."""
+    return f"{stream}-{zlib.crc32(lake.settings.checkpoint(stream).encode()):08x}"
+
+
 def _counted(rows: DataFrame) -> DataFrame:
     return rows.observe("output", F.count("*").alias("rows"))
 
@@ -143,7 +149,7 @@ def _start(
         conf |= extra
     with _defaults(lake.spark, conf):
         return (
-            writer.queryName(f"{name}-{zlib.crc32(checkpoint.encode()):08x}")
+            writer.queryName(query_name(lake, name))
             .option("checkpointLocation", checkpoint)
             .trigger(**timing)
             .start()

@@ -29,7 +29,7 @@ def start_silences(topic: DataFrame, lake: Lake, max_pause_seconds: int = 60) ->
     reported silent. Within the watermark delay it corrects the row, or marks it withdrawn.
     """
     pause, delay = max_pause_seconds * SECOND, lake.settings.watermark_seconds * SECOND
-    table = lake.keyed_table(NAME, SILENCES, _KEY, "last_heard")
+    table = lake.table(NAME, SILENCES, "last_heard")
     memory = lake.memory(NAME, "spans", SPANS)
 
     def update(signs: DataFrame, batch: Batch) -> None:
@@ -41,8 +41,9 @@ def start_silences(topic: DataFrame, lake: Lake, max_pause_seconds: int = 60) ->
             .select(*SPANS.names)
         )
         with cached(merge_spans(known.unionByName(fresh), ["device_key"], pause)) as spans:
-            table.upsert(_changes(_silences(known, pause), _silences(spans, pause)), batch)
+            table.upsert(_changes(_silences(known, pause), _silences(spans, pause)), _KEY, batch)
             memory.keep(_with_resumption(spans).where(_is_recent("resumed_at", spans, delay)), batch)
+        table.remove_own_outdated()
 
     signs = topic.select(decode_utf8("msg_key").alias("device_key"), "kafka_timestamp").dropna()
     return Stream(NAME, start_batches(signs, lake, NAME, update), table)

@@ -30,6 +30,7 @@ def write(folder: Path, empty: bool = False) -> Path:
         "devices": _devices(),
         "incidents": [(number, *row, None) for number, row in enumerate(_incidents())],
         "threshold_changes": [(number, *row) for number, row in enumerate(_changes())],
+        "stored_windows": [window(minute, "normal", device) for minute in (0, 1, 1, 90) for device in "ab"],
     }
     for name, rows in tables.items():
         chance.shuffle(rows)

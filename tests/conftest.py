@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,7 +62,7 @@ def crash_after_commit(monkeypatch) -> Callable[[str], None]:
     def arm(name: str) -> None:
         def claim_and_crash(files: Files, source: str, target: str) -> bool:
             is_claimed = claim(files, source, target)
-            if is_claimed and Path(target).parent.name == name:
+            if is_claimed and re.search(f"/{name}/(added/[^/]+/|rewritten/)?[0-9]+$", target):
                 monkeypatch.setattr(Files, "claim", claim)
                 raise OSError("the process was lost")
             return is_claimed

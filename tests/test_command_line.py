@@ -6,13 +6,17 @@ import pytest
 
 from gaugelake import cli, commands
 from gaugelake.config import DRAIN, LAYERS
+from gaugelake.jobs import dashboard
 from gaugelake.models import clusters
+from gaugelake.operators.messages import to_silver
+from gaugelake.operators.windows import to_gold
 from gaugelake.plans import layers_sql
 from gaugelake.plans.catalog import PLANS
 from gaugelake.schemas import ALERTS, TRACED_SILVER
 from gaugelake.streaming.catalog import STREAMS
 from gaugelake.streaming.progress import PROGRESS
-from tests.support import assert_rows, rows_of, run_sql
+from tests.awkward import DAY
+from tests.support import assert_rows, at, frame, reading, rows_of, run_sql
 
 
 @pytest.fixture
@@ -33,7 +37,8 @@ def run(spark, lake, data_dirs, monkeypatch, capsys):
 
 def test_from_the_topic_to_the_board(run, lake, data_dirs):
     assert "not ready" in run("dashboard", "--refreshes", "1")
-    for _ in range(2):
+    for command in ("medallion", "reset-gold"):
+        run(command)
         run("medallion")
         expected = run_sql(layers_sql.MEDALLION_END_TO_END, data_dirs["awkward"])
         assert_rows(lake.gold.read().select(*ALERTS.names), rows_of(expected))
@@ -57,6 +62,7 @@ def test_repairs_rebuild_a_lake_from_the_topic(run, spark, lake, tmp_path):
     run("reprocess")
     silver, gold = rows_of(lake.silver.read()), rows_of(lake.gold.read())
 
+    run("drop-repeats")
     run("merge-late")
     run("backfill", "--days", "2024-03-07")
     run("compact", "silver")
@@ -89,12 +95,23 @@ def test_bronze_goes_on_from_the_offsets_that_catching_up_prints(run, lake):
     assert lake.bronze.read().count() == stored + 2
 
 
-def test_an_imported_backlog_is_worked_off_within_the_batch_limit(run, lake, data_dirs):
-    run("import-bronze", f"{data_dirs['awkward']}/bronze_messages.parquet", "--source-format", "parquet")
+def test_a_backlog_of_several_writes_is_one_batch_and_loses_no_reading(run, lake, data_dirs):
     run("catch-up")
-    run("stream", "dead_letters", "--max-batch-bytes", "1")
-    sizes = [size for (size,) in rows_of(lake.table("progress", PROGRESS).read(), "input_rows")]
-    assert len(sizes) > 1 and sum(sizes) == lake.bronze.read().count()
+    run("import-bronze", f"{data_dirs['awkward']}/bronze_messages.parquet", "--source-format", "parquet")
+    run("stream", "silver")
+    assert_rows(lake.silver.read(), rows_of(to_silver(lake.bronze.read())))
+
+
+def test_the_board_is_written_whole_and_replaced_by_the_next_refresh(run, spark, lake, tmp_path):
+    readings = [reading(at(minute), device=f"d{number}") for number in range(25) for minute in (0, DAY)]
+    lake.gold.append(to_gold(frame(spark, readings)))
+    run("dashboard", "--refreshes", "2", "--dashboard-refresh-seconds", "0", "--output", str(tmp_path))
+
+    board = dashboard.refresh(lake.gold)
+    for name, size in zip(dashboard.FEEDS, (1, 25, 50)):
+        written = rows_of(lake.table_at(f"{tmp_path}/{name}", getattr(board, name).schema).read())
+        assert len(written) == size
+        assert_rows(getattr(board, name), written)
 
 
 def test_a_plan_takes_its_thresholds_from_the_settings(run, spark, data_dirs, tmp_path):

@@ -47,15 +47,16 @@ def test_a_lookup_is_a_join(spark, values, how, max_bytes):
     assert_rows(joined, [(*row, names.get(row[0])) for row in values if row[0] in names or how == "left"])
 
 
-def test_a_large_lookup_spreads_copies_of_one_row(spark):
+@pytest.mark.parametrize("counted_in", [None, "rows"])
+def test_a_large_lookup_spreads_copies_of_one_row(spark, counted_in):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     copies = session.range(0, 8000, 1, 8).select(F.lit("hot").alias("key"))
-    table = frame(session, [("hot", "H")], schema(key=STRING, name=STRING))
+    table = frame(session, [("hot", 8000)], schema(key=STRING, rows=LONG))
 
-    joined = skew.look_up(copies, table, ["key"], max_bytes=0, task_rows=1000)
+    joined = skew.look_up(copies, table, ["key"], max_bytes=0, task_rows=1000, counted_in=counted_in)
     loads = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 8000 and max(loads) <= 2000
 
@@ -173,6 +174,15 @@ def test_groups_are_complete_although_evident_links_are_taken_first(spark, share
     assert_rows(storms.storm_groups(*one_site(spark, minutes)), expected)
 
 
+def test_two_large_groups_that_share_minutes_are_not_paired_device_by_device(spark, monkeypatch):
+    minutes = {f"a{number:03}": {0, 1, 2, 10, 11, 12} for number in range(100)}
+    minutes |= {f"b{number:03}": {5, 6, 7, 10 + number % 3} for number in range(100)}
+    joined, pair = [], storms._sharing_pairs
+    monkeypatch.setattr(storms, "_sharing_pairs", lambda rows, *rest: joined.append(rows.count()) or pair(rows, *rest))
+    assert_rows(storms.storm_groups(*one_site(spark, minutes)), [(name, f"{name[0]}000", 100, "mill") for name in minutes])
+    assert joined[0] <= 3
+
+
 @pytest.mark.parametrize("task_rows", [3, skew.TASK_ROWS])
 def test_components_follow_long_chains(spark, task_rows):
     nodes = [f"n{number:02}" for number in range(40)]

@@ -1,6 +1,9 @@
 """Jobs that mend, rebuild, compact and serve tables. The damaged payloads are made up for the tests."""
 
 import json
+import shutil
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +15,9 @@ from gaugelake.plans import maintenance
 from gaugelake.schemas import BRONZE, GOLD, SILVER, TOPIC
 from gaugelake.sources import datasets
 from gaugelake.sources.tables import no_rows
-from gaugelake.streaming.groups import medallion
+from gaugelake.sources.topic import sending_turns
+from gaugelake.streaming.groups import GOLD as GOLD_STREAM
+from gaugelake.streaming.groups import drain, medallion
 from gaugelake.streaming.playback import play
 from tests.awkward import DAY
 from tests.support import assert_rows, at, encoded, frame, grouped, message, payload, reading, rows_of
@@ -37,12 +42,43 @@ def test_streams_go_on_after_a_rebuild(spark, lake):
     rebuild.reprocess(lake.bronze.read(), lake)
     deliver(MESSAGES[4:])
     assert_rows(lake.silver.read(), READINGS)
-    assert set(rows_of(lake.gold.read(), "reading_count")) == {(2,)}
+    assert_rows(lake.gold.read().select("window_start", "reading_count"), [(at(0), 2), (at(1), 2)])
 
     merge.backfill_gold(lake.silver.read(), lake.gold, lake)
     assert_rows(lake.gold.read(), rows_of(windows.to_gold(frame(spark, READINGS))))
 
 
+def test_a_new_checkpoint_reads_current_rows_and_needs_no_superseded_file(spark, lake, tmp_path):
+    def means() -> list[tuple]:
+        return sorted(rows_of(lake.gold.read(), "window_start", "temp_mean", "reading_count"))
+
+    lake.silver.append(frame(spark, [reading(at(0), 999), reading(at(DAY), 7), reading(at(2 * DAY))]))
+    drain([GOLD_STREAM], lake)
+    lake.silver.rewrite(["2024-03-04"], lambda stored: stored.withColumn("temperature_c", F.lit(50.0)))
+    lake.silver.append(frame(spark, [reading(at(0, 30), 52)]))
+    compaction.compact(lake.silver)
+    for folder in lake.silver.superseded():
+        shutil.rmtree(folder)
+
+    anew = lake.with_settings(gold_checkpoint=str(tmp_path / "another"))
+    for _ in range(2):
+        drain([GOLD_STREAM], anew)
+        assert means() == [(at(0), 51.0, 2), (at(DAY), 7.0, 1)]
+        lake.silver.overwrite(lake.silver.read())
+    lake.silver.append(frame(spark, [reading(at(3 * DAY))]))
+    drain([GOLD_STREAM], anew)
+    assert means()[2:] == [(at(2 * DAY), 50.0, 1)]
+
+
+def test_a_reset_leaves_no_window_whose_readings_are_gone(spark, lake):
+    lake.silver.append(frame(spark, READINGS))
+    drain([GOLD_STREAM], lake)
+    lake.silver.overwrite(frame(spark, READINGS[2:]))
+    assert Path(rebuild.reset_gold(lake), "offsets").exists()
+    drain([GOLD_STREAM], lake)
+    assert rows_of(lake.gold.read(), "window_start") == [(at(1),)]
+
+
 def test_a_replay_records_its_start_and_leaves_live_tables_alone(spark, lake):
     bronze = frame(spark, [*MESSAGES, message(payload(reading(at(5))), 9, partition=1)], BRONZE)
     replayed = rebuild.replay(bronze, rebuild.given_offsets(spark, {"readings": {"0": 4}}), lake)
@@ -96,9 +132,9 @@ def test_a_backfill_is_one_commit_and_can_be_repeated(spark, lake):
     untouched = lake.gold.folders()["2024-03-03"]
     others = [row for row in rows_of(outdated) if row[0] != at(0)] * 2
 
-    for version in (2, 3):
+    for rewrites in (1, 2):
         merge.backfill_gold(frame(spark, READINGS * 2), lake.gold, lake)
-        assert lake.gold.version() == version
+        assert lake.gold.rewrites() == rewrites
         assert_rows(lake.gold.read(), others + rows_of(windows.to_gold(frame(spark, READINGS))))
     assert lake.gold.folders()["2024-03-03"] == untouched
 
@@ -152,15 +188,16 @@ def test_compaction_changes_the_files_and_not_the_rows(fragmented):
         times = rows_of(pq.read_table(folder), "event_time")
         assert times == sorted(times)
 
-    version = fragmented.version()
     compaction.compact(fragmented)
-    assert fragmented.version() == version
+    assert fragmented.rewrites() == 1
 
 
 def test_compaction_aims_at_the_target_size(fragmented):
     largest = max(compaction.layout(fragmented).items(), key=lambda item: item[1].bytes)
     compaction.compact(fragmented, target_bytes=largest[1].bytes // 3 + 1)
     assert compaction.layout(fragmented)[largest[0]].files == 3
+    times = sorted(rows_of(pq.read_table(file), "event_time") for file in fragmented.read([largest[0]]).inputFiles())
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(times))
 
 
 def test_compaction_can_be_limited_to_some_days(fragmented):
@@ -218,6 +255,30 @@ def test_the_board_searches_only_the_latest_day_with_rows(spark, lake):
     assert rows_of(dashboard.refresh(lake.gold).figures, "latest_window_end") == [(at(DAY + 1),)]
 
 
+def test_the_board_reads_nested_bounds_and_refuses_a_table_without_any(spark, lake, tmp_path):
+    def board_of(name: str, rows) -> dashboard.Board:
+        rows.drop("window_start", "window_end").write.parquet(str(tmp_path / name))
+        return dashboard.refresh(datasets.table(spark, lake.with_settings(gold_path=str(tmp_path / name)), "alert_history"))
+
+    flat = windows.to_gold(frame(spark, READINGS[:2]))
+    nested = flat.withColumn("window", F.expr("named_struct('start', window_start, 'end', window_end)"))
+    assert rows_of(board_of("nested", nested).figures) == [(at(1), 1, 1, 0, True)]
+    with pytest.raises(ValueError, match="window_end"):
+        board_of("unbounded", flat)
+
+
+def test_a_busy_device_is_encoded_by_many_tasks_and_sent_in_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    readings = [reading(at(0, second * 7 % 400), device="busy" if second % 10 else "calm") for second in range(400)]
+    turns = list(sending_turns(frame(session, readings), turn_rows=100))
+
+    assert len(turns) == 4 and len(turns[0].inputFiles()) > 2
+    sent = [(key, json.loads(value)["event_time"]) for turn in turns for key, value in rows_of(turn)]
+    assert len(set(sent)) == 400
+    assert all(own == sorted(own) for own in grouped(sent, lambda record: record[0]).values())
+
+
 @pytest.mark.parametrize("kind", ["fleet", "awkward", "empty"])
 def test_published_readings_come_back_unchanged(spark, data_dirs, kind):
     published = rows_of(maintenance.publish_keyed_json(spark, data_dirs[kind]))

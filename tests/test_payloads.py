@@ -58,6 +58,8 @@ MEASUREMENTS = {
     '"-Infinity"': -INF,
     '"inf"': INF,
     "NaN": None,
+    '"-NaN"': None,
+    '"+NaN"': None,
     "Infinity": None,
     "-Infinity": None,
     '"not_a_number"': None,

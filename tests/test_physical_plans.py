@@ -1,7 +1,5 @@
 """The physical plans stay the ones that scale."""
 
-import re
-
 import pytest
 
 from gaugelake.operators import board, messages, windows
@@ -19,9 +17,18 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 @pytest.mark.parametrize("name", BATCH_PLANS)
 def test_no_cross_join_no_row_by_row_python_and_one_parse(spark, data_dirs, name):
-    plan = final_plan(PLANS[name](spark, data_dirs["awkward"]))
-    assert not [node for node in UNSCALABLE if node in plan]
-    assert len(re.findall(r"from_json\(", plan)) <= 1
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList(max(0, history.executionsCount() - count), count)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    before = max((run.executionId() for run in executions(1)), default=-1)
+    assert final_plan(PLANS[name](spark, data_dirs["awkward"])).count("from_json(") <= 1
+    # These include the plans that end in a checkpoint or a stored table.
+    for run in executions(executions(1)[0].executionId() - before):
+        assert not [node for node in UNSCALABLE if node in run.physicalPlanDescription()]
 
 
 def test_silver_shuffles_once_and_folds_copies_first(awkward_table):

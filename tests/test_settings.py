@@ -5,9 +5,8 @@ from pyspark.sql import types as T
 
 from gaugelake.config import Settings
 from gaugelake.schemas import GOLD, TOPIC
-from gaugelake.session import connector_packages
+from gaugelake.session import connector_packages, session_conf
 from gaugelake.sources import datasets
-from gaugelake.sources.keyed import KeyedDeltaTable
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.tables import DeltaTable, no_rows
 from gaugelake.sources.topic import from_kafka_rows
@@ -32,11 +31,6 @@ def test_arguments_override_the_environment():
     assert (settings.path("gold"), settings.path("silver")) == ("/gold", "/b/tables/silver")
 
 
-def test_batches_are_limited_only_on_request():
-    assert Settings().batch_limits == {}
-    assert Settings(max_batch_messages=500).batch_limits == {"maxOffsetsPerTrigger": 500}
-
-
 @pytest.mark.parametrize(
     "environment",
     [
@@ -44,7 +38,7 @@ def test_batches_are_limited_only_on_request():
         {"Z_THRESHOLD": "0"},
         {"CANDIDATE_THRESHOLDS": "2,-1"},
         {"TABLE_FORMAT": "csv"},
-        {"MAX_BATCH_BYTES": "-1"},
+        {"WATERMARK_SECONDS": "-1"},
     ],
 )
 def test_senseless_settings_are_refused(environment):
@@ -61,6 +55,12 @@ def test_only_the_connectors_in_use_are_asked_for():
     ]
 
 
+def test_the_session_is_given_its_connectors():
+    assert "spark-sql-kafka" in session_conf(Settings())["spark.jars.packages"]
+    assert "spark.jars.packages" not in session_conf(Settings(topic_folder="topic"))
+    assert "spark.jars.packages" not in session_conf(Settings(), uses_topic=False)
+
+
 def test_kafka_is_read_from_the_start_and_past_missing_offsets(spark):
     assert Lake(spark, Settings(kafka_bootstrap_servers="broker:9092")).topic.read_options() == {
         "kafka.bootstrap.servers": "broker:9092",
@@ -80,7 +80,7 @@ def test_the_table_format_decides_the_kind_of_every_table(lake):
     delta = lake.with_settings(table_format="delta")
     tables = (delta.bronze, delta.silver, delta.gold, delta.sink_table("sessions", TOPIC))
     assert all(isinstance(table, DeltaTable) and not table.exists() for table in tables)
-    assert isinstance(delta.keyed_table("states", TOPIC, ["topic"]), KeyedDeltaTable)
+    assert isinstance(delta.table("states", TOPIC), DeltaTable)
 
 
 def test_a_reader_sees_a_missing_layer_as_its_writer_does(spark, lake):

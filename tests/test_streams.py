@@ -1,6 +1,6 @@
 """Streams across batches, restarts and crashes. The damaged payloads are made up for the tests."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from statistics import fmean
 
@@ -11,7 +11,8 @@ from gaugelake.jobs.compaction import compact
 from gaugelake.plans import layers as layer_plans, layers_sql, monitors as monitor_plans, monitors_sql
 from gaugelake.schemas import ALERTS, BRONZE, INCIDENTS, SILVER, TOPIC, TRACED_SILVER
 from gaugelake.sources import datasets
-from gaugelake.streaming import layers, monitors, online_detector, progress, silences
+from gaugelake.sources.lake import Lake
+from gaugelake.streaming import evidence, layers, monitors, online_detector, progress, silences
 from gaugelake.streaming.groups import StreamGroup, medallion
 from gaugelake.streaming.notifications import start_notifications
 from gaugelake.streaming.playback import cut_at, play
@@ -75,11 +76,30 @@ def test_silver_remembers_copies_until_the_watermark_passes_them(spark, lake, cr
     with pytest.raises(StreamFailed):
         play([first], layers.start_silver, lake)
     restart(layers.start_silver, BRONZE, lake)
-    stream = play([second], layers.start_silver, lake)
+    with progress.ProgressLog(lake) as log:
+        play([second], layers.start_silver, lake)
 
     assert_rows(lake.silver.read(), [old, new, just_in_time])
-    report = progress.recent_batches(stream)[0]
-    assert (report["input_rows"], report["late_rows"], report["state_rows"]) == (4, 2, 2)
+    reports = log.table.read().where("input_rows > 0")
+    assert rows_of(reports, "input_rows", "late_rows", "state_rows", "watermark") == [(4, 2, 2, at(15))]
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_every_late_message_is_counted(spark, lake, partitions):
+    late, new = reading(at(1)), reading(at(20))
+    deliveries = batches(spark, BRONZE, sent(new, new, offset=0), sent(*[late] * 5, new, offset=5), sent(new, offset=20))
+    with progress.ProgressLog(lake) as log:
+        play([rows.repartition(partitions) for rows in deliveries], layers.start_silver, lake)
+    assert_rows(log.table.read().where("input_rows > 0").select("input_rows", "late_rows"), [(2, 0), (6, 5), (1, 0)])
+
+
+def test_every_batch_is_recorded_with_its_state_however_few_spark_remembers(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    forgetful = Lake(session, lake.settings)
+    with progress.ProgressLog(forgetful) as log:
+        play([frame(session, [reading(at(0, -second))]) for second in range(4)], monitors.start_sessions, forgetful)
+    assert_rows(log.table.read().where("input_rows > 0").select("state_rows"), [(1,), (2,), (3,), (4,)])
 
 
 def test_a_backlog_keeps_readings_from_before_1970(spark, lake):
@@ -89,6 +109,31 @@ def test_a_backlog_keeps_readings_from_before_1970(spark, lake):
     assert rows_of(lake.gold.read(), "window_start") == [(datetime(1969, 12, 31, 23, 59, tzinfo=UTC),)]
 
 
+RESET_TIMES = [datetime(1969, 12, 31, 23, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC)]
+RESET_READINGS = [*map(reading, RESET_TIMES), reading(at())]
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "rows", "column", "minutes_back"),
+    [
+        (monitors.start_sliding_baselines, SILVER, RESET_READINGS, "window_start", range(5)),
+        (monitors.start_sessions, SILVER, RESET_READINGS, "session_start", [0]),
+        (start_notifications, ALERTS, [(time, *window(0, "warning")[1:]) for time in RESET_TIMES], "window_start", [0]),
+        (
+            monitors.start_ingest_latency,
+            TOPIC,
+            [encoded(message(payload(reading(time)), 0, time)) for time in RESET_TIMES],
+            "arrival_minute",
+            [0],
+        ),
+    ],
+    ids=["baselines", "sessions", "notifications", "latency"],
+)
+def test_side_streams_keep_rows_from_1970_and_before(spark, lake, start, schema, rows, column, minutes_back):
+    written = play([frame(spark, rows, schema)], start, lake).table.read().select(column)
+    assert_rows(written, [(time - timedelta(minutes=back),) for time in RESET_TIMES for back in minutes_back])
+
+
 def test_gold_writes_a_window_once_the_watermark_reaches_its_end(spark, lake):
     def written(*times):
         play([frame(spark, map(reading, times))], layers.start_gold, lake)
@@ -107,7 +152,7 @@ def test_compacting_silver_feeds_nothing_to_gold_again(spark, lake):
         compact(lake.silver)
         lake.silver.append(frame(spark, [reading(at(9))]))
         gold.catch_up()
-    assert lake.silver.version() == 4
+    assert lake.silver.rewrites() == 1
     assert rows_of(lake.gold.read(), "reading_count") == [(2,)]
 
 
@@ -216,25 +261,35 @@ def test_a_reading_alerts_in_its_own_batch_and_old_minutes_are_forgotten(spark,
     assert lake.memory("reading_alerts", "moments", MOMENTS).read().count() <= 7
 
 
-def test_evidence_matches_whichever_side_comes_first_and_forgets_both(spark, lake):
-    tickets = lake.table("tickets", INCIDENTS)
-    start = partial(monitors.start_incident_evidence, incidents=tickets.read_stream())
+@pytest.fixture
+def collect_evidence(spark, lake):
+    """Restarts the evidence stream with more tickets and readings; returns its table and what it remembers."""
+    tickets, stored = lake.table("filed", INCIDENTS), lake.table("inbox", SILVER)
+    start = partial(evidence.start_incident_evidence, incidents=tickets.read_stream(), read_stored=stored.read)
 
-    def step(ticket_minute: int, *reading_minutes: float):
-        tickets.append(frame(spark, [(ticket_minute, "a", at(ticket_minute), None, None, None)], INCIDENTS))
-        return play([frame(spark, [reading(at(minute)) for minute in reading_minutes])], start, lake)
+    def step(starts: dict[int, datetime], *times: datetime) -> tuple[list[tuple], list[tuple]]:
+        tickets.append(frame(spark, [(number, "a", time, None, None, None) for number, time in starts.items()], INCIDENTS))
+        stream = play([frame(spark, map(reading, times))], start, lake)
+        assert not stream.query.lastProgress.stateOperators
+        remembered = lake.memory(evidence.NAME, "tickets", evidence.TICKETS).read()
+        return sorted(rows_of(stream.table.read(), "incident_id", "seconds_from_start")), rows_of(remembered, "incident_id")
 
-    step(10, 4, 5, 12)
-    step(17, 12, 15, 15.5)
-    step(100, 200)
-    step(300, 400)
-    stream = step(500, 600)
-    assert_rows(
-        stream.table.read().select("incident_id", "seconds_from_start"),
-        [(10, -300.0), (10, 120.0), (10, 300.0), (17, -300.0), (17, -120.0), (17, -90.0)],
-    )
-    joins = [state for state in stream.query.lastProgress.stateOperators if "Join" in state.operatorName]
-    assert joins[0].numRowsRemoved > 0
+    return step
+
+
+def test_evidence_matches_whichever_side_comes_first_and_forgets_both(collect_evidence, crash_after_commit):
+    assert collect_evidence({10: at(10)}, at(4), at(5), at(12)) == ([(10, -300.0), (10, 120.0)], [(10,)])
+    crash_after_commit(evidence.NAME)
+    with pytest.raises(StreamFailed):
+        collect_evidence({17: at(17)}, at(12), at(15), at(15.5))
+    found = [(10, -300.0), (10, 120.0), (10, 300.0), (17, -300.0), (17, -120.0), (17, -90.0)]
+    for day in (1, 2):
+        assert collect_evidence({}, *(at(day * DAY + minute) for minute in range(100))) == (found, [])
+    assert collect_evidence({99: at(-1)}) == ([*found, (99, 300.0)], [(99,)])
+
+
+def test_evidence_is_kept_from_1970_and_before(collect_evidence):
+    assert collect_evidence(dict(enumerate(RESET_TIMES)), *RESET_TIMES)[0] == [(0, 0.0), (1, 0.0)]
 
 
 def test_quiet_periods_last_across_a_restart(spark, lake):
@@ -286,6 +341,14 @@ def test_the_online_detector_learns_while_it_scores(spark, data_dirs):
     assert fmean(fired for fired, _, abnormal in outcomes if abnormal is False) <= 0.01
 
 
+def test_every_reading_inside_a_ticket_is_labelled_abnormal(spark, lake):
+    tickets = frame(spark, [(1, "a", at(0, 30), at(90, 10), None, None), (2, "a", at(200), None, None, None)], INCIDENTS)
+    labels = {at(0, 29): False, at(0, 30): True, at(45): True, at(90, 10): True, at(90, 11): False, at(DAY): True}
+    start = partial(online_detector.start_online_detector, read_incidents=lambda: tickets)
+    detections = play([frame(spark, map(reading, labels))], start, lake).table.read()
+    assert dict(rows_of(detections, "event_time", "is_abnormal")) == labels
+
+
 def test_the_online_detector_counts_a_repeated_batch_once(data_dirs, awkward_table, lake, crash_after_commit):
     start = partial(online_detector.start_online_detector, read_incidents=partial(awkward_table, "incidents"))
     crash_after_commit("cell_counts")

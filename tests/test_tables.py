@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from gaugelake.schemas import READING_KEY, SILVER
 from gaugelake.sources import datasets, workspace
-from gaugelake.sources.keyed import KeyedTable
+from gaugelake.sources.files import Files
+from gaugelake.sources.staged import ConcurrentWriteError, StagedTable
 from gaugelake.sources.tables import Batch, Table
-from gaugelake.sources.versioned import ConcurrentWriteError, VersionedTable
 from tests.awkward import DAY
 from tests.support import arrow_table, assert_rows, at, frame, reading
 
 MONDAY, TUESDAY = reading(at(1)), reading(at(DAY + 1))
 
 
-def reopened(table: VersionedTable) -> VersionedTable:
-    return VersionedTable(table.spark, table.path, table.schema, table.dated_by)
+def reopened(table: StagedTable) -> StagedTable:
+    return StagedTable(table.spark, table.path, table.schema, table.dated_by)
 
 
 def test_a_missing_table_reads_as_empty(lake):
@@ -76,23 +76,32 @@ def test_a_rewrite_keeps_what_is_appended_meanwhile(spark, lake):
     assert_rows(reopened(lake.silver).read(), [MONDAY, later, TUESDAY])
     lake.silver.rewrite(["2024-03-04"], lambda stored: stored)
     assert_rows(reopened(lake.silver).read(), [MONDAY, later, TUESDAY])
-    assert_rows(lake.silver.read(version=1), [MONDAY, MONDAY])
 
 
-def test_a_rewrite_gives_way_only_to_a_rewrite_of_the_same_day(spark, lake):
+def test_a_rewrite_gives_way_to_one_that_came_first(spark, lake):
     lake.silver.append(frame(spark, [MONDAY, TUESDAY]))
 
-    def after_another_job_doubles(day: str):
-        def change(stored):
-            reopened(lake.silver).rewrite([day], lambda rows: rows.union(rows))
-            return stored
+    def after_another_job_doubles_it(stored):
+        reopened(lake.silver).rewrite(["2024-03-04"], lambda rows: rows.union(rows))
+        return stored
 
-        return change
-
-    lake.silver.rewrite(["2024-03-04"], after_another_job_doubles("2024-03-05"))
     with pytest.raises(ConcurrentWriteError):
-        lake.silver.rewrite(["2024-03-04"], after_another_job_doubles("2024-03-04"))
-    assert_rows(lake.silver.read(), [MONDAY, TUESDAY] * 2)
+        lake.silver.rewrite(["2024-03-04"], after_another_job_doubles_it)
+    assert_rows(lake.silver.read(), [MONDAY, MONDAY, TUESDAY])
+
+
+def test_neither_writers_nor_readers_look_into_batches_that_a_rewrite_has_listed(spark, lake, monkeypatch):
+    for number in range(3):
+        lake.silver.append(frame(spark, [MONDAY]), Batch("a", number))
+    lake.silver.rewrite(["2024-03-04"], lambda stored: stored)
+    patterns, matching = [], Files.matching
+    monkeypatch.setattr(Files, "matching", lambda files, text: patterns.append(text) or matching(files, text))
+
+    for number in (2, 3):
+        reopened(lake.silver).append(frame(spark, [TUESDAY]), Batch("a", number))
+    assert not patterns
+    assert_rows(reopened(lake.silver).read(), [MONDAY] * 3 + [TUESDAY])
+    assert [pattern.partition("/added/")[2] for pattern in patterns] == ["a/{3}/day=*"]
 
 
 def test_superseded_folders_are_not_needed(spark, lake):
@@ -113,19 +122,20 @@ def test_a_folder_of_other_files_can_be_read_but_not_written(spark, lake, tmp_pa
 
     assert type(datasets.table(spark, foreign, "sensor_readings")) is Table
     assert_rows(datasets.read(spark, foreign, "sensor_readings"), [MONDAY])
-    with pytest.raises(ValueError, match="not commits"):
+    with pytest.raises(ValueError, match="not written through staging"):
         foreign.silver.append(frame(spark, [TUESDAY]))
 
 
-def test_upserts_keep_the_newest_revision_and_are_folded(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "keyed"), SILVER, READING_KEY, "event_time", max_revisions=3)
-    table.upsert(frame(spark, [MONDAY, TUESDAY]), Batch("a", 0))
-    for number in range(1, 5):
-        table.upsert(frame(spark, [reading(at(1), number)]), Batch("a", number))
-    table.upsert(frame(spark, [reading(at(1), 2)]), Batch("a", 2))
+def test_upserts_keep_the_newest_row_and_remove_only_their_own_old_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugelake.sources.staged._GRACE_REWRITES", 1)
+    table = StagedTable(spark, str(tmp_path / "keyed [1]"), SILVER, "event_time")
+    reopened(table).upsert(frame(spark, [MONDAY, TUESDAY]), READING_KEY, Batch("a", 0))
+    for number in (1, 2, 3, 4, 2):
+        table.upsert(frame(spark, [reading(at(1), number)]), READING_KEY, Batch("a", number))
+        table.remove_own_outdated()
 
     assert_rows(table.read(), [reading(at(1), 4), TUESDAY])
-    assert len(table.log.folders()["2024-03-04"]) < 3
+    assert [Path(folder).parent.name for folder in table.superseded()] == ["1", "4"]
 
 
 def test_a_memory_survives_a_repeated_batch_and_does_not_grow(spark, lake):
