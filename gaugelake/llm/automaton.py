@@ -7,6 +7,7 @@ history at the cost of the backoff weight.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -50,30 +51,23 @@ class Level:
 class BackoffAutomaton:
     """The part of a model that some n-grams span. The token `end` closes a text and opens the next."""
 
-    def __init__(self, levels: list[Level], end: int, tokens: int, distinct: int, smoothing: Smoothing) -> None:
+    def __init__(
+        self, levels: list[Level], end: int, tokens: int, distinct: int, smoothing: Smoothing
+    ) -> None:
         self._history = len(levels) - 1
         self._unknown = -np.log10(tokens + distinct + 1)
         # The states of the n-grams of each length follow those of the shorter ones.
-        first_state = np.cumsum([ROOT, 1, *(len(level.counts) for level in levels)])
-        arcs, failures = [], [(np.array([ROOT]), np.zeros(1))]
-        for length, level in enumerate(levels, 1):
-            if length == 1:
-                chances = (level.counts + 1) / (tokens + distinct + 1)
-            else:
-                history_counts = levels[length - 2].counts
-                backoff = smoothing.backoff(history_counts)
-                failures.append((first_state[length - 2] + levels[length - 2].suffix, np.log10(backoff)))
-                weight_of_one = (1 - backoff) / np.maximum(history_counts, 1)
-                chances = level.counts * weight_of_one[level.prefix] + backoff[level.prefix] * chances[level.suffix]
-            seen = np.flatnonzero(level.counts)
-            is_state = length <= self._history
-            targets = first_state[length] + seen if is_state else first_state[length - 1] + level.suffix[seen]
-            if self._history:
-                targets[level.label[seen] == end] = first_state[1] + end
-            sources = first_state[length - 1] + level.prefix[seen]
-            keys = _arc_keys(sources, level.label[seen])
-            order = np.argsort(keys)
-            arcs.append((keys[order], np.log10(chances[seen])[order], targets[order]))
+        self._first_state = np.cumsum([ROOT, 1, *(len(level.counts) for level in levels)])
+
+        chances = (levels[0].counts + 1) / (tokens + distinct + 1)
+        arcs, failures = [self._arcs(1, levels[0], chances, end)], [(np.array([ROOT]), np.zeros(1))]
+        for length, (histories, level) in enumerate(pairwise(levels), 2):
+            backoff = smoothing.backoff(histories.counts)
+            per_sighting = (1 - backoff) / np.maximum(histories.counts, 1)
+            inherited = backoff[level.prefix] * chances[level.suffix]
+            chances = level.counts * per_sighting[level.prefix] + inherited
+            arcs.append(self._arcs(length, level, chances, end))
+            failures.append((self._first_state[length - 2] + histories.suffix, np.log10(backoff)))
         self._keys, self._weights, self._targets = map(np.concatenate, zip(*arcs))
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
 
@@ -91,6 +85,19 @@ class BackoffAutomaton:
             weights.append(self._advance(states, padded[lanes + step]))
         return np.column_stack(weights[self._history :]).ravel()[: len(labels)]
 
+    def _arcs(self, length: int, level: Level, chances: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+        """The sorted keys, the weights and the target states of the arcs for a level's seen n-grams."""
+        seen = np.flatnonzero(level.counts)
+        if length <= self._history:
+            targets = self._first_state[length] + seen
+        else:
+            targets = self._first_state[length - 1] + level.suffix[seen]
+        if self._history:
+            targets[level.label[seen] == end] = self._first_state[1] + end
+        keys = _arc_keys(self._first_state[length - 1] + level.prefix[seen], level.label[seen])
+        order = np.argsort(keys)
+        return keys[order], np.log10(chances[seen])[order], targets[order]
+
     def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Move each state over its label, through as many failure arcs as it takes; return the weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))

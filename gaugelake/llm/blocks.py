@@ -22,6 +22,10 @@ from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups,
 
 # A shard gets at most about this many keys.
 SHARD_KEYS = 1_500_000
+ANSWERS = "block long, shard long, answer binary"
+
+_QUESTIONS = "block long, shard long, first long, gaps binary, counts binary"
+_COUNTS = f"{ANSWERS}, n_counted long, n_distinct long, n_shared long"
 
 # The distinct, sorted 64-bit hashes of a block, and one row of counts for each thing that is counted.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -36,7 +40,7 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
-        """Store `docs`, which have a `text`. From then on, every pass and every retry sees the same blocks."""
+        """Store `docs`, which have a `text`. Every pass and every retry then sees the same blocks."""
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in sized(batches):
@@ -60,14 +64,12 @@ class Blocks:
                 for block, content in zip(batch["block"].to_pylist(), batch["content"]):
                     yield _packets(block, *tally(_expand(content)), shards)
 
-        packets = map_batches(self.rows, ask, "block long, shard long, first long, gaps binary, counts binary")
-        fields = "block long, shard long, answer binary, n_counted long, n_distinct long, n_shared long"
-        return store(map_groups(packets, ["shard"], _add_up, fields))
+        return store(map_groups(map_batches(self.rows, ask, _QUESTIONS), ["shard"], _add_up, _COUNTS))
 
     def with_answers(self, answers: list[DataFrame], work: Callable[..., Columns], fields: str) -> DataFrame:
         """Call `work` with each block's number and rows, and its packets from each table of `answers`.
 
-        Those tables have `block`, `shard` and `answer`. The packets come in the order of their shards.
+        Those tables have the columns `ANSWERS`. The packets come in the order of their shards.
         """
         questions = len(answers)
 
@@ -81,12 +83,14 @@ class Blocks:
             table.select("block", "shard", "answer", F.lit(number).alias("question"))
             for number, table in enumerate(answers)
         )
-        return map_cogroups(self.rows, reduce(lambda some, more: some.union(more), numbered), ["block"], run, fields)
+        packets = reduce(lambda some, more: some.union(more), numbered)
+        return map_cogroups(self.rows, packets, ["block"], run, fields)
 
 
 def totals(packets: list[bytes], counted: int = 1) -> np.ndarray:
-    """A block's answers from `Blocks.count`: the corpus-wide counts of its keys, in the shape of its tally."""
-    return np.hstack([np.zeros((counted, 0), np.int64), *(unpack(part).reshape(counted, -1) for part in packets)])
+    """A block's answers from `Blocks.count`: its keys' corpus-wide counts, shaped like its tally."""
+    parts = [unpack(packet).reshape(counted, -1) for packet in packets]
+    return np.hstack(parts) if parts else np.zeros((counted, 0), np.int64)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -125,11 +129,13 @@ def _packets(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> C
 
 
 def _add_up(packets: pa.Table) -> Columns:
-    firsts = packets["first"].to_numpy().view(np.uint64)
-    keys = [first + np.cumsum(unpack(gaps, np.uint64)) for first, gaps in zip(firsts, packets["gaps"].to_pylist())]
+    """Answer each packet of a shard with the sums, over all packets, of the counts of its keys."""
+    keys, counts = [], []
+    for first, packet in zip(packets["first"].to_numpy().view(np.uint64), packets.to_pylist()):
+        keys.append(first + np.cumsum(unpack(packet["gaps"], np.uint64)))
+        counts.append(unpack(packet["counts"]).reshape(-1, len(keys[-1])))
     offsets = offsets_of(list(map(len, keys)))
-    counts = np.hstack([unpack(part).reshape(-1, len(own)) for part, own in zip(packets["counts"].to_pylist(), keys)])
-    keys = np.concatenate(keys)
+    keys, counts = np.concatenate(keys), np.hstack(counts)
     order = np.argsort(keys)
     opens = np.flatnonzero(changes(keys[order]))
     sums = np.add.reduceat(counts.take(order, axis=1), opens, axis=1)

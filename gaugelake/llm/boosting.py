@@ -40,13 +40,17 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 6, rate: float = 0.4) -> Forest:
+def fit_forest(
+    rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 6, rate: float = 0.4
+) -> Forest:
     """Fit each tree to the logistic loss of those before it, by Newton steps on feature histograms."""
     quantiles = np.linspace(0, 1, _BINS)
     edges = np.array([np.quantile(np.unique(column), quantiles, method="lower") for column in rows.T])
     bins = np.column_stack([np.searchsorted(limits, column) for limits, column in zip(edges, rows.T)])
     inner = 2**depth - 1
-    forest = Forest(np.zeros((trees, inner), np.int64), np.zeros((trees, inner)), np.zeros((trees, inner + 1)))
+    forest = Forest(
+        np.zeros((trees, inner), np.int64), np.zeros((trees, inner)), np.zeros((trees, inner + 1))
+    )
     margins, everyone = np.zeros(len(rows)), np.arange(len(rows))
     for tree in range(trees):
         chances = sigmoid(margins)
@@ -80,10 +84,12 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature to split on and the last bin that goes left."""
     cells = nodes * _BINS + bins.T
-    pull, stiffness = (
-        np.stack([np.bincount(cell, weights, width * _BINS).reshape(width, _BINS) for cell in cells], 1).cumsum(2)
-        for weights in (gradients, hessians)
-    )
+
+    def up_to_each_bin(weights: np.ndarray) -> np.ndarray:
+        histograms = [np.bincount(cell, weights, width * _BINS).reshape(width, _BINS) for cell in cells]
+        return np.stack(histograms, axis=1).cumsum(axis=2)
+
+    pull, stiffness = up_to_each_bin(gradients), up_to_each_bin(hessians)
     left = pull**2 / (stiffness + _L2_PENALTY)
     right = (pull[..., -1:] - pull) ** 2 / (stiffness[..., -1:] - stiffness + _L2_PENALTY)
     return np.divmod((left + right).reshape(width, -1).argmax(axis=1), _BINS)

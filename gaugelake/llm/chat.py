@@ -142,5 +142,7 @@ def _loss_spans(template: Template) -> Column:
         spans = F.when(turn["role"] == template.trained_role, with_turn).otherwise(state["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<end:long, spans:array<struct<start:long, end:long>>>")
+    nothing = F.struct(F.lit(0), F.array()).cast(
+        "struct<end:long, spans:array<struct<start:long, end:long>>>"
+    )
     return F.aggregate("turns", nothing, advance)["spans"]

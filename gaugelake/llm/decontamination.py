@@ -116,10 +116,7 @@ class _ShardSearch:
             "n_words": words.counts,
             "spans": spans,
             "item_ids": _by_row(item_ids, item_rows, shard.num_rows),
-            "clean_text": [
-                replace_spans(text.as_py(), ((span["start"], span["end"], "") for span in hit)) if hit else None
-                for text, hit in zip(shard["text"], spans.to_pylist())
-            ],
+            "clean_text": list(map(_without, shard["text"], spans.to_pylist())),
         }
 
     def _occurrences(self, words: Words, row_starts: np.ndarray) -> tuple:
@@ -139,7 +136,8 @@ class _ShardSearch:
         of_items = _distinct(match=match_of.ravel(), item=self._items[occurs])
         pairs = in_rows.join(of_items, "match", use_threads=False)
         pairs = _distinct(row=pairs["row"], item=pairs["item"])
-        return starts, starts + lengths[match], pairs["row"].to_numpy(), self._item_ids.take(pairs["item"].to_numpy())
+        item_ids = self._item_ids.take(pairs["item"].to_numpy())
+        return starts, starts + lengths[match], pairs["row"].to_numpy(), item_ids
 
 
 def _spans(words: Words, row_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -152,6 +150,13 @@ def _spans(words: Words, row_starts: np.ndarray, starts: np.ndarray, ends: np.nd
     return _by_row(spans, rows, len(words.counts))
 
 
+def _without(text: pa.Scalar, spans: list[dict]) -> str | None:
+    """A text with some spans cut out; None if there are none, so that it is not sent back twice."""
+    if not spans:
+        return None
+    return replace_spans(text.as_py(), ((span["start"], span["end"], "") for span in spans))
+
+
 def _by_row(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
     order = np.argsort(rows, kind="stable")
     return list_array(values.take(order), np.searchsorted(rows[order], np.arange(n_rows + 1)))

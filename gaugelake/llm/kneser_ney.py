@@ -81,9 +81,10 @@ def estimate(ngrams: np.ndarray, counts: np.ndarray) -> Model:
         totals = np.bincount(context, counts)
         backoffs = np.bincount(context, taken) / totals
         lower = shorter_probabilities[np.searchsorted(shorter, ngrams % ALPHABET ** (order - 1))]
-        shorter, shorter_probabilities = ngrams, (counts - taken) / totals[context] + backoffs[context] * lower
-        seen.append((_hashes(ngrams, order), shorter_probabilities))
+        probabilities = (counts - taken) / totals[context] + backoffs[context] * lower
+        seen.append((_hashes(ngrams, order), probabilities))
         contexts.append((_hashes(ngrams[opens] // ALPHABET, order - 1), backoffs))
+        shorter, shorter_probabilities = ngrams, probabilities
     return Model(*_sorted_logs(seen), *_sorted_logs(contexts))
 
 

@@ -28,7 +28,9 @@ _SCORES = (
 )
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 3, smoothing: Smoothing = Smoothing()) -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, order: int = 3, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Score the `text` of every row, learning from the rows for which `held_out` is not true.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
@@ -43,7 +45,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, smoothing: Sm
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = Blocks.of(docs.select(F.col("doc_id").cast("long"), is_held_out, "text"))
     answers = [blocks.count(partial(_tally, 1), blocks.n_bytes / _BYTES_PER_DISTINCT_WORD)]
-    tokens, distinct = answers[0].agg(*(F.zeroifnull(F.sum(name)) for name in ("n_counted", "n_distinct"))).first()
+    sums = (F.zeroifnull(F.sum(name)) for name in ("n_counted", "n_distinct"))
+    tokens, distinct = answers[0].agg(*sums).first()
     n_keys = max(tokens, blocks.n_bytes / _BYTES_PER_DISTINCT_WORD)
     answers += [blocks.count(partial(_tally, length), n_keys) for length in range(2, order + 1)]
 

@@ -35,6 +35,7 @@ from gaugelake.operators.skew import broadcast_if_small, by_size, crowded_groups
 _TEXT_LOAD = 512
 # Only the numbers of shards depend on these guesses.
 _BYTES_PER_SUBSET, _BYTES_PER_SIGNATURE = 10, 2
+_LINKED = "pivot long, doc_id long, size long, is_probe boolean, n_tiles long, root long, is_settled boolean"
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row's `n_shingles`. Those that may have a partner also get their `text` and their set's `digest`."""
+    """Every row's `n_shingles`. One that may have a partner also gets its `text` and its set's `digest`."""
 
     def screen(_: int, batch: pa.RecordBatch, packets: list[bytes]) -> Columns:
         hashes, offsets = hashed_sets(batch["text"], similarity.shingle_words)
@@ -110,12 +111,14 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     blocks = Blocks.of(docs)
-    counts = blocks.count(lambda batch: similarity.segments(batch).count_subsets(), blocks.n_bytes / _BYTES_PER_SUBSET)
+    counts = blocks.count(
+        lambda batch: similarity.segments(batch).count_subsets(), blocks.n_bytes / _BYTES_PER_SUBSET
+    )
     return blocks.with_answers([counts], screen, "doc_id long, n_shingles long, digest binary, text string")
 
 
 def _crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of `pivot`, `doc_id`, `size` and `is_probe`. Any two similar sets share a pivot, one as a probe."""
+    """Rows of `pivot`, `doc_id`, `size` and `is_probe`. Similar sets share a pivot, one as a probe."""
 
     def post(_: int, batch: pa.RecordBatch, packets: list[bytes]) -> Columns:
         hashes, offsets = hashed_sets(batch["text"], similarity.shingle_words)
@@ -137,9 +140,10 @@ def _crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     fields = "bucket long, doc_id long, size long, rank long, is_probe boolean"
     postings = store(blocks.with_answers([counts], post, fields))
-    pivots = store(postings.where("is_probe").groupBy("bucket").agg(F.min_by("doc_id", "rank").alias("pivot")))
+    most_typical = F.min_by("doc_id", "rank").alias("pivot")
+    pivots = store(postings.where("is_probe").groupBy("bucket").agg(most_typical))
     members = look_up(postings.drop("rank"), pivots, ["bucket"])
-    return members.groupBy("pivot", "doc_id").agg(F.max("size").alias("size"), F.max("is_probe").alias("is_probe"))
+    return members.groupBy("pivot", "doc_id").agg(*(F.max(name).alias(name) for name in ("size", "is_probe")))
 
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -149,11 +153,17 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     tiled = first.where(F.col("n_tiles") > 1)
     if tiled.where(~is_settled).isEmpty():
         return first.select("doc_id", "root")
-    open_pairs = [(is_probe & ~is_settled, ~is_pivot), (is_probe & is_settled & ~is_pivot, ~is_probe & ~is_settled)]
+    # Two members that have both reached the pivot are connected already.
+    open_pairs = [
+        (is_probe & ~is_settled, ~is_pivot),
+        (is_probe & is_settled & ~is_pivot, ~is_probe & ~is_settled),
+    ]
     return first.unionByName(_compare(tiled, open_pairs, texts, similarity)).select("doc_id", "root")
 
 
-def _compare(members: DataFrame, sides: list[tuple[Column, Column]], texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(
+    members: DataFrame, sides: list[tuple[Column, Column]], texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """In each crowd and for each pair of conditions, compare all who meet one with all who meet the other."""
     roles = (
         F.when(condition, F.struct(F.lit(job).alias("job"), F.lit(side == 0).alias("is_left")))
@@ -177,9 +187,9 @@ def _compare(members: DataFrame, sides: list[tuple[Column, Column]], texts: Data
         .withColumn("row", strips_for(is_left, "rows"))
         .withColumn("column", strips_for(~is_left, "columns"))
         .withColumn("n_tiles", F.col("rows") * F.col("columns"))
+        .join(texts, "doc_id")
     )
-    fields = "pivot long, doc_id long, size long, is_probe boolean, n_tiles long, root long, is_settled boolean"
-    return map_groups(tiles.join(texts, "doc_id"), ["pivot", "job", "row", "column"], partial(_link, similarity), fields)
+    return map_groups(tiles, ["pivot", "job", "row", "column"], partial(_link, similarity), _LINKED)
 
 
 def _link(similarity: Similarity, tile: pa.Table) -> Columns:

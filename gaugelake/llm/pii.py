@@ -64,13 +64,16 @@ class Detector:
         if not spans:
             return []
         chances = sigmoid(self.slope * self.forest.margins(_feature_rows(text, spans)) + self.intercept)
-        return [(chance, span) for chance, span in zip(chances.tolist(), spans) if chance >= self.thresholds[span.kind]]
+        scored = zip(chances.tolist(), spans)
+        return [(chance, span) for chance, span in scored if chance >= self.thresholds[span.kind]]
 
 
 def train_on_annotations(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
     """A detector from at most `max_examples` rows of `text` and its true `spans` (`kind`, `start`, `end`)."""
     rows = _sample(labelled.select("text", "spans"), max_examples)
-    return _fit((text, [Span(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows)
+    return _fit(
+        (text, [Span(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows
+    )
 
 
 def train_on_planted_values(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:

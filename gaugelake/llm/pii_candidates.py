@@ -48,7 +48,9 @@ _LOOSE = (
     ("secret", re.compile(r"(?<![\w+/-])((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+={0,2})")),
     ("secret", re.compile(r"""[=:] ?["']?([^\s"'=:,;]{8,}+)""")),
 )
-_DATE = re.compile(r"(?:19|20)[0-9]{2}[.-][01][0-9][.-][0-3][0-9]|[0-3][0-9][.-][01][0-9][.-](?:19|20)[0-9]{2}")
+_DATE = re.compile(
+    r"(?:19|20)[0-9]{2}[.-][01][0-9][.-][0-3][0-9]|[0-3][0-9][.-][01][0-9][.-](?:19|20)[0-9]{2}"
+)
 _CONTEXT_CHARS = 32
 
 
@@ -159,7 +161,7 @@ def _numbers(text: str) -> Iterator[Span]:
             for count, last in enumerate(groups[place : place + _MAX_GROUPS], 1):
                 digits += len(last[1])
                 fits = {
-                    "ip": count == 4 and re.fullmatch(r"[0-9]+(\.[0-9]+){3}", text[first.start() : last.end()]),
+                    "ip": count == 4 and _STRICT["ip"].fullmatch(text, first.start(), last.end()),
                     "card": 13 <= digits <= 19,
                     "phone": 7 <= digits <= 15,
                     "ssn": count == 3 and digits == 9,

@@ -219,7 +219,7 @@ def _trigrams_of(token_strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _entropies(profiles: DataFrame, models: DataFrame) -> DataFrame:
-    """The profiles with `bits` per token in place of the tokens. A large language is dealt over many tasks."""
+    """The profiles with their `bits` per token. A large language is dealt over many tasks."""
 
     def score(rows: pa.Table, model_rows: pa.Table) -> Columns:
         if not rows.num_rows:

@@ -84,7 +84,9 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document an earlier one already has, and a checksum of the rest."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
     return substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -27,7 +27,7 @@ def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def overlaps(texts: pa.Array, width: int) -> np.ndarray:
-    """For each two texts, how many shingles they share, by the words themselves. The diagonal has set sizes."""
+    """How many shingles each two texts share, by the words themselves. The diagonal has the set sizes."""
     words = Words(texts, lower=True)
     padded, starts, offsets = _windows(words, words.numbered()[0] + 1, width)
     spelled = sliding_window_view(padded, width)[starts].view(np.uint8)

@@ -15,7 +15,7 @@ they travel together as an excerpt.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -37,7 +37,7 @@ from gaugelake.llm.arrays import (
     ranges,
     unpack,
 )
-from gaugelake.llm.blocks import Blocks, Tally, shard_of, shard_slices, totals
+from gaugelake.llm.blocks import ANSWERS, Blocks, Tally, shard_of, shard_slices, totals
 from gaugelake.llm.frames import Columns, map_groups, shuffle_width, store
 from gaugelake.llm.suffix_array import sort_suffixes
 from gaugelake.llm.words import utf8
@@ -54,7 +54,9 @@ _EXCERPTS = "block long, shard long, content binary, windows binary, owners bina
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, hot_excerpts: int = HOT_EXCERPTS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, hot_excerpts: int = HOT_EXCERPTS
+) -> DataFrame:
     """Cut from each `text` every byte in a window of `min_bytes` that a smaller `doc_id` also has.
 
     Texts are compared as UTF-8 bytes, exactly and as they came in. The result has `doc_id`, `n_bytes`,
@@ -74,9 +76,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, hot_ex
     plan = partial(_Shipment, min_bytes, hot_excerpts, shards)
 
     sent = blocks.with_answers([anchor_counts], lambda block, *known: plan(*known).packets(block), _EXCERPTS)
-    marks = map_groups(sent, ["shard"], partial(_mark_repeats, min_bytes), "block long, shard long, answer binary")
+    marks = store(map_groups(sent, ["shard"], partial(_mark_repeats, min_bytes), ANSWERS))
     return blocks.with_answers(
-        [anchor_counts, store(marks)], lambda _, batch, counts, marked: plan(batch, counts).cut(marked), _RESULT
+        [anchor_counts, marks], lambda _, batch, counts, marked: plan(batch, counts).cut(marked), _RESULT
     )
 
 
@@ -91,7 +93,17 @@ class _Excerpts:
     owners: np.ndarray
 
     def take(self, places: np.ndarray) -> "_Excerpts":
-        return _Excerpts(self.data, self.width, self.starts[places], self.windows[places], self.owners[places])
+        """The excerpts at some places."""
+        return replace(
+            self, starts=self.starts[places], windows=self.windows[places], owners=self.owners[places]
+        )
+
+    def split(self, chosen: np.ndarray) -> tuple["_Excerpts", np.ndarray]:
+        """The same windows in the same order, those of the `chosen` excerpts singly; and whence each came."""
+        pieces = np.where(chosen, self.windows, 1)
+        whole = np.repeat(np.arange(len(pieces)), pieces)
+        starts, windows = ranges(self.starts, pieces), (self.windows // pieces)[whole]
+        return replace(self, starts=starts, windows=windows, owners=self.owners[whole]), whole
 
     def contents(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all excerpts in a row, and where each begins."""
@@ -110,7 +122,7 @@ class _Excerpts:
         examples, least = np.zeros(len(coded.dictionary), np.int64), np.full(len(coded.dictionary), _LAST_ID)
         examples[kinds] = np.arange(len(kinds))
         np.minimum.at(least, kinds, self.owners)
-        folded = _Excerpts(self.data, self.width, self.starts[examples], self.windows[examples], least)
+        folded = replace(self.take(examples), owners=least)
 
         def unfold(marks: np.ndarray) -> np.ndarray:
             inherited = _pick_runs(marks, folded.windows, kinds)
@@ -134,12 +146,11 @@ class _Shipment:
         runs, examples, self._unfold_runs = self._runs.fold()
         anchors, is_hot = anchors[shared[examples]], counts[shared[examples]] > hot
 
-        pieces = np.where(is_hot, runs.windows, 1)
-        whole = np.repeat(np.arange(len(pieces)), pieces)
-        cut = _Excerpts(self._data, width, ranges(runs.starts, pieces), (runs.windows // pieces)[whole], runs.owners[whole])
-        items, examples, self._unfold_pieces = cut.fold()
+        pieces, whole = runs.split(is_hot)
+        items, examples, self._unfold_pieces = pieces.fold()
+        anchors, is_hot = anchors[whole[examples]], is_hot[whole[examples]]
         by_content = mix(_hashes(octets(self._data), items.starts, width))
-        destinations = shard_of(np.where(is_hot[whole[examples]], by_content, anchors[whole[examples]]), shards)
+        destinations = shard_of(np.where(is_hot, by_content, anchors), shards)
         self._order = np.argsort(destinations, kind="stable")
         self._items = items.take(self._order)
         self._shards, self._places = shard_slices(destinations[self._order])
@@ -147,11 +158,12 @@ class _Shipment:
     def packets(self, block: int) -> Columns:
         """One row for each shard that gets excerpts."""
         content, offsets = self._items.contents()
+        texts = (content[offsets[own.start] : offsets[own.stop]] for own in self._places)
         owners = self._items.owners.view(np.uint64)
         return {
             "block": [block] * len(self._shards),
             "shard": self._shards,
-            "content": [zstandard.compress(content[offsets[own.start] : offsets[own.stop]], 1) for own in self._places],
+            "content": [zstandard.compress(text, 1) for text in texts],
             "windows": [pack(self._items.windows[own]) for own in self._places],
             "owners": [pack(owners[own]) for own in self._places],
         }
@@ -159,7 +171,8 @@ class _Shipment:
     def cut(self, answers: list[bytes]) -> Columns:
         """The block's rows without the windows that the shards have marked."""
         marks = np.frombuffer(b"".join(map(zstandard.decompress, answers)), bool)
-        marks = self._unfold_runs(self._unfold_pieces(_pick_runs(marks, self._items.windows, np.argsort(self._order))))
+        marks = _pick_runs(marks, self._items.windows, np.argsort(self._order))
+        marks = self._unfold_runs(self._unfold_pieces(marks))
         marked = ranges(self._runs.starts, self._runs.windows)[marks]
         starts, ends = merge_spans(marked, marked + self._width)
 
@@ -170,11 +183,12 @@ class _Shipment:
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         stays[self._offsets[1:] - 1] = False
         n_bytes = np.diff(self._offsets) - 1
+        kept_offsets = offsets_of(n_bytes) - offsets_of(ends - starts)[first_span]
         return {
             "doc_id": self._batch["doc_id"],
             "n_bytes": n_bytes,
             "spans": list_array(spans, first_span),
-            "kept": binary_array(self._data[stays], offsets_of(n_bytes) - offsets_of(ends - starts)[first_span]),
+            "kept": binary_array(self._data[stays], kept_offsets),
         }
 
 
@@ -199,7 +213,8 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
     opens = changes(least)
     opens[offsets[:-1]] = opens[tails] = True
     starts = np.flatnonzero(opens)
-    sizes = np.diff(starts, append=len(data)) * (starts < tails[np.searchsorted(offsets, starts, "right") - 1])
+    has_windows = starts < tails[np.searchsorted(offsets, starts, "right") - 1]
+    sizes = np.diff(starts, append=len(data)) * has_windows
     # Periodic text keeps one anchor for as long as it lasts, so long runs are cut.
     parts = -(-sizes // choices)
     run = np.repeat(np.arange(len(starts)), parts)
@@ -233,11 +248,13 @@ def _mark_repeats(width: int, packets: pa.Table) -> Columns:
     owners = np.concatenate([unpack(part) for part in packets["owners"].to_pylist()])
     data = np.frombuffer(b"".join(map(zstandard.decompress, packets["content"].to_pylist())), np.uint8)
     distinct, _, unfold = _Excerpts(data, width, offsets_of(windows + width - 1)[:-1], windows, owners).fold()
-    marks = np.split(unfold(_has_earlier_twin(distinct)), np.cumsum([part.sum() for part in sizes[:-1]], dtype=int))
-    return {"block": packets["block"], "shard": packets["shard"], "answer": [zstandard.compress(part, 1) for part in marks]}
+    cuts = offsets_of([part.sum() for part in sizes])[1:-1]
+    answers = [zstandard.compress(marks, 1) for marks in np.split(unfold(_has_earlier_twin(distinct)), cuts)]
+    return {"block": packets["block"], "shard": packets["shard"], "answer": answers}
 
 
 def _has_earlier_twin(excerpts: _Excerpts) -> np.ndarray:
+    """For each window, whether its run of equal windows in the suffix array has a smaller owner."""
     text, offsets = excerpts.contents()
     window_at = np.full(len(text), -1, np.int32)
     window_at[ranges(offsets[:-1], excerpts.windows)] = np.arange(excerpts.windows.sum())

@@ -29,7 +29,9 @@ def sort_suffixes(symbols: np.ndarray, depth: int | None = None, step: int = _ST
     while len(unsorted) and offset < (depth or count):
         bucket_starts = np.flatnonzero(pointers[order[unsorted]] == unsorted)
         cuts = bucket_starts[changes(bucket_starts // step)][1:]
-        unsorted = np.concatenate([_refine(order, pointers, slots, offset) for slots in np.split(unsorted, cuts)])
+        unsorted = np.concatenate(
+            [_refine(order, pointers, slots, offset) for slots in np.split(unsorted, cuts)]
+        )
         offset *= 2
     return order
 

@@ -39,7 +39,12 @@ def overlaps(rows: list[tuple], items: list[tuple], window: int = 13) -> list[tu
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2), max_size=12), st.integers(1, 30), st.lists(st.integers(0, 300), max_size=40), st.integers(1, 9))
+@given(
+    st.lists(st.integers(0, 2), max_size=12),
+    st.integers(1, 30),
+    st.lists(st.integers(0, 300), max_size=40),
+    st.integers(1, 9),
+)
 def test_suffixes_are_sorted_however_many_buckets_are_refined_together(unit, repeats, tail, step):
     text = unit * repeats + tail + unit * repeats
     order = sort_suffixes(np.array(text, np.int32), step=step).tolist()
@@ -49,7 +54,11 @@ def test_suffixes_are_sorted_however_many_buckets_are_refined_together(unit, rep
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 4), max_size=200), st.lists(st.integers(0, 9), min_size=1, max_size=3), st.integers(1, 20))
+@given(
+    st.lists(st.integers(1, 4), max_size=200),
+    st.lists(st.integers(0, 9), min_size=1, max_size=3),
+    st.integers(1, 20),
+)
 def test_a_phrase_is_located_wherever_it_occurs(text, phrase, sample_rate):
     index = FmIndex(np.array(text, np.int32), sample_rate)
     (first,), (end,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -63,8 +72,12 @@ def test_odd_rows_match_a_plain_search_with_one_block_or_several(spark, block_by
     texts = [" ".join(draw.choices(["a", "B", "b,", "é", "c-d"], k=draw.randint(0, 30))) for _ in range(100)]
     rows = [*enumerate(texts[:80] + ODD_TEXTS), (None, texts[0]), (1, texts[1])]
     items = [*enumerate(texts[80:] + ODD_TEXTS), (None, "b é b"), (3, "a a a"), (3, "a a a")]
-    found = find_benchmark_spans(documents(spark, rows), table(spark, items, ITEMS), 6, block_bytes=block_bytes)
-    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), overlaps(rows, items, 6))
+    found = find_benchmark_spans(
+        documents(spark, rows), table(spark, items, ITEMS), 6, block_bytes=block_bytes
+    )
+    assert_rows(
+        found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), overlaps(rows, items, 6)
+    )
 
 
 def test_spans_are_merged_and_cut_out_but_never_cross_documents(spark):
@@ -87,7 +100,13 @@ def test_a_document_goes_from_a_twentieth_of_its_words_on(spark):
 
 def test_a_corpus_matches_a_plain_search(spark, data_root):
     folder = data_root / "sf0.01"
-    found = overlaps(stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text"))
-    wanted = [(*row[:3], len(row[3]), hashlib.sha256(",".join(row[3]).encode()).hexdigest(), row[4]) for row in found]
+    found = overlaps(
+        stored_rows(folder, "documents", "doc_id", "text"),
+        stored_rows(folder, "benchmark", "item_id", "text"),
+    )
+    wanted = [
+        (*row[:3], len(row[3]), hashlib.sha256(",".join(row[3]).encode()).hexdigest(), row[4])
+        for row in found
+    ]
     assert_rows(queries.benchmark_overlap(spark, folder), wanted)
     assert any(row[4] for row in found)

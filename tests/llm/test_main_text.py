@@ -50,11 +50,12 @@ def test_references_are_decoded_and_white_space_is_collapsed():
     assert main_text(page) == "Fish &amp; chips! é see"
 
 
-FRAGMENTS = "<p> </p> <div> </div> <article> </article> <nav> <li> <a href=x> </a> <br> <![x <!-- < & &#0; &#xD800;"
+TAGS = ["<p>", "</p>", "<div>", "</div>", "<article>", "</article>", "<nav>", "<li>", "<a href=x>", "</a>"]
+SCRAPS = ["<br>", "<![x", "<!--", "<", "&", "&#0;", "&#xD800;", " ", "word", FIRST]
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS.replace("<a href", "<a\thref").split(" "), " ", "word", FIRST])))
+@given(st.lists(st.sampled_from(TAGS + SCRAPS)))
 def test_broken_markup_gives_trimmed_lines(fragments):
     text = main_text("".join(fragments))
     assert all(line and line == " ".join(line.split()) for line in text.split("\n")) or text == ""
@@ -62,7 +63,9 @@ def test_broken_markup_gives_trimmed_lines(fragments):
 
 def test_odd_pages_each_get_a_text(spark):
     deep = "<div>" * 20_000 + f"<p>{FIRST}" * 500
-    rows = [(1, None, "x"), (None, "", "x"), (2, LINKS, None), (3, STORY, "x"), (3, STORY, "x"), (4, deep, "x")]
+    rows = [
+        (1, None, "x"), (None, "", "x"), (2, LINKS, None), (3, STORY, "x"), (3, STORY, "x"), (4, deep, "x")
+    ]
     pages = table(spark, rows, "page_id long, html string, text string")
     wanted = [(1, ""), (None, ""), (2, ""), (3, TEXT), (3, TEXT), (4, "\n".join([FIRST] * 500))]
     assert_rows(extract_main_text(pages), wanted)

@@ -46,13 +46,18 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
 @pytest.mark.parametrize("size", [2, 5, 9, 17, 70])
 def test_similar_sets_always_meet_in_a_probed_bucket(percent, size):
     draw = random.Random(size)
-    sets = [set(range(size)) ^ set(draw.sample(range(2 * size), draw.randint(0, size // 3 + 1))) for _ in range(80)]
+    sets = [
+        set(range(size)) ^ set(draw.sample(range(2 * size), draw.randint(0, size // 3 + 1)))
+        for _ in range(80)
+    ]
     hashes = np.concatenate([np.sort(mix(np.array(list(own), np.int64) + 1)) for own in sets])
     segments = Segments(hashes, offsets_of(list(map(len, sets))), percent)
     is_contested = segments.may_have_partners(segments.count_subsets()[1])
     postings, _ = segments.allocate(segments.count_neighbourhoods()[1])
     listed = [set(postings.buckets[postings.sets == number]) for number in range(len(sets))]
-    probed = [set(postings.buckets[(postings.sets == number) & postings.is_probe]) for number in range(len(sets))]
+    probed = [
+        set(postings.buckets[(postings.sets == number) & postings.is_probe]) for number in range(len(sets))
+    ]
     for one, other in combinations(range(len(sets)), 2):
         if are_similar(sets[one], sets[other], percent):
             assert is_contested[one] and is_contested[other]
@@ -65,7 +70,9 @@ def test_crowds_chains_and_odd_rows_match_all_pairs(spark, tile_shingles):
     crowd = [edited(prose(0, 70), draw.randint(0, 4), draw) for _ in range(120)]
     crowd += [edited(text, 1, draw) for text in crowd[:40]]
     chain = [" ".join(prose(1, 300).split()[start : start + 64]) for start in range(0, 200, 6)]
-    texts = [*crowd, *chain, *ODD_TEXTS * 2, "ONE", "a b c", "a b c d", *(prose(seed, 90) for seed in range(5, 25))]
+    texts = [
+        *crowd, *chain, *ODD_TEXTS * 2, "ONE", "a b c", "a b c d", *(prose(seed, 90) for seed in range(5, 25))
+    ]
     draw.shuffle(texts)
     rows = [*enumerate(texts, -3), (None, crowd[0]), (4, texts[7]), (5, chain[0]), (999, prose(3, 30_000))]
     rows.append((998, edited(rows[-1][1], 100, draw)))
@@ -77,7 +84,9 @@ def test_one_row_of_each_group_stays_from_exactly_four_fifths_on(spark):
     def first(words: int, seed: int) -> str:
         return " ".join(prose(seed, 104).split()[:words])
 
-    kept = [(1, first(84, 0)), (3, first(83, 1)), (4, first(104, 1)), (5, None), (6, None), (None, first(84, 0))]
+    kept = [
+        (1, first(84, 0)), (3, first(83, 1)), (4, first(104, 1)), (5, None), (6, None), (None, first(84, 0))
+    ]
     rows = [*kept, (2, first(104, 0)), kept[1], (7, first(84, 0).upper())]
     assert_rows(drop_near_duplicates(documents(spark, rows)), rows_of(documents(spark, kept)))
 

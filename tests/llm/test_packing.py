@@ -40,15 +40,15 @@ def fewest_bins(sizes: list[int], capacity: int, fills: tuple[int, ...] = ()) ->
 
 
 @settings(deadline=None)
-@given(st.integers(1, 21).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top), min_size=1, max_size=7))))
-def test_children_are_valid_and_the_bound_is_never_above_the_optimum(case):
-    capacity, sizes = case[0], np.array(case[1])
+@given(st.integers(1, 21), st.data())
+def test_children_are_valid_and_the_bound_is_never_above_the_optimum(capacity, data):
+    sizes = np.array(data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=7)))
     island = Island(sizes, capacity, np.random.default_rng(0))
     alone, first = np.arange(len(sizes)), island.first_generation(3)[-1]
     for packing in (first, island.cross(alone, first), island.cross(first, alone), island.mutate(first)):
         fills = np.bincount(packing, sizes)
         assert 0 < fills.min() and fills.max() <= capacity
-    assert lower_bound(sizes, capacity) <= fewest_bins(case[1], capacity)
+    assert lower_bound(sizes, capacity) <= fewest_bins(sizes.tolist(), capacity)
 
 
 def test_crossover_alone_improves_on_a_wasteful_host():

@@ -29,11 +29,15 @@ def is_valid(kind: str, value: str) -> bool:
     luhn = sum(sum(map(int, str(digit * (1 + place % 2)))) for place, digit in enumerate(digits))
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
-    return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+    return {
+        "email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15
+    }[kind]
 
 
 def plain_spans(text: str) -> list[tuple]:
-    matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
+    matches = (
+        (kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)
+    )
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
@@ -43,7 +47,9 @@ def detector(spark):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.+-( 07é", "a@b.c", "1.2", ".256", ".0001", "+49 ", "4242", "42424242"])))
+@given(
+    st.lists(st.sampled_from([*"a_@.+-( 07é", "a@b.c", "1.2", ".256", ".0001", "+49 ", "4242", "42424242"]))
+)
 def test_strict_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert strict_spans(text) == plain_spans(text)
@@ -83,7 +89,10 @@ def test_held_out_examples_are_recognised(detector):
         ("ring (202) 555-0143 or 202-555-0178.", ["(202) 555-0143", "202-555-0178"]),
         ("paid with 4000 1234 5678 9011, mistyped", ["4000 1234 5678 9011"]),
         ("seen 192.0.2.17 9000123456789011 there", ["192.0.2.17", "9000123456789011"]),
-        ('so token = "0123456789abcdef0123456789abcdef01234567" it', ["0123456789abcdef0123456789abcdef01234567"]),
+        (
+            'so token = "0123456789abcdef0123456789abcdef01234567" it',
+            ["0123456789abcdef0123456789abcdef01234567"],
+        ),
         ("from 2001:db8::8a2e:7334 at noon", ["2001:db8::8a2e:7334"]),
         ("your order number 9000123456789011 has left", []),
         ("on 2021-03-14 12:15:22 some 1 250 000 people", []),
@@ -130,7 +139,9 @@ def test_a_corpus_keeps_its_strict_spans_and_gains_keys_and_mistyped_cards(spark
         assert counts == [sum(span.startswith(kind) for span in strict) for kind in PLAIN_PATTERNS]
         assert checksum == hashlib.sha256(",".join(strict).encode()).hexdigest()
         assert set(strict) <= set(spans.split(","))
-        covered = {at for start, end in re.findall(r":(\d+):(\d+)", spans) for at in range(int(start), int(end))}
+        covered = {
+            at for start, end in re.findall(r":(\d+):(\d+)", spans) for at in range(int(start), int(end))
+        }
         planted = list(re.finditer(r"(?i)[0-9a-f]{40}|[0-9]{16}|555-[0-9]{4}", text)) if has_digit else []
         assert all(covered >= set(range(*match.span())) for match in planted)
         assert strict or planted or not spans

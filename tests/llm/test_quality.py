@@ -19,7 +19,9 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if split(line)]
     windows = list(zip(words, words[1:], words[2:]))
     often = Counter(windows)
-    repeated = len({start + step for start, window in enumerate(windows) if often[window] > 1 for step in range(3)})
+    repeated = len(
+        {start + step for start, window in enumerate(windows) if often[window] > 1 for step in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed

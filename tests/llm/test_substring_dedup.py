@@ -40,8 +40,12 @@ def test_odd_rows_match_a_plain_search_whether_or_not_anchors_are_split(spark, w
         return "".join(source[at : at + draw.randint(30, 120)] + prose(draw.random(), 2) for at in starts)
 
     rows = [*enumerate(ODD_TEXTS * 2 + [patchwork() for _ in range(80)], -20)]
-    rows += [(None, source), (None, source), (500, prose(5, 5000)), (500, prose(5, 5000)), (2**62, prose(5, 6000))]
-    assert_rows(remove_repeated_passages(documents(spark, rows), width, hot_excerpts), plain_removal(rows, width))
+    rows += [
+        (None, source), (None, source), (500, prose(5, 5000)), (500, prose(5, 5000)), (2**62, prose(5, 6000))
+    ]
+    assert_rows(
+        remove_repeated_passages(documents(spark, rows), width, hot_excerpts), plain_removal(rows, width)
+    )
 
 
 def test_a_passage_needs_fifty_bytes_within_one_document(spark):
@@ -60,6 +64,8 @@ def test_a_corpus_without_text_loses_nothing(spark, rows):
 def test_a_corpus_matches_a_plain_search(spark, data_root):
     wanted = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_removal(stored_rows(data_root / "sf0.001", "documents", "doc_id", "text"))
+        for doc_id, size, spans, kept in plain_removal(
+            stored_rows(data_root / "sf0.001", "documents", "doc_id", "text")
+        )
     ]
     assert_rows(queries.repeated_passages(spark, data_root / "sf0.001"), wanted)
