@@ -92,10 +92,10 @@ def _in_time_ranges(table: StagedTable, files: dict[str, int], rows: DataFrame)
     """A partition for each file, with one stretch of its day, so that filters on time skip the others."""
     whole_days = [day for day, count in files.items() if count == 1]
     # Where a row lay breaks ties, so that even the copies of one row spread over the files.
-    origin = F.hash("_metadata.file_path", "_metadata.row_index")
+    placed = rows.withColumn("origin", F.hash("_metadata.file_path", "_metadata.row_index"))
     stored_day = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
     parts = [
-        rows.where(stored_day == day).withColumn("origin", origin).repartitionByRange(count, table.dated_by, "origin")
+        placed.where(stored_day == day).repartitionByRange(count, table.dated_by, "origin")
         for day, count in files.items()
         if count > 1
     ]

@@ -51,11 +51,14 @@ class Feeds:
 
     def read(self) -> DataFrame:
         """All published rows, with the name of their `feed` and the `window_end` that they speak of."""
-        figures, status, timeline = (self.tables[name].read().withColumn("feed", F.lit(name)) for name in FEEDS)
+        figures, status, timeline = (
+            self.tables[name].read().withColumn("feed", F.lit(name)) for name in FEEDS
+        )
         figures = figures.withColumnRenamed("latest_window_end", "window_end")
         status = status.withColumn("window_end", figures.agg(F.max("window_end")).scalar())
         leading = ["feed", "window_end", "device_id", "alert_severity"]
-        rows = status.unionByName(timeline, allowMissingColumns=True).unionByName(figures, allowMissingColumns=True)
+        rows = status.unionByName(timeline, allowMissingColumns=True)
+        rows = rows.unionByName(figures, allowMissingColumns=True)
         return rows.select(*leading, *(name for name in rows.columns if name not in leading))
 
 

@@ -91,11 +91,12 @@ def _evident_links(alerts: DataFrame, min_shared: int) -> DataFrame:
 
     busiest = F.when(F.col("place") == 1, next_minutes("place"))
     names = [f"minute_{place}" for place in range(min_shared)]
+    minutes = (F.col("minute_set")[place].alias(name) for place, name in enumerate(names))
     minute_sets = (
         alerts.withColumns({"in_a_row": next_minutes("window_start"), "busiest": busiest})
         .select("site", "device_id", F.explode(F.array("in_a_row", "busiest")).alias("minute_set"))
         .where(F.size("minute_set") == min_shared)
-        .select("site", "device_id", *(F.col("minute_set")[place].alias(name) for place, name in enumerate(names)))
+        .select("site", "device_id", *minutes)
     )
     leaders = (
         minute_sets.groupBy("site", *names)

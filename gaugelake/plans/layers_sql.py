@@ -71,7 +71,8 @@ WITH bronze AS (
 silver AS (
     SELECT * FROM valid
     WHERE NOT is_added OR event_time + INTERVAL 5 MINUTE > (
-        SELECT coalesce(date_trunc('millisecond', max(event_time)), '-infinity') FROM valid WHERE NOT is_added)
+        SELECT coalesce(date_trunc('millisecond', max(event_time)), '-infinity')
+        FROM valid WHERE NOT is_added)
     QUALIFY row_number() OVER (
         PARTITION BY device_id, event_time ORDER BY is_added, kafka_timestamp, {POSITION}) = 1)
 SELECT {ALERT_COLUMNS}, reading_count FROM {gold("silver")} WHERE is_closed

@@ -11,7 +11,9 @@ def _agrees(name: str) -> str:
 
 def _verdicts(readings: str, windows: str) -> str:
     statistics = " AND ".join(map(_agrees, ["temp_mean", "temp_std", "vib_mean", "vib_std"]))
-    flags = " OR ".join(f"stored.{name} <> computed.{name}" for name in ("is_temp_anomaly", "is_vibration_anomaly"))
+    flags = " OR ".join(
+        f"stored.{name} <> computed.{name}" for name in ("is_temp_anomaly", "is_vibration_anomaly")
+    )
     return f"""(
     SELECT device_id, window_start, CASE
         WHEN stored_rows = 0 THEN 'missing' WHEN NOT is_backed THEN 'unbacked'

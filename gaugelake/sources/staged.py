@@ -85,7 +85,9 @@ class StagedTable(DatedTable):
         A stream that will be restarted names its `checkpoint`, which notes where it began.
         """
         origin = self._listing(self._origin_of(checkpoint) if checkpoint else self.rewrites())
-        folder, writer, batch = (F.regexp_extract("_metadata.file_path", _OWN_FOLDER, part) for part in (1, 2, 3))
+        folder, writer, batch = (
+            F.regexp_extract("_metadata.file_path", _OWN_FOLDER, part) for part in (1, 2, 3)
+        )
         listed = F.from_json(F.lit(json.dumps(origin.batches)), "map<string, long>")
         is_later = (writer != "") & (batch.cast("long") > F.coalesce(listed[writer], F.lit(-1)))
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -179,7 +181,9 @@ class StagedTable(DatedTable):
 
     def _matching(self, pattern: str) -> list[str]:
         root = f"{self.files.qualified(self.path)}/"
-        return [path.removeprefix(root) for path in self.files.matching(f"{escape_glob(self.path)}/{pattern}")]
+        return [
+            path.removeprefix(root) for path in self.files.matching(f"{escape_glob(self.path)}/{pattern}")
+        ]
 
     def _read(self, listing: _Listing, days: Collection[str] | None = None) -> DataFrame:
         wanted = (own for day, own in listing.by_day().items() if days is None or day in days)

@@ -31,7 +31,9 @@ def sending_turns(readings: DataFrame, turn_rows: int = TASK_ROWS) -> Iterator[D
     is serial: many tasks sort and encode a busy device, and a turn has `turn_rows` of it at most.
     """
     numbered = with_message(running_count(readings, ["device_id"], "event_time"))
-    records = store(numbered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "place"))
+    records = store(
+        numbered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "place")
+    )
     for first in range(0, records.agg(F.zeroifnull(F.max("place") + 1)).first()[0], turn_rows):
         turn = records.where(F.col("place").between(first, first + turn_rows - 1))
         yield turn.repartition("key").sortWithinPartitions("place").drop("place")

@@ -26,7 +26,8 @@ def watermarked(rows: DataFrame, delay: str, time: str = "event_time") -> DataFr
     Spark's watermark starts in 1970, and would drop the readings of a reset clock even from a
     backlog in which nothing is late.
     """
-    return rows.withColumn("watermark_time", shifted(time, _EPOCH_SHIFT)).withWatermark("watermark_time", delay)
+    timed = rows.withColumn("watermark_time", shifted(time, _EPOCH_SHIFT))
+    return timed.withWatermark("watermark_time", delay)
 
 
 def true_time(watermark_time: Column | str) -> Column:

@@ -53,7 +53,9 @@ def start_incident_evidence(
             found = _near(rows.select(*READING_KEY, *SIGNALS), tickets, reach)
             # The first batch brings all stored readings by itself.
             if batch.number and first_start is not None:
-                in_reach = F.col("event_time").between(instant(first_start - reach), instant(last_start + reach))
+                in_reach = F.col("event_time").between(
+                    instant(first_start - reach), instant(last_start + reach)
+                )
                 found = found.unionByName(_near(read_stored().where(in_reach), filed, reach))
             with cached(found.distinct()) as matches:
                 known = table.read(table.days_of(matches))

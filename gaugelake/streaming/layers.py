@@ -71,7 +71,9 @@ def start_dead_letters(bronze: DataFrame, lake: Lake) -> Stream:
     return Stream("dead_letters", start_batches(slim, lake, "dead_letters", route), lake.dead_letters)
 
 
-def _start_filling(layer: StoredTable, rows: DataFrame, lake: Lake, name: str, mode: str = "append") -> Stream:
+def _start_filling(
+    layer: StoredTable, rows: DataFrame, lake: Lake, name: str, mode: str = "append"
+) -> Stream:
     layer.create()
     return Stream(name, start_batches(rows, lake, name, layer.append, mode=mode), layer)
 

@@ -12,7 +12,13 @@ from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.dedup import true_time, usable_behind_watermark, usable_on_arrival, watermarked
-from gaugelake.streaming.runner import NO_IDLE_BATCHES, Stream, start_appending, start_batches, start_upserting
+from gaugelake.streaming.runner import (
+    NO_IDLE_BATCHES,
+    Stream,
+    start_appending,
+    start_batches,
+    start_upserting,
+)
 
 LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # An estimated quantile is off by at most one part in this many of its minute's ranks.

@@ -40,10 +40,12 @@ def start_notifications(gold: DataFrame, lake: Lake, quiet_minutes: int = 10) ->
     def notify(alerts: DataFrame, batch: Batch) -> None:
         known = memory.before(batch)
         minutes = alerts.groupBy("device_id", "minute").agg(F.max("is_critical").alias("is_critical"))
-        rows = minutes.withColumn("is_fresh", F.lit(True)).unionByName(known.withColumn("is_fresh", F.lit(False)))
+        fresh = minutes.withColumn("is_fresh", F.lit(True))
+        rows = fresh.unionByName(known.withColumn("is_fresh", F.lit(False)))
         with cached(rows.groupBy("device_id").applyInArrow(walk, _SENT)) as sent:
             severity = F.when(F.col("is_critical"), CRITICAL).otherwise(WARNING)
-            outbox.append(sent.withColumns({"window_start": F.timestamp_micros("minute"), "alert_severity": severity}), batch)
+            spelled_out = {"window_start": F.timestamp_micros("minute"), "alert_severity": severity}
+            outbox.append(sent.withColumns(spelled_out), batch)
             last = F.max(F.struct("minute", "is_critical")).alias("last")
             newest = known.unionByName(sent.drop("reason")).groupBy("device_id").agg(last)
             memory.keep(newest.select("device_id", "last.*"), batch)

@@ -18,13 +18,20 @@ def test_a_huge_value_outside_a_ticket_does_not_move_its_means(spark):
 
 def test_a_long_period_is_made_of_days_with_finer_parts_only_at_its_ends(spark):
     readings = frame(spark, [reading(at(minute)) for minute in range(6 * DAY)])
-    bounds = (F.unix_micros(F.lit(time)).alias(name) for name, time in (("start", at(90)), ("stop", at(5 * DAY + 61))))
-    parts = incidents.period_parts(readings, spark.range(1).select("id", F.lit("a").alias("device_id"), *bounds), ["id"])
+    bounds = (
+        F.unix_micros(F.lit(time)).alias(name)
+        for name, time in (("start", at(90)), ("stop", at(5 * DAY + 61)))
+    )
+    parts = incidents.period_parts(
+        readings, spark.range(1).select("id", F.lit("a").alias("device_id"), *bounds), ["id"]
+    )
     assert_rows(parts.groupBy("readings").count(), [(1, 30 + 1), (60, 22 + 1), (DAY, 4)])
 
 
 def test_stale_and_missing_windows_are_those_that_a_backfill_changes_and_adds(spark, lake):
-    readings = frame(spark, [reading(at(minute, second), 50 + second) for minute in range(6) for second in (0, 2)])
+    readings = frame(
+        spark, [reading(at(minute, second), 50 + second) for minute in range(6) for second in (0, 2)]
+    )
     true = [dict(zip(GOLD.names, row)) for row in sorted(rows_of(windows.to_gold(readings)))]
     stored = [
         true[0],
@@ -37,7 +44,9 @@ def test_stale_and_missing_windows_are_those_that_a_backfill_changes_and_adds(sp
     ]
     lake.gold.append(frame(spark, [row.values() for row in stored], GOLD))
     verdicts = dict(rows_of(quality.window_verdicts(readings, lake.gold.read()), "window_start", "verdict"))
-    assert [verdicts[start] for start in sorted(verdicts)] == ["current", *["stale"] * 4, "missing", "unbacked"]
+    assert [verdicts[start] for start in sorted(verdicts)] == [
+        "current", *["stale"] * 4, "missing", "unbacked"
+    ]
 
     before = grouped(rows_of(lake.gold.read()), lambda row: row[0])
     backfill_gold(readings, lake.gold, lake)

@@ -178,8 +178,13 @@ def test_two_large_groups_that_share_minutes_are_not_paired_device_by_device(spa
     minutes = {f"a{number:03}": {0, 1, 2, 10, 11, 12} for number in range(100)}
     minutes |= {f"b{number:03}": {5, 6, 7, 10 + number % 3} for number in range(100)}
     joined, pair = [], storms._sharing_pairs
-    monkeypatch.setattr(storms, "_sharing_pairs", lambda rows, *rest: joined.append(rows.count()) or pair(rows, *rest))
-    assert_rows(storms.storm_groups(*one_site(spark, minutes)), [(name, f"{name[0]}000", 100, "mill") for name in minutes])
+    monkeypatch.setattr(
+        storms, "_sharing_pairs", lambda rows, *rest: joined.append(rows.count()) or pair(rows, *rest)
+    )
+    assert_rows(
+        storms.storm_groups(*one_site(spark, minutes)),
+        [(name, f"{name[0]}000", 100, "mill") for name in minutes],
+    )
     assert joined[0] <= 3
 
 

@@ -196,7 +196,9 @@ def test_compaction_aims_at_the_target_size(fragmented):
     largest = max(compaction.layout(fragmented).items(), key=lambda item: item[1].bytes)
     compaction.compact(fragmented, target_bytes=largest[1].bytes // 3 + 1)
     assert compaction.layout(fragmented)[largest[0]].files == 3
-    times = sorted(rows_of(pq.read_table(file), "event_time") for file in fragmented.read([largest[0]]).inputFiles())
+    times = sorted(
+        rows_of(pq.read_table(file), "event_time") for file in fragmented.read([largest[0]]).inputFiles()
+    )
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(times))
 
 
@@ -258,7 +260,9 @@ def test_the_board_searches_only_the_latest_day_with_rows(spark, lake):
 def test_the_board_reads_nested_bounds_and_refuses_a_table_without_any(spark, lake, tmp_path):
     def board_of(name: str, rows) -> dashboard.Board:
         rows.drop("window_start", "window_end").write.parquet(str(tmp_path / name))
-        return dashboard.refresh(datasets.table(spark, lake.with_settings(gold_path=str(tmp_path / name)), "alert_history"))
+        return dashboard.refresh(
+            datasets.table(spark, lake.with_settings(gold_path=str(tmp_path / name)), "alert_history")
+        )
 
     flat = windows.to_gold(frame(spark, READINGS[:2]))
     nested = flat.withColumn("window", F.expr("named_struct('start', window_start, 'end', window_end)"))
@@ -270,7 +274,9 @@ def test_the_board_reads_nested_bounds_and_refuses_a_table_without_any(spark, la
 def test_a_busy_device_is_encoded_by_many_tasks_and_sent_in_order(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    readings = [reading(at(0, second * 7 % 400), device="busy" if second % 10 else "calm") for second in range(400)]
+    readings = [
+        reading(at(0, second * 7 % 400), device="busy" if second % 10 else "calm") for second in range(400)
+    ]
     turns = list(sending_turns(frame(session, readings), turn_rows=100))
 
     assert len(turns) == 4 and len(turns[0].inputFiles()) > 2

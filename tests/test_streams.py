@@ -87,10 +87,14 @@ def test_silver_remembers_copies_until_the_watermark_passes_them(spark, lake, cr
 @pytest.mark.parametrize("partitions", [1, 8])
 def test_every_late_message_is_counted(spark, lake, partitions):
     late, new = reading(at(1)), reading(at(20))
-    deliveries = batches(spark, BRONZE, sent(new, new, offset=0), sent(*[late] * 5, new, offset=5), sent(new, offset=20))
+    deliveries = batches(
+        spark, BRONZE, sent(new, new, offset=0), sent(*[late] * 5, new, offset=5), sent(new, offset=20)
+    )
     with progress.ProgressLog(lake) as log:
         play([rows.repartition(partitions) for rows in deliveries], layers.start_silver, lake)
-    assert_rows(log.table.read().where("input_rows > 0").select("input_rows", "late_rows"), [(2, 0), (6, 5), (1, 0)])
+    assert_rows(
+        log.table.read().where("input_rows > 0").select("input_rows", "late_rows"), [(2, 0), (6, 5), (1, 0)]
+    )
 
 
 def test_every_batch_is_recorded_with_its_state_however_few_spark_remembers(spark, lake):
@@ -98,7 +102,11 @@ def test_every_batch_is_recorded_with_its_state_however_few_spark_remembers(spar
     session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
     forgetful = Lake(session, lake.settings)
     with progress.ProgressLog(forgetful) as log:
-        play([frame(session, [reading(at(0, -second))]) for second in range(4)], monitors.start_sessions, forgetful)
+        play(
+            [frame(session, [reading(at(0, -second))]) for second in range(4)],
+            monitors.start_sessions,
+            forgetful,
+        )
     assert_rows(log.table.read().where("input_rows > 0").select("state_rows"), [(1,), (2,), (3,), (4,)])
 
 
@@ -118,7 +126,13 @@ RESET_READINGS = [*map(reading, RESET_TIMES), reading(at())]
     [
         (monitors.start_sliding_baselines, SILVER, RESET_READINGS, "window_start", range(5)),
         (monitors.start_sessions, SILVER, RESET_READINGS, "session_start", [0]),
-        (start_notifications, ALERTS, [(time, *window(0, "warning")[1:]) for time in RESET_TIMES], "window_start", [0]),
+        (
+            start_notifications,
+            ALERTS,
+            [(time, *window(0, "warning")[1:]) for time in RESET_TIMES],
+            "window_start",
+            [0],
+        ),
         (
             monitors.start_ingest_latency,
             TOPIC,
@@ -263,16 +277,20 @@ def test_a_reading_alerts_in_its_own_batch_and_old_minutes_are_forgotten(spark,
 
 @pytest.fixture
 def collect_evidence(spark, lake):
-    """Restarts the evidence stream with more tickets and readings; returns its table and what it remembers."""
+    """Restarts the evidence stream with more tickets and readings; returns its table and its memory."""
     tickets, stored = lake.table("filed", INCIDENTS), lake.table("inbox", SILVER)
-    start = partial(evidence.start_incident_evidence, incidents=tickets.read_stream(), read_stored=stored.read)
+    start = partial(
+        evidence.start_incident_evidence, incidents=tickets.read_stream(), read_stored=stored.read
+    )
 
     def step(starts: dict[int, datetime], *times: datetime) -> tuple[list[tuple], list[tuple]]:
-        tickets.append(frame(spark, [(number, "a", time, None, None, None) for number, time in starts.items()], INCIDENTS))
+        filed = [(number, "a", time, None, None, None) for number, time in starts.items()]
+        tickets.append(frame(spark, filed, INCIDENTS))
         stream = play([frame(spark, map(reading, times))], start, lake)
         assert not stream.query.lastProgress.stateOperators
         remembered = lake.memory(evidence.NAME, "tickets", evidence.TICKETS).read()
-        return sorted(rows_of(stream.table.read(), "incident_id", "seconds_from_start")), rows_of(remembered, "incident_id")
+        found = rows_of(stream.table.read(), "incident_id", "seconds_from_start")
+        return sorted(found), rows_of(remembered, "incident_id")
 
     return step
 
@@ -342,8 +360,12 @@ def test_the_online_detector_learns_while_it_scores(spark, data_dirs):
 
 
 def test_every_reading_inside_a_ticket_is_labelled_abnormal(spark, lake):
-    tickets = frame(spark, [(1, "a", at(0, 30), at(90, 10), None, None), (2, "a", at(200), None, None, None)], INCIDENTS)
-    labels = {at(0, 29): False, at(0, 30): True, at(45): True, at(90, 10): True, at(90, 11): False, at(DAY): True}
+    tickets = frame(
+        spark, [(1, "a", at(0, 30), at(90, 10), None, None), (2, "a", at(200), None, None, None)], INCIDENTS
+    )
+    labels = {
+        at(0, 29): False, at(0, 30): True, at(45): True, at(90, 10): True, at(90, 11): False, at(DAY): True
+    }
     start = partial(online_detector.start_online_detector, read_incidents=lambda: tickets)
     detections = play([frame(spark, map(reading, labels))], start, lake).table.read()
     assert dict(rows_of(detections, "event_time", "is_abnormal")) == labels
