@@ -7,7 +7,6 @@ answers each in the same order, so no key travels back. A key comes once from ea
 hot it is, and blocks and shards have bounded sizes however large the corpus is.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import changes, offsets_of, pack, unpack
-from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups, shuffle_width, sized, store
+from gaugelake.llm.exchange import ANSWERS, Answers, Routing, ask_shards, shard_of, shard_slices
+from gaugelake.llm.frames import Columns, map_batches, map_cogroups, sized, store
 
 # A shard gets at most about this many keys.
 SHARD_KEYS = 1_500_000
-ANSWERS = "block long, shard long, answer binary"
 
 _QUESTIONS = "block long, shard long, first long, gaps binary, counts binary"
 _COUNTS = f"{ANSWERS}, n_counted long, n_distinct long, n_shared long"
@@ -50,26 +49,26 @@ class Blocks:
         rows = store(bundles.withColumn("block", F.monotonically_increasing_id()))
         return cls(rows.drop("n_bytes"), rows.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0])
 
-    def count(self, tally: Callable[[pa.RecordBatch], Tally], n_keys: float) -> DataFrame:
+    def count(self, tally: Callable[[pa.RecordBatch], Tally], n_keys: float) -> Answers:
         """Add up the tallies of all blocks, which have about `n_keys` keys together.
 
-        The stored result is meant for `with_answers`, where `totals` reads it. Three of its columns add
-        up to figures of the first thing counted: `n_counted` to its occurrences, `n_distinct` to the keys
-        that occur, and `n_shared` to the occurrences of keys that occur more than once.
+        The result is meant for `with_answers`, where `totals` reads it. It also has figures of the first
+        thing counted: `n_counted` occurrences, `n_distinct` keys that occur, and `n_shared` occurrences
+        of keys that occur more than once.
         """
-        shards = max(shuffle_width(self.rows.sparkSession), math.ceil(n_keys / SHARD_KEYS))
+        routing = Routing.over(self.rows.sparkSession, n_keys / SHARD_KEYS)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 for block, content in zip(batch["block"].to_pylist(), batch["content"]):
-                    yield _packets(block, *tally(_expand(content)), shards)
+                    yield _packets(block, *tally(_expand(content)), routing.ranges)
 
-        return store(map_groups(map_batches(self.rows, ask, _QUESTIONS), ["shard"], _add_up, _COUNTS))
+        return ask_shards(map_batches(self.rows, ask, _QUESTIONS), routing, _add_up, _Sums, _COUNTS)
 
-    def with_answers(self, answers: list[DataFrame], work: Callable[..., Columns], fields: str) -> DataFrame:
-        """Call `work` with each block's number and rows, and its packets from each table of `answers`.
+    def with_answers(self, answers: list[Answers], work: Callable[..., Columns], fields: str) -> DataFrame:
+        """Call `work` with each block's number and rows, and its packets of each of the `answers`.
 
-        Those tables have the columns `ANSWERS`. The packets come in the order of their shards.
+        The packets come in the order of their shards.
         """
         questions = len(answers)
 
@@ -80,8 +79,8 @@ class Blocks:
             return work(block["block"][0].as_py(), _expand(block["content"][0]), *replies)
 
         numbered = (
-            table.select("block", "shard", "answer", F.lit(number).alias("question"))
-            for number, table in enumerate(answers)
+            own.for_blocks.select("block", "shard", "answer", F.lit(number).alias("question"))
+            for number, own in enumerate(answers)
         )
         packets = reduce(lambda some, more: some.union(more), numbered)
         return map_cogroups(self.rows, packets, ["block"], run, fields)
@@ -93,17 +92,6 @@ def totals(packets: list[bytes], counted: int = 1) -> np.ndarray:
     return np.hstack(parts) if parts else np.zeros((counted, 0), np.int64)
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Which of some equal ranges each 64-bit hash falls into."""
-    return ((keys >> np.uint64(32)) * np.asarray(shards, np.uint64) >> np.uint64(32)).astype(np.int64)
-
-
-def shard_slices(sorted_shards: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The shards that occur, and the places of each."""
-    starts = np.flatnonzero(np.diff(sorted_shards, prepend=-1))
-    return sorted_shards[starts], list(map(slice, starts, [*starts[1:], len(sorted_shards)]))
-
-
 def _compress(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -128,25 +116,42 @@ def _packets(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> C
     }
 
 
+class _Sums:
+    """The distinct `keys` of some packets, and the `sums` of their counts."""
+
+    def __init__(self, packets: pa.Table, shards: int = 1) -> None:
+        keys, counts = [], []
+        for first, packet in zip(packets["first"].to_numpy().view(np.uint64), packets.to_pylist()):
+            keys.append(first + np.cumsum(unpack(packet["gaps"], np.uint64)))
+            counts.append(unpack(packet["counts"]).reshape(-1, len(keys[-1])))
+        self._senders, self._shards = {name: packets[name] for name in ("block", "shard")}, shards
+        self._cuts = offsets_of(list(map(len, keys)))[1:-1]
+        keys = np.concatenate(keys)
+        self._order = np.argsort(keys)
+        opens = np.flatnonzero(changes(keys := keys[self._order]))
+        self._repeats = np.diff(opens, append=len(keys))
+        self.keys = keys[opens]
+        self.sums = np.add.reduceat(np.hstack(counts).take(self._order, axis=1), opens, axis=1)
+
+    def packets(self, sender: int) -> Columns:
+        return _packets(sender, self.keys, self.sums, self._shards)
+
+    def hand_back(self, answers: list[bytes]) -> Columns:
+        return self.answer_with(totals(answers, len(self.sums)))
+
+    def answer_with(self, counts: np.ndarray) -> Columns:
+        """Give each packet the `counts` of its own keys."""
+        spread = np.empty((len(counts), len(self._order)), np.int64)
+        for row, row_counts in zip(spread, counts):
+            row[self._order] = np.repeat(row_counts, self._repeats)
+        return self._senders | {"answer": [pack(part.ravel()) for part in np.hsplit(spread, self._cuts)]}
+
+
 def _add_up(packets: pa.Table) -> Columns:
-    """Answer each packet of a shard with the sums, over all packets, of the counts of its keys."""
-    keys, counts = [], []
-    for first, packet in zip(packets["first"].to_numpy().view(np.uint64), packets.to_pylist()):
-        keys.append(first + np.cumsum(unpack(packet["gaps"], np.uint64)))
-        counts.append(unpack(packet["counts"]).reshape(-1, len(keys[-1])))
-    offsets = offsets_of(list(map(len, keys)))
-    keys, counts = np.concatenate(keys), np.hstack(counts)
-    order = np.argsort(keys)
-    opens = np.flatnonzero(changes(keys[order]))
-    sums = np.add.reduceat(counts.take(order, axis=1), opens, axis=1)
-    for row, row_sums in zip(counts, sums):
-        row[order] = np.repeat(row_sums, np.diff(opens, append=len(keys)))
-    only_first = np.arange(packets.num_rows) == 0
-    return {
-        "block": packets["block"],
-        "shard": packets["shard"],
-        "answer": [pack(part.ravel()) for part in np.split(counts, offsets[1:-1], axis=1)],
-        "n_counted": only_first * sums[0].sum(),
-        "n_distinct": only_first * np.count_nonzero(sums[0]),
-        "n_shared": only_first * sums[0][sums[0] > 1].sum(),
+    added, only_first = _Sums(packets), np.arange(packets.num_rows) == 0
+    counts = added.sums[0]
+    return added.answer_with(added.sums) | {
+        "n_counted": only_first * counts.sum(),
+        "n_distinct": only_first * np.count_nonzero(counts),
+        "n_shared": only_first * counts[counts > 1].sum(),
     }

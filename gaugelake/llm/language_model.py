@@ -45,8 +45,7 @@ def score_texts(
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = Blocks.of(docs.select(F.col("doc_id").cast("long"), is_held_out, "text"))
     answers = [blocks.count(partial(_tally, 1), blocks.n_bytes / _BYTES_PER_DISTINCT_WORD)]
-    sums = (F.zeroifnull(F.sum(name)) for name in ("n_counted", "n_distinct"))
-    tokens, distinct = answers[0].agg(*sums).first()
+    tokens, distinct = answers[0].total("n_counted"), answers[0].total("n_distinct")
     n_keys = max(tokens, blocks.n_bytes / _BYTES_PER_DISTINCT_WORD)
     answers += [blocks.count(partial(_tally, length), n_keys) for length in range(2, order + 1)]
 

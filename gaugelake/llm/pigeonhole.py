@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from gaugelake.llm.arrays import mix, offsets_of, owners_of, ranges, run_sums
-from gaugelake.llm.blocks import Tally, shard_of
+from gaugelake.llm.blocks import Tally
+from gaugelake.llm.exchange import shard_of
 
 # A bucket lists either the sets that have a subset whole, or those that have it after a deletion.
 _WHOLE, _AFTER_DELETION = np.uint64(0), np.uint64(1)
@@ -88,6 +89,8 @@ class Segments:
 
         sets, deletions = self._sets[self._view_of], keys[deletion_places]
         deletion_sets, has_two = sets[self._segment_of], points == 2
+        # Sets, buckets, which entries are needed and which of them probe: for the subsets, for their
+        # deletions, and for the two ways in which a second point looks one deletion away.
         lists = (
             (sets, self.subsets + _WHOLE, (equal > 0) | (one_more > 0), (equal > 0) & (points > 0)),
             (deletion_sets, deletions + _AFTER_DELETION, one_less > 0, np.zeros(len(deletions), bool)),

@@ -13,7 +13,6 @@ they travel together as an excerpt.
 4. One bit per window goes back to its block, which cuts the marked bytes out.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -37,8 +36,9 @@ from gaugelake.llm.arrays import (
     ranges,
     unpack,
 )
-from gaugelake.llm.blocks import ANSWERS, Blocks, Tally, shard_of, shard_slices, totals
-from gaugelake.llm.frames import Columns, map_groups, shuffle_width, store
+from gaugelake.llm.blocks import Blocks, Tally, totals
+from gaugelake.llm.exchange import Routing, ask_shards, shard_of, shard_slices
+from gaugelake.llm.frames import Columns
 from gaugelake.llm.suffix_array import sort_suffixes
 from gaugelake.llm.words import utf8
 
@@ -50,7 +50,7 @@ HOT_EXCERPTS = 10_000
 _SHARD_EXCERPTS = 50_000
 _HASHED_AT_ONCE = 32 * 1024
 _LAST_ID = np.iinfo(np.int64).max
-_EXCERPTS = "block long, shard long, content binary, windows binary, owners binary"
+_EXCERPTS = "block long, shard long, content binary, windows binary, owners binary, shards binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -71,12 +71,15 @@ def remove_repeated_passages(
         raise ValueError("passages must have at least 16 bytes")
     blocks = Blocks.of(docs.select(docs["doc_id"].cast("long"), "text"))
     anchor_counts = blocks.count(partial(_count_anchors, min_bytes), blocks.n_bytes * 4 / min_bytes)
-    travelling = anchor_counts.groupBy().sum("n_shared").first()[0] or 0
-    shards = max(shuffle_width(docs.sparkSession), math.ceil(travelling / _SHARD_EXCERPTS))
-    plan = partial(_Shipment, min_bytes, hot_excerpts, shards)
+    routing = Routing.over(docs.sparkSession, anchor_counts.total("n_shared") / _SHARD_EXCERPTS)
+    plan = partial(_Shipment, min_bytes, hot_excerpts, routing)
 
-    sent = blocks.with_answers([anchor_counts], lambda block, *known: plan(*known).packets(block), _EXCERPTS)
-    marks = store(map_groups(sent, ["shard"], partial(_mark_repeats, min_bytes), ANSWERS))
+    sent = blocks.with_answers(
+        [anchor_counts], lambda block, *known: plan(*known).outgoing.packets(block), _EXCERPTS
+    )
+    marks = ask_shards(
+        sent, routing, partial(_mark_repeats, min_bytes), lambda group, _: _Received(min_bytes, group)
+    )
     return blocks.with_answers(
         [anchor_counts, marks], lambda _, batch, counts, marked: plan(batch, counts).cut(marked), _RESULT
     )
@@ -131,10 +134,71 @@ class _Excerpts:
         return folded, examples, unfold
 
 
+class _Outgoing:
+    """Excerpts on their way to their `shards`, in one packet for each range of `span` shards."""
+
+    def __init__(self, excerpts: _Excerpts, shards: np.ndarray, span: int = 1) -> None:
+        self._order = np.argsort(shards, kind="stable")
+        self._excerpts, self._shards = excerpts.take(self._order), shards[self._order]
+        self._addresses, self._places = shard_slices(self._shards // span)
+
+    def packets(self, sender: int) -> Columns:
+        """One row for each address that gets excerpts."""
+        content, offsets = self._excerpts.contents()
+        texts = (content[offsets[own.start] : offsets[own.stop]] for own in self._places)
+        numbers = {
+            "windows": self._excerpts.windows,
+            "owners": self._excerpts.owners.view(np.uint64),
+            "shards": self._shards,
+        }
+        return {
+            "block": [sender] * len(self._addresses),
+            "shard": self._addresses,
+            "content": [zstandard.compress(text, 1) for text in texts],
+            **{name: [pack(values[own]) for own in self._places] for name, values in numbers.items()},
+        }
+
+    def marks(self, answers: list[bytes]) -> np.ndarray:
+        """The answers to the packets as a mark for every window, in the order that was given."""
+        marks = np.frombuffer(b"".join(map(zstandard.decompress, answers)), bool)
+        return _pick_runs(marks, self._excerpts.windows, np.argsort(self._order))
+
+
+class _Received:
+    """The `excerpts` of some packets, at a shard or a relay."""
+
+    def __init__(self, width: int, packets: pa.Table) -> None:
+        self._packets = packets
+        sizes = self._unpacked("windows")
+        self._cuts = offsets_of([part.sum() for part in sizes])[1:-1]
+        windows, owners = np.concatenate(sizes), np.concatenate(self._unpacked("owners"))
+        data = np.frombuffer(b"".join(map(zstandard.decompress, packets["content"].to_pylist())), np.uint8)
+        self.excerpts = _Excerpts(data, width, offsets_of(windows + width - 1)[:-1], windows, owners)
+
+    def packets(self, sender: int) -> Columns:
+        return self._onward().packets(sender)
+
+    def hand_back(self, answers: list[bytes]) -> Columns:
+        return self.answer_with(self._onward().marks(answers))
+
+    def answer_with(self, marks: np.ndarray) -> Columns:
+        """Give each packet the `marks` of its own windows."""
+        answers = [zstandard.compress(own, 1) for own in np.split(marks, self._cuts)]
+        return {"block": self._packets["block"], "shard": self._packets["shard"], "answer": answers}
+
+    def _onward(self) -> _Outgoing:
+        return _Outgoing(self.excerpts, np.concatenate(self._unpacked("shards")))
+
+    def _unpacked(self, column: str) -> list[np.ndarray]:
+        return list(map(unpack, self._packets[column].to_pylist()))
+
+
 class _Shipment:
     """What one block sends to the shards. It is worked out again, alike, when their answers come."""
 
-    def __init__(self, width: int, hot: int, shards: int, batch: pa.RecordBatch, counts: list[bytes]) -> None:
+    def __init__(
+        self, width: int, hot: int, routing: Routing, batch: pa.RecordBatch, counts: list[bytes]
+    ) -> None:
         self._batch, self._width = batch, width
         self._data, self._offsets = utf8(batch["text"])
         starts, windows, anchors = _anchored_runs(self._data, self._offsets, width)
@@ -150,29 +214,12 @@ class _Shipment:
         items, examples, self._unfold_pieces = pieces.fold()
         anchors, is_hot = anchors[whole[examples]], is_hot[whole[examples]]
         by_content = mix(_hashes(octets(self._data), items.starts, width))
-        destinations = shard_of(np.where(is_hot, by_content, anchors), shards)
-        self._order = np.argsort(destinations, kind="stable")
-        self._items = items.take(self._order)
-        self._shards, self._places = shard_slices(destinations[self._order])
-
-    def packets(self, block: int) -> Columns:
-        """One row for each shard that gets excerpts."""
-        content, offsets = self._items.contents()
-        texts = (content[offsets[own.start] : offsets[own.stop]] for own in self._places)
-        owners = self._items.owners.view(np.uint64)
-        return {
-            "block": [block] * len(self._shards),
-            "shard": self._shards,
-            "content": [zstandard.compress(text, 1) for text in texts],
-            "windows": [pack(self._items.windows[own]) for own in self._places],
-            "owners": [pack(owners[own]) for own in self._places],
-        }
+        shards = shard_of(np.where(is_hot, by_content, anchors), routing.shards)
+        self.outgoing = _Outgoing(items, shards, routing.span)
 
     def cut(self, answers: list[bytes]) -> Columns:
         """The block's rows without the windows that the shards have marked."""
-        marks = np.frombuffer(b"".join(map(zstandard.decompress, answers)), bool)
-        marks = _pick_runs(marks, self._items.windows, np.argsort(self._order))
-        marks = self._unfold_runs(self._unfold_pieces(marks))
+        marks = self._unfold_runs(self._unfold_pieces(self.outgoing.marks(answers)))
         marked = ranges(self._runs.starts, self._runs.windows)[marks]
         starts, ends = merge_spans(marked, marked + self._width)
 
@@ -243,14 +290,9 @@ def _pick_runs(marks: np.ndarray, lengths: np.ndarray, picked: np.ndarray) -> np
 
 def _mark_repeats(width: int, packets: pa.Table) -> Columns:
     """Answer each packet of a shard with a mark for every window that a smaller owner also has."""
-    sizes = [unpack(part) for part in packets["windows"].to_pylist()]
-    windows = np.concatenate(sizes)
-    owners = np.concatenate([unpack(part) for part in packets["owners"].to_pylist()])
-    data = np.frombuffer(b"".join(map(zstandard.decompress, packets["content"].to_pylist())), np.uint8)
-    distinct, _, unfold = _Excerpts(data, width, offsets_of(windows + width - 1)[:-1], windows, owners).fold()
-    cuts = offsets_of([part.sum() for part in sizes])[1:-1]
-    answers = [zstandard.compress(marks, 1) for marks in np.split(unfold(_has_earlier_twin(distinct)), cuts)]
-    return {"block": packets["block"], "shard": packets["shard"], "answer": answers}
+    received = _Received(width, packets)
+    distinct, _, unfold = received.excerpts.fold()
+    return received.answer_with(unfold(_has_earlier_twin(distinct)))
 
 
 def _has_earlier_twin(excerpts: _Excerpts) -> np.ndarray:

@@ -47,8 +47,9 @@ def plain_scores(rows: list[tuple], is_held_out, order: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_odd_rows_match_the_formula(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 9), (2, 9), (4, 9), (2, 1)])
+def test_odd_rows_match_the_formula(spark, limit_fan_out, order, fan_out):
+    limit_fan_out(fan_out)
     draw = random.Random(order)
     texts = [" ".join(draw.choices("aAbbcdé", k=draw.randint(0, 150))) for _ in range(40)]
     rows = [*enumerate(ODD_TEXTS + texts), (None, texts[0]), (10, texts[1])]

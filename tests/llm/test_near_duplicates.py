@@ -64,8 +64,9 @@ def test_similar_sets_always_meet_in_a_probed_bucket(percent, size):
             assert probed[one] & listed[other] or probed[other] & listed[one]
 
 
-@pytest.mark.parametrize("tile_shingles", [256 * 1024, 6000])
-def test_crowds_chains_and_odd_rows_match_all_pairs(spark, tile_shingles):
+@pytest.mark.parametrize("tile_shingles, fan_out", [(256 * 1024, 9), (6000, 1)])
+def test_crowds_chains_and_odd_rows_match_all_pairs(spark, limit_fan_out, tile_shingles, fan_out):
+    limit_fan_out(fan_out)
     draw = random.Random(0)
     crowd = [edited(prose(0, 70), draw.randint(0, 4), draw) for _ in range(120)]
     crowd += [edited(text, 1, draw) for text in crowd[:40]]

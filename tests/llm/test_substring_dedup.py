@@ -30,8 +30,11 @@ def plain_removal(rows: list[tuple], width: int = 50) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("width, hot_excerpts", [(50, 10_000), (50, 3), (17, 20)])
-def test_odd_rows_match_a_plain_search_whether_or_not_anchors_are_split(spark, width, hot_excerpts):
+@pytest.mark.parametrize(
+    "width, hot_excerpts, fan_out", [(50, 10_000, 9), (50, 3, 9), (17, 20, 9), (50, 3, 1)]
+)
+def test_odd_rows_match_a_plain_search_by_every_route(spark, limit_fan_out, width, hot_excerpts, fan_out):
+    limit_fan_out(fan_out)
     draw = random.Random(width + hot_excerpts)
     source = prose(0, 100) + "é🙂" * 20 + "ab" * 100
 
