@@ -6,11 +6,12 @@ No link is missed and none is guessed: `pigeonhole` proposes, and the words them
    allocation meets nobody, and they are done.
 2. Of equal sets among the others, one goes on. Subsets and their one-deletion neighbourhoods are
    counted and indexed, and each set probes the buckets that cost least.
-3. The buckets that have the same most typical prober, their pivot, are merged. So a crowd of near
-   copies is verified once and not in every bucket that it shares.
+3. Each bucket follows its most typical prober to the most typical set that probes along with that
+   one: its pivot. Buckets with the same pivot are merged, so a crowd of near copies is verified once
+   and not in every bucket that it shares.
 4. Members are compared with their pivot in tiles of bounded size. In a crowd that needs several
-   tiles, only those that did not reach the pivot are compared with the rest. A tile gives one link per
-   member and never its pairs.
+   tiles, those that did not reach the pivot are then compared with those about as far from it. A
+   tile gives one link per member and never its pairs.
 5. Links are joined into components by shuffles.
 """
 
@@ -35,7 +36,13 @@ from gaugelake.operators.skew import broadcast_if_small, by_size, crowded_groups
 _TEXT_LOAD = 512
 # Only the numbers of shards depend on these guesses.
 _BYTES_PER_SUBSET, _BYTES_PER_SIGNATURE = 10, 2
-_LINKED = "pivot long, doc_id long, size long, is_probe boolean, n_tiles long, root long, is_settled boolean"
+_LINKED = (
+    "pivot long, doc_id long, size long, is_probe boolean, n_tiles long, "
+    "root long, is_settled boolean, ring long"
+)
+
+# These tables are narrow, and take four times their measured size once they are hashed for a broadcast.
+_look_up = partial(look_up, max_bytes=8 * 1024 * 1024)
 
 
 @dataclass(frozen=True)
@@ -70,14 +77,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     first = F.min(F.struct("doc_id", "text")).alias("first")
     distinct_sets = store(contested.groupBy("digest").agg(first).select("digest", "first.*"))
     originals = distinct_sets.select("digest", F.col("doc_id").alias("root"))
-    copies = look_up(contested.select("doc_id", "digest"), originals, ["digest"]).drop("digest")
+    copies = _look_up(contested.select("doc_id", "digest"), originals, ["digest"]).drop("digest")
 
     texts = distinct_sets.drop("digest")
     links = copies.unionByName(_verify(store(_crowds(texts, similarity)), texts, similarity))
     nodes = links.select(F.lit(0).alias("part"), F.col("doc_id").alias("node"), F.col("root").alias("other"))
     components = components_by_joins(store(nodes.where(F.col("node") != F.col("other"))))
     roots = store(components.select(F.col("node").alias("doc_id"), "root"))
-    return look_up(screened.select("doc_id", "n_shingles"), roots, ["doc_id"], "left").select(
+    return _look_up(screened.select("doc_id", "n_shingles"), roots, ["doc_id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
@@ -140,37 +147,48 @@ def _crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     fields = "bucket long, doc_id long, size long, rank long, is_probe boolean"
     postings = store(blocks.with_answers([counts], post, fields))
-    most_typical = F.min_by("doc_id", "rank").alias("pivot")
-    pivots = store(postings.where("is_probe").groupBy("bucket").agg(most_typical))
-    members = look_up(postings.drop("rank"), pivots, ["bucket"])
+    probes = postings.where("is_probe")
+    nominees = store(_most_typical(probes.withColumnRenamed("doc_id", "pivot"), "bucket"))
+    leaders = store(
+        _most_typical(_look_up(probes.select("bucket", "doc_id"), nominees, ["bucket"]), "doc_id")
+    )
+    followed = nominees.select("bucket", F.col("pivot").alias("doc_id"))
+    pivots = store(_look_up(followed, leaders.select("doc_id", "pivot"), ["doc_id"]).drop("doc_id"))
+
+    listed = _look_up(postings, pivots, ["bucket"]).select("pivot", "doc_id", "size", "is_probe")
+    # A pivot belongs to its crowd even if none of the crowd's buckets lists it.
+    members = listed.union(leaders.select("pivot", "pivot", "size", F.lit(False)))
     return members.groupBy("pivot", "doc_id").agg(*(F.max(name).alias(name) for name in ("size", "is_probe")))
 
 
+def _most_typical(candidates: DataFrame, key: str) -> DataFrame:
+    best = (F.min_by(name, "rank").alias(name) for name in ("pivot", "size", "rank"))
+    return candidates.groupBy(key).agg(*best)
+
+
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (`doc_id`, `root`) that connect every similar pair in a crowd of which one is a probe."""
     is_pivot, is_probe, is_settled = F.col("doc_id") == F.col("pivot"), F.col("is_probe"), F.col("is_settled")
-    first = store(_compare(members, [(is_pivot, ~is_pivot)], texts, similarity))
-    tiled = first.where(F.col("n_tiles") > 1)
+    first = store(_compare(members.withColumns({"job": F.lit(0), "is_left": is_pivot}), texts, similarity))
+    tiled = first.where((F.col("n_tiles") > 1) & ~is_pivot)
     if tiled.where(~is_settled).isEmpty():
         return first.select("doc_id", "root")
-    # Two members that have both reached the pivot are connected already.
-    open_pairs = [
-        (is_probe & ~is_settled, ~is_pivot),
-        (is_probe & is_settled & ~is_pivot, ~is_probe & ~is_settled),
-    ]
-    return first.unionByName(_compare(tiled, open_pairs, texts, similarity)).select("doc_id", "root")
-
-
-def _compare(
-    members: DataFrame, sides: list[tuple[Column, Column]], texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """In each crowd and for each pair of conditions, compare all who meet one with all who meet the other."""
-    roles = (
-        F.when(condition, F.struct(F.lit(job).alias("job"), F.lit(side == 0).alias("is_left")))
-        for job, conditions in enumerate(sides)
-        for side, condition in enumerate(conditions)
-    )
-    cast = members.select("pivot", "doc_id", "size", "is_probe", F.inline(F.array_compact(F.array(*roles))))
+
+    def role(condition: Column, kind: int, is_left: bool, ring_step: int = 0) -> Column:
+        job = 2 * (F.col("ring") + ring_step) + kind
+        return F.when(condition, F.struct(job.alias("job"), F.lit(is_left).alias("is_left")))
+
+    # Two members that have both reached the pivot are connected already. And as the Jaccard distance
+    # obeys the triangle inequality, similar ones lie in the same ring around it or in adjacent ones.
+    roles = [role(is_probe & ~is_settled, 0, True), role(is_probe & is_settled, 1, True)]
+    for step in (-1, 0, 1):
+        roles += [role(F.lit(True), 0, False, step), role(~is_probe & ~is_settled, 1, False, step)]
+    cast = tiled.select(*members.columns, F.inline(F.array_compact(F.array(*roles))))
+    return first.unionByName(_compare(cast, texts, similarity)).select("doc_id", "root")
+
+
+def _compare(cast: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Within each `job` of a crowd, compare all members that are `is_left` with all that are not."""
 
     def strips(is_counted: Column) -> Column:
         load = F.least(F.col("size") + _TEXT_LOAD, F.lit(similarity.tile_shingles))
@@ -183,7 +201,7 @@ def _compare(
     is_left = F.col("is_left")
     grids = cast.groupBy("pivot", "job").agg(strips(is_left).alias("rows"), strips(~is_left).alias("columns"))
     tiles = (
-        look_up(cast, store(grids.dropna()), ["pivot", "job"])
+        _look_up(cast, store(grids.dropna()), ["pivot", "job"])
         .withColumn("row", strips_for(is_left, "rows"))
         .withColumn("column", strips_for(~is_left, "columns"))
         .withColumn("n_tiles", F.col("rows") * F.col("columns"))
@@ -193,15 +211,24 @@ def _compare(
 
 
 def _link(similarity: Similarity, tile: pa.Table) -> Columns:
-    """For each text of a tile, the least id that it reaches there, and whether it reaches the pivot."""
-    tile = tile.sort_by("doc_id")
+    """For each text of a tile, the least id that it reaches there.
+
+    If the pivot is in the tile, each also learns whether it reaches it, and its `ring`: its similarity to
+    the pivot in steps of the greatest distance that a link may span.
+    """
+    tile = tile.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     shared = overlaps(tile["text"], similarity.shingle_words)
     sizes = shared.diagonal()
-    are_linked = 100 * shared >= similarity.percent * (sizes[:, None] + sizes - shared)
+    unions = sizes[:, None] + sizes - shared
+    are_linked = 100 * shared >= similarity.percent * unions
     roots, before = np.arange(len(sizes)), None
     while not np.array_equal(roots, before):
         least_neighbours = np.where(are_linked, roots, len(sizes)).min(axis=1)
         roots, before = least_neighbours[least_neighbours], roots
     doc_ids = tile["doc_id"].to_numpy()
-    is_settled = np.isin(roots, roots[doc_ids == tile["pivot"][0].as_py()])
-    return dict(zip(tile.column_names, tile.columns)) | {"root": doc_ids[roots], "is_settled": is_settled}
+    pivot = np.argmax(doc_ids == tile["pivot"][0].as_py())
+    return dict(zip(tile.column_names, tile.columns)) | {
+        "root": doc_ids[roots],
+        "is_settled": roots == roots[pivot],
+        "ring": 100 * shared[pivot] // (unions[pivot] * max(1, 100 - similarity.percent)),
+    }
