@@ -96,7 +96,7 @@ def window_verdicts(
     """Each window's `verdict` on what a backfill would do to it, and the ways in which it is stale.
 
     A backfill adds a `missing` window, changes a `stale` one, and leaves alone one that is `current`
-    or `unbacked` by readings. A window is stale if it `is_repeated`, or if any of its rows
+    or `unbacked` by readings. A window is stale if it `is_repeated`, or if any of its rows `has_other_end`,
     `has_other_statistics` (beyond rounding), `has_other_flags` or `has_other_severity`.
     """
 
@@ -116,7 +116,7 @@ def window_verdicts(
         return (kept == true) | (is_finite(true) & is_near)
 
     computed = filled(to_gold(readings.select(*READING_KEY, *ALERT_SIGNALS).distinct(), threshold))
-    compared = (*_STATISTICS, *_FLAGS, "alert_severity")
+    compared = ("window_end", *_STATISTICS, *_FLAGS, "alert_severity")
     stored = (
         filled(gold)
         .groupBy(*WINDOW_KEY)
@@ -128,6 +128,7 @@ def window_verdicts(
     )
     faults = {
         "is_repeated": F.col("stored_rows") > 1,
+        "has_other_end": differs("window_end"),
         "has_other_statistics": any_of(map(differs, _STATISTICS)),
         "has_other_flags": any_of(map(differs, _FLAGS)),
         "has_other_severity": differs("alert_severity"),

@@ -17,14 +17,17 @@ def _verdicts(readings: str, windows: str) -> str:
     return f"""(
     SELECT device_id, window_start, CASE
         WHEN stored_rows = 0 THEN 'missing' WHEN NOT is_backed THEN 'unbacked'
-        WHEN is_repeated OR has_other_statistics OR has_other_flags OR has_other_severity THEN 'stale'
+        WHEN is_repeated OR has_other_end OR has_other_statistics OR has_other_flags OR has_other_severity
+            THEN 'stale'
         ELSE 'current' END AS verdict,
-        is_repeated, has_other_statistics, has_other_flags, has_other_severity
+        is_repeated, has_other_end, has_other_statistics, has_other_flags, has_other_severity
     FROM (
         SELECT device_id, window_start, count(stored.window_end) AS stored_rows,
             count(computed.window_end) > 0 AS is_backed, count(stored.window_end) > 1 AS is_repeated,
-            count(*) FILTER (stored.window_end = computed.window_end AND NOT ({statistics})) > 0
-                AS has_other_statistics,
+            count(*) FILTER (stored.window_end <> computed.window_end) > 0 AS has_other_end,
+            count(*) FILTER (
+                stored.window_end IS NOT NULL AND computed.window_end IS NOT NULL AND NOT ({statistics})
+            ) > 0 AS has_other_statistics,
             count(*) FILTER ({flags}) > 0 AS has_other_flags,
             count(*) FILTER (stored.alert_severity <> computed.alert_severity) > 0 AS has_other_severity
         FROM {gold(readings)} computed FULL JOIN {windows} stored USING (device_id, window_start)

@@ -30,7 +30,7 @@ def write(folder: Path, empty: bool = False) -> Path:
         "devices": _devices(),
         "incidents": [(number, *row, None) for number, row in enumerate(_incidents())],
         "threshold_changes": [(number, *row) for number, row in enumerate(_changes())],
-        "stored_windows": [window(minute, "normal", device) for minute in (0, 1, 1, 90) for device in "ab"],
+        "stored_windows": _stored_windows(),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -133,6 +133,11 @@ def _alerts(chance: random.Random) -> list[tuple]:
     return rows + chance.sample(rows, 40) + [window(DAY + 0.5, "warning")]
 
 
+def _stored_windows() -> list[tuple]:
+    too_long = (at(2), at(5), *window(2, "normal")[2:])
+    return [too_long, *(window(minute, "normal", device) for minute in (0, 1, 1, 90) for device in "ab")]
+
+
 def _devices() -> list[tuple]:
     return [
         ("a", "North Mill", 1, "pump", 54.0, 3.0),
