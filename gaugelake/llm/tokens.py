@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -18,8 +19,11 @@ from gaugelake.llm.words import Words
 # The most bytes of words and their ids that one worker remembers.
 MEMO_BYTES = 48 * 1024 * 1024
 _TEXTS_PER_CALL = 512
+_NO_LISTS = pa.array([], pa.list_(pa.uint32()))
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<ending>[.,:;!?]*)$"
 
-# Steps of a tokenizer that discard white space and never look across it.
+# Steps of a tokenizer that never look across white space. The splitters discard it, and also part
+# letters from the punctuation after them.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -27,7 +31,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -37,48 +40,66 @@ _WORD_SPLITTERS = (
 )
 
 
+class _Memo:
+    """The ids of the first words that were asked for, up to a size. Frequent words come early."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes = max_bytes
+        self._words, self._ids = pa.array([], pa.large_string()), _NO_LISTS
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of some distinct words. Only those that are not remembered go to `encode`."""
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(asked_as >= 0)
+        is_new = np.ones(len(words), bool)
+        is_new[asked_as[remembered]] = False
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words)
+        lists = pa.concat_arrays([self._ids.take(remembered), new_ids])
+        if self._words.nbytes + self._ids.nbytes < self._max_bytes:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return lists.take(np.argsort(np.concatenate([asked_as[remembered], np.flatnonzero(is_new)])))
+
+
 class Encoder:
     """Encodes whole texts, without special tokens, truncation or padding. Null is the empty text.
 
-    If the tokenizer treats each word by itself, a word is encoded once and its ids are reused.
+    If the tokenizer treats each word by itself, a word is encoded once and its ids are reused, also
+    for its forms with punctuation and, if case is ignored, with capitals.
     """
 
     def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_wordwise = _is_wordwise(json.loads(definition))
-        self._memo_bytes = memo_bytes
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        steps = json.loads(definition)
+        self._is_wordwise = _is_wordwise(steps)
+        self._ignores_case = {"type": "Lowercase"} in _steps(steps["normalizer"], "normalizers")
+        self._words, self._stems = _Memo(memo_bytes // 2), _Memo(memo_bytes // 2)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts with `end_id` after each, and where each text's ids begin."""
         if self._is_wordwise:
             words = Words(texts)
             numbers, distinct = words.numbered()
-            lists = self._recall(distinct).take(numbers)
+            lists = self._words.recall(distinct, self._encode_by_stem).take(numbers)
             offsets = lists.offsets.to_numpy()[words.offsets]
         else:
             lists = self._encode_each(texts.fill_null(""))
             offsets = lists.offsets.to_numpy()
         return np.insert(lists.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(asked_as >= 0)
-        is_new = np.ones(len(words), bool)
-        is_new[asked_as[remembered]] = False
-        new_words = words.filter(is_new)
-        new_ids = self._encode_each(new_words)
-        lists = pa.concat_arrays([self._word_ids.take(remembered), new_ids])
-        if self._words.nbytes + self._word_ids.nbytes < self._memo_bytes:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return lists.take(np.argsort(np.concatenate([asked_as[remembered], np.flatnonzero(is_new)])))
+    def _encode_by_stem(self, words: pa.Array) -> pa.Array:
+        stems, endings = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        stems = pc.coalesce(pc.utf8_lower(stems) if self._ignores_case else stems, words)
+        parts = pa.concat_arrays([stems, endings.fill_null("")]).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        lists = self._stems.recall(parts.dictionary, self._encode_each).take(in_pairs)
+        return list_array(lists.values, lists.offsets.to_numpy()[::2])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [self._word_ids[:0]]
+        parts = [_NO_LISTS]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             ids = [text.ids for text in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
@@ -105,11 +126,12 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | os.PathLike) -> Ca
 def _is_wordwise(definition: dict) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [None]
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and splitter in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(token.split() == [token] and not re.match(_PLAIN_WORD, token) for token in added)
         and not definition["model"].get("dropout")
     )
 

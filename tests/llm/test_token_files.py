@@ -47,7 +47,8 @@ def test_outliers_become_exceptions_and_leave_the_block_narrow():
 def test_reusing_words_changes_no_id(name, memo_bytes):
     path = Path(queries.tokenizer_file()).with_name(name)
     encoder = Encoder(path.read_text("utf-8"), memo_bytes)
-    for texts in (ODD_TEXTS, [prose(1, 300), None], [prose(1, 400), *ODD_TEXTS], [None]):
+    forms = "Éclair, ÉCLAIR éclair?! ... J\u030c. Straße. ÿ; it's. 5. a.b. µ,"
+    for texts in (ODD_TEXTS, [prose(1, 300), None, forms], [forms], [prose(1, 400), *ODD_TEXTS], [None]):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()), 2)
         assert [part.tobytes() for part in np.split(ids, offsets[1:-1])] == id_bytes(texts, 2, str(path))
 
