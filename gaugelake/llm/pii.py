@@ -115,8 +115,13 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int) -> list:
-    """The rows with the least hashes of their text, which does not depend on the partitioning."""
-    return rows.where(F.col("text").isNotNull()).orderBy(F.xxhash64("text")).take(count)
+    """At most `count` distinct texts, chosen by their hashes and so not by the partitioning.
+
+    The tasks thin the rows out first. Otherwise each of them would send its own best `count`.
+    """
+    text_hash = F.xxhash64("text")
+    drawn = rows.where(F.col("text").isNotNull() & (F.pmod(text_hash, F.lit(max(1, rows.count()))) < count))
+    return drawn.dropDuplicates(["text"]).orderBy(text_hash).take(count)
 
 
 def _feature_rows(text: str, spans: list[Span]) -> np.ndarray:
