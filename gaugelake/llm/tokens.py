@@ -4,6 +4,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from gaugelake.llm.arrays import list_array, offsets_of
 from gaugelake.llm.words import Words
@@ -20,7 +21,8 @@ from gaugelake.llm.words import Words
 MEMO_BYTES = 48 * 1024 * 1024
 _TEXTS_PER_CALL = 512
 _NO_LISTS = pa.array([], pa.list_(pa.uint32()))
-_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<ending>[.,:;!?]*)$"
+# Latin letters, and then punctuation other than the apostrophe.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<ending>[!-&(-/:-@]*)$"
 
 # Steps of a tokenizer that never look across white space. The splitters discard it, and also part
 # letters from the punctuation after them.
@@ -76,6 +78,7 @@ class Encoder:
         steps = json.loads(definition)
         self._is_wordwise = _is_wordwise(steps)
         self._ignores_case = {"type": "Lowercase"} in _steps(steps["normalizer"], "normalizers")
+        self._for_pieces = _for_pieces(self._tokenizer, steps) if self._is_wordwise else None
         self._words, self._stems = _Memo(memo_bytes // 2), _Memo(memo_bytes // 2)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,27 +89,24 @@ class Encoder:
             lists = self._words.recall(distinct, self._encode_by_stem).take(numbers)
             offsets = lists.offsets.to_numpy()[words.offsets]
         else:
-            lists = self._encode_each(texts.fill_null(""))
+            lists = _encode_each(self._tokenizer, texts.fill_null(""))
             offsets = lists.offsets.to_numpy()
         return np.insert(lists.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_by_stem(self, words: pa.Array) -> pa.Array:
+        """The stem and the ending of a plain word need neither the normalizer nor the splitter."""
         stems, endings = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        stems = pc.coalesce(pc.utf8_lower(stems) if self._ignores_case else stems, words)
-        parts = pa.concat_arrays([stems, endings.fill_null("")]).dictionary_encode()
-        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-        lists = self._stems.recall(parts.dictionary, self._encode_each).take(in_pairs)
+        is_odd = stems.is_null().to_numpy(zero_copy_only=False)
+        pieces = pa.concat_arrays([pc.utf8_lower(stems) if self._ignores_case else stems, endings])
+        coded = pieces.fill_null("").dictionary_encode()
+        plain = self._stems.recall(coded.dictionary, partial(_encode_each, self._for_pieces))
+        odd = _encode_each(self._tokenizer, words.filter(is_odd))
+
+        pairs = coded.indices.to_numpy().reshape(2, -1).T.copy()
+        pairs[is_odd, 0] = len(plain) + np.arange(len(odd))
+        lists = pa.concat_arrays([plain, odd]).take(pairs.ravel())
         return list_array(lists.values, lists.offsets.to_numpy()[::2])
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [_NO_LISTS]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            ids = [text.ids for text in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(list_array(flat, offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
-
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | os.PathLike) -> Callable[[], Encoder]:
     """A function that gives a task its worker's encoder. Only the submitting machine needs the file."""
@@ -123,6 +123,28 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | os.PathLike) -> Ca
     return encoder
 
 
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [_NO_LISTS]
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        ids = [text.ids for text in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        parts.append(list_array(flat, offsets_of(list(map(len, ids)))))
+    return pa.concat_arrays(parts)
+
+
+def _for_pieces(tokenizer: Tokenizer, definition: dict) -> Tokenizer:
+    """What is left of a wordwise tokenizer after its splitter."""
+    rest = Tokenizer(tokenizer.model)
+    rest.pre_tokenizer = pre_tokenizers.Sequence(
+        [
+            pre_tokenizers.ByteLevel(**{name: value for name, value in step.items() if name != "type"})
+            for step in _steps(definition["pre_tokenizer"], "pretokenizers")[1:]
+        ]
+    )
+    return rest
+
+
 def _is_wordwise(definition: dict) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [None]

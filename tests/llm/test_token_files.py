@@ -1,5 +1,6 @@
 """Token files give back exactly what the tokenizer made of each text."""
 
+import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -53,6 +54,13 @@ def test_reusing_words_changes_no_id(name, memo_bytes):
         assert [part.tobytes() for part in np.split(ids, offsets[1:-1])] == id_bytes(texts, 2, str(path))
 
 
+def test_any_mix_of_latin_letters_and_marks_gets_the_ids_of_the_tokenizer():
+    draw, characters = random.Random(0), [*map(chr, range(256)), *"aAzZ   " * 20]
+    texts = ["".join(draw.choices(characters, k=200)) for _ in range(300)]
+    ids, _ = Encoder(Path(queries.tokenizer_file()).read_text("utf-8")).encode(pa.array(texts), 2)
+    assert ids.tobytes() == b"".join(id_bytes(texts, 2))
+
+
 def test_odd_rows_come_back_in_order_of_id(spark, tmp_path):
     rows = [(-5, "first"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "last")]
     folder = str(tmp_path / "to kens[1]")
