@@ -169,7 +169,7 @@ def _vocabularies(texts: DataFrame, min_share: float) -> dict[str, np.ndarray]:
                 halves = np.repeat(_halves(words, hashes), words.counts)
                 for half in (0, 1):
                     distinct, counts = np.unique(hashes[halves == half].view(np.int64), return_counts=True)
-                    # The null word counts all words, and so comes first in its language.
+                    # The null word counts all words.
                     counts = np.append(counts, counts.sum())
                     yield {
                         "language": pa.repeat(language, len(counts)),
@@ -179,18 +179,18 @@ def _vocabularies(texts: DataFrame, min_share: float) -> dict[str, np.ndarray]:
                     }
 
     fields = "language string, word long, in_first long, in_second long"
-    counts = map_batches(texts.select("language", "text"), count, fields)
-    by_count = Window.partitionBy("language").orderBy(F.desc("count"), "word")
-    frequent = (
-        counts.groupBy("language", "word")
+    counts = store(
+        map_batches(texts.select("language", "text"), count, fields)
+        .groupBy("language", "word")
         .agg(F.least(F.sum("in_first"), F.sum("in_second")).alias("count"))
         .where(F.col("count") > 1)
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= VOCABULARY_WORDS + 1)
-        .withColumn("share", F.col("count") / F.max("count").over(Window.partitionBy("language")))
-        .where(F.col("share") >= min_share)
     )
-    lists = store(frequent.groupBy("language").agg(F.collect_list("word").alias("words"))).collect()
+    sizes = counts.where(F.col("word").isNull()).select("language", F.col("count").alias("all_words"))
+    # Only so many words can each have that share of a language.
+    frequent = counts.dropna().join(F.broadcast(sizes), "language")
+    frequent = frequent.where(F.col("count") >= min_share * F.col("all_words"))
+    by_count = F.sort_array(F.collect_list(F.struct("count", "word")), asc=False)
+    lists = frequent.groupBy("language").agg(F.slice(by_count["word"], 1, VOCABULARY_WORDS)).collect()
     return {language: np.sort(np.array(words, np.int64).view(np.uint64)) for language, words in lists}
 
 
