@@ -5,7 +5,8 @@ far. Each turn here gets a rolling hash of its conversation up to that turn. A c
 last hash is also an inner hash of another is a snapshot of it, and an anti-join removes it.
 
 Everything is done with built-in functions. Hashes have 128 bits. Turns are handled in parts of
-consecutive turn numbers, so that no task holds the whole of a runaway conversation.
+consecutive turn numbers, so that no task holds the whole of a runaway conversation. Snapshots are
+found from digests of the turns alone, so the texts are shuffled once and never stored on the way.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ UNKNOWN_ROLE = "unknown"
 
 _LANES = ("hash_a", "hash_b")
 _LAST_PART = 2**63 - 1
+_OPENING_CHARS = 4
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,30 @@ def format_conversations(
 
     Rows without a `conv_id` belong to no conversation and are left out. A null text is empty, a
     null role is "unknown", and turns without a number come last, in a part of their own. Repeated
-    rows count once, and different rows with one number are ordered by role and text. Other columns
-    are ignored, and no rows give no rows.
+    rows count once. Different rows with one number are ordered by role, by how their texts open, and
+    then by the hash of the whole text. Other columns are ignored, and no rows give no rows.
     """
-    parts = store(_parts(turns, part_turns))
+    turn = F.struct(
+        "turn",
+        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    kept = store(_maximal_parts(_parts(turns, _digest(turn), part_turns)))
+    with_digests = F.transform("turns", lambda turn: _digest(turn).withField("text", turn["text"]))
+    parts = _parts(turns, turn, part_turns).join(kept, ["conv_id", "block"])
+    return parts.withColumn("turns", F.sort_array(with_digests)).select(
+        "conv_id",
+        "part",
+        "n_turns",
+        "n_copies",
+        _rendered(template).alias("text"),
+        _loss_spans(template).alias("loss_spans"),
+    )
+
+
+def _maximal_parts(digests: DataFrame) -> DataFrame:
+    """The `conv_id`, `block`, `part` and `n_copies` of each part of a conversation that stays."""
+    parts = store(digests.withColumn("turns", F.sort_array("turns")))
     conversation = Window.partitionBy("conv_id")
     in_order = conversation.orderBy("block")
     places = parts.select(
@@ -69,29 +91,27 @@ def format_conversations(
     )
     inner_prefixes = prefixes.where(~is_whole).select("depth", *_LANES).distinct()
     maximal = distinct_conversations.join(inner_prefixes, ["depth", *_LANES], "anti")
-    kept = places.join(maximal.select("conv_id", "n_copies"), "conv_id")
-    return parts.join(kept, ["conv_id", "block"]).select(
-        "conv_id",
-        "part",
-        "n_turns",
-        "n_copies",
-        _rendered(template).alias("text"),
-        _loss_spans(template).alias("loss_spans"),
-    )
+    return places.join(maximal, "conv_id").select("conv_id", "block", "part", "n_copies")
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    turn = F.struct(
-        "turn",
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+def _digest(turn: Column) -> Column:
+    """A few bytes that tell a turn from any other, and that sort in the order of the conversation."""
+    return F.struct(
+        turn["turn"].alias("turn"),
+        turn["role"].alias("role"),
+        F.substring(turn["text"], 1, _OPENING_CHARS).alias("opening"),
+        *(F.xxhash64(F.lit(lane), turn["role"], turn["text"]).alias(lane) for lane in _LANES),
     )
+
+
+def _parts(turns: DataFrame, turn: Column, part_turns: int) -> DataFrame:
+    """For each `block` of a conversation's turn numbers, the distinct values of `turn` in any order."""
     block = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_PART))
     return (
         turns.where(F.col("conv_id").isNotNull())
         .select("conv_id", block.alias("block"), turn.alias("turn"))
         .groupBy("conv_id", "block")
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        .agg(F.collect_set("turn").alias("turns"))
         .withColumn("n_turns", F.size("turns").cast("long"))
     )
 
@@ -105,7 +125,7 @@ def _prefix_hashes(placed: DataFrame) -> DataFrame:
         "block",
         "all_turns",
         depth.alias("depth"),
-        *(F.xxhash64(F.lit(lane), depth, "turn.role", "turn.text").alias(lane) for lane in _LANES),
+        *(F.xxhash64(depth, f"turn.{lane}").alias(lane) for lane in _LANES),
     )
     earlier_parts = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = terms.groupBy("conv_id", "block").agg(

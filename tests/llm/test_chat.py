@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.llm import queries
+from gaugelake.llm import chat, queries
 from gaugelake.llm.chat import Template, format_conversations
 from tests.llm.support import stored_rows, table
 from tests.support import final_plan, grouped, rows_of
@@ -67,6 +67,21 @@ def test_odd_turns_have_a_defined_rendering(spark):
     assert copied == (2, 0, 1, 2, "[user]same;", [])
 
 
+def test_turns_with_one_number_are_compared_in_the_order_that_they_are_rendered_in(spark):
+    tied = [(1, 0, "user", f"the same opening, then {ending}") for ending in "abcdef"]
+    plain = Template("", ":", ";")
+    (text,) = whole_texts(format_conversations(table(spark, tied, TURNS), plain)).values()
+    snapshot = [(0, turn, *said.split(":")) for turn, said in enumerate(text.split(";")[:4])]
+    assert whole_texts(format_conversations(table(spark, snapshot + tied[::-1], TURNS), plain)) == {1: text}
+
+
+def test_no_text_is_stored_on_the_way(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(chat, "store", lambda rows: stored.append(rows.schema.simpleString()) or rows)
+    format_conversations(table(spark, [], TURNS))
+    assert stored and not any("text" in schema for schema in stored)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_conversations(table(spark, [], TURNS)).isEmpty()
 
