@@ -5,6 +5,8 @@ It reads the frequent words of a language as themselves and every other word as
 learns how the language is written rather than what its documents say, and no n-gram needs to be
 pruned to bound its size. The texts fall into two halves, near copies mostly into the same one, and
 each half is scored by the model of the other, because a model finds any text likely that it has seen.
+For the same reason a passage counts once in each group of some million words, however many texts
+there share it, so that neither boilerplate nor a crowd of near copies is learnt by heart.
 
 Each language has a band around its median perplexity. Above it lies gibberish or another language,
 and below it lie lists, tables, shouting and other text that is too regular to be prose.
@@ -20,19 +22,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.llm.arrays import binary_array, run_sums
+from gaugelake.llm.arrays import binary_array, changes, octets, run_sums
 from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups, preserving, sized, store
-from gaugelake.llm.kneser_ney import BOUNDARY, UNIFORM, Model, estimate, trigrams
+from gaugelake.llm.kneser_ney import ALPHABET, BOUNDARY, ORDER, UNIFORM, Model, estimate, trigrams
 from gaugelake.llm.text_statistics import FIELDS, text_statistics
 from gaugelake.llm.word_shapes import VOCABULARY_WORDS, shapes, tokens_of
 from gaugelake.llm.words import Words, utf8, window_hashes
-from gaugelake.operators.skew import broadcast_if_small
+from gaugelake.operators.skew import broadcast_if_small, by_size, crowded_groups
 
 # Rows without a language, and those of rare languages, share the model of this name.
 OTHER_LANGUAGES = ""
 
-# A language's texts are scored in groups of about this many bytes, each with a copy of the model.
+# A language's texts are counted, and scored, in groups of about this many bytes of tokens.
 _GROUP_BYTES = 8 * 1024 * 1024
+# A text with more copies than this is reduced to one before it goes to its group.
+_GROUP_COPIES = 32
+# A trigram is a repeat if its group has already had it at the end of the same words, this many.
+_PASSAGE_WORDS = 4
 _ROW_BYTES = 100
 _SHINGLE_WORDS = 5
 _STEPS_PER_BIT = 128
@@ -108,27 +114,55 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def fit_models(profiles: DataFrame) -> DataFrame:
-    """A model for each `language` and `half`, from the trigrams of its distinct `tokens`."""
+    """A model for each `language` and `half`, from the trigrams of the distinct passages of each group.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in sized(batches, "tokens"):
-            for (language, rows), half in product(_languages_in(batch), (0, 1)):
-                tokens = batch["tokens"].filter(rows & (batch["half"].to_numpy() == half))
-                ngrams, counts = np.unique(_trigrams_of(tokens)[0], return_counts=True)
-                keys = {"language": pa.repeat(language, len(ngrams)), "half": np.full(len(ngrams), half)}
-                yield keys | {"ngram": ngrams, "count": counts}
+    A text's group follows from its content, so the model does not depend on how rows are partitioned.
+    """
+
+    def count(group: pa.Table) -> Columns:
+        batches = sized(group.to_batches(), "tokens", _GROUP_BYTES // 8)
+        passages = np.concatenate([_passages(batch) for batch in batches])
+        passages.sort()
+        once_each = (passages[changes(passages)] % ALPHABET**ORDER).astype(np.int32)
+        ngrams, counts = np.unique(once_each, return_counts=True)
+        keys = {name: pa.repeat(group[name][0], len(ngrams)) for name in ("language", "half")}
+        return keys | {"ngram": ngrams, "count": counts}
 
     def smooth(counts: pa.Table) -> Columns:
         counts = counts.sort_by("ngram")
         row = estimate(counts["ngram"].to_numpy(), counts["count"].to_numpy()).to_row()
         return {name: counts[name][:1] for name in ("language", "half")} | {name: [row[name]] for name in row}
 
-    texts = profiles.select("language", "half", "tokens").distinct()
-    partial_counts = map_batches(texts, count, "language string, half int, ngram int, count long")
+    rows = profiles.select("fingerprint", "language", "half", "tokens", "marks")
+    much_copied = crowded_groups(rows, ["fingerprint"], _GROUP_COPIES)
+    texts = by_size(rows, much_copied, lambda few: few, lambda many: many.distinct())
+    dealt = texts.join(_group_counts(profiles), "language")
+    dealt = dealt.withColumn("group", F.pmod("fingerprint", "groups"))
+    fields = "language string, half int, ngram int, count long"
+    partial_counts = map_groups(dealt, ["language", "half", "group"], count, fields)
     totals = partial_counts.groupBy("language", "half", "ngram").agg(F.sum("count").alias("count"))
     return map_groups(totals, ["language", "half"], smooth, f"language string, half int, {_MODEL}")
 
 
+def _passages(batch: pa.RecordBatch) -> np.ndarray:
+    """For each trigram, a number made of it and the marks of the words up to its end.
+
+    The first trigrams of a text, which have too few words before them, take the marks of its opening.
+    """
+    ngrams, offsets = _trigrams_of(batch["tokens"])
+    lengths = np.diff(offsets)
+    starts = np.maximum(np.arange(len(ngrams)) + 1 - _PASSAGE_WORDS, np.repeat(offsets[:-1], lengths))
+    within_text = np.repeat((1 << 8 * np.minimum(lengths, _PASSAGE_WORDS)) - 1, lengths)
+    marks = octets(utf8(batch["marks"])[0])[starts].view(np.int64) & within_text
+    return marks * ALPHABET**ORDER + ngrams
+
+
+def _group_counts(profiles: DataFrame) -> DataFrame:
+    """For each of the few languages, the number of `groups` that each of its halves needs."""
+    needed = F.ceil(F.sum(F.col("n_words") + _ROW_BYTES) / (2 * _GROUP_BYTES)).alias("groups")
+    return F.broadcast(profiles.groupBy("language").agg(needed))
+
+
 def _halves(words: Words, hashes: np.ndarray) -> np.ndarray:
     """For each text, the last bit of the least hash of its shingles, which near copies tend to share."""
     shingles = window_hashes(hashes, _SHINGLE_WORDS)
@@ -195,7 +229,7 @@ def _vocabularies(texts: DataFrame, min_share: float) -> dict[str, np.ndarray]:
 
 
 def _profiles(texts: DataFrame, vocabularies: dict[str, np.ndarray]) -> DataFrame:
-    """Each row's statistics, and its `tokens`: one byte for each word."""
+    """Each row's statistics, and two bytes for each word: in `tokens`, and of its hash in `marks`."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sized(batches):
@@ -205,10 +239,14 @@ def _profiles(texts: DataFrame, vocabularies: dict[str, np.ndarray]) -> DataFram
                 own = np.repeat(rows, words.counts)
                 tokens[own] = tokens_of(hashes[own], tokens[own], vocabularies.get(language, ()))
             identity = {name: batch[name] for name in ("doc_id", "fingerprint", "language")}
-            reading = {"half": _halves(words, hashes), "tokens": binary_array(tokens, words.offsets)}
+            reading = {
+                "half": _halves(words, hashes),
+                "tokens": binary_array(tokens, words.offsets),
+                "marks": binary_array(hashes.astype(np.uint8), words.offsets),
+            }
             yield identity | text_statistics(words, hashes) | reading
 
-    return map_batches(texts, profile, f"{_PROFILE}, half int, tokens binary")
+    return map_batches(texts, profile, f"{_PROFILE}, half int, tokens binary, marks binary")
 
 
 def _trigrams_of(token_strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -230,11 +268,10 @@ def _entropies(profiles: DataFrame, models: DataFrame) -> DataFrame:
             bits.append(-run_sums(model.log2_probabilities(ngrams), offsets) / np.diff(offsets))
         return dict(zip(rows.column_names, rows.columns)) | {"bits": np.concatenate(bits)}
 
-    needed = F.ceil(F.sum(F.col("n_words") + _ROW_BYTES) / (2 * _GROUP_BYTES)).alias("groups")
-    groups = F.broadcast(profiles.groupBy("language").agg(needed))
+    groups = _group_counts(profiles)
     # A row's place in its stored file spreads even the copies of one row, and is the same on a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = profiles.withColumn("group", place).join(groups, "language")
+    dealt = profiles.withColumn("group", place).drop("marks").join(groups, "language")
     dealt = dealt.withColumns({"group": F.pmod("group", "groups"), "half": 1 - F.col("half")})
     copies = models.join(groups, "language")
     copies = copies.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))

@@ -71,6 +71,22 @@ def test_both_sides_of_the_band_reject_and_copies_do_not_move_it(spark):
     assert_rows(rejected, [(-1, False)] * len(lists) + [(-2, True)])
 
 
+def test_a_crowd_of_near_copies_and_a_common_passage_stay_in_any_partitioning(spark):
+    draw, original, passage = random.Random(0), prose(9000, 60).split(), prose(9001, 60)
+
+    def near_copy() -> str:
+        words = list(original)
+        words[draw.randrange(len(words))] = draw.choice(["", "so", "also", "thus"])
+        return " ".join(words)
+
+    texts = [prose(seed, 100) for seed in range(1500)] + [near_copy() for _ in range(750)]
+    texts += [f"{prose(seed, 10)} {passage}" for seed in range(5000, 5200)]
+    docs = documents(spark, enumerate(texts))
+    verdicts = rows_of(assess_quality(docs), "doc_id", "perplexity", "kept")
+    assert [doc_id for doc_id, _, kept in verdicts if not kept] == []
+    assert_rows(assess_quality(docs.repartition(7)).select("doc_id", "perplexity", "kept"), verdicts)
+
+
 def test_odd_rows_get_their_counts_and_only_rejected_rows_go(spark):
     good = [*((seed, prose(seed, 200)) for seed in range(40)), (None, prose(1, 200)), (2, prose(2, 200))]
     rows = [*good, *enumerate(ODD_TEXTS), (None, None)]
