@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugelake.models import clusters, early_warning, forecast, normal_range, spikes
 from gaugelake.models.catalog import MODELS
 from gaugelake.models.evaluation import area_under_roc
+from gaugelake.operators.readings import usable
 from gaugelake.plans import learning
 from gaugelake.schemas import BOOLEAN, DOUBLE, SIGNALS, schema
 from gaugelake.sources import datasets
@@ -64,6 +65,20 @@ def test_the_held_out_labels_do_not_reach_the_classifier(awkward_table, lake):
     assert_rows(first.drop("injected_anomaly"), rows_of(second.drop("injected_anomaly")))
 
 
+def test_the_classifier_reads_its_input_once_and_scores_the_latest_day(spark, awkward_table, lake):
+    readings, passed = awkward_table("sensor_readings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    scored = spikes.train_and_test(readings.mapInArrow(counted, readings.schema), lake)
+    latest_day = usable(readings).where(F.col("event_time") >= F.lit(HELD_OUT))
+    assert_rows(scored.select(*latest_day.columns), rows_of(latest_day))
+    assert passed.value == readings.count()
+
+
 def test_without_known_spikes_nothing_is_predicted(awkward_table, lake):
     scored = spikes.train_and_test(awkward_table("sensor_readings").where("NOT injected_anomaly"), lake)
     assert set(rows_of(scored, "probability", "predicted")) == {(0.0, False)}
