@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import binary_array, changes, octets, run_sums
 from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups, preserving, sized, store
-from gaugelake.llm.kneser_ney import ALPHABET, BOUNDARY, ORDER, UNIFORM, Model, estimate, trigrams
+from gaugelake.llm.kneser_ney import BOUNDARY, UNIFORM, Model, estimate, trigrams
 from gaugelake.llm.text_statistics import FIELDS, text_statistics
 from gaugelake.llm.word_shapes import VOCABULARY_WORDS, shapes, tokens_of
 from gaugelake.llm.words import Words, utf8, window_hashes
@@ -35,6 +35,8 @@ OTHER_LANGUAGES = ""
 
 # A language's texts are counted, and scored, in groups of about this many bytes of tokens.
 _GROUP_BYTES = 8 * 1024 * 1024
+# A token takes dozens of bytes while it is worked on, so a group is read in slices.
+_SLICE_BYTES = 256 * 1024
 # A text with more copies than this is reduced to one before it goes to its group.
 _GROUP_COPIES = 32
 # A trigram is a repeat if its group has already had it at the end of the same words, this many.
@@ -120,11 +122,7 @@ def fit_models(profiles: DataFrame) -> DataFrame:
     """
 
     def count(group: pa.Table) -> Columns:
-        batches = sized(group.to_batches(), "tokens", _GROUP_BYTES // 8)
-        passages = np.concatenate([_passages(batch) for batch in batches])
-        passages.sort()
-        once_each = (passages[changes(passages)] % ALPHABET**ORDER).astype(np.int32)
-        ngrams, counts = np.unique(once_each, return_counts=True)
+        ngrams, counts = _count_distinct_passages(group)
         keys = {name: pa.repeat(group[name][0], len(ngrams)) for name in ("language", "half")}
         return keys | {"ngram": ngrams, "count": counts}
 
@@ -133,7 +131,7 @@ def fit_models(profiles: DataFrame) -> DataFrame:
         row = estimate(counts["ngram"].to_numpy(), counts["count"].to_numpy()).to_row()
         return {name: counts[name][:1] for name in ("language", "half")} | {name: [row[name]] for name in row}
 
-    rows = profiles.select("fingerprint", "language", "half", "tokens", "marks")
+    rows = profiles.select("fingerprint", "language", "half", "n_words", "tokens", "marks")
     much_copied = crowded_groups(rows, ["fingerprint"], _GROUP_COPIES)
     texts = by_size(rows, much_copied, lambda few: few, lambda many: many.distinct())
     dealt = texts.join(_group_counts(profiles), "language")
@@ -144,6 +142,19 @@ def fit_models(profiles: DataFrame) -> DataFrame:
     return map_groups(totals, ["language", "half"], smooth, f"language string, half int, {_MODEL}")
 
 
+def _count_distinct_passages(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A group's trigrams, and how many different passages end in each. This works in a single array."""
+    passages, filled = np.empty(group["n_words"].to_numpy().sum() + group.num_rows, np.int64), 0
+    for more in map(_passages, sized(group.to_batches(), "tokens", _SLICE_BYTES)):
+        passages[filled : filled + len(more)] = more
+        filled += len(more)
+    passages.sort()
+    repeats = np.flatnonzero(~changes(passages))
+    passages >>= 8 * _PASSAGE_WORDS
+    bounds = np.append(np.flatnonzero(changes(passages)), len(passages))
+    return passages[bounds[:-1]].astype(np.int32), np.diff(bounds - np.searchsorted(repeats, bounds))
+
+
 def _passages(batch: pa.RecordBatch) -> np.ndarray:
     """For each trigram, a number made of it and the marks of the words up to its end.
 
@@ -154,7 +165,7 @@ def _passages(batch: pa.RecordBatch) -> np.ndarray:
     starts = np.maximum(np.arange(len(ngrams)) + 1 - _PASSAGE_WORDS, np.repeat(offsets[:-1], lengths))
     within_text = np.repeat((1 << 8 * np.minimum(lengths, _PASSAGE_WORDS)) - 1, lengths)
     marks = octets(utf8(batch["marks"])[0])[starts].view(np.int64) & within_text
-    return marks * ALPHABET**ORDER + ngrams
+    return ngrams.astype(np.int64) << 8 * _PASSAGE_WORDS | marks
 
 
 def _group_counts(profiles: DataFrame) -> DataFrame:
@@ -263,7 +274,7 @@ def _entropies(profiles: DataFrame, models: DataFrame) -> DataFrame:
         if not rows.num_rows:
             return {}
         model, bits = Model.from_row(model_rows.to_pylist()[0]) if model_rows.num_rows else UNIFORM, []
-        for batch in sized(rows.to_batches(), "tokens", _GROUP_BYTES // 4):
+        for batch in sized(rows.to_batches(), "tokens", _SLICE_BYTES):
             ngrams, offsets = _trigrams_of(batch["tokens"])
             bits.append(-run_sums(model.log2_probabilities(ngrams), offsets) / np.diff(offsets))
         return dict(zip(rows.column_names, rows.columns)) | {"bits": np.concatenate(bits)}
