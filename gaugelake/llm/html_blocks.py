@@ -25,16 +25,19 @@ FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright foot footer masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts sponsored".split())
+COMMENT_NAMES = frozenset("comment reply".split())
+FURNITURE_NAMES = ADVERT_NAMES | COMMENT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comments consent cookie cookies copyright foot footer masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies share "
+    "side sidebar signup social sponsor subscribe toolbar topbar widget".split()
 )
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The letters of a generated name such as "3ad7" are no words.
+_GENERATED_NAME = re.compile(r"(?<![a-z0-9])(?=[a-z0-9]*?[0-9][a-f])[a-z0-9]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -64,6 +67,11 @@ class Block:
     element: Element
     joint: int
 
+    @property
+    def unlinked_length(self) -> float:
+        """About how much of the text lies outside links."""
+        return len(self.text) * (1 - self.link_density)
+
 
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
@@ -149,6 +157,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
     if tag in BLOCK_TAGS:
         element.block = element
         _mark(element, attributes)
+    elif classes := attributes.get("class"):
+        element.is_unread |= not ADVERT_NAMES.isdisjoint(classes.lower().split())
     return element
 
 
@@ -158,9 +168,10 @@ def _mark(element: Element, attributes: dict[str, str | None]) -> None:
     # The names of a page describe its layout, and those of a heading its words.
     is_named = attributes and tag not in HEADING_TAGS and tag not in ("html", "body")
     label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}" if is_named else ""
-    names = {part.lower() for part in _NAME_PARTS.findall(label)}
+    names = {part.lower() for part in _NAME_PARTS.findall(label and _GENERATED_NAME.sub("", label))}
     is_page_header = (tag == "header" or "header" in names) and element.content is None
-    if tag in CONTENT_TAGS or role in CONTENT_TAGS:
+    is_comment = names & COMMENT_NAMES and not names & CONTENT_NAMES and "main" not in (tag, role)
+    if (tag in CONTENT_TAGS or role in CONTENT_TAGS) and not is_comment:
         element.content = element
     elif tag in FURNITURE_TAGS or role in FURNITURE_ROLES or names & FURNITURE_NAMES or is_page_header:
         element.furniture = element

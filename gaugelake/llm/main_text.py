@@ -28,6 +28,9 @@ STOP_WORDS = frozenset(
     "al como con del el las lo los más no para pero por se su sus una y".split()
 )
 
+# Elements that may enclose a whole page although they look like furniture.
+WRAPPER_TAGS = frozenset("center div form section table td".split())
+
 
 class Label(Enum):
     """What a block is taken for. The second pass leaves only the first two."""
@@ -152,13 +155,22 @@ def _undecided_runs(labels: list[Label]) -> Iterator[tuple[int, int]]:
 
 
 def _wrappers(blocks: list[Block]) -> set[Element | None]:
-    """The marks of furniture to disregard: none, or a form or layout element around the whole page."""
-    marks = {block.element.furniture for block in blocks}
-    if None in marks:
+    """The marks of furniture to disregard: none, or a form or layout element around the article.
+
+    A page with a headline or an article outside all furniture has no such wrapper. Otherwise it holds
+    the headline, and far more text than stands outside. If nothing does, marked content is enough.
+    """
+    free = [block.element for block in blocks if block.element.furniture is None]
+    if any(own.block.tag == "h1" or (own.content and own.content.tag == "article") for own in free):
         return {None}
-    outermost = {mark for mark in marks if mark.parent.furniture is None}
-    holds_content = {block.element.furniture for block in blocks if block.element.content is not None}
-    return {None} | (outermost & holds_content)
+    sizes: Counter[Element | None] = Counter()
+    leading = set()
+    for block in blocks:
+        sizes[block.element.furniture] += block.unlinked_length
+        if block.element.block.tag == "h1" or (block.element.content and not free):
+            leading.add(block.element.furniture)
+    outermost = (mark for mark in leading if mark.tag in WRAPPER_TAGS and mark.parent.furniture is None)
+    return {None} | {mark for mark in outermost if sizes[mark] >= 4 * sizes[None]}
 
 
 def _article_parts(blocks: list[Block]) -> set[Element]:
@@ -169,7 +181,7 @@ def _article_parts(blocks: list[Block]) -> set[Element]:
     """
     sizes: Counter[Element | None] = Counter()
     for block in blocks:
-        sizes[block.element.content] += len(block.text) * (1 - block.link_density)
+        sizes[block.element.content] += block.unlinked_length
     unmarked = sizes.pop(None, 0)
     if not sizes:
         return set()

@@ -32,13 +32,32 @@ TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
         f"<form id=page><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
         f"<article><header><h1><a href=/>Title</a></h1></header><p>{FIRST}<div class=ad>Buy</div>"
         f"<p>Short.<div class=ad>Buy</div><p>{SECOND}<script>a='</p>'</script><br><br>End.<!-- x -->",
+        f"<a href=#top>Skip</a><div class='page has-sidebar'><article>{STORY}</article><aside>{OTHER}",
+        f"<form><div>{STORY}</div><footer>{OTHER}</footer></form>",
+        f"<article>{STORY}</article><article class=comment><p>{OTHER * 3}</article>",
+        f"<article class='post comment-open'>{STORY}<article id=comment-7><p>{OTHER}</article></article>",
+        f"<article>{STORY}<span class=ad>Buy</span></article>",
+        f"<article>{STORY.replace('<p>', '<p id=3ad7>')}</article>",
     ],
-    ids=range(9),
+    ids=range(15),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<header><h1>Site</h1><p>{OTHER}</header>",
+        f"<p>Gone.<section id=comments><article><p>{OTHER}</article></section>",
+        f"<aside><article><h1>Related</h1><p>{OTHER}</article></aside>",
+    ],
+    ids=range(3),
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(page):
+    assert main_text(page) == ""
+
+
 def test_short_blocks_follow_their_neighbours_on_a_flat_page():
     link = "<p><a href=/>Elsewhere</a>"
     page = f"{link}<p>Menu{link}<p>Today<h2>Title</h2><p>{FIRST}<p>Short.<p>{SECOND}<p>Print{link}"
