@@ -90,14 +90,23 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group, one row with its least id, unchanged. Rows without an id all stay."""
+    """Of each group, one row with its least id, unchanged. Rows without an id all stay.
+
+    Of rows that share that id, the longest text stays. Ties go by the rows' content, so a repeated task
+    keeps the same one.
+    """
+
+    def fullest(rows: DataFrame) -> DataFrame:
+        row = F.struct(*rows.columns)
+        best = F.max_by(row, F.struct(F.length("text"), F.to_json(row)))
+        return rows.groupBy("doc_id").agg(best.alias("row")).select("row.*")
 
     def keep_first(rows: DataFrame) -> DataFrame:
         groups = near_duplicate_groups(rows, similarity)
         later = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
         kept = rows.join(broadcast_if_small(later), "doc_id", "anti")
         repeated_ids = crowded_groups(rows, ["doc_id"], task_rows=1)
-        return by_size(kept, repeated_ids, lambda once: once, lambda often: often.dropDuplicates(["doc_id"]))
+        return by_size(kept, repeated_ids, lambda once: once, fullest)
 
     return preserving(docs, ["doc_id", "text"], keep_first)
 

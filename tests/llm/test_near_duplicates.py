@@ -92,6 +92,14 @@ def test_one_row_of_each_group_stays_from_exactly_four_fifths_on(spark):
     assert_rows(drop_near_duplicates(documents(spark, rows)), rows_of(documents(spark, kept)))
 
 
+def test_the_fullest_of_the_rows_with_one_id_stays(spark):
+    texts = [None, "short", "the longer a", "the longer b"]
+    rows = [(doc_id, text) for doc_id in range(8) for text in random.Random(doc_id).sample(texts, 4)]
+    docs = documents(spark, [(doc_id, text and f"{text} {doc_id}") for doc_id, text in rows])
+    kept = drop_near_duplicates(docs).select("doc_id", "text")
+    assert_rows(kept, [(doc_id, f"the longer b {doc_id}") for doc_id in range(8)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_has_no_links(spark, rows):
     assert_rows(near_duplicate_groups(documents(spark, rows)), plain_groups(rows))
