@@ -19,9 +19,8 @@ def corpus(spark, tmp_path):
     def write(rows: list[tuple]) -> str:
         docs = documents(spark, rows).selectExpr("*", "CAST(length(text) AS long) AS n_chars")
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        table(
-            spark, [(0, LEAKED)], "item_id long, text string"
-        ).write.parquet(f"{tmp_path}/benchmark.parquet")
+        benchmark = table(spark, [(0, LEAKED)], "item_id long, text string")
+        benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return write
@@ -51,12 +50,13 @@ def test_only_clean_redacted_documents_are_packed(spark, corpus, monkeypatch):
     assert inputs[-1].where("n_chars <> length(text) OR spans <> 'spans'").isEmpty()
     tokenizer = Tokenizer.from_file(tokenizer_file())
     wanted = clean | {203: f"{prose(203, 200)} [EMAIL]"}
-    assert {
+    packed = {
         doc_id: np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist()
         for doc_id, own in grouped(rows_of(pieces, "doc_id", "ids"), lambda row: row[0]).items()
-    } == {doc_id: [
-        *tokenizer.encode(text, add_special_tokens=False).ids, 0
-    ] for doc_id, text in wanted.items()}
+    }
+    assert packed == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in wanted.items()
+    }
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, corpus):
