@@ -11,11 +11,11 @@ from itertools import pairwise
 
 import numpy as np
 
-from gaugelake.llm.arrays import find
+from gaugelake.llm.arrays import GOLDEN
 
 ROOT = 0
 
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 _NO_LABEL = 2**31 - 1
 
 
@@ -48,6 +48,41 @@ class Level:
     label: np.ndarray
 
 
+class KeyIndex:
+    """A hash table of distinct 64-bit keys, which is filled and asked many keys at a time.
+
+    Of the keys that share a slot one stays. The others go to a smaller table with another hash
+    function, and their slot is marked, so that most searches for an absent key end at once.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._tables = keys, []
+        places = np.arange(len(keys), dtype=np.int32)
+        while len(keys):
+            bits = len(keys).bit_length() + 1
+            slots = _slots(keys, bits, len(self._tables))
+            holders, has_overflow = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, bool)
+            holders[slots] = places
+            displaced = np.flatnonzero(holders.take(slots) != places)
+            has_overflow[slots[displaced]] = True
+            self._tables.append((bits, holders, has_overflow))
+            keys, places = keys[displaced], places[displaced]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among those of the index, or -1."""
+        found, asking = np.full(len(keys), -1), np.arange(len(keys))
+        for depth, (bits, holders, has_overflow) in enumerate(self._tables):
+            slots = _slots(keys, bits, depth)
+            places = holders.take(slots)
+            is_other = self._keys.take(places) != keys
+            found[asking] = np.where(is_other, -1, places)
+            going_on = np.flatnonzero(is_other & has_overflow.take(slots))
+            if not len(going_on):
+                break
+            keys, asking = keys[going_on], asking[going_on]
+        return found
+
+
 class BackoffAutomaton:
     """The part of a model that some n-grams span. The token `end` closes a text and opens the next."""
 
@@ -68,7 +103,8 @@ class BackoffAutomaton:
             chances = level.counts * per_sighting[level.prefix] + inherited
             arcs.append(self._arcs(length, level, chances, end))
             failures.append((self._first_state[length - 2] + histories.suffix, np.log10(backoff)))
-        self._keys, self._weights, self._targets = map(np.concatenate, zip(*arcs))
+        keys, self._weights, self._targets = map(np.concatenate, zip(*arcs))
+        self._index = KeyIndex(keys)
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
 
     def log10_probabilities(self, labels: np.ndarray) -> np.ndarray:
@@ -86,7 +122,7 @@ class BackoffAutomaton:
         return np.column_stack(weights[self._history :]).ravel()[: len(labels)]
 
     def _arcs(self, length: int, level: Level, chances: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
-        """The sorted keys, the weights and the target states of the arcs for a level's seen n-grams."""
+        """The keys, the weights and the target states of the arcs for a level's seen n-grams."""
         seen = np.flatnonzero(level.counts)
         if length <= self._history:
             targets = self._first_state[length] + seen
@@ -95,17 +131,13 @@ class BackoffAutomaton:
         if self._history:
             targets[level.label[seen] == end] = self._first_state[1] + end
         keys = _arc_keys(self._first_state[length - 1] + level.prefix[seen], level.label[seen])
-        order = np.argsort(keys)
-        return keys[order], np.log10(chances[seen])[order], targets[order]
+        return keys, np.log10(chances[seen]), targets.astype(np.int32)
 
     def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Move each state over its label, through as many failure arcs as it takes; return the weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            keys = _arc_keys(states[waiting], labels[waiting])
-            # A binary search is much faster for keys that come in order.
-            order = np.argsort(keys)
-            waiting, arcs = waiting[order], find(self._keys, keys[order])
+            arcs = self._index.find(_arc_keys(states[waiting], labels[waiting]))
             moved, taken, waiting = waiting[arcs >= 0], arcs[arcs >= 0], waiting[arcs < 0]
             weights[moved] += self._weights[taken]
             states[moved] = self._targets[taken]
@@ -118,5 +150,11 @@ class BackoffAutomaton:
         return weights
 
 
+def _slots(keys: np.ndarray, bits: int, depth: int) -> np.ndarray:
+    hashes = keys.view(np.uint64) * np.uint64(pow(int(GOLDEN), depth + 1, 2**64))
+    hashes >>= np.uint64(64 - bits)
+    return hashes.view(np.int64)
+
+
 def _arc_keys(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return states.astype(np.int64) << 32 | labels

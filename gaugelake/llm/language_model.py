@@ -67,6 +67,25 @@ def score_texts(
     return blocks.with_answers(answers, score, _SCORES)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some 64-bit hashes, and the hashes in that order.
+
+    Sorting values is much faster than `argsort`, so each hash carries its place in its low bits. A
+    second sort is needed only if different hashes agree in all other bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 class _Stream:
     """The tokens of a block in a row. Each text's end also opens the next, and one more opens the first."""
 
@@ -93,13 +112,13 @@ class _Stream:
         """The label of each token, and the n-grams of each length, given their counts in hash order."""
         levels, shorter = [], np.zeros(len(self.tokens), np.int32)
         for own_counts, (places, hashes) in zip(counts, self.ngrams(len(counts))):
-            order = np.argsort(hashes)
-            places, opens = places[order], changes(hashes[order])
+            order, hashes = sort_hashes(hashes)
+            places, opens = places.take(order), changes(hashes)
             ending_at = np.zeros(len(self.tokens), np.int32)
             ending_at[places] = np.cumsum(opens, dtype=np.int32) - 1
             if not levels:
                 labels = ending_at
-            examples = places[opens]
+            examples = places.compress(opens).astype(np.intp)
             levels.append(Level(own_counts, shorter[examples - 1], shorter[examples], labels[examples]))
             shorter = ending_at
         return labels, levels

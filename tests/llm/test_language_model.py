@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.llm import queries
-from gaugelake.llm.automaton import BackoffAutomaton, Level, Smoothing
-from gaugelake.llm.language_model import score_texts
+from gaugelake.llm.automaton import BackoffAutomaton, KeyIndex, Level, Smoothing
+from gaugelake.llm.language_model import score_texts, sort_hashes
 from tests.llm.support import ODD_TEXTS, documents, split, stored_rows
 from tests.support import assert_rows, rows_of
 
@@ -85,3 +85,18 @@ def test_a_corpus_matches_the_formula(spark, data_root):
     rows = stored_rows(data_root / "sf0.001", "documents", "doc_id", "text")
     wanted = plain_scores(rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2, 3)
     assert_rows(queries.text_likelihoods(spark, data_root / "sf0.001"), wanted)
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_the_index_finds_its_keys_and_no_others(size):
+    states, labels = np.random.default_rng(0).integers(0, 1000, (2, 2 * size + 10))
+    keys = np.random.default_rng(1).permutation(np.unique(states << 32 | labels))
+    assert KeyIndex(keys[:size]).find(keys).tolist() == [*range(size), *[-1] * (len(keys) - size)]
+
+
+@pytest.mark.parametrize("size, largest", [(0, 1), (5000, 100), (5000, 2**64 - 1)])
+def test_hashes_are_sorted_even_if_only_their_low_bits_differ(size, largest):
+    hashes = np.random.default_rng(0).integers(0, largest, size, np.uint64)
+    order, ordered = sort_hashes(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes.tolist())
