@@ -2,13 +2,13 @@
 
 The first pass judges each block alone, by its length, its share of link text and its share of stop
 words. That settles long prose and link lists. Short and doubtful blocks then take the label of
-their nearest settled neighbours. Where a page's markup names its furniture or its article, the
-rules take that into account; they need none of it.
+their nearest settled neighbours. Both passes run on every page. Marked furniture is bad, but a marked
+article is only a hint, which moves a label by one step between the passes. No markup is needed.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from itertools import groupby
 
@@ -41,6 +41,10 @@ class Label(Enum):
     SHORT = "short"
 
 
+# What a label becomes within a marked article.
+_RAISED = {Label.BAD: Label.SHORT, Label.SHORT: Label.NEAR_GOOD, Label.NEAR_GOOD: Label.GOOD}
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The limits of the first pass. Lengths are in code points."""
@@ -75,22 +79,29 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     furniture = [block.element.furniture not in wrappers for block in blocks]
     article = _article_parts([block for block, is_furniture in zip(blocks, furniture) if not is_furniture])
 
-    judged, labels = [], []
+    judged, labels, skipped_joints = [], [], []
     for block, is_furniture in zip(blocks, furniture):
         in_article = block.element.content in article
         # An advert within the article says nothing about the paragraphs on either side of it.
-        if not (is_furniture and in_article):
-            is_excluded = is_furniture or (article and not in_article)
-            judged.append(block)
-            labels.append(Label.BAD if is_excluded else label_alone(block, rules, in_article))
-    settled = label_by_neighbours(judged, labels, has_article=bool(article))
+        if is_furniture and in_article:
+            skipped_joints.append(block.joint)
+            continue
+        judged.append(replace(block, joint=min(block.joint, *skipped_joints)) if skipped_joints else block)
+        labels.append(Label.BAD if is_furniture else label_alone(block, rules, in_article))
+        skipped_joints.clear()
+    settled = label_by_neighbours(judged, _weigh_article(judged, labels, article, rules))
     return "\n".join(block.text for block, label in zip(judged, settled) if label is Label.GOOD)
 
 
 def label_alone(block: Block, rules: BlockRules, in_article: bool = False) -> Label:
-    """The first pass. Within a marked article a lack of stop words is doubtful, and elsewhere bad."""
+    """The first pass. Within a marked article, all but link lists are judged one step more kindly."""
     if block.link_density > (rules.max_link_density_in_article if in_article else rules.max_link_density):
-        return Label.SHORT if in_article and block.element.block.tag == "h1" else Label.BAD
+        return Label.BAD
+    label = _label_by_words(block, rules)
+    return _RAISED.get(label, label) if in_article else label
+
+
+def _label_by_words(block: Block, rules: BlockRules) -> Label:
     if len(block.text) < rules.short_length:
         return Label.SHORT
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
@@ -99,20 +110,41 @@ def label_alone(block: Block, rules: BlockRules, in_article: bool = False) -> La
         return Label.GOOD
     if density >= rules.some_stop_words:
         return Label.NEAR_GOOD
-    return Label.SHORT if in_article or len(block.text) <= rules.long_length else Label.BAD
+    return Label.SHORT if len(block.text) <= rules.long_length else Label.BAD
 
 
-def label_by_neighbours(blocks: list[Block], labels: list[Label], has_article: bool = False) -> list[Label]:
+def _weigh_article(
+    blocks: list[Block], labels: list[Label], article: set[Element], rules: BlockRules
+) -> list[Label]:
+    """The labels with what a marked article suggests as a whole.
+
+    Its headline is good. If it has no good block, as in a language whose stop words are unknown, length
+    alone decides in it. Outside, a lone paragraph amid boilerplate is doubtful if the article is longer.
+    """
+    labels = list(labels)
+    inside = [place for place, block in enumerate(blocks) if block.element.content in article]
+    lengths = {place: len(blocks[place].text) for place in inside if labels[place] is not Label.BAD}
+    lacks_prose = all(labels[place] is not Label.GOOD for place in inside)
+    enough = min(rules.short_length, max(lengths.values(), default=1))
+    for place in inside:
+        if blocks[place].element.block.tag == "h1" or (lacks_prose and lengths.get(place, 0) >= enough):
+            labels[place] = Label.GOOD
+    article_length, padded = sum(lengths.values()), [Label.BAD, *labels, Label.BAD]
+    for place, block in enumerate(blocks):
+        is_lone = padded[place : place + 3] == [Label.BAD, Label.GOOD, Label.BAD]
+        if is_lone and block.element.content not in article and len(block.text) < article_length:
+            labels[place] = Label.NEAR_GOOD
+    return labels
+
+
+def label_by_neighbours(blocks: list[Block], labels: list[Label]) -> list[Label]:
     """The second pass: settle each run of undecided blocks by the decided blocks at its two ends.
 
     Neighbours that agree decide the run. Between a good and a bad one, the good label reaches as far
     as the blocks are more closely related to the good one in the page's tree. The page's edges are
-    bad, unless it is a single run of siblings without any bad block. A marked article is itself the
-    nearest neighbour of all that it holds, and is good. On a page with neither an article nor a good
-    block, the longest near-good block counts as good.
+    bad, unless it is a single run of siblings without any bad block. On a page without a good block,
+    the longest near-good block counts as good.
     """
-    if has_article:
-        return [Label.BAD if label is Label.BAD else Label.GOOD for label in labels]
     labels = list(labels)
     near_good = [place for place, label in enumerate(labels) if label is Label.NEAR_GOOD]
     if near_good and Label.GOOD not in labels:
@@ -185,8 +217,8 @@ def _article_parts(blocks: list[Block]) -> set[Element]:
     unmarked = sizes.pop(None, 0)
     if not sizes:
         return set()
-    largest = max(sizes, key=lambda mark: (mark.tag == "article", sizes[mark]))
-    if largest.tag != "article" and sizes[largest] * 4 < unmarked:
+    largest = max(sizes, key=sizes.get)
+    if sizes[largest] * 4 < unmarked:
         return set()
     parts = {mark for mark in sizes if mark.parent is largest.parent and sizes[mark] * 2 >= sizes[largest]}
     if largest.tag != "article":

@@ -64,6 +64,40 @@ def test_short_blocks_follow_their_neighbours_on_a_flat_page():
     assert main_text(page) == f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 
+TEASER = "<article><h2><a href=/next>Next story</a></h2><p>Read on.</article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div>{TEASER}",
+        f"{TEASER}<div>{STORY}</div>",
+        f"<main><div>{STORY}</div>{TEASER}</main>",
+        f"<div class=content>{STORY}</div>{LINKS}{TEASER}",
+    ],
+    ids=range(4),
+)
+def test_a_story_survives_beside_a_teaser_article(page):
+    assert main_text(page) == TEXT
+
+
+def test_a_story_survives_beside_a_longer_article():
+    page = f"<article><p>{OTHER}<p>{OTHER}</article>{LINKS}<div>{STORY}</div>"
+    assert main_text(page) == f"{OTHER}\n{OTHER}\n{TEXT}"
+
+
+@pytest.mark.parametrize("doubtful", ["Share this", KEYWORDS], ids=["short", "keywords"])
+def test_doubtful_blocks_follow_their_neighbours_within_an_article(doubtful):
+    page = f"<article>{STORY}{LINKS}<p>{doubtful}{LINKS}<p>{OTHER}{LINKS}</article>"
+    assert main_text(page) == f"{TEXT}\n{OTHER}"
+
+
+def test_links_do_not_cut_up_an_article_without_known_stop_words():
+    first, second = "один два три " * 20 + "раз", "четыре пять " * 10 + "два"
+    article = f"<div class=ad>Buy</div><h1>Title</h1>{LINKS}<p>{first}{LINKS}<p>{second}"
+    assert main_text(f"{LINKS}<div>Log in</div><article>{article}</article>") == f"Title\n{first}\n{second}"
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<article><p> Fish &amp;amp;\n\t ch<b>ip</b>s&#33;<br>&eacute; <a href=x>see</a> </article>"
     assert main_text(page) == "Fish &amp; chips! é see"
