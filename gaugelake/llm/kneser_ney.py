@@ -88,9 +88,30 @@ def estimate(ngrams: np.ndarray, counts: np.ndarray) -> Model:
     return Model(*_sorted_logs(seen), *_sorted_logs(contexts))
 
 
+def interpolate(
+    counts: np.ndarray, contexts: np.ndarray, cuts: np.ndarray, lower: np.ndarray | float
+) -> np.ndarray:
+    """The probabilities of distinct n-grams, seen or not, among which are all that their contexts have.
+
+    `contexts` numbers those, `cuts` are the discounts, and `lower` has the probabilities one order down.
+    """
+    taken = np.append(0, cuts)[np.minimum(counts, 3)]
+    totals, spared = (np.bincount(contexts, weights)[contexts] for weights in (counts, taken))
+    return np.where(totals > 0, (counts - taken + spared * lower) / np.maximum(totals, 1), lower)
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """What is taken from a count of 1, of 2, and of 3 or more, by how often counts 1 to 4 occur."""
-    often = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+    return discounts_by_frequency(small_counts(counts))
+
+
+def small_counts(counts: np.ndarray) -> np.ndarray:
+    """How often the counts 1 to 4 occur."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+def discounts_by_frequency(often: np.ndarray) -> np.ndarray:
+    """The `discounts`, given the `small_counts` of all n-grams of an order."""
     if not often.all():
         return _FALLBACK_DISCOUNTS
     small = np.arange(1, 4)

@@ -1,51 +1,56 @@
-"""Documents judged by plain rules and by their perplexity under a model of their own language.
-
-The model is a trigram model with modified Kneser-Ney smoothing, counted by Spark over all texts.
-It reads the frequent words of a language as themselves and every other word as its shape. So it
-learns how the language is written rather than what its documents say, and no n-gram needs to be
-pruned to bound its size. The texts fall into two halves, near copies mostly into the same one, and
-each half is scored by the model of the other, because a model finds any text likely that it has seen.
-For the same reason a passage counts once in each group of some million words, however many texts
-there share it, so that neither boilerplate nor a crowd of near copies is learnt by heart.
-
-Each language has a band around its median perplexity. Above it lies gibberish or another language,
-and below it lie lists, tables, shouting and other text that is too regular to be prose.
+"""Documents judged by plain rules and by their perplexity under models of their own language.
+
+Both models are unpruned trigram models with modified Kneser-Ney smoothing, counted by Spark over all
+texts. The texts fall into two halves, near copies mostly into the same one, and each half is scored by
+the models of the other, because a model finds any text likely that it has seen.
+
+The word model reads every word that it has seen as itself. Far above a language's median perplexity
+under it lie gibberish, garbled words and other languages. A low value there says little, since any text
+with a near copy in the other half has one.
+
+So text that is too regular to be prose, such as lists, tables and shouting, is found by a band under a
+model of style, which reads all but the commonest words as their shapes. For it a passage counts once in
+each group of some million words, however many texts there share it, so that neither boilerplate nor a
+crowd of near copies is learnt by heart.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.llm.arrays import binary_array, changes, octets, run_sums
+from gaugelake.llm.arrays import changes, mix, octets, pack, run_sums, unpack
 from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups, preserving, sized, store
 from gaugelake.llm.kneser_ney import BOUNDARY, UNIFORM, Model, estimate, trigrams
 from gaugelake.llm.text_statistics import FIELDS, text_statistics
-from gaugelake.llm.word_shapes import VOCABULARY_WORDS, shapes, tokens_of
-from gaugelake.llm.words import Words, utf8, window_hashes
-from gaugelake.operators.skew import broadcast_if_small, by_size, crowded_groups
+from gaugelake.llm.vocabulary import Vocabulary, by_language, count_vocabularies, halves_of, keys_of
+from gaugelake.llm.word_model import word_costs
+from gaugelake.llm.word_shapes import FIRST_WORD
+from gaugelake.llm.words import Words
+from gaugelake.operators.skew import broadcast_if_small, by_size, crowded_groups, look_up
 
 # Rows without a language, and those of rare languages, share the model of this name.
 OTHER_LANGUAGES = ""
 
-# A language's texts are counted, and scored, in groups of about this many bytes of tokens.
-_GROUP_BYTES = 8 * 1024 * 1024
-# A token takes dozens of bytes while it is worked on, so a group is read in slices.
-_SLICE_BYTES = 256 * 1024
+# For the model of style, a language's texts are counted, and scored, in groups of about this many words.
+_GROUP_WORDS = 8 * 1024 * 1024
+# A word takes dozens of bytes while it is worked on, so a group is stored in blocks.
+_BLOCK_WORDS = 1024 * 1024
 # A text with more copies than this is reduced to one before it goes to its group.
 _GROUP_COPIES = 32
 # A trigram is a repeat if its group has already had it at the end of the same words, this many.
 _PASSAGE_WORDS = 4
-_ROW_BYTES = 100
-_SHINGLE_WORDS = 5
+# A row itself weighs as much as this many words.
+_ROW_WORDS = 100
 _STEPS_PER_BIT = 128
 _MODEL = "ngram_hashes binary, log_probabilities binary, context_hashes binary, log_backoffs binary"
-_PROFILE = f"doc_id long, fingerprint long, language string, {FIELDS}"
+_BLOCK = "language string, half int, group long, block long"
+_STATISTICS = [field.split()[0] for field in FIELDS.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,8 @@ class QualityRules:
     `ratio_above`. It is widened if the language's texts vary so much that `spreads` distances from
     the median to the upper quartile, on a logarithmic scale, reach further. A language needs
     `min_language_share` of the rows for a model of its own, which also bounds the number of models.
-    A word needs `min_word_share` of its language's words to stand for itself.
+    A word needs `min_word_share` of its language's words to stand for itself in the model of style. The
+    word model has no such limit, and only the upper end of its band applies.
     """
 
     min_words: int = 50
@@ -72,8 +78,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """A verdict for each row of `doc_id`, `text` and `lang`.
 
     The result has `doc_id`, the counts of `text_statistics`, `base_failed` (too short or too
-    repetitive), `kept` (neither that nor outside the band), `language`, `perplexity`, the band's
-    `min_perplexity` and `max_perplexity`, and a `fingerprint` of the input row.
+    repetitive), `kept` (neither that nor outside a band), `language`, the `perplexity` of its style
+    with `min_perplexity` and `max_perplexity`, its `word_perplexity` with `max_word_perplexity`, and a
+    `fingerprint` of the input row.
 
     A null text is empty, and fails as too short. Texts of any length are read whole. Every row gets a
     verdict, whatever its id, but equal texts count once towards models and bands. The band is null if
@@ -85,20 +92,35 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         _language(docs, rules.min_language_share).alias("language"),
         "text",
     )
-    profiles = store(_profiles(texts, _vocabularies(texts, rules.min_word_share)))
+    rows = store(texts.select("doc_id", "fingerprint"))
+    vocabularies = docs.sparkSession.sparkContext.broadcast(count_vocabularies(texts, rules.min_word_share))
+    much_copied = crowded_groups(rows, ["fingerprint"], _GROUP_COPIES)
+    texts = by_size(texts.drop("doc_id"), much_copied, lambda few: few, lambda many: many.distinct())
+    blocks = store(_blocks(texts, vocabularies))
+    styles = store(_entropies(blocks, store(fit_models(blocks, vocabularies)), vocabularies))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = store(_entropies(profiles, store(fit_models(profiles)))).withColumn(
-        "base_failed", (F.col("n_words") < rules.min_words) | too_repetitive
+    scored = store(
+        styles.join(word_costs(blocks, vocabularies), ["language", "half", "block", "place"])
+        .withColumn("word_bits", F.col("word_cost") / (F.col("n_words") + 1))
+        .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
+        .drop("half", "block", "place", "word_cost")
     )
-    return scored.join(F.broadcast(_bands(scored, rules)), "language", "left").select(
+    word_bands = _bands(scored.withColumn("bits", F.col("word_bits")), rules)
+    word_limits = word_bands.select("language", F.col("most").alias("word_most"))
+    bands = F.broadcast(_bands(scored, rules).join(word_limits, "language"))
+    is_usual = F.col("bits").between(F.col("least"), F.col("most"))
+    is_usual &= F.col("word_bits") <= F.col("word_most")
+    return look_up(rows, scored, ["fingerprint"]).join(bands, "language", "left").select(
         "doc_id",
-        *(field.split()[0] for field in FIELDS.split(", ")),
+        *_STATISTICS,
         "base_failed",
-        (~F.col("base_failed") & F.col("bits").between(F.col("least"), F.col("most"))).alias("kept"),
+        (~F.col("base_failed") & is_usual).alias("kept"),
         "language",
         F.pow(2, "bits").alias("perplexity"),
         F.pow(2, "least").alias("min_perplexity"),
         F.pow(2, "most").alias("max_perplexity"),
+        F.pow(2, "word_bits").alias("word_perplexity"),
+        F.pow(2, "word_most").alias("max_word_perplexity"),
         "fingerprint",
     )
 
@@ -115,14 +137,14 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return preserving(docs, ["doc_id", "text", "lang"], keep)
 
 
-def fit_models(profiles: DataFrame) -> DataFrame:
-    """A model for each `language` and `half`, from the trigrams of the distinct passages of each group.
+def fit_models(blocks: DataFrame, vocabularies: Broadcast) -> DataFrame:
+    """A model of style for each `language` and `half`, from the trigrams of each group's distinct passages.
 
     A text's group follows from its content, so the model does not depend on how rows are partitioned.
     """
 
     def count(group: pa.Table) -> Columns:
-        ngrams, counts = _count_distinct_passages(group)
+        ngrams, counts = _count_distinct_passages(group, vocabularies.value[group["language"][0].as_py()])
         keys = {name: pa.repeat(group[name][0], len(ngrams)) for name in ("language", "half")}
         return keys | {"ngram": ngrams, "count": counts}
 
@@ -131,21 +153,17 @@ def fit_models(profiles: DataFrame) -> DataFrame:
         row = estimate(counts["ngram"].to_numpy(), counts["count"].to_numpy()).to_row()
         return {name: counts[name][:1] for name in ("language", "half")} | {name: [row[name]] for name in row}
 
-    rows = profiles.select("fingerprint", "language", "half", "n_words", "tokens", "marks")
-    much_copied = crowded_groups(rows, ["fingerprint"], _GROUP_COPIES)
-    texts = by_size(rows, much_copied, lambda few: few, lambda many: many.distinct())
-    dealt = texts.join(_group_counts(profiles), "language")
-    dealt = dealt.withColumn("group", F.pmod("fingerprint", "groups"))
     fields = "language string, half int, ngram int, count long"
-    partial_counts = map_groups(dealt, ["language", "half", "group"], count, fields)
+    partial_counts = map_groups(blocks, ["language", "half", "group"], count, fields)
     totals = partial_counts.groupBy("language", "half", "ngram").agg(F.sum("count").alias("count"))
     return map_groups(totals, ["language", "half"], smooth, f"language string, half int, {_MODEL}")
 
 
-def _count_distinct_passages(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _count_distinct_passages(group: pa.Table, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """A group's trigrams, and how many different passages end in each. This works in a single array."""
-    passages, filled = np.empty(group["n_words"].to_numpy().sum() + group.num_rows, np.int64), 0
-    for more in map(_passages, sized(group.to_batches(), "tokens", _SLICE_BYTES)):
+    passages, filled = np.empty((_of_texts(group, "n_words") + 1).sum(), np.int64), 0
+    for ids, unknown in zip(group["ids"], group["unknown"]):
+        more = _passages(unpack(ids.as_py()), np.frombuffer(unknown.as_py(), np.int64), vocabulary)
         passages[filled : filled + len(more)] = more
         filled += len(more)
     passages.sort()
@@ -155,34 +173,21 @@ def _count_distinct_passages(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return passages[bounds[:-1]].astype(np.int32), np.diff(bounds - np.searchsorted(repeats, bounds))
 
 
-def _passages(batch: pa.RecordBatch) -> np.ndarray:
+def _passages(ids: np.ndarray, unknown: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """For each trigram, a number made of it and the marks of the words up to its end.
 
     The first trigrams of a text, which have too few words before them, take the marks of its opening.
     """
-    ngrams, offsets = _trigrams_of(batch["tokens"])
+    ngrams, offsets = _trigrams_of(ids, vocabulary)
+    words = ids.copy()
+    words[(ids != BOUNDARY) & (ids < FIRST_WORD)] = unknown
     lengths = np.diff(offsets)
     starts = np.maximum(np.arange(len(ngrams)) + 1 - _PASSAGE_WORDS, np.repeat(offsets[:-1], lengths))
     within_text = np.repeat((1 << 8 * np.minimum(lengths, _PASSAGE_WORDS)) - 1, lengths)
-    marks = octets(utf8(batch["marks"])[0])[starts].view(np.int64) & within_text
+    marks = octets(mix(words).astype(np.uint8))[starts].view(np.int64) & within_text
     return ngrams.astype(np.int64) << 8 * _PASSAGE_WORDS | marks
 
 
-def _group_counts(profiles: DataFrame) -> DataFrame:
-    """For each of the few languages, the number of `groups` that each of its halves needs."""
-    needed = F.ceil(F.sum(F.col("n_words") + _ROW_BYTES) / (2 * _GROUP_BYTES)).alias("groups")
-    return F.broadcast(profiles.groupBy("language").agg(needed))
-
-
-def _halves(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """For each text, the last bit of the least hash of its shingles, which near copies tend to share."""
-    shingles = window_hashes(hashes, _SHINGLE_WORDS)
-    shingles[words.left_in_text() < _SHINGLE_WORDS] = np.iinfo(np.uint64).max
-    halves, has_words = np.zeros(len(words.counts), np.int32), words.counts > 0
-    halves[has_words] = np.minimum.reduceat(shingles, words.offsets[:-1][has_words]) % 2
-    return halves
-
-
 def _fingerprint() -> Column:
     return F.xxhash64(F.isnull("lang"), "lang", "text")
 
@@ -193,100 +198,83 @@ def _language(docs: DataFrame, min_share: float) -> Column:
     return F.when(has_own_model, F.col("lang")).otherwise(OTHER_LANGUAGES)
 
 
-def _languages_in(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    coded = batch["language"].dictionary_encode()
-    for number, language in enumerate(coded.dictionary.to_pylist()):
-        yield language, coded.indices.to_numpy() == number
-
+def _blocks(texts: DataFrame, vocabularies: Broadcast) -> DataFrame:
+    """The distinct texts, a row for each block: lists of their statistics, and their words.
 
-def _vocabularies(texts: DataFrame, min_share: float) -> dict[str, np.ndarray]:
-    """For each language, the sorted hashes of its most frequent words, by exact counts of all words.
-
-    A word counts as often as it occurs in the half that has less of it. So the words of one text do
-    not get in by the number of its copies.
+    `ids` has a boundary after each text, and `unknown` the keys of the words that it has only a shape for.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in sized(batches):
-            for language, rows in _languages_in(batch):
-                words = Words(batch["text"].filter(rows))
-                hashes = words.hashes()
-                halves = np.repeat(_halves(words, hashes), words.counts)
-                for half in (0, 1):
-                    distinct, counts = np.unique(hashes[halves == half].view(np.int64), return_counts=True)
-                    # The null word counts all words.
-                    counts = np.append(counts, counts.sum())
-                    yield {
-                        "language": pa.repeat(language, len(counts)),
-                        "word": pa.concat_arrays([pa.array(distinct), pa.nulls(1, pa.int64())]),
-                        "in_first": counts * (1 - half),
-                        "in_second": counts * half,
-                    }
-
-    fields = "language string, word long, in_first long, in_second long"
-    counts = store(
-        map_batches(texts.select("language", "text"), count, fields)
-        .groupBy("language", "word")
-        .agg(F.least(F.sum("in_first"), F.sum("in_second")).alias("count"))
-        .where(F.col("count") > 1)
-    )
-    sizes = counts.where(F.col("word").isNull()).select("language", F.col("count").alias("all_words"))
-    # Only so many words can each have that share of a language.
-    frequent = counts.dropna().join(F.broadcast(sizes), "language")
-    frequent = frequent.where(F.col("count") >= min_share * F.col("all_words"))
-    by_count = F.sort_array(F.collect_list(F.struct("count", "word")), asc=False)
-    lists = frequent.groupBy("language").agg(F.slice(by_count["word"], 1, VOCABULARY_WORDS)).collect()
-    return {language: np.sort(np.array(words, np.int64).view(np.uint64)) for language, words in lists}
-
-
-def _profiles(texts: DataFrame, vocabularies: dict[str, np.ndarray]) -> DataFrame:
-    """Each row's statistics, and two bytes for each word: in `tokens`, and of its hash in `marks`."""
-
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sized(batches):
-            words = Words(batch["text"])
-            hashes, tokens = words.hashes(), shapes(words)
-            for language, rows in _languages_in(batch):
-                own = np.repeat(rows, words.counts)
-                tokens[own] = tokens_of(hashes[own], tokens[own], vocabularies.get(language, ()))
-            identity = {name: batch[name] for name in ("doc_id", "fingerprint", "language")}
-            reading = {
-                "half": _halves(words, hashes),
-                "tokens": binary_array(tokens, words.offsets),
-                "marks": binary_array(hashes.astype(np.uint8), words.offsets),
-            }
-            yield identity | text_statistics(words, hashes) | reading
-
-    return map_batches(texts, profile, f"{_PROFILE}, half int, tokens binary, marks binary")
-
-
-def _trigrams_of(token_strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ended, offsets = utf8(token_strings)
-    tokens = ended.copy()
-    tokens[offsets[1:] - 1] = BOUNDARY
-    return trigrams(tokens), offsets
-
-
-def _entropies(profiles: DataFrame, models: DataFrame) -> DataFrame:
-    """The profiles with their `bits` per token. A large language is dealt over many tasks."""
-
-    def score(rows: pa.Table, model_rows: pa.Table) -> Columns:
-        if not rows.num_rows:
-            return {}
+            for language, rows in by_language(batch):
+                yield _profile(rows, vocabularies.value[language])
+
+    def gather(rows: pa.Table) -> Columns:
+        rows = rows.take(np.unique(rows["fingerprint"].to_numpy(), return_index=True)[1])
+        return {
+            **{name: rows[name][:1] for name in ("language", "half", "group", "block")},
+            **{name: [rows[name].to_numpy()] for name in listed},
+            "ids": [pack(np.concatenate(list(map(unpack, rows["ids"].to_pylist()))))],
+            "unknown": [b"".join(rows["unknown"].to_pylist())],
+        }
+
+    listed, words = ["fingerprint", *_STATISTICS], "ids binary, unknown binary"
+    profiles = map_batches(texts, profile, f"{_BLOCK}, fingerprint long, {FIELDS}, {words}")
+    lists = ", ".join(f"{name} array<long>" for name in listed)
+    return map_groups(profiles, ["language", "half", "block"], gather, f"{_BLOCK}, {lists}, {words}")
+
+
+def _profile(rows: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
+    """The block, the statistics and the words of some texts in one language."""
+    half_weight = (vocabulary.counts.sum() + (_ROW_WORDS - 1) * vocabulary.counts[BOUNDARY]) / 2
+    groups = math.ceil(half_weight / _GROUP_WORDS)
+    blocks = rows["fingerprint"].to_numpy() % (groups * math.ceil(half_weight / groups / _BLOCK_WORDS))
+    words = Words(rows["text"])
+    hashes = words.hashes()
+    keys = keys_of(words, hashes)
+    ids = vocabulary.ids_of(keys)
+    texts = list(map(slice, words.offsets[:-1], words.offsets[1:]))
+    return text_statistics(words, hashes) | {
+        "language": rows["language"],
+        "half": halves_of(words, hashes),
+        "group": blocks % groups,
+        "block": blocks,
+        "fingerprint": rows["fingerprint"],
+        "ids": [pack(np.append(ids[own], BOUNDARY)) for own in texts],
+        "unknown": [keys[own][ids[own] < FIRST_WORD].tobytes() for own in texts],
+    }
+
+
+def _of_texts(blocks: pa.Table, name: str) -> np.ndarray:
+    return blocks[name].combine_chunks().flatten().to_numpy()
+
+
+def _trigrams_of(ids: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    return trigrams(vocabulary.style_tokens[ids]), np.append(0, np.flatnonzero(ids == BOUNDARY) + 1)
+
+
+def _entropies(blocks: DataFrame, models: DataFrame, vocabularies: Broadcast) -> DataFrame:
+    """Each text with the `bits` per token of its style. A large language is dealt over many tasks."""
+
+    def score(group: pa.Table, model_rows: pa.Table) -> Columns:
         model, bits = Model.from_row(model_rows.to_pylist()[0]) if model_rows.num_rows else UNIFORM, []
-        for batch in sized(rows.to_batches(), "tokens", _SLICE_BYTES):
-            ngrams, offsets = _trigrams_of(batch["tokens"])
+        vocabulary = vocabularies.value[group["language"][0].as_py()]
+        for ids in group["ids"]:
+            ngrams, offsets = _trigrams_of(unpack(ids.as_py()), vocabulary)
             bits.append(-run_sums(model.log2_probabilities(ngrams), offsets) / np.diff(offsets))
-        return dict(zip(rows.column_names, rows.columns)) | {"bits": np.concatenate(bits)}
-
-    groups = _group_counts(profiles)
-    # A row's place in its stored file spreads even the copies of one row, and is the same on a retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = profiles.withColumn("group", place).drop("marks").join(groups, "language")
-    dealt = dealt.withColumns({"group": F.pmod("group", "groups"), "half": 1 - F.col("half")})
-    copies = models.join(groups, "language")
-    copies = copies.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-    return map_cogroups(dealt, copies, ["language", "half", "group"], score, f"{_PROFILE}, bits double")
+        sizes = list(map(len, bits))
+        return {
+            **{name: np.repeat(group[name].to_numpy(), sizes) for name in ("language", "half", "block")},
+            **{name: _of_texts(group, name) for name in ("fingerprint", *_STATISTICS)},
+            "place": np.concatenate(list(map(np.arange, sizes))),
+            "bits": np.concatenate(bits),
+        }
+
+    keys = ["language", "half", "group"]
+    groups = F.broadcast(blocks.select(*keys).distinct())
+    copies = models.withColumn("half", 1 - F.col("half")).join(groups, ["language", "half"])
+    fields = f"language string, half int, block long, place long, fingerprint long, {FIELDS}, bits double"
+    return map_cogroups(blocks, copies, keys, score, fields)
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:

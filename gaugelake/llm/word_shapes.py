@@ -1,11 +1,10 @@
-"""Words as one-byte tokens: a frequent word stands for itself, and any other for its shape."""
+"""The shapes of words, as one-byte tokens."""
 
 import string
 
 import numpy as np
 
-from gaugelake.llm.arrays import find
-from gaugelake.llm.kneser_ney import ALPHABET, BOUNDARY
+from gaugelake.llm.kneser_ney import BOUNDARY
 from gaugelake.llm.words import Words
 
 # A shape is how a word begins, how it ends and how long it is. All other bytes count as small letters.
@@ -15,8 +14,7 @@ _LENGTH_STEPS = (4, 7, 11)
 
 _SHAPES = (len(_BEGINNINGS) + 1) * (len(_ENDINGS) + 1) * (len(_LENGTH_STEPS) + 1)
 _FIRST_SHAPE = BOUNDARY + 1
-_FIRST_WORD = _FIRST_SHAPE + _SHAPES
-VOCABULARY_WORDS = ALPHABET - _FIRST_WORD
+FIRST_WORD = _FIRST_SHAPE + _SHAPES
 
 
 def shapes(words: Words) -> np.ndarray:
@@ -28,12 +26,6 @@ def shapes(words: Words) -> np.ndarray:
     return _FIRST_SHAPE + (beginning * (len(_ENDINGS) + 1) + ending) * (len(_LENGTH_STEPS) + 1) + length
 
 
-def tokens_of(hashes: np.ndarray, word_shapes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The tokens of some words, given the sorted hashes of the words that stand for themselves."""
-    places = find(vocabulary, hashes)
-    return np.where(places >= 0, _FIRST_WORD + places, word_shapes)
-
-
 def _classes(groups: tuple[str, ...]) -> np.ndarray:
     classes = np.zeros(256, np.uint8)
     for number, characters in enumerate(groups, 1):

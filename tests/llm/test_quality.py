@@ -3,13 +3,18 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugelake.llm import kneser_ney, queries
+from gaugelake.llm import kneser_ney, queries, word_model
 from gaugelake.llm.quality import assess_quality, keep_good_documents
+from gaugelake.llm.vocabulary import halves_of
+from gaugelake.llm.word_shapes import FIRST_WORD, shapes
+from gaugelake.llm.words import Words
 from tests.llm.support import ODD_TEXTS, documents, prose, split, stored_rows, table
 from tests.support import assert_rows, rows_of
 
@@ -27,10 +32,10 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def plain_probability(counts: Counter, ngram: tuple) -> float:
+def plain_probability(counts: Counter, ngram: tuple, alphabet: int = 256) -> float:
     if not ngram:
-        return 1 / 256
-    lower = plain_probability(Counter(seen[1:] for seen in counts), ngram[1:])
+        return 1 / alphabet
+    lower = plain_probability(Counter(seen[1:] for seen in counts), ngram[1:], alphabet)
     n1, n2, n3, n4 = (sum(count == wanted for count in counts.values()) for wanted in (1, 2, 3, 4))
     cuts = [0, 0.5, 1, 1.5]
     if n1 and n2 and n3 and n4:
@@ -71,6 +76,55 @@ def test_both_sides_of_the_band_reject_and_copies_do_not_move_it(spark):
     assert_rows(rejected, [(-1, False)] * len(lists) + [(-2, True)])
 
 
+def test_prose_with_garbled_rare_words_is_rejected(spark, data_root):
+    rows = stored_rows(data_root / "sf0.1", "documents", "doc_id", "text", "lang")
+    english = {doc_id: text for doc_id, text, lang in rows if lang == "en"}
+    common = dict(Counter(word for text in english.values() for word in split(text)).most_common(200))
+    labels = stored_rows(data_root / "sf0.1", "labels", "doc_id", "quality")
+    clean = [doc_id for doc_id, is_good in labels if is_good and not plain_counts(english.get(doc_id))[-1]]
+    clean, draw = clean[:5], random.Random(0)
+
+    # Made-up corruption: the small letters of all but the commonest words are replaced by random ones.
+    def garble(word: str) -> str:
+        if word in common:
+            return word
+        return re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), word)
+
+    garbled = [(-1, " ".join(map(garble, split(english[doc_id])))) for doc_id in clean]
+    verdicts = assess_quality(documents(spark, [*english.items(), *garbled]))
+    judged = verdicts.where(verdicts["doc_id"].isin([-1, *clean])).select("doc_id", "kept")
+    assert_rows(judged, [(-1, False)] * 5 + [(doc_id, True) for doc_id in clean])
+
+
+def test_word_perplexities_follow_the_formula_across_shards_and_turns(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "_SHARD_WORDS", 200)
+    monkeypatch.setattr(word_model, "_TURN_WORDS", 2000)
+    draw = np.random.default_rng(0)
+    texts = ["", *(" ".join(f"w{rank % 900}" for rank in draw.zipf(1.2, 80)) for _ in range(60))]
+    words = Words(pa.array(texts))
+    halves, shape = halves_of(words, words.hashes()), dict(zip(words.strings().to_pylist(), shapes(words)))
+    seen = [
+        {word for text, own in zip(texts, halves) if own == half for word in split(text)} for half in (0, 1)
+    ]
+    known = seen[0] & seen[1]
+    assert len(known) > 256
+
+    def trigrams(text: str) -> list[tuple]:
+        tokens = [0, 0, *(word if word in known else shape[word] for word in split(text)), 0]
+        return list(zip(tokens, tokens[1:], tokens[2:]))
+
+    counts, size = [Counter(), Counter()], FIRST_WORD + len(known)
+    for text, half in zip(texts, halves):
+        counts[half].update(trigrams(text))
+    verdicts = assess_quality(documents(spark, enumerate(texts + texts[:9])))
+    found = dict(rows_of(verdicts, "doc_id", "word_perplexity"))
+    for doc_id in range(0, len(texts), 10):
+        text, other = texts[doc_id], counts[1 - halves[doc_id]]
+        logs = [math.log2(plain_probability(other, ngram, size)) for ngram in trigrams(text)]
+        bits = math.log2(size) * sum(word not in known for word in split(text)) - sum(logs)
+        assert found[doc_id] == pytest.approx(2 ** (bits / len(logs)), rel=1e-4)
+
+
 def test_a_crowd_of_near_copies_and_a_common_passage_stay_in_any_partitioning(spark):
     draw, original, passage = random.Random(0), prose(9000, 60).split(), prose(9001, 60)
 
