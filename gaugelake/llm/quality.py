@@ -24,14 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.llm.arrays import changes, mix, octets, pack, run_sums, unpack
+from gaugelake.llm.arrays import changes, mix, pack, run_sums, unpack
 from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups, preserving, sized, store
 from gaugelake.llm.kneser_ney import BOUNDARY, UNIFORM, Model, estimate, trigrams
 from gaugelake.llm.text_statistics import FIELDS, text_statistics
 from gaugelake.llm.vocabulary import Vocabulary, by_language, count_vocabularies, halves_of, keys_of
 from gaugelake.llm.word_model import word_costs
 from gaugelake.llm.word_shapes import FIRST_WORD
-from gaugelake.llm.words import Words
+from gaugelake.llm.words import Words, window_hashes
 from gaugelake.operators.skew import broadcast_if_small, by_size, crowded_groups, look_up
 
 # Rows without a language, and those of rare languages, share the model of this name.
@@ -45,6 +45,8 @@ _BLOCK_WORDS = 1024 * 1024
 _GROUP_COPIES = 32
 # A trigram is a repeat if its group has already had it at the end of the same words, this many.
 _PASSAGE_WORDS = 4
+# The passages of a trigram are told apart by a hash in all the bits that it leaves of 64.
+_PASSAGE_BITS = 40
 # A row itself weighs as much as this many words.
 _ROW_WORDS = 100
 _STEPS_PER_BIT = 128
@@ -161,31 +163,32 @@ def fit_models(blocks: DataFrame, vocabularies: Broadcast) -> DataFrame:
 
 def _count_distinct_passages(group: pa.Table, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """A group's trigrams, and how many different passages end in each. This works in a single array."""
-    passages, filled = np.empty((_of_texts(group, "n_words") + 1).sum(), np.int64), 0
+    passages, filled = np.empty((_of_texts(group, "n_words") + 1).sum(), np.uint64), 0
     for ids, unknown in zip(group["ids"], group["unknown"]):
         more = _passages(unpack(ids.as_py()), np.frombuffer(unknown.as_py(), np.int64), vocabulary)
         passages[filled : filled + len(more)] = more
         filled += len(more)
     passages.sort()
     repeats = np.flatnonzero(~changes(passages))
-    passages >>= 8 * _PASSAGE_WORDS
+    passages >>= _PASSAGE_BITS
     bounds = np.append(np.flatnonzero(changes(passages)), len(passages))
     return passages[bounds[:-1]].astype(np.int32), np.diff(bounds - np.searchsorted(repeats, bounds))
 
 
 def _passages(ids: np.ndarray, unknown: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """For each trigram, a number made of it and the marks of the words up to its end.
+    """For each trigram, a number made of it and a hash of the words up to its end.
 
-    The first trigrams of a text, which have too few words before them, take the marks of its opening.
+    The first trigrams of a text, which have too few words before them, take the hash of its opening.
     """
     ngrams, offsets = _trigrams_of(ids, vocabulary)
-    words = ids.copy()
+    words = ids.astype(np.uint64)
     words[(ids != BOUNDARY) & (ids < FIRST_WORD)] = unknown
-    lengths = np.diff(offsets)
+    hashes, lengths = window_hashes(mix(words), _PASSAGE_WORDS), np.diff(offsets)
+    for text in np.flatnonzero(lengths < _PASSAGE_WORDS):
+        own = slice(offsets[text], offsets[text + 1])
+        hashes[own] = window_hashes(mix(words[own]), _PASSAGE_WORDS)
     starts = np.maximum(np.arange(len(ngrams)) + 1 - _PASSAGE_WORDS, np.repeat(offsets[:-1], lengths))
-    within_text = np.repeat((1 << 8 * np.minimum(lengths, _PASSAGE_WORDS)) - 1, lengths)
-    marks = octets(mix(words).astype(np.uint8))[starts].view(np.int64) & within_text
-    return ngrams.astype(np.int64) << 8 * _PASSAGE_WORDS | marks
+    return ngrams.astype(np.uint64) << _PASSAGE_BITS | hashes[starts] >> 64 - _PASSAGE_BITS
 
 
 def _fingerprint() -> Column:

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gaugelake.llm import kneser_ney, queries, word_model
+from gaugelake.llm import kneser_ney, quality, queries, word_model
+from gaugelake.llm.arrays import pack
 from gaugelake.llm.quality import assess_quality, keep_good_documents
-from gaugelake.llm.vocabulary import halves_of
+from gaugelake.llm.vocabulary import Vocabulary, halves_of
 from gaugelake.llm.word_shapes import FIRST_WORD, shapes
 from gaugelake.llm.words import Words
 from tests.llm.support import ODD_TEXTS, documents, prose, split, stored_rows, table
@@ -125,6 +126,16 @@ def test_word_perplexities_follow_the_formula_across_shards_and_turns(spark, mon
         assert found[doc_id] == pytest.approx(2 ** (bits / len(logs)), rel=1e-4)
 
 
+def test_a_trigram_counts_each_of_many_different_passages_once():
+    shape, trigram = 1, [FIRST_WORD, FIRST_WORD + 1, FIRST_WORD + 2]
+    vocabulary = Vocabulary(*[np.zeros(0)] * 3, style_tokens=np.arange(256, dtype=np.uint8))
+    ids = np.array([shape, *trigram] * 2000 + [kneser_ney.BOUNDARY])
+    unknown = np.tile(np.arange(1000, 2000), 2)
+    group = pa.table({"n_words": [[len(ids) - 1]], "ids": [pack(ids)], "unknown": [unknown.tobytes()]})
+    counts = dict(zip(*quality._count_distinct_passages(group, vocabulary)))
+    assert counts[int.from_bytes(trigram)] == 1000
+
+
 def test_a_crowd_of_near_copies_and_a_common_passage_stay_in_any_partitioning(spark):
     draw, original, passage = random.Random(0), prose(9000, 60).split(), prose(9001, 60)
 
