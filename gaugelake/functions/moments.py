@@ -19,6 +19,16 @@ def of_readings() -> list[Column]:
     return columns
 
 
+def of_arrays() -> list[Column]:
+    """The `COLUMNS` of a row that has each signal's finite values as an array, with at least one."""
+    count = F.size(ALERT_SIGNALS[0]).cast("long")
+    columns = [count.alias("count")]
+    for signal in ALERT_SIGNALS:
+        mean = F.aggregate(signal, F.lit(0.0), lambda total, value: total + value) / count
+        columns += _named(signal, mean, _scatter(signal, mean), F.array_min(signal), F.array_max(signal))
+    return columns
+
+
 def pooled() -> list[Column]:
     """Aggregates: the `COLUMNS` of several summaries taken together.
 
@@ -42,6 +52,15 @@ def deviation(signal: str) -> Column:
     return F.sqrt(F.try_divide(F.when(least < greatest, scatter).otherwise(0.0), F.col("count") - 1))
 
 
+def _scatter(values: str, mean: Column) -> Column:
+    """The mean is passed in through an array, since Spark would otherwise compute it for every value."""
+
+    def around(centre: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, each: total + (each - centre) * (each - centre))
+
+    return F.transform(F.array(mean), around)[0]
+
+
 def _columns(signal: str) -> list[Column]:
     return [F.col(f"{signal}_{kind}") for kind in _KINDS]
 

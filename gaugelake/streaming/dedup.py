@@ -3,12 +3,16 @@
 `dropDuplicates` shuffles every copy, so a flood of one reading would land in one task, and of
 copies that disagree it keeps an arbitrary one. An aggregation has neither flaw. Either way, Spark
 forgets a reading when the watermark has passed it, and drops what comes later.
+
+A row of state costs far more than a value in it, so a device's readings of one minute can share a
+row. They are then forgotten, and late, once the watermark has passed the end of that minute.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, shifted
+from gaugelake.functions.rows import computed_once
 from gaugelake.operators import messages
 from gaugelake.operators.readings import finite
 from gaugelake.schemas import READING_KEY
@@ -66,6 +70,34 @@ def usable_behind_watermark(readings: DataFrame, delay: str, *columns: str) -> D
     return watermarked(finite(readings), delay).groupBy(*STATE_KEY).agg(*_shared_values(columns))
 
 
+def closed_minutes(readings: DataFrame, delay: str, *columns: str) -> DataFrame:
+    """Each device's minute `window` once the watermark closes it, with its usable `columns` as arrays."""
+    minutes = _minute_sets(watermarked(finite(readings), delay), *columns)
+    return minutes.select("window", "device_id", *(f"readings.{column}" for column in columns))
+
+
+def _minute_sets(readings: DataFrame, *columns: str) -> DataFrame:
+    """Per device and minute `window`, its `readings`: each time once, with the least of its `columns`."""
+    copies = F.col("copies")
+
+    def is_first(copy: Column, place: Column) -> Column:
+        return ~copy["event_time"].eqNullSafe(F.get(copies, place - 1)["event_time"])
+
+    return (
+        _grouped(readings.select("*", F.window("watermark_time", "1 minute")), "window", "device_id")
+        .agg(F.sort_array(F.collect_set(F.struct("event_time", *columns))).alias("copies"))
+        .select("window", "device_id", computed_once(F.filter(copies, is_first).alias("readings")))
+    )
+
+
+def _grouped(readings: DataFrame, *keys: str) -> GroupedData:
+    """Gathering sets sorts a task's rows, so they are first dealt from their files over the shuffle's width.
+
+    The rows of a key stay apart by input partition, so a flood of copies is still folded by many tasks.
+    """
+    return readings.withColumn("source", F.spark_partition_id()).repartition(*keys, "source").groupBy(*keys)
+
+
 def _stamped(readings: DataFrame, delay: str) -> DataFrame:
     return watermarked(readings, delay).withColumn("batch_time", F.current_timestamp())
 

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import moments
 from gaugelake.functions.clock import seconds_between
-from gaugelake.functions.rows import row_for_each
+from gaugelake.functions.rows import computed_once, row_for_each
 from gaugelake.functions.stats import any_of, exceeds
 from gaugelake.operators import messages
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
 from gaugelake.sources.lake import Lake
-from gaugelake.streaming.dedup import true_time, usable_behind_watermark, usable_on_arrival, watermarked
+from gaugelake.streaming.dedup import (
+    closed_minutes,
+    true_time,
+    usable_behind_watermark,
+    usable_on_arrival,
+    watermarked,
+)
 from gaugelake.streaming.runner import (
     NO_IDLE_BATCHES,
     Stream,
@@ -39,9 +45,8 @@ def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -
     for prefix, signal in ALERT_SIGNAL_OF.items():
         columns |= {f"{prefix}_mean": F.col(f"{signal}_mean"), f"{prefix}_std": moments.deviation(signal)}
     baselines = (
-        usable_behind_watermark(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
-        .groupBy(F.window("watermark_time", "1 minute"), "device_id")
-        .agg(*moments.of_readings())
+        closed_minutes(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
+        .select("window", "device_id", computed_once(*moments.of_arrays()))
         .groupBy(F.window("window", f"{minutes} minutes", "1 minute"), "device_id")
         .agg(*moments.pooled())
         .select(*(column.alias(name) for name, column in columns.items()))

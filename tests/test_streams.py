@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 from functools import partial
-from statistics import fmean
+from statistics import fmean, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ def restart(start, schema, lake):
     return stream
 
 
+def largest_state(deliveries, start, lake) -> int:
+    """The most rows of state that a stream holds after any of its batches."""
+    reports = play(deliveries, start, lake).query.recentProgress
+    return max(sum(step.numRowsTotal for step in report.stateOperators) for report in reports)
+
+
 def sent(*readings: tuple, offset: int) -> list[tuple]:
     return [message(payload(row), offset + index) for index, row in enumerate(readings)]
 
@@ -240,6 +246,21 @@ def test_a_restart_in_the_middle_of_a_minute_changes_nothing(
     assert_rows(play([after], start, lake).table.read().select(*expected.column_names), rows_of(expected))
 
 
+TWO_BUSY_MINUTES = [reading(at(0, second), 50 + second % 2) for second in range(120)]
+
+
+def test_baselines_keep_a_row_of_state_per_minute_and_count_copies_once(spark, lake):
+    again = [*TWO_BUSY_MINUTES, reading(at(0, 1), 99)]
+    deliveries = batches(spark, SILVER, TWO_BUSY_MINUTES, again)
+    assert largest_state(deliveries, monitors.start_sliding_baselines, lake) == 2
+
+    closed = play([frame(spark, [reading(at(7))])], monitors.start_sliding_baselines, lake).table.read()
+    assert_rows(
+        closed.select("window_end", "reading_count", "temp_mean", "temp_std", "vib_std"),
+        [(at(end), 60 * end, 50.5, stdev([50.0, 51.0] * 30 * end), 0.0) for end in (1, 2)],
+    )
+
+
 def test_limit_breaches_are_written_once(data_dirs, awkward_table, lake):
     start = partial(monitors.start_limit_breaches, devices=awkward_table("devices"))
     for _ in range(2):
