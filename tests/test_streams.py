@@ -392,6 +392,17 @@ def test_every_reading_inside_a_ticket_is_labelled_abnormal(spark, lake):
     assert dict(rows_of(detections, "event_time", "is_abnormal")) == labels
 
 
+def test_the_online_detector_keeps_a_row_of_state_per_minute(spark, lake):
+    tickets = frame(spark, [(1, "a", at(1, 10), at(1, 12), None, None)], INCIDENTS)
+    start = partial(online_detector.start_online_detector, read_incidents=lambda: tickets)
+    deliveries = batches(spark, SILVER, TWO_BUSY_MINUTES[::2], [*TWO_BUSY_MINUTES, reading(at(), 7)])
+    assert largest_state(deliveries, start, lake) == 2
+
+    detections = lake.table(online_detector.NAME, online_detector.DETECTIONS).read()
+    expected = [(time, at(1, 10) <= time <= at(1, 12)) for _, time, *_ in TWO_BUSY_MINUTES]
+    assert_rows(detections.select("event_time", "is_abnormal"), expected)
+
+
 def test_the_online_detector_counts_a_repeated_batch_once(data_dirs, awkward_table, lake, crash_after_commit):
     start = partial(online_detector.start_online_detector, read_incidents=partial(awkward_table, "incidents"))
     crash_after_commit("cell_counts")
