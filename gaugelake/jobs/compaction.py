@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.readings import event_date
-from gaugelake.sources.staged import StagedTable
+from gaugelake.operators.skew import TASK_ROWS
+from gaugelake.sources.staged import StagedTable, path_names
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -39,12 +40,16 @@ def layout(table: StagedTable, days: Collection[str] | None = None) -> dict[str,
 
 
 def compact(
-    table: StagedTable, target_bytes: int = TARGET_FILE_BYTES, days: Collection[str] | None = None
+    table: StagedTable,
+    target_bytes: int = TARGET_FILE_BYTES,
+    days: Collection[str] | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> None:
     """Rewrite each of `days`, by default of all, that has more files than its size calls for.
 
     The new files are read back and compared with the old rows before one commit switches over.
-    Streams may keep appending to the table.
+    Streams may keep appending to the table. A task sorts a run of about `task_rows` at most, and
+    a larger file is strung together from consecutive runs, so memory does not depend on its size.
     """
     if target_bytes <= 0:
         raise ValueError(f"target_bytes must be positive: {target_bytes}")
@@ -54,7 +59,10 @@ def compact(
     if not wanted:
         return
 
-    table.rewrite(list(wanted), partial(_in_time_ranges, table, wanted), verify_same_rows)
+    sizes = table.read(wanted).groupBy(table.day()).count()
+    rows = dict(sizes.select(F.col("day").cast("string"), "count").collect())
+    runs = {day: files * math.ceil(rows.get(day, 1) / files / task_rows) for day, files in wanted.items()}
+    table.rewrite(list(wanted), partial(_in_time_ranges, table, runs), verify_same_rows, most_files=wanted)
 
 
 def verify_same_rows(old: DataFrame, new: DataFrame) -> None:
@@ -88,15 +96,15 @@ def compact_silver(silver: StagedTable, target_bytes: int = TARGET_FILE_BYTES) -
     )
 
 
-def _in_time_ranges(table: StagedTable, files: dict[str, int], rows: DataFrame) -> DataFrame:
-    """A partition for each file, with one stretch of its day, so that filters on time skip the others."""
-    whole_days = [day for day, count in files.items() if count == 1]
-    # Where a row lay breaks ties, so that even the copies of one row spread over the files.
-    placed = rows.withColumn("origin", F.hash("_metadata.file_path", "_metadata.row_index"))
-    stored_day = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
+def _in_time_ranges(table: StagedTable, runs: dict[str, int], rows: DataFrame) -> DataFrame:
+    """A partition for each run, with one stretch of its day, so that filters on time skip the others."""
+    whole_days = [day for day, count in runs.items() if count == 1]
+    # Where a row lay breaks ties, so that even the copies of one row spread over the runs.
+    placed = rows.withColumn("origin", F.hash("_metadata.file_name", "_metadata.row_index"))
+    stored_day = F.substring_index(path_names(2), "=", -1)
     parts = [
         placed.where(stored_day == day).repartitionByRange(count, table.dated_by, "origin")
-        for day, count in files.items()
+        for day, count in runs.items()
         if count > 1
     ]
     if whole_days:

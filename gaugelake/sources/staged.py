@@ -13,11 +13,14 @@ checkpoint, this needs atomic renames. For history or several rewriters at a tim
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.sources.files import Files, escape_glob
@@ -32,6 +35,14 @@ _OWN_FOLDER = r"^.*/((?:added/([^/]+)|rewritten)/(\d+)/day=[^/]+)/[^/]+$"
 _GRACE_REWRITES = 20
 
 
+def path_names(from_end: int, count: int = 1) -> Column:
+    """`count` names in the path of a row's file, beginning with the one that is `from_end` places back.
+
+    Spark tests a filter on the path for every row, where a regular expression costs more than the scan.
+    """
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", count)
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job rewrote the table first. Run this one again."""
 
@@ -111,11 +122,13 @@ class StagedTable(DatedTable):
         change: Callable[[DataFrame], DataFrame],
         verify: Callable[[DataFrame, DataFrame], None] | None = None,
         batch: Batch | None = None,
+        most_files: Mapping[str, int] | None = None,
     ) -> None:
         """Replace the rows of `days` with what `change` makes of them, each file in time order.
 
         Rows that are appended meanwhile stay. `verify` gets the stored rows and the newly written
-        ones before the switch, and stops it by raising.
+        ones before the switch, and stops it by raising. If `change` leaves a day in more partitions
+        than its `most_files`, consecutive ones share a file.
         """
         now = self._now()
         stored = self._read(now, days)
@@ -123,6 +136,8 @@ class StagedTable(DatedTable):
         written = self.files.names(staged)
         if outside := {name.removeprefix("day=") for name in written} - set(days):
             raise ValueError(f"rows of {sorted(outside)} are outside the rewrite")
+        if most_files:
+            self._join_files(staged, most_files)
         if verify:
             verify(stored, self._read_folders([f"{staged}/{name}" for name in written]))
         if batch:
@@ -202,6 +217,29 @@ class StagedTable(DatedTable):
         self._writer(rows, in_time_order).save(folder)
         return folder
 
+    def _join_files(self, staged: str, most_files: Mapping[str, int]) -> None:
+        """String together the files that were just staged. Their rows stream through in order, unsorted."""
+
+        def join(folder: str, names: list[str]) -> None:
+            pieces, joined = [f"{folder}/{name}" for name in names], f"{staged}/_{uuid.uuid4().hex}"
+            rows = reduce(DataFrame.union, (self._read_folders([piece]) for piece in pieces))
+            rows.coalesce(1).write.parquet(joined)
+            for name in self.files.names(joined):
+                self.files.claim(f"{joined}/{name}", f"{folder}/{name}")
+            for own in (*pieces, joined):
+                self.files.remove(own)
+
+        with ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism) as pool:
+            joins = []
+            for day, count in most_files.items():
+                folder = f"{staged}/day={day}"
+                names = sorted(self.files.names(folder), key=len)
+                bounds = pairwise(len(names) * number // count for number in range(count + 1))
+                for own in (names[low:high] for low, high in bounds if high > low + 1):
+                    joins.append(pool.submit(inheritable_thread_target(self.spark)(join), folder, own))
+            for each in joins:
+                each.result()
+
     def _switch(self, staged: str, base: _Listing, days: Collection[str]) -> None:
         """Put the staged rows in place of `days` as `base` lists them."""
         target = f"rewritten/{base.number + 1}"

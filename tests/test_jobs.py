@@ -202,6 +202,26 @@ def test_compaction_aims_at_the_target_size(fragmented):
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(times))
 
 
+@pytest.mark.parametrize("files", [1, 2])
+def test_large_files_are_sorted_in_small_runs(fragmented, monkeypatch, files):
+    rows, loads, stage = rows_of(fragmented.read()), [], fragmented._stage
+    day, stored = max(compaction.layout(fragmented).items(), key=lambda item: item[1].bytes)
+    task_rows = fragmented.read([day]).count() // 8
+
+    def measure_and_stage(runs, **options):
+        loads.extend(count for _, count in rows_of(runs.groupBy(F.spark_partition_id()).count()))
+        return stage(runs, **options)
+
+    monkeypatch.setattr(fragmented, "_stage", measure_and_stage)
+    compaction.compact(fragmented, stored.bytes // files + 1, task_rows=task_rows)
+
+    assert max(loads) <= 2 * task_rows
+    assert_rows(fragmented.read(), rows)
+    times = sorted(rows_of(pq.read_table(file), "event_time") for file in fragmented.read([day]).inputFiles())
+    in_files = [time for own in times for time in own]
+    assert len(times) == files and in_files == sorted(in_files)
+
+
 def test_compaction_can_be_limited_to_some_days(fragmented):
     before = fragmented.folders()
     compaction.compact(fragmented, days=["2024-03-05", "2031-01-01"])
