@@ -30,7 +30,6 @@ from gaugelake.sources.workspace import cached
 AREAS = ("added", "rewritten")
 
 _DAY_FOLDERS = "{added/*,rewritten}/*/day=*"
-_OWN_FOLDER = r"^.*/((?:added/([^/]+)|rewritten)/(\d+)/day=[^/]+)/[^/]+$"
 # A reader may be this many rewrites behind before `remove_own_outdated` takes its files away.
 _GRACE_REWRITES = 20
 
@@ -96,14 +95,15 @@ class StagedTable(DatedTable):
         A stream that will be restarted names its `checkpoint`, which notes where it began.
         """
         origin = self._listing(self._origin_of(checkpoint) if checkpoint else self.rewrites())
-        folder, writer, batch = (
-            F.regexp_extract("_metadata.file_path", _OWN_FOLDER, part) for part in (1, 2, 3)
-        )
-        listed = F.from_json(F.lit(json.dumps(origin.batches)), "map<string, long>")
-        is_later = (writer != "") & (batch.cast("long") > F.coalesce(listed[writer], F.lit(-1)))
+        writer, batch = path_names(4), path_names(3).cast("long")
+        is_later = writer != "rewritten"
+        if origin.batches:
+            listed = F.from_json(F.lit(json.dumps(origin.batches)), "map<string, long>")
+            is_later &= batch > F.coalesce(listed[writer], F.lit(-1))
+        is_listed = path_names(4, 3).isin([folder.removeprefix("added/") for folder in origin.folders])
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(f"{escape_glob(self.path)}/{_DAY_FOLDERS}")
-        return rows.where(is_later | folder.isin(origin.folders))
+        return rows.where(is_listed | is_later)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they are a batch that is stored already."""

@@ -16,7 +16,7 @@ from gaugelake.streaming import evidence, layers, monitors, online_detector, pro
 from gaugelake.streaming.groups import StreamGroup, medallion
 from gaugelake.streaming.notifications import start_notifications
 from gaugelake.streaming.playback import cut_at, play
-from gaugelake.streaming.reading_alerts import MOMENTS, start_reading_alerts
+from gaugelake.streaming.reading_alerts import MOMENTS, READING_ALERTS, start_reading_alerts
 from gaugelake.streaming.runner import StreamFailed
 from tests.awkward import DAY
 from tests.support import (
@@ -276,6 +276,16 @@ def test_a_reading_that_is_stored_again_alerts_once(spark, lake):
     assert sorted(rows_of(lake.memory("reading_alerts", "moments", MOMENTS).read(), "count")) == [(1,), (10,)]
 
 
+def test_reading_alerts_need_neither_state_nor_a_pattern_match_per_reading(spark, lake, capsys):
+    deliveries = batches(spark, SILVER, TWO_BUSY_MINUTES, [reading(at(1, 59, 1), 150)])
+    assert largest_state(deliveries, start_reading_alerts, lake) == 2
+    assert rows_of(lake.table("reading_alerts", READING_ALERTS).read(), "event_time") == [(at(1, 59, 1),)]
+
+    lake.table("inbox", SILVER).read_stream().explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "file_path" in plan and "regexp" not in plan
+
+
 def test_a_session_waits_for_readings_that_the_watermark_still_holds(spark, lake):
     def closed(*minutes: float) -> list[tuple]:
         readings = frame(spark, [reading(at(minute)) for minute in minutes])
