@@ -13,6 +13,11 @@ from gaugelake.streaming.runner import Stream
 from gaugelake.streaming.silences import start_silences
 
 
+def _sessions(readings: DataFrame, lake: Lake) -> Stream:
+    silver = datasets.table(lake.spark, lake, "sensor_readings")
+    return monitors.start_sessions(readings, lake, backlog=silver.snapshot().recent)
+
+
 def _limit_breaches(readings: DataFrame, lake: Lake) -> Stream:
     return monitors.start_limit_breaches(readings, lake, datasets.read(lake.spark, lake, "devices"))
 
@@ -40,7 +45,7 @@ _WIRING = {
     "live_gold": (layers.start_live_gold, "sensor_readings"),
     "reading_alerts": (start_reading_alerts, "sensor_readings"),
     "sliding_baselines": (monitors.start_sliding_baselines, "sensor_readings"),
-    "sessions": (monitors.start_sessions, "sensor_readings"),
+    "sessions": (_sessions, "sensor_readings"),
     "device_states": (monitors.start_device_states, "sensor_readings"),
     "limit_breaches": (_limit_breaches, "sensor_readings"),
     "incident_evidence": (_incident_evidence, "sensor_readings"),

@@ -1,20 +1,25 @@
 """Side streams that are plain declarations: Spark keeps their state and closes their windows."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions import moments
-from gaugelake.functions.clock import seconds_between
+from gaugelake.functions.clock import MINUTE, SECOND, seconds_between
 from gaugelake.functions.rows import computed_once, row_for_each
 from gaugelake.functions.stats import any_of, exceeds
 from gaugelake.operators import messages
+from gaugelake.operators.readings import finite
 from gaugelake.operators.skew import look_up
 from gaugelake.schemas import ALERT_SIGNAL_OF, ALERT_SIGNALS, LIMIT_OF, READING_KEY, SIGNALS
+from gaugelake.sources.files import Files
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.dedup import (
     closed_minutes,
+    retimed,
+    stretches,
     true_time,
-    usable_behind_watermark,
     usable_on_arrival,
     watermarked,
 )
@@ -29,6 +34,8 @@ from gaugelake.streaming.runner import (
 LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 # An estimated quantile is off by at most one part in this many of its minute's ranks.
 LATENCY_ACCURACY = 1_000
+# The times of a stretch are held as one set, so it stays short however long a pause may be.
+_LONGEST_STRETCH = 2 * MINUTE
 
 
 def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -> Stream:
@@ -54,26 +61,56 @@ def start_sliding_baselines(readings: DataFrame, lake: Lake, minutes: int = 5) -
     return start_appending(baselines, lake, "sliding_baselines")
 
 
-def start_sessions(readings: DataFrame, lake: Lake, max_pause_seconds: int = 120) -> Stream:
+def start_sessions(
+    readings: DataFrame, lake: Lake, max_pause_seconds: int = 120, backlog: DataFrame | None = None
+) -> Stream:
     """Append each operating run of a device once a longer pause and the watermark have ended it.
 
-    Every task merges its own readings into runs first, so a hot device shuffles runs, not rows.
+    `backlog` has the stored rows that a new stream begins with, and changes no result. It tells how far
+    the first batch moves the watermark. Up to there, readings share a row of state for each stretch
+    that is too short to hold a pause.
     """
+    span = min(max_pause_seconds * SECOND, _LONGEST_STRETCH)
+    peaks = {"temp_max": "temperature_c", "vib_max": "vibration_mm_s"}
+    settled = _first_watermark(backlog, lake, "sessions")
+    summaries = stretches(readings, lake.settings.watermark_delay, span, settled).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.size(F.collect_set("event_time")).alias("times"),
+        *(F.max(signal).alias(name) for name, signal in peaks.items()),
+    )
+    ends = {
+        "first": {"event_time": F.col("first"), "count": F.col("times")},
+        "last": {"event_time": F.col("last"), "count": F.lit(0)},
+    }
     sessions = (
-        usable_behind_watermark(readings, lake.settings.watermark_delay, *ALERT_SIGNALS)
+        retimed(summaries.select("*", row_for_each("end", ends, ends.get)), "event_time")
         .groupBy("device_id", F.session_window("watermark_time", f"{max_pause_seconds} seconds"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
-            F.count("*").alias("reading_count"),
-            F.max("temperature_c").alias("temp_max"),
-            F.max("vibration_mm_s").alias("vib_max"),
+            F.sum("count").alias("reading_count"),
+            *(F.max(name).alias(name) for name in peaks),
         )
         .drop("session_window")
     )
     return start_appending(sessions, lake, "sessions")
 
 
+def _first_watermark(backlog: DataFrame | None, lake: Lake, name: str) -> int | None:
+    """The microsecond that the backlog moves a new stream's watermark to, if that is known.
+
+    The keys of the state depend on it, so it is noted in the checkpoint and kept over restarts.
+    """
+    notes = f"{lake.settings.checkpoint(name)}/first_watermark"
+    files = Files(lake.spark, notes)
+    if not files.names(notes):
+        watermark = F.unix_micros(F.max("event_time")) - lake.settings.watermark_seconds * SECOND
+        micros = None if backlog is None else finite(backlog).agg(watermark).first()[0]
+        files.make_folder(f"{notes}/{json.dumps(micros)}")
+    return json.loads(files.names(notes)[0])
+
+
 def start_device_states(readings: DataFrame, lake: Lake) -> Stream:
     """Keep each device's latest reading. There is no watermark: no row is ever too late."""
     states = (

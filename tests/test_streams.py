@@ -20,6 +20,7 @@ from gaugelake.streaming.reading_alerts import MOMENTS, READING_ALERTS, start_re
 from gaugelake.streaming.runner import StreamFailed
 from tests.awkward import DAY
 from tests.support import (
+    NAN,
     assert_rows,
     at,
     encoded,
@@ -297,6 +298,19 @@ def test_a_session_waits_for_readings_that_the_watermark_still_holds(spark, lake
     assert closed(16) == [(at(0), at(9), 6)]
 
 
+def test_a_backlog_of_sessions_shares_its_state_and_resumes(spark, lake):
+    edges = [at(3, 59), at(5, 59, 1), at(22, 30), at(24, 20), at(26), at(28), at(30)]
+    stored = frame(spark, [*TWO_BUSY_MINUTES * 2, *map(reading, edges), reading(at(90), NAN)])
+    assert largest_state([stored], partial(monitors.start_sessions, backlog=stored), lake) == 1 + len(edges)
+
+    more = frame(spark, map(reading, [at(24, 50), at(26), at(28, 1), at(30), at(60)]))
+    sessions = play([more], partial(monitors.start_sessions, backlog=stored.union(more)), lake).table.read()
+    assert_rows(
+        sessions.select("session_start", "session_end", "reading_count"),
+        [(at(), at(3, 59), 121), (at(5, 59, 1), at(5, 59, 1), 1), (at(22, 30), at(30), 6)],
+    )
+
+
 def test_a_reading_alerts_in_its_own_batch_and_old_minutes_are_forgotten(spark, lake):
     calm = [reading(at(minute, second), 50 + second % 2) for minute in range(30) for second in range(10)]
     play([frame(spark, calm)], start_reading_alerts, lake)
