@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators import messages, windows
 from gaugelake.operators.delivery import PARTITION
-from gaugelake.operators.readings import window_start
+from gaugelake.operators.readings import distinct_readings, window_start
 from gaugelake.operators.repairs import recover_readings
 from gaugelake.operators.skew import broadcast_if_small, look_up
 from gaugelake.schemas import (
@@ -58,7 +58,7 @@ def starting_offsets(next_offsets: DataFrame) -> str:
 
 def drop_repeated_readings(silver: StoredTable, days: Collection[str] | None = None) -> None:
     """Reduce readings that were stored twice to one, on all or some days."""
-    silver.rewrite(days or silver.days_of(silver.read()), lambda stored: stored.distinct())
+    silver.rewrite(days or silver.days_of(silver.read()), distinct_readings)
 
 
 def merge_late_readings(bronze: DataFrame, silver: StoredTable, lake: Lake) -> DataFrame:

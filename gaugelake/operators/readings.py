@@ -1,10 +1,13 @@
 """The cleaning that most analyses of silver readings start with."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import minute_start, utc_date
 from gaugelake.functions.stats import all_of, is_finite
+from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups
 from gaugelake.schemas import READING_KEY, SIGNALS
 
 
@@ -23,6 +26,24 @@ def usable(readings: DataFrame, *columns: str) -> DataFrame:
     return finite(readings).select(*READING_KEY, *columns).distinct()
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Each row once, with about `TASK_ROWS` in a task's memory. This counts the rows.
+
+    A plain `distinct` holds all rows of a file split to fold copies before the shuffle, though they
+    are rare. So a large table is shuffled first, over as many tasks as its size calls for. Only a
+    device's crowded minutes can hide a flood of copies, and those are still folded beforehand.
+    """
+    tasks = math.ceil(readings.count() / TASK_ROWS)
+    if tasks <= readings.sparkSession.sparkContext.defaultParallelism:
+        return readings.distinct()
+    return by_size(
+        readings.select("*", window_start()),
+        crowded_groups(readings, [window_start(), "device_id"], TASK_ROWS),
+        lambda ordinary: ordinary.select(*readings.columns).repartition(tasks, *READING_KEY).distinct(),
+        lambda crowded: crowded.select(*readings.columns).distinct(),
+    )
+
+
 def window_start() -> Column:
     """The UTC minute of a reading."""
     return minute_start("event_time").alias("window_start")

@@ -10,12 +10,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.jobs import merge
 from gaugelake.operators import delivery, drift, health, skew, storms, timeliness
 from gaugelake.operators.components import connected_components
 from gaugelake.operators.medians import exact_medians, minute_medians
 from gaugelake.plans import alerts_sql, audits_sql, signals_sql
 from gaugelake.schemas import ALERTS, DEVICES, DOUBLE, LONG, SIGNALS, STRING, schema
-from tests.support import assert_rows, final_plan, frame, grouped, rows_of, run_sql, window
+from tests.support import assert_rows, at, final_plan, frame, grouped, reading, rows_of, run_sql, window
 
 VALUES = schema(key=STRING, order=LONG, value=DOUBLE)
 LINKS = schema(part=STRING, node=STRING, other=STRING)
@@ -32,6 +33,14 @@ def values() -> list[tuple]:
     ]
 
 
+@pytest.fixture
+def small_tasks(spark, awkward_table, monkeypatch) -> int:
+    """A limit on a task's readings, under which the awkward ones need four tasks for each core."""
+    limit = awkward_table("sensor_readings").count() // (4 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("gaugelake.operators.readings.TASK_ROWS", limit)
+    return limit
+
+
 def one_site(spark, minutes: dict[str, set[int]]) -> tuple:
     """Gold and the register for devices of one site that alert in the given minutes."""
     gold = frame(spark, [window(at, "warning", name) for name in minutes for at in minutes[name]], ALERTS)
@@ -134,6 +143,17 @@ def test_small_limits_change_no_result(data_dirs, awkward_table, operator, table
     assert_rows(operator(awkward_table(table), **limit), rows_of(run_sql(sql, data_dirs["awkward"])))
 
 
+def test_repeats_are_dropped_in_small_tasks(spark, lake, small_tasks):
+    flood = [reading(at(), device="flood")] * 3 * small_tasks
+    sparse = [reading(at(0, 10 * step), device=device) for step in range(2000) for device in ("a", None)]
+    lake.silver.append(frame(spark, [*flood, *sparse, *sparse]))
+    merge.drop_repeated_readings(lake.silver)
+
+    assert_rows(lake.silver.read(), [flood[0], *sparse])
+    loads = rows_of(lake.silver.read().groupBy("_metadata.file_path").count(), "count")
+    assert max(loads)[0] <= 2 * small_tasks
+
+
 def test_small_tiles_and_tasks_change_no_storm(data_dirs, awkward_table):
     gold, devices = awkward_table("alert_history"), awkward_table("devices")
     pairs, groups = (
