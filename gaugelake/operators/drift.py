@@ -1,5 +1,7 @@
 """How far a signal's distribution moves from one day to the next, which a rolling baseline hides."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,12 +36,16 @@ def _drift_in_task(readings: DataFrame) -> DataFrame:
     days_before = days.select(
         F.date_add("event_date", 1).alias("event_date"), "device_id", F.col("current").alias("previous")
     )
+    # The join sorts whole days, so it gets as many tasks as their readings call for.
+    total = days.agg(F.zeroifnull(F.sum(F.size(F.col("current")[SIGNALS[0]])))).first()[0]
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_ROWS))
 
     def samples(signal: str) -> dict[str, Column]:
         return {role: F.col(role)[signal] for role in ("current", "previous")}
 
     return (
-        days.join(days_before, _DAY)
+        days.repartition(tasks, *_DAY)
+        .join(days_before.repartition(tasks, *_DAY), _DAY)
         .select(*_DAY, row_for_each("signal", SIGNALS, samples))
         .select(
             "device_id",

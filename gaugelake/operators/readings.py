@@ -18,12 +18,8 @@ def finite(readings: DataFrame) -> DataFrame:
 
 
 def usable(readings: DataFrame, *columns: str) -> DataFrame:
-    """Device, time and `columns` of each finite reading, once.
-
-    Repeated rows are exact copies, so a plain `distinct` removes them. It folds copies before
-    the shuffle and spreads a hot device over all tasks.
-    """
-    return finite(readings).select(*READING_KEY, *columns).distinct()
+    """Device, time and `columns` of each finite reading, once. Repeated rows are exact copies."""
+    return distinct_readings(finite(readings).select(*READING_KEY, *columns))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from gaugelake.operators import delivery, drift, health, skew, storms, timelines
 from gaugelake.operators.components import connected_components
 from gaugelake.operators.medians import exact_medians, minute_medians
 from gaugelake.plans import alerts_sql, audits_sql, signals_sql
-from gaugelake.schemas import ALERTS, DEVICES, DOUBLE, LONG, SIGNALS, STRING, schema
+from gaugelake.schemas import ALERTS, DEVICES, DOUBLE, LONG, READING_KEY, SIGNALS, STRING, schema
 from tests.support import assert_rows, at, final_plan, frame, grouped, reading, rows_of, run_sql, window
 
 VALUES = schema(key=STRING, order=LONG, value=DOUBLE)
@@ -41,6 +41,21 @@ def small_tasks(spark, awkward_table, monkeypatch) -> int:
     return limit
 
 
+@pytest.fixture
+def reading_shuffles(spark, small_tasks, monkeypatch) -> list[float]:
+    """Fills with the rows per task of every shuffle that deals out readings by their key."""
+    kind, loads = type(spark.range(0)), []
+    repartition = kind.repartition
+
+    def measure_and_repartition(rows, tasks, *keys):
+        if keys == tuple(READING_KEY):
+            loads.append(rows.count() / tasks)
+        return repartition(rows, tasks, *keys)
+
+    monkeypatch.setattr(kind, "repartition", measure_and_repartition)
+    return loads
+
+
 def one_site(spark, minutes: dict[str, set[int]]) -> tuple:
     """Gold and the register for devices of one site that alert in the given minutes."""
     gold = frame(spark, [window(at, "warning", name) for name in minutes for at in minutes[name]], ALERTS)
@@ -154,6 +169,12 @@ def test_repeats_are_dropped_in_small_tasks(spark, lake, small_tasks):
     assert max(loads)[0] <= 2 * small_tasks
 
 
+def test_drift_removes_repeats_in_small_tasks(data_dirs, awkward_table, small_tasks, reading_shuffles):
+    distances = drift.daily_drift(awkward_table("sensor_readings"))
+    assert_rows(distances, rows_of(run_sql(signals_sql.BASELINE_DRIFT, data_dirs["awkward"])))
+    assert 0 < max(reading_shuffles) <= small_tasks
+
+
 def test_small_tiles_and_tasks_change_no_storm(data_dirs, awkward_table):
     gold, devices = awkward_table("alert_history"), awkward_table("devices")
     pairs, groups = (
