@@ -175,6 +175,12 @@ def test_drift_removes_repeats_in_small_tasks(data_dirs, awkward_table, small_ta
     assert 0 < max(reading_shuffles) <= small_tasks
 
 
+def test_outliers_remove_repeats_in_small_tasks(data_dirs, awkward_table, small_tasks, reading_shuffles):
+    outliers = health.robust_outliers(awkward_table("sensor_readings"), task_rows=200)
+    assert_rows(outliers, rows_of(run_sql(signals_sql.ROBUST_OUTLIERS, data_dirs["awkward"])))
+    assert 0 < max(reading_shuffles) <= small_tasks
+
+
 def test_small_tiles_and_tasks_change_no_storm(data_dirs, awkward_table):
     gold, devices = awkward_table("alert_history"), awkward_table("devices")
     pairs, groups = (
