@@ -11,12 +11,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.jobs import merge
+from gaugelake.models import spikes
 from gaugelake.operators import delivery, drift, health, skew, storms, timeliness
 from gaugelake.operators.components import connected_components
 from gaugelake.operators.medians import exact_medians, minute_medians
 from gaugelake.plans import alerts_sql, audits_sql, signals_sql
 from gaugelake.schemas import ALERTS, DEVICES, DOUBLE, LONG, READING_KEY, SIGNALS, STRING, schema
-from tests.support import assert_rows, at, final_plan, frame, grouped, reading, rows_of, run_sql, window
+from tests.support import (
+    assert_rows,
+    at,
+    final_plan,
+    frame,
+    grouped,
+    reading,
+    rows_of,
+    run_sql,
+    usable_rows,
+    window,
+)
 
 VALUES = schema(key=STRING, order=LONG, value=DOUBLE)
 LINKS = schema(part=STRING, node=STRING, other=STRING)
@@ -181,6 +193,12 @@ def test_outliers_remove_repeats_in_small_tasks(data_dirs, awkward_table, small_
     assert 0 < max(reading_shuffles) <= small_tasks
 
 
+def test_spike_examples_are_made_in_small_tasks(data_dirs, awkward_table, small_tasks, reading_shuffles):
+    examples = spikes.with_cells(awkward_table("sensor_readings")).select(*READING_KEY, "injected_anomaly")
+    assert_rows(examples, [(*row[:2], row[5]) for row in usable_rows(data_dirs["awkward"])])
+    assert 0 < max(reading_shuffles) <= small_tasks
+
+
 def test_small_tiles_and_tasks_change_no_storm(data_dirs, awkward_table):
     gold, devices = awkward_table("alert_history"), awkward_table("devices")
     pairs, groups = (
