@@ -55,6 +55,32 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in stable order, and where each came from.
+
+    If a value leaves room for its place in 64 bits, both are sorted as one, far faster than by `argsort`.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    both = values.astype(np.uint64)
+    both <<= bits
+    both |= np.arange(len(values), dtype=np.uint64)
+    both.sort()
+    order = (both & (1 << bits) - 1).view(np.int64)
+    both >>= bits
+    return both.astype(values.dtype), order
+
+
+def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative integers in order, and each value's place among them."""
+    ordered, order = sorted_with_order(values)
+    is_new, places = changes(ordered), np.empty(len(values), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key among `sorted_keys`, or -1."""
     if not len(sorted_keys):

@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
-from gaugelake.llm.arrays import changes, find, mix
+from gaugelake.llm.arrays import changes, distinct_with_places, find, mix
 
 ORDER = 3
 ALPHABET = 256
@@ -31,7 +31,7 @@ class Model:
 
     def log2_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """For each trigram, the logarithm of its last token's probability after the other two."""
-        distinct, places = np.unique(ngrams, return_inverse=True)
+        distinct, places = distinct_with_places(ngrams)
         logs, unseen = np.zeros(len(distinct)), np.arange(len(distinct))
         for order in range(ORDER, 0, -1):
             tails = distinct[unseen] % ALPHABET**order

@@ -10,6 +10,8 @@ FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_rep
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+_TABLE_BITS = 20
+
 
 def text_statistics(words: Words, hashes: np.ndarray) -> Columns:
     """The `FIELDS` of each text, given its words and their hashes.
@@ -46,7 +48,12 @@ def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     text_salts = np.repeat(mix(np.arange(len(words.counts))), words.counts)
     windows = (window_hashes(hashes, REPEAT_WINDOW) ^ text_salts)[starts]
     ordered = np.sort(windows)
-    repeated = starts[find(np.unique(ordered[~changes(ordered)]), windows) >= 0]
+    repeats = ordered[~changes(ordered)]
+    # Few windows repeat, so a table of their first bits spares most of the others the search.
+    may_repeat = np.zeros(1 << _TABLE_BITS, bool)
+    may_repeat[repeats >> 64 - _TABLE_BITS] = True
+    suspects = np.flatnonzero(may_repeat[(windows >> 64 - _TABLE_BITS).view(np.int64)])
+    repeated = starts[suspects[find(repeats[changes(repeats)], windows[suspects]) >= 0]]
     is_covered = np.zeros(len(hashes), bool)
     for step in range(REPEAT_WINDOW):
         is_covered[repeated + step] = True

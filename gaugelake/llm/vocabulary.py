@@ -4,8 +4,10 @@ Each half of a corpus is scored by a model of the other. So a word is known if b
 any other word, which its model has never seen, is read as its shape.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.llm.arrays import find
+from gaugelake.llm.arrays import changes, find
 from gaugelake.llm.frames import Columns, map_batches, sized, store
 from gaugelake.llm.kneser_ney import ALPHABET, BOUNDARY
 from gaugelake.llm.word_shapes import FIRST_WORD, shapes
@@ -22,6 +24,8 @@ from gaugelake.llm.words import Words, window_hashes
 _SHAPE_BITS = FIRST_WORD.bit_length()
 _SHAPE_MASK = (1 << _SHAPE_BITS) - 1
 _SHINGLE_WORDS = 5
+# A task sums its batches' counts of words, and passes them on, when it holds this many.
+_HELD_COUNTS = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -39,10 +43,13 @@ class Vocabulary:
 
     def ids_of(self, keys: np.ndarray) -> np.ndarray:
         """For each word its id, or that of its shape."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        ids, found = distinct & _SHAPE_MASK, find(self.keys, distinct)
-        ids[found >= 0] = self.ids[found[found >= 0]]
-        return ids[places]
+        coded = pa.array(keys).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        # A large vocabulary is searched much faster in the order of its keys.
+        order = np.argsort(distinct)
+        ids, found = distinct & _SHAPE_MASK, find(self.keys, distinct[order])
+        ids[order[found >= 0]] = self.ids[found[found >= 0]]
+        return ids[coded.indices.to_numpy()]
 
 
 def keys_of(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -67,33 +74,50 @@ def by_language(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[str, pa.Recor
 
 def count_vocabularies(texts: DataFrame, min_style_share: float) -> dict[str, Vocabulary]:
     """The vocabulary of each `language`, by exact counts of all words of all `text`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in sized(batches):
-            for language, rows in by_language(batch):
-                words = Words(rows["text"])
-                hashes = words.hashes()
-                halves = halves_of(words, hashes)
-                keys = np.append(keys_of(words, hashes), np.full(len(halves), BOUNDARY))
-                halves = np.append(np.repeat(halves, words.counts), halves)
-                for half in (0, 1):
-                    distinct, counts = np.unique(keys[halves == half], return_counts=True)
-                    yield {
-                        "language": pa.repeat(language, len(counts)),
-                        "key": distinct,
-                        "in_first": counts * (1 - half),
-                        "in_second": counts * half,
-                    }
-
     fields = "language string, key long, in_first long, in_second long"
     sums = [F.sum(name).alias(name) for name in ("in_first", "in_second")]
-    words = map_batches(texts.select("language", "text"), count, fields).groupBy("language", "key").agg(*sums)
+    counts = map_batches(texts.select("language", "text"), _count_words, fields)
+    words = counts.groupBy("language", "key").agg(*sums)
     shape = F.col("key").bitwiseAND(_SHAPE_MASK)
     key = F.when(F.least("in_first", "in_second") > 0, F.col("key")).otherwise(shape).alias("key")
     known = store(words.groupBy("language", key).agg(*sums)).toArrow()
     return {language: _numbered(rows, min_style_share) for language, rows in by_language(known)}
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """How often each half has each word. Batches share most words, so many are summed before the shuffle."""
+    held, rows_held = defaultdict(list), 0
+    for batch in sized(batches):
+        for language, rows in by_language(batch):
+            words = Words(rows["text"])
+            hashes = words.hashes()
+            halves = halves_of(words, hashes)
+            keys = np.append(keys_of(words, hashes), np.full(len(halves), BOUNDARY))
+            halves = np.append(np.repeat(halves, words.counts), halves)
+            for half in (0, 1):
+                distinct, counts = np.unique(keys[halves == half], return_counts=True)
+                held[language].append((distinct, counts * (1 - half), counts * half))
+                rows_held += len(distinct)
+        if rows_held >= _HELD_COUNTS:
+            yield from starmap(_summed, held.items())
+            held, rows_held = defaultdict(list), 0
+    yield from starmap(_summed, held.items())
+
+
+def _summed(language: str, parts: list[tuple[np.ndarray, ...]]) -> Columns:
+    keys, *by_half = map(np.concatenate, zip(*parts))
+    # Each part is in order already, which a stable sort makes use of.
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(changes(keys[order]))
+    in_first, in_second = (np.add.reduceat(counts[order], starts) for counts in by_half)
+    return {
+        "language": pa.repeat(language, len(starts)),
+        "key": keys[order[starts]],
+        "in_first": in_first,
+        "in_second": in_second,
+    }
+
+
 def _numbered(rows: pa.Table, min_style_share: float) -> Vocabulary:
     """A word ranks by the half that has less of it, so copies of one text do not make its words common."""
     keys, *by_half = (rows[name].to_numpy() for name in ("key", "in_first", "in_second"))

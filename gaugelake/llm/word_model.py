@@ -17,7 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.llm.arrays import changes, mix, offsets_of, pack, unpack
+from gaugelake.llm.arrays import (
+    changes,
+    distinct_with_places,
+    mix,
+    offsets_of,
+    pack,
+    sorted_with_order,
+    unpack,
+)
 from gaugelake.llm.exchange import shard_slices
 from gaugelake.llm.frames import Columns, map_batches, map_cogroups, map_groups, store
 from gaugelake.llm.kneser_ney import BOUNDARY, discounts_by_frequency, interpolate, small_counts
@@ -92,20 +100,19 @@ def _split(
     due = np.flatnonzero(is_due[padded[1:-1]])
     middles = padded[due + 1]
     firsts = np.where(middles == BOUNDARY, BOUNDARY, padded[due])
-    contexts, places = np.unique(middles * size + firsts, return_inverse=True)
+    contexts, places = distinct_with_places(middles * size + firsts)
     middles = contexts // size
     shards = buckets[middles] + mix(contexts).view(np.int64) % widths[middles]
-    by_shard = np.argsort(shards, kind="stable")
+    shards, by_shard = sorted_with_order(shards)
     ranks = np.empty_like(by_shard)
     ranks[by_shard] = np.arange(len(by_shard))
 
-    trigrams = ranks[places] * size + ids[due]
-    order = np.argsort(trigrams)
-    bounds = np.append(np.flatnonzero(changes(trigrams[order])), len(order))
-    ranks, lasts = np.divmod(trigrams[order[bounds[:-1]]], size)
+    trigrams, order = sorted_with_order(ranks[places] * size + ids[due])
+    bounds = np.append(np.flatnonzero(changes(trigrams)), len(order))
+    ranks, lasts = np.divmod(trigrams[bounds[:-1]], size)
     contexts, counts = contexts[by_shard][ranks], np.diff(bounds)
     texts = np.searchsorted(np.flatnonzero(ids == BOUNDARY), due)[order] if with_texts else None
-    for shard, own in zip(*shard_slices(shards[by_shard][ranks])):
+    for shard, own in zip(*shard_slices(shards[ranks])):
         packed = [pack(np.diff(contexts[own], prepend=0)), pack(lasts[own]), pack(counts[own])]
         own_texts = pack(texts[bounds[own.start] : bounds[own.stop]]) if with_texts else None
         yield buckets[contexts[own.start] // size], shard, packed, own_texts
@@ -117,8 +124,8 @@ class _Shard:
     def __init__(self, packets: pa.Table, size: int) -> None:
         steps, lasts, self.repeats = zip(*(map(unpack, own) for own in packets["trigrams"].to_pylist()))
         lengths = list(map(len, lasts))
-        contexts, ranks = np.unique(np.concatenate(list(map(np.cumsum, steps))), return_inverse=True)
-        trigrams, places = np.unique(ranks * size + np.concatenate(lasts), return_inverse=True)
+        contexts, ranks = distinct_with_places(np.concatenate(list(map(np.cumsum, steps))))
+        trigrams, places = distinct_with_places(ranks * size + np.concatenate(lasts))
         self.contexts, self.lasts = np.divmod(trigrams, size)
         self.bigrams = (contexts // size * size)[self.contexts] + self.lasts
         cells = np.repeat(packets["half"].to_numpy(), lengths) * len(trigrams) + places
@@ -226,7 +233,7 @@ def _first(group: pa.Table, *names: str) -> Columns:
 
 
 def _summed(ngrams: np.ndarray, counts: np.ndarray) -> Counts:
-    distinct, places = np.unique(ngrams, return_inverse=True)
+    distinct, places = distinct_with_places(ngrams)
     return distinct, np.array([np.bincount(places, half) for half in counts], np.int64)
 
 
