@@ -11,7 +11,7 @@ from gaugelake.functions.rows import row_for_each
 from gaugelake.operators.readings import event_date, usable
 from gaugelake.operators.skew import TASK_ROWS, by_size, crowded_groups, cumulate
 from gaugelake.schemas import DOUBLE, SIGNALS
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 _DAY = ["event_date", "device_id"]
 
@@ -74,7 +74,7 @@ def _drift_in_ranges(readings: DataFrame) -> DataFrame:
         "current": {"event_date": date, "current": count, "previous": F.lit(0)},
         "previous": {"event_date": F.date_add(date, 1), "current": F.lit(0), "previous": count},
     }
-    counts = (
+    counts = store(
         usable(readings, *SIGNALS)
         .unpivot(["device_id", event_date()], list(SIGNALS), "signal", "value")
         .groupBy(*_DAY, "signal", "value")

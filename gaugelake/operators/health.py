@@ -8,10 +8,10 @@ from gaugelake.functions.rows import row_for_each
 from gaugelake.functions.rules import DEFAULT_THRESHOLD
 from gaugelake.functions.stats import any_of, exceeds, is_finite, varies, z_score
 from gaugelake.operators.medians import exact_medians
-from gaugelake.operators.readings import event_date, finite, usable, window_start
+from gaugelake.operators.readings import distinct_readings, event_date, finite, usable, window_start
 from gaugelake.operators.skew import TASK_ROWS, crowded_groups, look_up
 from gaugelake.schemas import READING_KEY, SIGNALS, WINDOW_KEY
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, store
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_DEVIATION = 1.4826
@@ -23,8 +23,10 @@ def robust_outliers(
     """Values far from their device's daily median, in units of the median absolute deviation."""
     day = ["event_date", "device_id"]
     crowded = crowded_groups(readings, [event_date(), "device_id"], task_rows)
-    values = usable(readings, *SIGNALS).select("*", event_date())
-    baselines = materialize(exact_medians(values, day, SIGNALS, crowded, with_mad=True))
+    values = finite(readings).select(*READING_KEY, *SIGNALS, event_date())
+    baselines = materialize(
+        exact_medians(values, day, SIGNALS, crowded, with_mad=True, task_rows=task_rows, drop_repeats=True)
+    )
 
     def verdict(signal: str) -> dict[str, Column]:
         median, mad = F.col(f"{signal}_median"), F.col(f"{signal}_mad")
@@ -38,13 +40,13 @@ def robust_outliers(
     def is_outlier(score: Column) -> Column:
         return exceeds(F.abs(score), threshold)
 
-    return (
-        look_up(finite(readings).select(*READING_KEY, *SIGNALS, event_date()), baselines, day)
+    outliers = store(
+        look_up(values, baselines, day)
         .where(any_of(is_outlier(verdict(signal)["robust_z"]) for signal in SIGNALS))
         .select(*READING_KEY, row_for_each("signal", SIGNALS, verdict))
         .where(is_outlier(F.col("robust_z")))
-        .distinct()
     )
+    return distinct_readings(outliers)
 
 
 def stuck_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:

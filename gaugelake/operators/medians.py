@@ -2,7 +2,7 @@
 
 `crowded` must name every group that is too large for a task (see `skew.crowded_groups`), since
 all others are sorted in memory. A crowded group is reduced to a count per value and ranked by many
-tasks.
+tasks. Either way the number of tasks follows the rows, so a task's memory does not grow with the table.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.stats import median_of_sorted
-from gaugelake.operators.readings import finite, window_start
-from gaugelake.operators.skew import TASK_ROWS, broadcast_if_small, by_size, crowded_groups, cumulate
+from gaugelake.operators.readings import distinct_readings, finite, window_start
+from gaugelake.operators.skew import (
+    TASK_ROWS,
+    broadcast_if_small,
+    by_size,
+    crowded_groups,
+    cumulate,
+    task_count,
+)
 from gaugelake.schemas import READING_KEY
 from gaugelake.sources.workspace import materialize, store
 
@@ -23,17 +30,28 @@ def exact_medians(
     columns: Sequence[str],
     crowded: DataFrame | None,
     with_mad: bool = False,
+    task_rows: int = TASK_ROWS,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """One row per group with each column's `<column>_median`.
 
-    `with_mad` adds `<column>_mad`, the median absolute difference from that median.
+    `with_mad` adds `<column>_mad`, the median absolute difference from that median. If the rows are
+    readings, `drop_repeats` counts each once, for which an ordinary group needs no further shuffle.
+
+    `rows` are read more than once, so they should be stored or cheap to compute.
     """
 
     def in_task(ordinary: DataFrame) -> DataFrame:
-        lists = ordinary.groupBy(*keys).agg(*(F.collect_list(column).alias(column) for column in columns))
+        dealt = ordinary.repartition(task_count(rows, task_rows), *keys)
+        values = dealt.distinct() if drop_repeats else dealt
+        lists = _gather(values, keys, *(F.collect_list(column).alias(column) for column in columns))
         return _of_lists(lists, columns, with_mad)
 
-    return by_size(rows, crowded, in_task, lambda large: _in_ranges(large, keys, columns, with_mad))
+    def spread_out(large: DataFrame) -> DataFrame:
+        values = distinct_readings(large, part_of=rows) if drop_repeats else large
+        return _in_ranges(values, keys, columns, task_rows, with_mad)
+
+    return by_size(rows, crowded, in_task, spread_out)
 
 
 def minute_medians(readings: DataFrame, *signals: str, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -44,17 +62,23 @@ def minute_medians(readings: DataFrame, *signals: str, task_rows: int = TASK_ROW
     keys = ["window_start", "device_id"]
 
     def in_task(ordinary: DataFrame) -> DataFrame:
-        sets = ordinary.groupBy(*keys).agg(F.collect_set(F.struct("event_time", *signals)).alias("once"))
+        dealt = ordinary.repartition(task_count(readings, task_rows), *keys)
+        sets = _gather(dealt, keys, F.collect_set(F.struct("event_time", *signals)).alias("once"))
         return _of_lists(sets.select(*keys, *(f"once.{signal}" for signal in signals)), signals)
 
     return by_size(
         finite(readings).select(*READING_KEY, *signals, window_start()),
         crowded_groups(readings, [window_start(), "device_id"], task_rows),
         in_task,
-        lambda large: _in_ranges(large.distinct(), keys, signals),
+        lambda large: _in_ranges(large.distinct(), keys, signals, task_rows),
     )
 
 
+def _gather(rows: DataFrame, keys: Sequence[str], *collections: Column) -> DataFrame:
+    # Collecting sorts the rows by group. Dates and ids mostly begin alike; a hash tells them apart at once.
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(*collections).drop("key_hash")
+
+
 def _of_lists(lists: DataFrame, columns: Sequence[str], with_mad: bool = False) -> DataFrame:
     def distances(column: str) -> Column:
         return F.sort_array(F.transform(column, lambda value: F.abs(value - F.col(f"{column}_median"))))
@@ -70,16 +94,23 @@ def _of_lists(lists: DataFrame, columns: Sequence[str], with_mad: bool = False)
 
 
 def _in_ranges(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], with_mad: bool = False
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], task_rows: int, with_mad: bool = False
 ) -> DataFrame:
     series = [*keys, "column"]
-    values = rows.unpivot(list(keys), list(columns), "column", "value")
-    counts = store(values.groupBy(*series, "value").count())
-    found = materialize(_middle_value(counts, series, "median"))
+    # Each input partition keeps its own counts, so a frozen sensor's value is not sent to one task.
+    cell = [*series, "value", "source"]
+    values = (
+        store(rows.select(*keys, *columns))
+        .unpivot(list(keys), list(columns), "column", "value")
+        .withColumn("source", F.spark_partition_id())
+    )
+    cells = values.repartition(task_count(values, task_rows), *cell).groupBy(*cell)
+    counts = store(cells.count().drop("source"))
+    found = materialize(_middle_value(counts, series, "median", task_rows))
     if with_mad:
         distance = F.abs(F.col("value") - F.col("median"))
         distances = counts.join(broadcast_if_small(found), series).withColumn("value", distance)
-        found = found.join(_middle_value(distances, series, "mad"), series)
+        found = found.join(_middle_value(distances, series, "mad", task_rows), series)
 
     return found.groupBy(*keys).agg(
         *(
@@ -90,9 +121,9 @@ def _in_ranges(
     )
 
 
-def _middle_value(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _middle_value(counts: DataFrame, keys: Sequence[str], name: str, task_rows: int) -> DataFrame:
     beyond_half = 2 * F.col("count_up_to") - F.col("count_total")
     lower = F.min(F.when(beyond_half >= 0, F.col("value")))
     upper = F.min(F.when(beyond_half > 0, F.col("value")))
-    ranked = cumulate(counts, keys, "value", ["count"])
+    ranked = cumulate(counts, keys, "value", ["count"], task_rows)
     return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias(name))

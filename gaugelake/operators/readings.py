@@ -22,14 +22,16 @@ def usable(readings: DataFrame, *columns: str) -> DataFrame:
     return distinct_readings(finite(readings).select(*READING_KEY, *columns))
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
+def distinct_readings(readings: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
     """Each row once, with about `TASK_ROWS` in a task's memory. This counts the rows.
 
     A plain `distinct` holds all rows of a file split to fold copies before the shuffle, though they
     are rare. So a large table is shuffled first, over as many tasks as its size calls for. Only a
     device's crowded minutes can hide a flood of copies, and those are still folded beforehand.
+
+    Rows that are `part_of` a table may fill a few of its splits, so then that table's size decides.
     """
-    tasks = math.ceil(readings.count() / TASK_ROWS)
+    tasks = math.ceil((readings if part_of is None else part_of).count() / TASK_ROWS)
     if tasks <= readings.sparkSession.sparkContext.defaultParallelism:
         return readings.distinct()
     return by_size(

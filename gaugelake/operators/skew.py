@@ -8,6 +8,7 @@ and those above the limit are spread by a range shuffle.
 Group keys must not be null.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,6 +25,11 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 STREAM_SALTS = 64
 
 
+def task_count(rows: DataFrame, task_rows: int = TASK_ROWS) -> int:
+    """Enough tasks to use every core and give each about `task_rows` at most. This counts the rows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / max(task_rows, 1)))
+
+
 def crowded_groups(
     rows: DataFrame, keys: Sequence[Column | str], task_rows: int = TASK_ROWS
 ) -> DataFrame | None:
@@ -137,20 +143,25 @@ def running_count(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return look_up(ranged, shifts, [*keys, "range"]).select(*rows.columns, place.alias("place"))
 
 
-def cumulate(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
+def cumulate(
+    counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str], task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Add for each weight its sum up to and including `value`, and its group's total.
 
-    The columns are named `<weight>_up_to` and `<weight>_total`. Each task sums one range of values.
+    The columns are named `<weight>_up_to` and `<weight>_total`. Values are summed in ranges of about
+    `task_rows` rows. `counts` are read more than once, so they should be stored or materialized.
     """
+    tasks = task_count(counts, task_rows)
     # The range bounds come from a sample. Storing the rows fixes them for both uses below.
-    ranged = store(counts.repartitionByRange(*keys, value).withColumn("range", F.spark_partition_id()))
+    ranged = store(counts.repartitionByRange(tasks, *keys, value).withColumn("range", F.spark_partition_id()))
     lower_ranges, group = _before(keys, "range"), Window.partitionBy(*keys)
     carried = ranged.groupBy(*keys, "range").agg(
         *(F.sum(F.sum(weight)).over(lower_ranges).alias(f"{weight}_below") for weight in weights),
         *(F.sum(F.sum(weight)).over(group).alias(f"{weight}_total") for weight in weights),
     )
     in_range = Window.partitionBy(*keys, "range").orderBy(value)
-    return ranged.join(carried, [*keys, "range"]).select(
+    joined = look_up(ranged, materialize(carried), [*keys, "range"])
+    return joined.repartition(tasks, *keys, "range").select(
         *counts.columns,
         *(
             (F.zeroifnull(f"{weight}_below") + F.sum(weight).over(in_range)).alias(f"{weight}_up_to")

@@ -114,7 +114,7 @@ def clock_skew(
     lags = store(winners.agg(lag.alias("lag")).drop("event_time"))
 
     crowded = crowded_groups(lags, ["device_id"], task_rows)
-    medians = exact_medians(lags, ["device_id"], ["lag"], crowded)
+    medians = exact_medians(lags, ["device_id"], ["lag"], crowded, task_rows=task_rows)
     ranges = lags.groupBy("device_id").agg(
         F.count("*").alias("readings"), F.min("lag").alias("least"), F.max("lag").alias("greatest")
     )

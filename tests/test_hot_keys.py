@@ -5,6 +5,8 @@ The limits are set to a few rows here, so that small inputs have both crowded an
 
 import random
 import statistics
+import uuid
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import pytest
@@ -68,6 +70,33 @@ def reading_shuffles(spark, small_tasks, monkeypatch) -> list[float]:
     return loads
 
 
+@pytest.fixture
+def narrow_session(spark):
+    """A session in which any shuffle that is not sized by its rows ends in a single task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+@pytest.fixture
+def busiest_task(spark) -> Iterator[Callable[[], int]]:
+    """Tells the most rows that one of the test's tasks has read from a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    core = context._jsc.sc()
+
+    def loads() -> Iterator[int]:
+        core.listenerBus().waitUntilEmpty()
+        for job in core.statusTracker().getJobIdsForTag(tag):
+            for stage in context.statusTracker().getJobInfo(job).stageIds:
+                tasks = core.statusStore().taskList(stage, 0, 10_000)
+                for place in range(tasks.size()):
+                    yield tasks.apply(place).taskMetrics().get().shuffleReadMetrics().recordsRead()
+
+    context.addJobTag(tag)
+    yield lambda: max(loads())
+    context.removeJobTag(tag)
+
+
 def one_site(spark, minutes: dict[str, set[int]]) -> tuple:
     """Gold and the register for devices of one site that alert in the given minutes."""
     gold = frame(spark, [window(at, "warning", name) for name in minutes for at in minutes[name]], ALERTS)
@@ -193,6 +222,38 @@ def test_outliers_remove_repeats_in_small_tasks(data_dirs, awkward_table, small_
     assert 0 < max(reading_shuffles) <= small_tasks
 
 
+@pytest.mark.parametrize("devices", [1, 400], ids=["crowded", "ordinary"])
+def test_outliers_are_found_in_small_tasks(spark, narrow_session, busiest_task, monkeypatch, devices):
+    task_rows = 2000 // max(20, 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("gaugelake.operators.readings.TASK_ROWS", task_rows)
+    chance = random.Random(8)
+    rows = [
+        reading(at(seconds=5 * step), level + chance.random(), level + chance.random(), device=f"d{device}")
+        for device in range(devices)
+        for step, level in enumerate([0, 0, 0, 100, 200] * (400 // devices))
+    ]
+    expected = []
+    for members in grouped(rows, lambda row: row[0]).values():
+        for place, signal in enumerate(SIGNALS, 2):
+            median = statistics.median(row[place] for row in members)
+            mad = statistics.median(abs(row[place] - median) for row in members)
+            for row in members:
+                if mad and abs(score := (row[place] - median) / (1.4826 * mad)) > 3:
+                    expected.append((*row[:2], signal, row[place], median, mad, score))
+
+    readings = frame(narrow_session, sorted(rows + rows[::7]))
+    assert_rows(health.robust_outliers(readings, task_rows=task_rows), expected)
+    assert busiest_task() < len(expected) / 2
+
+
+def test_minute_medians_are_found_in_small_tasks(narrow_session):
+    rows = [reading(at(minute), minute) for minute in range(2000)]
+    medians = minute_medians(frame(narrow_session, rows), "temperature_c", task_rows=100)
+    assert_rows(medians, [(time, device, value) for device, time, value, *_ in rows])
+    loads = rows_of(medians.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(loads)[0] <= 200
+
+
 def test_spike_examples_are_made_in_small_tasks(data_dirs, awkward_table, small_tasks, reading_shuffles):
     examples = spikes.with_cells(awkward_table("sensor_readings")).select(*READING_KEY, "injected_anomaly")
     assert_rows(examples, [(*row[:2], row[5]) for row in usable_rows(data_dirs["awkward"])])
